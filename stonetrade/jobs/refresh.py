@@ -76,8 +76,7 @@ def rebuild(bronze: Mapping[str, DataFrame], markets: DataFrame, silver: TableSt
     Exports and exchange rates are required. Without production or bulletins, their tables are
     withdrawn rather than left stale.
     """
-    if missing := [source for source in REQUIRED_SOURCES if source not in bronze]:
-        raise MissingDataError(f"cannot rebuild without bronze data for: {', '.join(missing)}")
+    require_sources(bronze)
     branches = (
         partial(_rebuild_exports, bronze["trade"], bronze["fx"], markets, silver, gold),
         partial(_rebuild_production, bronze.get("production"), silver),
@@ -86,6 +85,12 @@ def rebuild(bronze: Mapping[str, DataFrame], markets: DataFrame, silver: TableSt
     run_together(gold.spark, branches)
 
 
+def require_sources(bronze: Mapping[str, DataFrame]) -> None:
+    """Fail before anything is written unless there are exports and exchange rates."""
+    if missing := [source for source in REQUIRED_SOURCES if source not in bronze]:
+        raise MissingDataError(f"cannot build the export fact without bronze data for: {', '.join(missing)}")
+
+
 def audit_tables(silver: TableStore, gold: TableStore) -> DataFrame:
     """The row count and dollar total of each table of the rebuild, as read back."""
     tables = {name: silver.find(name) for name in SILVER_TABLES} | {name: gold.find(name) for name in GOLD_TABLES}

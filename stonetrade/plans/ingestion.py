@@ -67,13 +67,8 @@ def rejected_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_bronze_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Import the bronze tables as batch folders, and summarise each source's batches and its newest."""
     bronze = ingest.import_bronze_tables(spark, data_dir, _bronze_root(spark, output_dir))
-    no_rows = bronze.read_batch("trade", "").withColumn("mode", F.lit(""))
-    scans = (
-        rows.select(F.lit(source).alias("source"), F.lit(mode).alias("mode"), "batch_id", "ingested_at")
-        for mode in ("all", "latest")
-        for source, rows in bronze.scan_sources(mode).items()
-    )
-    return quality.batch_summary(union_all([no_rows, *scans]), ["source", "mode"])
+    scans = [bronze.lineage(mode).withColumn("mode", F.lit(mode)) for mode in ("all", "latest")]
+    return quality.batch_summary(union_all(scans), ["source", "mode"])
 
 
 def _bronze_root(spark: SparkSession, output_dir: str | None) -> str:

@@ -1,4 +1,9 @@
-"""Backfills of the streaming jobs: each replays stored tables as a stream and returns the table it leaves."""
+"""The streaming jobs, fed from a folder of tables.
+
+Each reads what it has not seen yet, in several deliveries, and returns the table it leaves; with
+the same `output_dir` it resumes from there. Given an `interval`, such as "5 minutes", it instead
+keeps following the tables' folders until it is stopped.
+"""
 
 from datetime import datetime
 from functools import partial
@@ -10,78 +15,97 @@ from stonetrade.distributed.concurrency import run_together
 from stonetrade.plans.layers import Layers, output_store
 from stonetrade.sources import SOURCES
 from stonetrade.streaming import exports, landed
-from stonetrade.streaming.feeds import replay_table
+from stonetrade.streaming.feeds import stream_table
 from stonetrade.streaming.sinks import StreamTarget
 
 ALERTS_SINCE = datetime(2025, 1, 1)
 
 
-def stream_trade_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_trade_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Load trade responses into bronze as they land, each request once."""
-    target = _target(spark, output_dir)
-    landed.load_trade_responses(_replay(target, data_dir, "trade_responses"), target).awaitTermination()
+    target = _target(spark, output_dir, interval)
+    landed.load_trade_responses(_feed(target, data_dir, "trade_responses"), target).awaitTermination()
     return target.store.read(landed.TRADE_TABLE).drop("ingested_at", "batch_id", "request_block")
 
 
-def stream_product_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_product_prices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep monthly product prices current as bulletin pages land."""
-    target = _target(spark, output_dir)
-    landed.track_product_prices(_replay(target, data_dir, "bulletin_pages"), target).awaitTermination()
+    target = _target(spark, output_dir, interval)
+    landed.track_product_prices(_feed(target, data_dir, "bulletin_pages"), target).awaitTermination()
     return target.store.read(landed.PRICES_TABLE).drop("year")
 
 
-def stream_fetch_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_fetch_health(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Watch each source's failure rate over 24-hour windows that start every six hours."""
-    target = _target(spark, output_dir)
-    feeds = run_together(spark, (partial(_replay, target, data_dir, each.landed_table) for each in SOURCES.values()))
+    target = _target(spark, output_dir, interval)
+    feeds = run_together(spark, (partial(_feed, target, data_dir, source.landed_table) for source in SOURCES.values()))
     landed.track_fetch_health(dict(zip(SOURCES, feeds, strict=True)), target).awaitTermination()
     return target.store.read(landed.HEALTH_TABLE)
 
 
-def stream_monthly_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_monthly_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep each country's monthly export totals current, in both currencies."""
-    target = _target(spark, output_dir)
-    bronze = _replay(target, data_dir, "bronze_exports")
+    target = _target(spark, output_dir, interval)
+    bronze = _feed(target, data_dir, "bronze_exports")
     exports.track_monthly_exports(bronze, Layers(spark, data_dir).rates, target).awaitTermination()
     return target.store.read(exports.MONTHLY_TABLE)
 
 
-def stream_destination_concentration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_destination_concentration(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep each year's concentration by buyer, and its leading buyer, current."""
-    target = _target(spark, output_dir)
-    exports.track_destination_concentration(_replay(target, data_dir, "bronze_exports"), target).awaitTermination()
+    target = _target(spark, output_dir, interval)
+    exports.track_destination_concentration(_feed(target, data_dir, "bronze_exports"), target).awaitTermination()
     return target.store.read(exports.CONCENTRATION_TABLE)
 
 
-def stream_late_arrivals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_late_arrivals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Monitor how many export records, and how much value, arrive how many months late."""
-    target = _target(spark, output_dir)
-    exports.track_late_arrivals(_replay(target, data_dir, "bronze_exports"), target).awaitTermination()
+    target = _target(spark, output_dir, interval)
+    exports.track_late_arrivals(_feed(target, data_dir, "bronze_exports"), target).awaitTermination()
     return target.store.read(exports.LATE_ARRIVALS_TABLE)
 
 
-def stream_export_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_export_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep the current-state export table up to date as new and revised figures arrive."""
-    target = _target(spark, output_dir)
-    exports.track_current_exports(_replay(target, data_dir, "bronze_exports"), target).awaitTermination()
+    target = _target(spark, output_dir, interval)
+    exports.track_current_exports(_feed(target, data_dir, "bronze_exports"), target).awaitTermination()
     return target.store.read(exports.CURRENT_TABLE)
 
 
 def stream_price_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, since: datetime = ALERTS_SINCE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    *,
+    since: datetime = ALERTS_SINCE,
 ) -> DataFrame:
     """Alert on each export record ingested from `since` on whose price is an outlier against those before."""
-    target = _target(spark, output_dir)
+    target = _target(spark, output_dir, interval)
     is_history = F.col("ingested_at") < F.lit(since.isoformat()).cast("timestamp_ntz")
-    arrivals = _replay(target, data_dir, "bronze_exports").where(~is_history)
+    arrivals = _feed(target, data_dir, "bronze_exports").where(~is_history)
     history = Layers(spark, data_dir).bronze_exports.where(is_history)
     exports.raise_price_alerts(arrivals, history, target).awaitTermination()
     return target.read_appended(exports.ALERTS_TABLE)
 
 
-def _target(spark: SparkSession, output_dir: str | None) -> StreamTarget:
-    return StreamTarget(output_store(spark, output_dir, "live"))
+def _target(spark: SparkSession, output_dir: str | None, interval: str | None) -> StreamTarget:
+    return StreamTarget(output_store(spark, output_dir, "live"), interval)
 
 
-def _replay(target: StreamTarget, data_dir: str, name: str) -> DataFrame:
-    return replay_table(target.store.spark, data_dir, name, f"{target.store.root.path}/_deliveries")
+def _feed(target: StreamTarget, data_dir: str, name: str) -> DataFrame:
+    return stream_table(target.store.spark, data_dir, name, f"{target.store.root.path}/staged")

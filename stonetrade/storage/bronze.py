@@ -7,6 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stonetrade.distributed.joins import union_all
 from stonetrade.schemas import BRONZE_SCHEMAS
 from stonetrade.storage.files import Location
 
@@ -51,14 +52,22 @@ class BronzeStore:
         if not batch_ids:
             log.info("source %s has no bronze batches", source)
             return None
-        rows = self.spark.read.schema(BRONZE_SCHEMAS[source]).parquet((self.root / source).path)
-        return rows if batches == "all" else rows.where(F.col("batch_id") == batch_ids[-1])
+        if batches == "latest":
+            return self.read_batch(source, batch_ids[-1])
+        return self.spark.read.schema(BRONZE_SCHEMAS[source]).parquet((self.root / source).path)
 
     def scan_sources(self, batches: Batches = "all") -> dict[str, DataFrame]:
         """A `scan` of every source that has batches."""
         scans = {source: self.scan(source, batches) for source in BRONZE_SCHEMAS}
         return {source: rows for source, rows in scans.items() if rows is not None}
 
+    def lineage(self, batches: Batches = "all") -> DataFrame:
+        """The `source` folder, `batch_id` and `ingested_at` of every row that `scan_sources` reads."""
+        scans = self.scan_sources(batches) or {"trade": self.root.read_parquet(BRONZE_SCHEMAS["trade"], [])}
+        return union_all(
+            [rows.select(F.lit(source).alias("source"), "batch_id", "ingested_at") for source, rows in scans.items()]
+        )
+
     def read_batch(self, source: str, batch_id: str) -> DataFrame:
         """The rows of one batch; none if it was not stored."""
         folder = self.root / source

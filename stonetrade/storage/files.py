@@ -22,6 +22,9 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._hadoop_path)
+
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names in this folder that start with `prefix`; none if there is no folder."""
         if not self.exists():

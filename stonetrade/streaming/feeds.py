@@ -11,27 +11,22 @@ from stonetrade.storage.files import Location
 DELIVERIES = 3
 
 
-def follow_table(spark: SparkSession, data_dir: str, name: str, files_per_delivery: int | None = None) -> DataFrame:
-    """A table's folder as a stream of the files that are in it or are added later."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if files_per_delivery:
-        reader = reader.option("maxFilesPerTrigger", files_per_delivery)
-    return reader.parquet(table_path(data_dir, name))
-
-
-def replay_table(
+def stream_table(
     spark: SparkSession, data_dir: str, name: str, staging_dir: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """A stored table as a stream of about `deliveries` parts, for backfills.
+    """A table as a stream: what it holds now in about `deliveries` parts, and then any files added to it.
 
-    Spark delivers whole files. A table with enough of them is read where it is. A smaller one is
-    first cut into files under `staging_dir`, once, so that a resumed stream meets the same files.
+    Spark delivers whole files from a folder. A table that is a folder is read where it is. One
+    that is a single file is cut up under `staging_dir`, once, so a resumed stream meets the same files.
     """
-    rows = read_table(spark, data_dir, name)
-    if len(rows.inputFiles()) < max(deliveries, 2):
-        staged = Location(spark, table_path(staging_dir, name))
-        if not staged.exists():
-            writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / deliveries))
-            staged.create(writer.parquet)
-        data_dir, rows = staging_dir, read_table(spark, staging_dir, name)
-    return follow_table(spark, data_dir, name, max(round(len(rows.inputFiles()) / deliveries), 1))
+    table = Location(spark, table_path(data_dir, name))
+    if table.is_file():
+        table = Location(spark, table_path(staging_dir, name))
+        if not table.exists():
+            rows = read_table(spark, data_dir, name)
+            table.create(rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / deliveries)).parquet)
+    schema = TABLE_SCHEMAS[name]
+    reader = spark.readStream.schema(schema)
+    if backlog := len(spark.read.schema(schema).parquet(table.path).inputFiles()):
+        reader = reader.option("maxFilesPerTrigger", math.ceil(backlog / deliveries))
+    return reader.parquet(table.path)

@@ -4,9 +4,10 @@ import pytest
 
 from stonetrade.session import build_session
 from stonetrade.storage.tables import TableStore
+from tests.samples import untidy_tables, write_tables
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
@@ -23,9 +24,25 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    """The folder that holds the sample data folders."""
-    return os.environ["TEST_DATA_DIR"]
+def sample_dir():
+    """The smallest folder of sample data."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_dir():
+    """Sample data with enough rows to judge estimates and models by."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def untidy_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("untidy"), **untidy_tables())
+
+
+@pytest.fixture(params=["sample_dir", "untidy_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture
