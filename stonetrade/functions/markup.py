@@ -57,6 +57,7 @@ def _decode_leading_entity(piece: Column) -> Column:
         F.conv(F.regexp_extract(name, r"^#[xX]0*(\p{XDigit}{1,8})$", 1), 16, 10).try_cast("bigint"),
         F.try_element_at(F.from_json(F.lit(_NAMED_CHARACTERS), "map<string,bigint>"), name),
     )
-    printable = F.when(~code_point.between(1, 0x10FFFF), _REPLACEMENT_CHARACTER).otherwise(code_point)
+    is_no_character = ~code_point.between(1, 0x10FFFF) | code_point.between(0xD800, 0xDFFF)
+    printable = F.when(is_no_character, _REPLACEMENT_CHARACTER).otherwise(code_point)
     character = F.decode(F.unhex(F.lpad(F.hex(printable), 8, "0")), "UTF-32")
     return F.coalesce(F.concat(character, F.regexp_replace(piece, _ENTITY, "")), piece)

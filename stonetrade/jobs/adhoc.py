@@ -38,7 +38,7 @@ def _require_query(spark: SparkSession, statement: str) -> None:
     """Ask Spark's parser first, because `spark.sql` carries out a command as soon as it is called."""
     parser = spark._jsparkSession.sessionState().sqlParser()
     try:
-        parser.parseQuery(statement)
+        parser.parseQuery(statement.strip().removesuffix(";"))
     except ParseException as not_a_query:
         # This raises the syntax error if the text is no statement of any kind.
         parser.parsePlan(statement)

@@ -49,7 +49,7 @@ def _forecast_after(monthly: DataFrame, origin: int) -> DataFrame:
     log_season, log_growth = _pooled_pattern(years)
 
     def pattern(slot: Column, years_ahead: int) -> Column:
-        return F.exp(F.lit(log_season)[slot] + log_growth * (slot / MONTHS_PER_YEAR + years_ahead))
+        return F.exp(F.lit(log_season)[slot] + log_growth * years_ahead)
 
     no_sales = F.array_repeat(F.lit(0.0), MONTHS_PER_YEAR)
     last_year = F.coalesce(F.max(F.when(F.col("years_back") == 0, F.col("months"))), no_sales)
@@ -75,7 +75,10 @@ def _trailing_years(monthly: DataFrame, origin: int) -> DataFrame:
 
 
 def _pooled_pattern(years: DataFrame) -> tuple[list[float], float]:
-    """The twelve seasonal effects and the yearly growth, as logarithms, from years with sales in every month."""
+    """The twelve months' effects and the growth from year to year, as logarithms.
+
+    They come from the years with sales in every month. The effects include the growth within a year.
+    """
     logs = years.where(F.array_min("months") > 0).withColumn("logs", F.transform("months", F.ln))
     levelled = logs.withColumn("level", F.aggregate("logs", F.lit(0.0), lambda a, b: a + b) / MONTHS_PER_YEAR)
     year_before = Window.partitionBy("country_code").orderBy("years_back").rangeBetween(1, 1)

@@ -80,7 +80,8 @@ def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
 def _fit(vectors: DataFrame, segments: int) -> KMeansModel:
     """K-means can end with an empty cluster; it is then started again from other centres."""
     for start in range(_STARTS):
-        model = KMeans(k=segments, seed=start, initSteps=2 + start, maxIter=10_000, tol=1e-10).fit(vectors)
+        # The block solver fails when there are fewer distinct points than clusters.
+        model = KMeans(k=segments, seed=start, initSteps=2 + start, maxIter=10_000, tol=1e-10, solver="row").fit(vectors)
         filled = sum(size > 0 for size in model.summary.clusterSizes)
         if filled == segments or filled >= vectors.select("entries").distinct().count():
             break

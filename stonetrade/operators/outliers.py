@@ -1,7 +1,6 @@
 """Stricter outlier tests than the one-pass repair, whose own statistics the outliers inflate."""
 
 import sys
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -57,12 +56,16 @@ def iterative_price_clipping(exports: DataFrame, k: float = SIGMAS, parts: int =
     of on the records. If every cut falls between two cells, the outcome is exact. Otherwise the
     cells at the cuts are refined, in one more scan for all codes, and the code is clipped anew.
     """
+
+    def clip(code_cells: pd.DataFrame) -> pd.DataFrame:
+        return _clip_cells(code_cells, k)
+
     prices = _prices(exports)
     cells = histogram(prices, "tariff_code")
     cell_columns = ["tariff_code", *CELL_COLUMNS]
     finished = []
     while True:
-        clipped = materialize(cells.groupBy("tariff_code").applyInPandas(partial(_clip_cells, k=k), _CLIPPED_CELLS))
+        clipped = materialize(cells.groupBy("tariff_code").applyInPandas(clip, _CLIPPED_CELLS))
         finished.append(clipped.where("is_final"))
         coarse = clipped.where("needs_split").select(*cell_columns)
         if coarse.isEmpty():
@@ -75,7 +78,7 @@ def _prices(exports: DataFrame) -> DataFrame:
     return exports.select("tariff_code", unit_price().alias("value"))
 
 
-def _clip_cells(cells: pd.DataFrame, *, k: float) -> pd.DataFrame:
+def _clip_cells(cells: pd.DataFrame, k: float) -> pd.DataFrame:
     """Clip one code's histogram, marking the cells that are kept and those too coarse to be sure of."""
     cells = cells.sort_values("low")
     low, high, rows, means, variances = (cells[column].to_numpy() for column in CELL_COLUMNS)
@@ -85,9 +88,9 @@ def _clip_cells(cells: pd.DataFrame, *, k: float) -> pd.DataFrame:
     start, stop = 0, len(cells)
     while start < stop and high[stop - 1] - low[start] > high[stop - 1] * SAME_PRICE_TOLERANCE:
         kept = slice(start, stop)
-        weights = rows[kept] / rows[kept].sum()
-        mean = weights @ means[kept]
-        reach = k * np.sqrt(weights @ (variances[kept] + (means[kept] - mean) ** 2))
+        count = rows[kept].sum()
+        mean = rows[kept] @ means[kept] / count
+        reach = k * np.sqrt(rows[kept] @ (variances[kept] + (means[kept] - mean) ** 2) / (count - 1))
         floor, ceiling = mean - reach, mean + reach
         is_cut = ((low < floor) & (floor <= high)) | ((low <= ceiling) & (ceiling < high))
         is_final &= not is_cut[kept].any()

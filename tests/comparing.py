@@ -1,5 +1,7 @@
 """Comparing results without regard to row order or floating-point noise."""
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
@@ -26,6 +28,13 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def plan_of(frame):
+    """The physical plan, as `explain("formatted")` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def connect(data_dir):
     """An in-process DuckDB connection with a view for each table of a data folder."""
     connection = duckdb.connect()

@@ -5,7 +5,7 @@ import pytest
 from stonetrade.plans import sql
 from stonetrade.plans.catalog import named_queries
 from stonetrade.schemas import TABLE_SCHEMAS
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 from tests.samples import write_tables
 
 QUERIES = named_queries()
@@ -26,7 +26,7 @@ def test_every_statement_belongs_to_a_query():
 def test_query_matches_its_sql(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)
     assert_matches_sql(result, data_dir, name)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(result)
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
