@@ -61,7 +61,7 @@ def exact_median(values: DataFrame, key: str, parts: int = PARTS) -> DataFrame:
         found.append(middle.where(is_exact))
         coarse = middle.where(~is_exact)
         if coarse.isEmpty():
-            return union_all(found).groupBy(key).agg(F.avg("low").alias("median"))
+            return materialize(union_all(found).groupBy(key).agg(F.avg("low").alias("median")))
         cells = split_cells(values, coarse, key, parts)
 
 

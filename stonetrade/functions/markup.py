@@ -9,14 +9,16 @@ from html.entities import name2codepoint
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stonetrade.functions.payloads import let
+
 # What follows a tag's name. A quoted attribute value may hold `>`.
-_TAG_REST = r"""(?=[\s/>])(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+>"""
+_TAG_REST = r"""(?=[\s/>])(?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+>"""
 _ANY_TAG = rf"</?[A-Za-z][^\s/>]*+{_TAG_REST}"
-_NOT_SHOWN = r"(?is)<!--.*?(?:-->|\z)|<(script|style)[\s>].*?(?:</\1\s*>|\z)"
-_TABLE = rf"(?is)<table{_TAG_REST}.*?(?=</table[\s>]|\z)"
+_NOT_SHOWN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)[\s>].*?(?:</\1\s*>|\z))"
+_TABLE = rf"(?i)<table{_TAG_REST}(?:[^<]++|<(?!/table[\s>]))*+"
 # End tags of rows and cells are optional, so the next start tag ends one as well.
-_ROW = rf"(?is)<tr{_TAG_REST}(.*?)(?=</?tr[\s/>]|\z)"
-_CELL = rf"(?is)<t[dh]{_TAG_REST}(.*?)(?=</?t[dh][\s/>]|\z)"
+_ROW = rf"(?i)<tr{_TAG_REST}((?:[^<]++|<(?!/?tr[\s/>]))*+)"
+_CELL = rf"(?i)<t[dh]{_TAG_REST}((?:[^<]++|<(?!/?t[dh][\s/>]))*+)"
 
 _ENTITY = r"^&(#?\w+);"
 _NAMED_CHARACTERS = json.dumps({**name2codepoint, "apos": ord("'")})
@@ -40,24 +42,30 @@ def row_cells(row: Column) -> Column:
 
 def cell_text(cell: Column) -> Column:
     """The text that a cell shows, with single spaces and none at the ends; null if it is empty."""
-    text = decode_entities(F.regexp_replace(cell, _ANY_TAG, ""))
-    return F.nullif(F.trim(F.regexp_replace(text, r"(?U)\s+", " ")), F.lit(""))
+    decoded = decode_entities(F.regexp_replace(cell, _ANY_TAG, ""))
+    spaced = F.trim(F.regexp_replace(decoded, r"(?U)\s+", " "))
+    # Most cells are one bare word or number, and need none of that work.
+    text = F.when(cell.rlike(r"(?U)[<&\s]"), spaced).otherwise(cell)
+    return let(text, lambda shown: F.when(shown != "", shown))
 
 
 def decode_entities(text: Column) -> Column:
     """Replace `&amp;`, `&#225;`, `&#xE1;` and the like by their characters. Unknown names stay."""
-    pieces = F.transform(F.split(text, "(?=&)"), _decode_leading_entity)
-    return F.when(text.contains("&"), F.array_join(pieces, "")).otherwise(text)
+    return F.array_join(F.transform(F.split(text, "(?=&)"), _decode_leading_entity), "")
 
 
 def _decode_leading_entity(piece: Column) -> Column:
     name = F.regexp_extract(piece, _ENTITY, 1)
-    code_point = F.coalesce(
-        F.regexp_extract(name, r"^#(\d+)$", 1).try_cast("bigint"),
-        F.conv(F.regexp_extract(name, r"^#[xX]0*(\p{XDigit}{1,8})$", 1), 16, 10).try_cast("bigint"),
-        F.try_element_at(F.from_json(F.lit(_NAMED_CHARACTERS), "map<string,bigint>"), name),
+    code_point = (
+        F.when(piece.rlike(r"^&#\d+;"), F.substring(name, 2, 18).try_cast("bigint"))
+        .when(piece.rlike(r"^&#[xX]\p{XDigit}+;"), F.conv(F.substring(name, 3, 15), 16, 10).try_cast("bigint"))
+        .otherwise(F.try_element_at(F.from_json(F.lit(_NAMED_CHARACTERS), "map<string,bigint>"), name))
     )
+    decoded = F.concat(let(code_point, _character), F.regexp_replace(piece, _ENTITY, ""))
+    return F.coalesce(F.when(piece.startswith("&"), decoded), piece)
+
+
+def _character(code_point: Column) -> Column:
     is_no_character = ~code_point.between(1, 0x10FFFF) | code_point.between(0xD800, 0xDFFF)
     printable = F.when(is_no_character, _REPLACEMENT_CHARACTER).otherwise(code_point)
-    character = F.decode(F.unhex(F.lpad(F.hex(printable), 8, "0")), "UTF-32")
-    return F.coalesce(F.concat(character, F.regexp_replace(piece, _ENTITY, "")), piece)
+    return F.decode(F.unhex(F.lpad(F.hex(printable), 8, "0")), "UTF-32")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 # result which is a half in decimal arithmetic is rounded as one.
 _NOISE_DIGITS = 9
 
+_INTEGER = r"^-?\d+\z"
 _NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 _PLAIN_DECIMAL = r"^-?\d+(\.\d+)?\z"
 
@@ -54,7 +55,7 @@ def parse_number(text: Column) -> Column:
 def parse_whole_number(text: Column) -> Column:
     """A bigint from any notation of a whole number (`2018`, `2018.0`, `2.018e3`), else null."""
     exact = text.try_cast("decimal(38,19)")
-    return F.coalesce(text.try_cast("bigint"), F.when(exact % 1 == 0, exact.try_cast("bigint")))
+    return F.when(text.rlike(_INTEGER), text.try_cast("bigint")).when(exact % 1 == 0, exact.try_cast("bigint"))
 
 
 def parse_printed_number(text: Column) -> Column:
@@ -63,5 +64,6 @@ def parse_printed_number(text: Column) -> Column:
     A comma marks the first style, in which dots only group thousands.
     """
     trimmed = F.trim(text)
-    plain = F.when(trimmed.contains(","), F.translate(trimmed, ",.", ".")).otherwise(trimmed)
+    with_point = F.replace(F.replace(trimmed, F.lit(".")), F.lit(","), F.lit("."))
+    plain = F.when(trimmed.contains(","), with_point).otherwise(trimmed)
     return F.regexp_extract(plain, _PLAIN_DECIMAL, 0).try_cast("double")

@@ -1,11 +1,18 @@
 """Strict reading of JSON bodies, and numbering of the records in them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with a costly `value` computed once however often `body` mentions it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def parse_json(body: Column, schema: str) -> Column:
     """The body as a value of type `schema`; null unless all of it is well-formed JSON.
 
@@ -15,8 +22,7 @@ def parse_json(body: Column, schema: str) -> Column:
     """
     wrapped = F.concat(F.lit('{"body":'), body, F.lit(',"complete":true}'))
     parsed = F.from_json(wrapped, f"body {schema}, complete boolean", _STRICT_JSON)
-    # The lambda names the parsed value, which would otherwise be parsed once per field read.
-    return F.transform(F.array(parsed), lambda value: F.when(value["complete"], value["body"]))[0]
+    return let(parsed, lambda value: F.when(value["complete"], value["body"]))
 
 
 def explode_numbered(rows: DataFrame, array: Column | str, number: str, element: str) -> DataFrame:

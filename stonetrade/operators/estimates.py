@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stonetrade.distributed.joins import join_lookup
 from stonetrade.distributed.ranking import rank_within
 from stonetrade.functions.months import MONTHS_PER_YEAR, month_label, windows_holding
 from stonetrade.operators.cleaning import unit_price
@@ -90,7 +89,9 @@ def _top_priorities(rows: DataFrame, count: int) -> DataFrame:
     Rows are counted per power of two of their priority, and whole powers are kept from the top
     until there are enough. Halving the cut-off at most doubles the rows expected above it.
     """
-    banded = rows.withColumn("band", F.floor(F.log2("priority")))
+    band = F.floor(F.log2("priority"))
     above = F.sum("count").over(Window.partitionBy("year").orderBy(F.desc("band"))) - F.col("count")
-    bands = banded.groupBy("year", "band").count().withColumn("above", above)
-    return join_lookup(banded, bands.where(F.col("above") < count).select("year", "band"), ["year", "band"], "inner")
+    bands = rows.groupBy("year", band.alias("band")).count().withColumn("above", above)
+    cut_offs = bands.where(F.col("above") < count).groupBy("year").agg(F.min("band").alias("cut_off"))
+    # There is one cut-off per year.
+    return rows.join(F.broadcast(cut_offs), "year").where(band >= F.col("cut_off"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stonetrade.distributed.ranking import rank_within
+from stonetrade.functions.months import year_month
 from stonetrade.functions.numeric import percent, round_half_up
 from stonetrade.operators.currency import with_local_value
 
@@ -41,7 +42,11 @@ def in_latest_year(rows: DataFrame) -> DataFrame:
 
 def dollar_fact(exports: DataFrame) -> DataFrame:
     """Value and weight per month, country, product and state: the fact without local currency."""
-    return exports.groupBy(*FACT_KEYS).agg(F.sum("fob_usd").alias("fob_usd"), F.sum("weight_kg").alias("weight_kg"))
+    # The label follows from year and month, so it is made per fact row instead of shuffled per record.
+    grouped = exports.groupBy(*(key for key in FACT_KEYS if key != "year_month"))
+    sums = grouped.agg(F.sum("fob_usd").alias("fob_usd"), F.sum("weight_kg").alias("weight_kg"))
+    labelled = sums.withColumn("year_month", year_month(F.col("year"), F.col("month")))
+    return labelled.select(*FACT_KEYS, "fob_usd", "weight_kg")
 
 
 def export_fact(exports: DataFrame, rates: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,7 +57,7 @@ def iterative_price_clipping(exports: DataFrame, k: float = SIGMAS, parts: int =
     cells at the cuts are refined, in one more scan for all codes, and the code is clipped anew.
     """
 
-    def clip(code_cells: pd.DataFrame) -> pd.DataFrame:
+    def clip(code_cells: pa.Table) -> pa.Table:
         return _clip_cells(code_cells, k)
 
     prices = _prices(exports)
@@ -65,7 +65,7 @@ def iterative_price_clipping(exports: DataFrame, k: float = SIGMAS, parts: int =
     cell_columns = ["tariff_code", *CELL_COLUMNS]
     finished = []
     while True:
-        clipped = materialize(cells.groupBy("tariff_code").applyInPandas(clip, _CLIPPED_CELLS))
+        clipped = materialize(cells.groupBy("tariff_code").applyInArrow(clip, _CLIPPED_CELLS))
         finished.append(clipped.where("is_final"))
         coarse = clipped.where("needs_split").select(*cell_columns)
         if coarse.isEmpty():
@@ -78,9 +78,9 @@ def _prices(exports: DataFrame) -> DataFrame:
     return exports.select("tariff_code", unit_price().alias("value"))
 
 
-def _clip_cells(cells: pd.DataFrame, k: float) -> pd.DataFrame:
+def _clip_cells(cells: pa.Table, k: float) -> pa.Table:
     """Clip one code's histogram, marking the cells that are kept and those too coarse to be sure of."""
-    cells = cells.sort_values("low")
+    cells = cells.sort_by("low")
     low, high, rows, means, variances = (cells[column].to_numpy() for column in CELL_COLUMNS)
     means = means.clip(low, high)
     near_cut = np.zeros(len(cells), dtype=bool)
@@ -103,12 +103,13 @@ def _clip_cells(cells: pd.DataFrame, k: float) -> pd.DataFrame:
         start, stop = inside
         rounds += 1
     position = np.arange(len(cells))
-    return cells.assign(
-        is_kept=(start <= position) & (position < stop),
-        needs_split=near_cut & (low < high) & (not is_final),
-        is_final=is_final,
-        rounds=rounds,
-    )
+    marks = {
+        "is_kept": (start <= position) & (position < stop),
+        "needs_split": near_cut & (low < high) & (not is_final),
+        "is_final": np.full(len(cells), is_final),
+        "rounds": np.full(len(cells), rounds, dtype=np.int32),
+    }
+    return pa.table({name: cells[name] for name in cells.column_names} | marks)
 
 
 def _describe_kept(cells: DataFrame) -> DataFrame:

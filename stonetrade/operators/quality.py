@@ -79,23 +79,23 @@ def price_repair_audit(bronze: DataFrame) -> DataFrame:
 def batch_quality(bronze: DataFrame) -> DataFrame:
     """Per export batch: its faulty and repeated rows, and the first earlier batch of which it is a copy.
 
-    Batches are compared by a 128-bit fingerprint of their rows that ignores row order, so no two
-    batches are ever joined.
+    A row's content travels as a 128-bit hash. Batches are compared by a fingerprint of those hashes
+    and their counts that ignores row order, so no two batches are ever joined.
     """
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    row_count = F.sum("count")
-    contents = bronze.groupBy("batch_id", *EXPORT_FIELDS).count()
+    checks = {
+        "null_code": F.col("ncm_code").isNull(),
+        "bad_fob": ~is_positive(F.col("metric_fob")).eqNullSafe(True),
+        "bad_weight": ~is_positive(F.col("metric_kg")).eqNullSafe(True),
+        "valid_rows": is_valid_export(),
+    }
+    # Spark's hash passes over nulls, so it is also told which fields are null.
+    hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), *EXPORT_FIELDS, *map(F.isnull, EXPORT_FIELDS)) for seed in (1, 2)}
+    contents = bronze.withColumns(hashes | checks).groupBy("batch_id", *hashes, *checks).count()
     batches = contents.groupBy("batch_id").agg(
-        row_count.alias("row_count"),
-        rows_where(F.col("ncm_code").isNull()).alias("null_code"),
-        (row_count - rows_where(is_positive(F.col("metric_fob")))).alias("bad_fob"),
-        (row_count - rows_where(is_positive(F.col("metric_kg")))).alias("bad_weight"),
-        rows_where(is_valid_export()).alias("valid_rows"),
-        (row_count - F.count("*")).alias("repeated_rows"),
-        F.array(*(F.sum(_content_hash(seed) * F.col("count")) for seed in (1, 2))).alias("fingerprint"),
+        F.sum("count").alias("row_count"),
+        *(F.sum(F.when(F.col(check), F.col("count")).otherwise(0)).alias(check) for check in checks),
+        (F.sum("count") - F.count("*")).alias("repeated_rows"),
+        F.array(*(F.bit_xor(F.xxhash64(half, "count")) for half in hashes)).alias("fingerprint"),
     )
     original = F.min("batch_id").over(Window.partitionBy("row_count", "repeated_rows", "fingerprint"))
     return batches.withColumn("copy_of", F.when(original < F.col("batch_id"), original)).drop("fingerprint")
@@ -123,9 +123,3 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
 
     return union_all([audit(name, rows) for name, rows in tables.items()])
-
-
-def _content_hash(seed: int) -> Column:
-    # Spark's hash passes over nulls, so it is also told which fields are null.
-    hashed = F.xxhash64(F.lit(seed), *EXPORT_FIELDS, *map(F.isnull, EXPORT_FIELDS))
-    return hashed.cast("decimal(19,0)")

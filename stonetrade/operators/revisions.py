@@ -3,7 +3,7 @@
 Silver adds up every batch. Here a later batch replaces what earlier ones said about a key.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stonetrade.functions.numeric import round_half_up
@@ -14,19 +14,17 @@ NATURAL_KEY = ("year", "month", "country_code", "tariff_code", "state")
 
 def batch_figures(bronze: DataFrame) -> DataFrame:
     """What each batch says about each key: its number of valid records, their value and their weight."""
-    return add_up_figures(valid_exports(bronze, keep=["batch_id"]).withColumn("records", F.lit(1)))
-
-
-def add_up_figures(parts: DataFrame) -> DataFrame:
-    """Combine `batch_figures` of different parts of the same batches."""
-    sums = (F.sum(measure).alias(measure) for measure in ("records", "fob_usd", "weight_kg"))
-    return parts.groupBy(*NATURAL_KEY, "batch_id").agg(*sums)
+    return _add_up(valid_exports(bronze, keep=["batch_id"]).withColumn("records", F.lit(1)))
 
 
 def newest_figures(figures: DataFrame) -> DataFrame:
     """Per key, one row of its greatest batch. Applying this again, or in stages, changes nothing."""
-    newest_first = Window.partitionBy(*NATURAL_KEY).orderBy(F.desc("batch_id"))
-    return figures.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1).drop("age")
+    return _ranked_first(figures, F.row_number())
+
+
+def newest_figures_of_parts(parts: DataFrame) -> DataFrame:
+    """As `newest_figures`, where rows of the same batch describe different records and so add up."""
+    return _add_up(_ranked_first(parts, F.rank()))
 
 
 def revision_history(figures: DataFrame) -> DataFrame:
@@ -43,3 +41,13 @@ def revision_history(figures: DataFrame) -> DataFrame:
         F.col("batch_id").alias("valid_from"),
         F.lead("batch_id").over(in_order).alias("valid_to"),
     )
+
+
+def _add_up(parts: DataFrame) -> DataFrame:
+    sums = (F.sum(measure).alias(measure) for measure in ("records", "fob_usd", "weight_kg"))
+    return parts.groupBy(*NATURAL_KEY, "batch_id").agg(*sums)
+
+
+def _ranked_first(figures: DataFrame, ranking: Column) -> DataFrame:
+    newest_first = Window.partitionBy(*NATURAL_KEY).orderBy(F.desc("batch_id"))
+    return figures.withColumn("age", ranking.over(newest_first)).where(F.col("age") == 1).drop("age")

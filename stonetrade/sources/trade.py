@@ -1,15 +1,14 @@
 """Export records from the trade service: `{"data": {"list": [records]}}`, tried up to several times."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stonetrade.functions.numeric import parse_number, parse_whole_number
-from stonetrade.functions.payloads import explode_numbered, parse_json
+from stonetrade.functions.payloads import explode_numbered, let, parse_json
 from stonetrade.sources.base import Source, fetch_problem, if_usable
 
 # The tariff headings of chapter 68 that cover worked natural stone and articles made of it.
@@ -24,14 +23,14 @@ _RECORD = (
 
 @dataclass(frozen=True)
 class Scope:
-    """The tariff headings and years that are loaded."""
+    """The tariff headings, or other code prefixes, and the years that are loaded. No headings means all codes."""
 
     headings: Sequence[str] = STONE_HEADINGS
     first_year: int = 2018
     last_year: int = 2025
 
     def holds(self, tariff_code: Column, year: Column) -> Column:
-        in_headings = reduce(or_, map(tariff_code.startswith, self.headings), F.lit(False))
+        in_headings = tariff_code.rlike(f"^(?:{'|'.join(map(re.escape, self.headings))})")
         return in_headings & year.between(self.first_year, self.last_year)
 
 
@@ -101,15 +100,21 @@ def attempt_audit(attempts: DataFrame, scope: Scope = STONE_SCOPE) -> DataFrame:
 def _parse_response(body: Column) -> Column:
     """`struct<records>`; null unless the body is a JSON object.
 
-    The list is cut into elements before they are read, so that a stray element which is not a
-    record does not take the others with it.
+    A list of records is read in one go. A stray element that is not a record makes that fail, and
+    only then is the list cut into elements that are read one by one.
     """
 
-    def read_records(response: Column) -> Column:
+    def response_of(element_type: str) -> Column:
+        return parse_json(body, f"struct<data: struct<list: array<{element_type}>>>")
+
+    def in_one_go(records: Column) -> Column:
+        return F.when(records.isNotNull(), F.struct(records.alias("records")))
+
+    def one_by_one(response: Column) -> Column:
         records = F.transform(response["data"]["list"], lambda element: F.from_json(element, _RECORD))
         return F.when(response.isNotNull(), F.struct(records.alias("records")))
 
-    return F.transform(F.array(parse_json(body, "struct<data: struct<list: array<string>>>")), read_records)[0]
+    return F.coalesce(let(response_of(_RECORD)["data"]["list"], in_one_go), let(response_of("string"), one_by_one))
 
 
 def _tariff_digits(code: Column) -> Column:

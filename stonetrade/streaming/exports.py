@@ -11,7 +11,7 @@ from stonetrade.functions.numeric import is_positive, sum_or_zero
 from stonetrade.operators.cleaning import flag_price_outliers, unit_price_stats, valid_exports
 from stonetrade.operators.currency import with_local_value
 from stonetrade.operators.facts import fob_by
-from stonetrade.operators.revisions import add_up_figures, batch_figures, newest_figures
+from stonetrade.operators.revisions import batch_figures, newest_figures_of_parts
 from stonetrade.operators.vulnerability import destination_concentration
 from stonetrade.storage.scratch import materialize
 from stonetrade.streaming.sinks import Notes, StreamTarget
@@ -76,6 +76,6 @@ def raise_price_alerts(bronze: DataFrame, history: DataFrame, target: StreamTarg
 
 def _upsert_figures(target: StreamTarget, delivery: DataFrame, notes: Notes) -> None:
     def combine(stored: DataFrame, figures: DataFrame) -> DataFrame:
-        return newest_figures(add_up_figures(stored.unionByName(figures)))
+        return newest_figures_of_parts(stored.unionByName(figures))
 
     target.store.merge(CURRENT_TABLE, batch_figures(delivery), combine, "year", notes)

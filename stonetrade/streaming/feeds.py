@@ -9,6 +9,8 @@ from stonetrade.sources.base import read_table, table_path
 from stonetrade.storage.files import Location
 
 DELIVERIES = 3
+# Smaller staged files let several tasks share one delivery.
+_ROWS_PER_FILE = 50_000
 
 
 def stream_table(
@@ -24,9 +26,10 @@ def stream_table(
         table = Location(spark, table_path(staging_dir, name))
         if not table.exists():
             rows = read_table(spark, data_dir, name)
-            table.create(rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / deliveries)).parquet)
+            rows_per_file = min(math.ceil(rows.count() / deliveries), _ROWS_PER_FILE)
+            table.create(rows.write.option("maxRecordsPerFile", rows_per_file).parquet)
     schema = TABLE_SCHEMAS[name]
     reader = spark.readStream.schema(schema)
     if backlog := len(spark.read.schema(schema).parquet(table.path).inputFiles()):
-        reader = reader.option("maxFilesPerTrigger", math.ceil(backlog / deliveries))
+        reader = reader.option("maxFilesPerTrigger", max(round(backlog / deliveries), 1))
     return reader.parquet(table.path)
