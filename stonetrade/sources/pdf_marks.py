@@ -1,0 +1,119 @@
+"""Where the text and the ruling lines are on each page of one simple PDF.
+
+Simple means: not encrypted, without object streams, with plain or deflated page contents, and with
+fonts in the Windows code page. Any other file is refused rather than misread. To read those, give
+`extract_pdf_tables` a function that makes the same marks with a full PDF library.
+"""
+
+import codecs
+import re
+import sys
+import zlib
+from collections.abc import Iterator
+from typing import NamedTuple
+
+from pyspark import cloudpickle
+
+# Tasks receive this module's code with the query, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+Matrix = tuple[float, ...]
+
+_OBJECT = re.compile(rb"(\d+)\s+\d+\s+obj(.*?)(?:stream\r?\n(.*?)endstream\s*)?endobj", re.DOTALL)
+_UNSUPPORTED = re.compile(rb"/(?:Encrypt|ObjStm|Type0|Differences)\b")
+_TOKEN = re.compile(rb"\((?:\\.|[^\\()]|\((?:\\.|[^\\()])*\))*\)|<[\s\dA-Fa-f]*>|/?[^\s()<>\[\]/]+", re.DOTALL)
+_IDENTITY = (1.0, 0.0, 0.0, 1.0, 0.0, 0.0)
+
+
+class Mark(NamedTuple):
+    """A straight line between two points or, if it has `text`, the point where that starts. Y runs downwards."""
+
+    x0: float
+    y0: float
+    x1: float
+    y1: float
+    text: str | None = None
+
+
+def simple_pdf_marks(pdf: bytes) -> list[list[Mark]]:
+    """The marks of each page, in page order. Raises `ValueError` for a damaged or unsupported file."""
+    objects = {int(number): (head, stream) for number, head, stream in _OBJECT.findall(pdf)}
+    if b"%%EOF" not in pdf or any(_UNSUPPORTED.search(head) for head, _ in objects.values()):
+        raise ValueError("not a complete, simple PDF")
+
+    def linked(number: int, key: bytes) -> list[int]:
+        entry = re.search(rb"/%s\s*(\[.*?\]|\d+\s+\d+\s+R)" % key, objects[number][0], re.DOTALL)
+        return [int(target) for target in re.findall(rb"(\d+)\s+\d+\s+R", entry[1])] if entry else []
+
+    def pages_under(node: int) -> list[int]:
+        is_page = b"/Kids" not in objects[node][0]
+        return [node] if is_page else [page for kid in linked(node, b"Kids") for page in pages_under(kid)]
+
+    def contents(page: int) -> bytes:
+        parts = (objects[number] for number in linked(page, b"Contents"))
+        return b"\n".join(zlib.decompress(stream) if b"/Filter" in head else stream for head, stream in parts)
+
+    try:
+        (tree,) = linked(int(re.findall(rb"/Root\s+(\d+)", pdf)[-1]), b"Pages")
+        return [list(_draw(contents(page))) for page in pages_under(tree)]
+    except (LookupError, TypeError, RecursionError, zlib.error) as error:
+        raise ValueError("damaged PDF") from error
+
+
+def _draw(contents: bytes) -> Iterator[Mark]:
+    """Follow a page's drawing instructions as far as they place lines and text."""
+    spaces, text_line, leading = [_IDENTITY], _IDENTITY, 0.0
+    path, pen = [], (0.0, 0.0)
+    for operator, numbers, text in _instructions(contents):
+        if operator == b"q":
+            spaces.append(spaces[-1])
+        elif operator == b"Q":
+            spaces.pop()
+        elif operator == b"cm":
+            spaces[-1] = _compose(numbers, spaces[-1])
+        elif operator in (b"m", b"l"):
+            start, pen = pen, _on_page(*numbers, spaces[-1])
+            path += [Mark(*start, *pen)] if operator == b"l" else []
+        elif operator == b"re":
+            x, y, width, height = numbers
+            corners = [_on_page(x + dx, y + dy, spaces[-1]) for dx, dy in ((0, 0), (width, 0), (width, height), (0, height))]
+            path += [Mark(*corners[side - 1], *corners[side]) for side in range(4)]
+        elif operator.lower() in (b"s", b"f", b"f*", b"b", b"b*", b"n"):
+            yield from [] if operator == b"n" else path
+            path = []
+        elif operator in (b"BT", b"Tm"):
+            text_line = numbers or _IDENTITY
+        elif operator == b"TL":
+            (leading,) = numbers
+        elif operator in (b"Td", b"TD", b"T*", b"'"):
+            leading = -numbers[1] if operator == b"TD" else leading
+            text_line = _compose((1, 0, 0, 1, *(numbers or (0, -leading))), text_line)
+        if operator in (b"Tj", b"TJ", b"'"):
+            origin = _on_page(*text_line[4:], spaces[-1])
+            yield Mark(*origin, *origin, text.decode("cp1252", "replace"))
+
+
+def _instructions(contents: bytes) -> Iterator[tuple[bytes, tuple[float, ...], bytes]]:
+    """Each operator, with the numbers and the joined strings that come before it."""
+    numbers, text = (), b""
+    for token in _TOKEN.findall(contents):
+        if token.startswith(b"("):
+            # PDF escapes are those of Python's byte strings, plus the two parentheses.
+            text += codecs.escape_decode(re.sub(rb"(\\\\)|\\([()])", rb"\1\2", token[1:-1]))[0]
+        elif token.startswith(b"<"):
+            text += bytes.fromhex(token[1:-1].decode())
+        elif token[0] in b"+-.0123456789":
+            numbers += (float(token),)
+        elif not token.startswith(b"/"):
+            yield token, numbers, text
+            numbers, text = (), b""
+
+
+def _compose(first: Matrix, then: Matrix) -> Matrix:
+    (a, b, c, d, e, f), (g, h, i, j, k, m) = first, then
+    return a * g + b * i, a * h + b * j, c * g + d * i, c * h + d * j, e * g + f * i + k, e * h + f * j + m
+
+
+def _on_page(x: float, y: float, space: Matrix) -> tuple[float, float]:
+    across, up = _compose((1, 0, 0, 1, x, y), space)[4:]
+    return across, -up

@@ -1,0 +1,127 @@
+"""Finding the ruled tables in an archive of PDF bulletins.
+
+Python only lists each page's lines and pieces of text. Spark makes tables of them, in sweeps that
+all share one shuffle by page: lines that touch form a table, the lines across it number its rows
+and columns, and each piece of text falls into one cell.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from stonetrade.sources.pdf_marks import Mark, simple_pdf_marks
+
+MarkReader = Callable[[bytes], list[list[Mark]]]
+
+# Lines closer than this many points are one line, or touch.
+TOLERANCE = 3.0
+
+_PAGES = "array<array<struct<x0: double, y0: double, x1: double, y1: double, text: string>>>"
+
+
+def read_bulletin_archive(spark: SparkSession, folder: str, read_marks: MarkReader = simple_pdf_marks) -> DataFrame:
+    """The PDFs under `folder` as a `bulletin_pages` table, ready to be ingested.
+
+    A bulletin's month is the `YYYY-MM` in its file name, and its id a hash of its path.
+    """
+    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.[pP][dD][fF]", recursiveFileLookup=True)
+    documents = reader.load(folder).select(
+        F.xxhash64("path").alias("bulletin_id"),
+        F.regexp_extract("path", r"(\d{4}-\d{2})[^/]*$", 1).alias("mes"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
+        "content",
+    )
+    pages = extract_pdf_tables(documents, read_marks)
+    return pages.select("bulletin_id", "page", "mes", F.lit(200).alias("http_status"), "fetched_at", "grids")
+
+
+def extract_pdf_tables(documents: DataFrame, read_marks: MarkReader = simple_pdf_marks) -> DataFrame:
+    """One row per `page` of each PDF in `content`, with its `grids`: tables, their rows and their cells.
+
+    The other columns must tell the documents apart, and are kept. Tables come in reading order and
+    an empty cell is null. A document that cannot be read gives one page whose `grids` is null.
+    """
+    page = [*(column for column in documents.columns if column != "content"), "page"]
+    table = [*page, "y_block", "x_block"]
+    marks = _page_marks(documents, page, read_marks).repartition(*page)
+    marks = _split_blocks(_split_blocks(marks, page, "y"), [*page, "y_block"], "x")
+    marks = _number_lines(_number_lines(marks, table, "y"), table, "x")
+
+    piece = F.when(F.col("text").isNotNull(), F.struct("x_line", "y0", "x0", "drawn", "text"))
+    rows = marks.groupBy(*table, "is_readable", "x_lines", "y_lines", "y_line").agg(_in_order(piece).alias("pieces"))
+    width, height = F.col("x_lines") - 1, F.col("y_lines") - 1
+    # A lone box is a frame, not a table.
+    is_table_row = F.col("y_line").between(1, height) & (width * height > 1)
+    cells = F.transform(F.sequence(F.lit(1), width), _cell_text)
+    grids = rows.groupBy(*table, "is_readable").agg(
+        _in_order(F.when(is_table_row, F.struct("y_line", cells.alias("cells"))))["cells"].alias("grid")
+    )
+    found = _in_order(F.when(F.array_size("grid") > 0, F.struct("y_block", "x_block", "grid")))["grid"]
+    return grids.groupBy(*page).agg(F.when(F.bool_and("is_readable"), found).alias("grids"))
+
+
+def _page_marks(documents: DataFrame, page: Sequence[str], read_marks: MarkReader) -> DataFrame:
+    """One row per mark, with its lower coordinates first; one row of nulls for a page without any."""
+
+    def read_pages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def or_none(content: bytes | None) -> list[list[Mark]] | None:
+            try:
+                return read_marks(content or b"")
+            except ValueError:
+                return None
+
+        mark = pa.struct([(name, pa.string() if name == "text" else pa.float64()) for name in Mark._fields])
+        for contents in batches:
+            yield pa.array([or_none(content) for content in contents.to_pylist()], pa.list_(pa.list_(mark)))
+
+    read = F.posexplode_outer(F.arrow_udf(read_pages, _PAGES)("content")).alias("page", "marks")
+    pages = documents.select("*", read).withColumn("page", F.coalesce(F.col("page") + 1, F.lit(1)))
+    marks = pages.select(
+        *page, F.col("marks").isNotNull().alias("is_readable"), F.posexplode_outer("marks").alias("drawn", "mark")
+    )
+    bounds = {
+        f"{axis}{end}": pick(f"mark.{axis}0", f"mark.{axis}1")
+        for axis in "xy"
+        for end, pick in enumerate((F.least, F.greatest))
+    }
+    return marks.withColumns({**bounds, "text": F.col("mark.text")}).drop("mark")
+
+
+def _split_blocks(marks: DataFrame, within: Sequence[str], axis: str) -> DataFrame:
+    """Number the stretches of an axis that lines cover without a gap. Text between them goes to block 0."""
+    start, end, is_line = F.col(f"{axis}0"), F.col(f"{axis}1"), F.col("text").isNull()
+    sweep = Window.partitionBy(*within).orderBy(start, "drawn")
+    covered_to = F.max(F.when(is_line, end)).over(sweep.rowsBetween(Window.unboundedPreceding, -1))
+    swept = marks.withColumn("is_beyond", F.coalesce(start > covered_to + TOLERANCE, F.lit(True)))
+    block = F.count_if(is_line & F.col("is_beyond")).over(sweep)
+    return swept.withColumn(f"{axis}_block", F.when(is_line | ~F.col("is_beyond"), block).otherwise(0))
+
+
+def _number_lines(marks: DataFrame, table: Sequence[str], axis: str) -> DataFrame:
+    """Count a table's lines across an axis: up to each mark as `<axis>_line`, and in all as `<axis>_lines`."""
+    other = "x" if axis == "y" else "y"
+    start = F.col(f"{axis}0")
+    crosses = (F.col(f"{axis}1") - start <= TOLERANCE) & (F.col(f"{other}1") - F.col(f"{other}0") > TOLERANCE)
+    sweep = Window.partitionBy(*table).orderBy(start, "drawn")
+    previous = F.max(F.when(crosses, start)).over(sweep.rowsBetween(Window.unboundedPreceding, -1))
+    swept = marks.withColumn("is_new_line", crosses & F.coalesce(start > previous + TOLERANCE, F.lit(True)))
+    lines = F.count_if("is_new_line")
+    whole_table = sweep.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return swept.withColumns({f"{axis}_line": lines.over(sweep), f"{axis}_lines": lines.over(whole_table)})
+
+
+def _cell_text(column: Column) -> Column:
+    """The row's pieces in one column: side by side if they share a baseline, else on separate lines."""
+
+    def append(cell: Column, piece: Column) -> Column:
+        text = F.concat_ws("", cell["text"], F.when(piece["y0"] > cell["y0"], "\n"), piece["text"])
+        return F.struct(piece["y0"].alias("y0"), text.alias("text"))
+
+    empty = F.lit(None).cast("struct<y0: double, text: string>")
+    return F.aggregate(F.filter("pieces", lambda piece: piece["x_line"] == column), empty, append)["text"]
+
+
+def _in_order(entry: Column) -> Column:
+    return F.sort_array(F.collect_list(entry))

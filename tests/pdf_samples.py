@@ -1,0 +1,49 @@
+"""Small PDFs for tests."""
+
+import zlib
+
+CELL_WIDTH = 110
+LINE_HEIGHT = 12
+
+
+def show_text(x, y, text):
+    """Drawing instructions for some lines of text."""
+    escaped = text.replace("\\", "\\\\").replace("(", "\\(").replace(")", "\\)").replace("\r", "\\r")
+    lines = " T* ".join(f"({line}) Tj" for line in escaped.split("\n"))
+    return f"BT /F1 8 Tf {LINE_HEIGHT} TL {x} {y} Td {lines} ET\n"
+
+
+def ruled_table(rows, left=40, top=800):
+    """Drawing instructions for a table with a box around every cell, and the height at which it ends."""
+    drawn = []
+    for row in rows:
+        height = 6 + LINE_HEIGHT * max((cell or "").count("\n") + 1 for cell in row)
+        for column, cell in enumerate(row):
+            x = left + column * CELL_WIDTH
+            drawn.append(f"{x} {top - height} {CELL_WIDTH} {height} re S\n")
+            if cell is not None:
+                drawn.append(show_text(x + 4, top - LINE_HEIGHT, cell))
+        top -= height
+    return "".join(drawn), top
+
+
+def pdf_file(pages):
+    """A PDF with one page for each string of drawing instructions."""
+    kids = " ".join(f"{4 + 2 * number} 0 R" for number in range(len(pages)))
+    objects = [
+        b"<< /Type /Catalog /Pages 2 0 R >>",
+        f"<< /Type /Pages /Kids [{kids}] /Count {len(pages)} /MediaBox [0 0 595 842] >>".encode(),
+        b"<< /Type /Font /Subtype /Type1 /BaseFont /Helvetica /Encoding /WinAnsiEncoding >>",
+    ]
+    for instructions in pages:
+        stream = zlib.compress(instructions.encode("cp1252", "replace"))
+        page = b"<< /Type /Page /Parent 2 0 R /Resources << /Font << /F1 3 0 R >> >> /Contents %d 0 R >>"
+        objects.append(page % (len(objects) + 2))
+        objects.append(b"<< /Length %d /Filter /FlateDecode >>\nstream\n%s\nendstream" % (len(stream), stream))
+    body, index = b"%PDF-1.4\n", b"0000000000 65535 f \n"
+    for number, content in enumerate(objects, 1):
+        index += b"%010d 00000 n \n" % len(body)
+        body += b"%d 0 obj\n%s\nendobj\n" % (number, content)
+    size = len(objects) + 1
+    trailer = b"trailer\n<< /Size %d /Root 1 0 R >>\nstartxref\n%d\n%%%%EOF\n" % (size, len(body))
+    return body + b"xref\n0 %d\n" % size + index + trailer

@@ -1,0 +1,61 @@
+"""Table detection, on bulletins that are made up, and in one test deliberately damaged."""
+
+from stonetrade import cli
+from stonetrade.sources import bulletins
+from stonetrade.sources.base import read_table, table_path
+from stonetrade.sources.pdf_marks import Mark
+from stonetrade.sources.pdf_tables import extract_pdf_tables
+from tests.comparing import plan_of, rows_of
+from tests.pdf_samples import pdf_file, ruled_table, show_text
+from tests.samples import frame
+
+PRICES = [["Material", "Valor", "Área", "Preço"], ["Granito (bruto)\\\n2 cm", "1.234,56", None, ""]]
+
+
+def archive(*documents):
+    return frame("name int, content binary", list(enumerate(documents)))
+
+
+def test_tables_are_found_in_reading_order_among_other_text():
+    first, bottom = ruled_table(PRICES)
+    left, _ = ruled_table([["a"], ["b"]], top=bottom - 40)
+    right, _ = ruled_table([[None, "c"]], left=300, top=bottom - 40)
+    frame_only, _ = ruled_table([["a boxed note"]], top=200)
+    prose = show_text(50, 820, "Title") + show_text(50, bottom - 20, "caption") + show_text(200, bottom - 50, "between")
+    pages = extract_pdf_tables(archive(pdf_file([right + prose + frame_only + left + first, "", prose])))
+    assert rows_of(pages) == [(0, 1, [PRICES, [["a"], ["b"]], [[None, "c"]]]), (0, 2, []), (0, 3, [])]
+
+
+def test_all_sweeps_share_one_shuffle():
+    assert plan_of(extract_pdf_tables(archive(pdf_file([""])))).count("hashpartitioning") == 1
+
+
+def test_a_table_of_separate_lines_in_a_scaled_space():
+    lines = "0 0 m 100 0 l 0 20 m 100 20 l 0 0 m 0 20 l 50 0 m 50 20 l 100 0 m 100 20 l S 0 10 100 0.2 re f "
+    text = r"BT 1 0 0 1 2 12 Tm [(M) 20 (\341r)] TJ <6D6F7265> Tj 50 -10 Td (a (b)) Tj ET "
+    clipping = "0 0 595 842 re W n "
+    pages = extract_pdf_tables(archive(pdf_file([f"{clipping} q 2 0 0 2 100 500 cm {lines} {text} Q {text}"])))
+    assert rows_of(pages, "grids") == [([[["Mármore", None], [None, "a (b)"]]],)]
+
+
+def test_unreadable_documents_are_marked_and_do_not_stop_the_rest():
+    good = pdf_file([ruled_table(PRICES)[0]])
+    damaged = [None, b"<html>", good[:400], good.replace(b"stream\nx", b"stream\n?"), good.replace(b"/Type1", b"/Type0")]
+    grids = dict(rows_of(extract_pdf_tables(archive(good, *damaged)), "name", "grids"))
+    assert grids == {0: [PRICES], **dict.fromkeys(range(1, 6))}
+
+
+def test_another_reader_can_supply_the_marks():
+    def two_cells(content):
+        box = [Mark(0, 0, 20, 0), Mark(0, 9, 20, 9), *(Mark(x, 0, x, 9) for x in (0, 10, 20))]
+        return [[*box, Mark(12, 5, 12, 5, content.decode())]]
+
+    assert rows_of(extract_pdf_tables(archive(b"text"), two_cells), "grids") == [([[[None, "text"]]],)]
+
+
+def test_an_archive_becomes_pages_that_ingestion_can_load(spark, tmp_path):
+    (tmp_path / "archive").mkdir()
+    (tmp_path / "archive" / "prices-2024-03.pdf").write_bytes(pdf_file(["", ruled_table(PRICES)[0]]))
+    assert cli.main(["extract-pdf", f"--archive={tmp_path}/archive", f"--save={table_path(tmp_path, 'bulletin_pages')}"]) == 0
+    lines = bulletins.SOURCE.decode(read_table(spark, str(tmp_path), "bulletin_pages"))
+    assert rows_of(lines.drop("bulletin_id")) == [(2, 1, 2, "2024-03", *PRICES[1])]
