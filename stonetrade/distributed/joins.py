@@ -4,12 +4,12 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stonetrade.storage.scratch import materialize
 
-SALTS = 16
+MAX_SALTS = 256
 
 
 def join_lookup(
@@ -22,17 +22,31 @@ def join_lookup(
     looks too large is first stored and measured. If it really is, the join is salted, and
     adaptive execution splits whatever skew remains.
     """
-    if not fits_broadcast(lookup):
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = _size_in_bytes(lookup)
+    if size > threshold:
         lookup = materialize(lookup)
-        if not fits_broadcast(lookup):
-            return _salted_join(rows, lookup, keys, how)
-    return rows.join(F.broadcast(lookup), list(keys), how)
+        size = _size_in_bytes(lookup)
+    if size <= threshold:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    # The lookup is copied once per salt; the copies should not outweigh the rows.
+    salts = MAX_SALTS if rows.isStreaming else min(_size_in_bytes(rows) // (size + 1) + 1, MAX_SALTS)
+    return salted_join(rows, lookup, keys, how, salts)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size for `rows` is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, salts: int) -> DataFrame:
+    """A shuffle join that deals the rows of each key out to as many as `salts` tasks."""
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return rows.withColumn("salt", salt(salts)).join(copies, [*keys, "salt"], how).drop("salt")
+
+
+def salt(salts: int) -> Column:
+    """A number below `salts` that follows from the partition a row is in.
+
+    That spreads even identical rows, which a hash of the row would not, and a retried task gives
+    each row the same salt again, which a random number would not.
+    """
+    return F.spark_partition_id() % salts
 
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
@@ -40,9 +54,6 @@ def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    # The partition number spreads even identical rows, which a hash of the row would not, and a
-    # retried task gives each row the same salt again, which a random number would not.
-    salted = rows.withColumn("salt", F.spark_partition_id() % SALTS)
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+def _size_in_bytes(rows: DataFrame) -> int:
+    """The size that `explain("cost")` shows: measured for a scan, and generous after joins and aggregates."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

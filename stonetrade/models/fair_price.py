@@ -1,18 +1,22 @@
 """The price per kilogram to expect for a product, given its buyer, origin, date and weight."""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stonetrade.distributed.joins import join_lookup
+from stonetrade.distributed.ranking import top_within
 from stonetrade.functions.months import MONTHS_PER_YEAR
 from stonetrade.operators.cleaning import unit_price
 from stonetrade.operators.facts import FACT_KEYS
 from stonetrade.storage.scratch import materialize
 
 LABELS = ("tariff_code", "country_code", "state")
+# This many values of each label get an effect of their own, which bounds the model and lets it be
+# solved exactly in one pass. Rows with rarer values still count, through their baseline and other inputs.
+EFFECTS_PER_LABEL = 500
 # The ridge penalty, in rows: a label seen this often gets half of the effect that its rows show.
 PRIOR_ROWS = 3.0
 
@@ -69,10 +73,21 @@ def _with_inputs(rows: DataFrame, last_year: int | None) -> DataFrame:
 
 def _fit(training: DataFrame, row_count: int) -> PipelineModel:
     texts, indexes, vectors = ([f"{label}_{form}" for label in LABELS] for form in ("text", "index", "vector"))
+    known = _commonest(training, texts)
     stages = [
-        StringIndexer(inputCols=texts, outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"),
+        *(
+            StringIndexerModel.from_labels(known[text], text, index, handleInvalid="keep")
+            for text, index in zip(texts, indexes, strict=True)
+        ),
         OneHotEncoder(inputCols=indexes, outputCols=vectors),
         VectorAssembler(inputCols=[*vectors, "years", "log_weight"], outputCol="features"),
         LinearRegression(labelCol="log_premium", regParam=PRIOR_ROWS / row_count, standardization=False),
     ]
     return Pipeline(stages=stages).fit(training)
+
+
+def _commonest(rows: DataFrame, columns: list[str]) -> dict[str, list[str]]:
+    """The most frequent values of each column."""
+    counts = rows.unpivot([], columns, "column", "value").groupBy("column", "value").count()
+    top = top_within(counts, ["column"], F.desc("count"), ["value"], EFFECTS_PER_LABEL)
+    return dict(top.groupBy("column").agg(F.sort_array(F.collect_list("value"))).collect())

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stonetrade.functions.numeric import percent, sum_or_zero
+
 
 def monthly_fx(quotes: DataFrame) -> DataFrame:
     """The plain mean of each month's quotes; null for a month that has only unreadable ones."""
@@ -18,12 +20,29 @@ def fallback_fx(rates: DataFrame) -> DataFrame:
 
 def with_local_value(rows: DataFrame, rates: DataFrame) -> DataFrame:
     """Add the `fx_rate` of each row's `year_month`, or the fallback rate, and `fob_usd` as `fob_brl`."""
-    # The calendar bounds the rates to twelve rows a year, however many exports there are.
-    joined = rows.join(F.broadcast(rates.select("year_month", "fx_rate")), "year_month", "left")
-    rated = joined.select(*rows.columns, F.coalesce("fx_rate", fallback_fx(rates).scalar()).alias("fx_rate"))
+    rate = F.coalesce("fx_rate", fallback_fx(rates).scalar())
+    rated = _with_own_rate(rows, rates).select(*rows.columns, rate.alias("fx_rate"))
     return rated.withColumn("fob_brl", F.col("fob_usd") * F.col("fx_rate"))
 
 
+def rate_coverage(fact: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per year, the months and the dollars that have no rate of their own, and the fallback rate they get."""
+    monthly = fact.groupBy("year", "year_month").agg(F.sum("fob_usd").alias("fob_usd"))
+    is_unrated = F.col("fx_rate").isNull()
+    unrated_value = sum_or_zero(F.when(is_unrated, F.col("fob_usd")))
+    years = (
+        _with_own_rate(monthly, rates)
+        .groupBy("year")
+        .agg(
+            F.sum("fob_usd").alias("fob_usd"),
+            F.count(F.when(is_unrated, F.col("year_month"))).alias("months_without_rate"),
+            unrated_value.alias("fallback_fob_usd"),
+            percent(unrated_value, F.sum("fob_usd")).alias("fallback_pct"),
+        )
+    )
+    return years.withColumn("fallback_rate", fallback_fx(rates).scalar())
+
+
 def carry_rate_forward(rows: DataFrame, rates: DataFrame) -> DataFrame:
     """Add the last rate known in each row's `year_month`, the month it is from, and `fob_usd` at it.
 
@@ -40,3 +59,8 @@ def carry_rate_forward(rows: DataFrame, rates: DataFrame) -> DataFrame:
         F.col("carried.fx_rate").alias("carried_rate"),
         (F.col("fob_usd") * F.col("carried.fx_rate")).alias("carried_fob_brl"),
     )
+
+
+def _with_own_rate(rows: DataFrame, rates: DataFrame) -> DataFrame:
+    # The calendar bounds the rates to twelve rows a year, however many exports there are.
+    return rows.join(F.broadcast(rates.select("year_month", "fx_rate")), "year_month", "left")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stonetrade.distributed.joins import MAX_SALTS, salt
 from stonetrade.distributed.ranking import rank_within
 from stonetrade.functions.months import MONTHS_PER_YEAR, month_label, windows_holding
 from stonetrade.operators.cleaning import unit_price
@@ -21,10 +22,11 @@ def active_lanes(exports: DataFrame) -> DataFrame:
     The records are read once, into one sketch per month; the trailing figure merges sketches. A
     theta sketch keeps the smallest hashes it meets, so neither order nor repeats affect it.
     """
-    monthly = (
-        dated_lane_rows(exports)
-        .groupBy("month_no")
-        .agg(F.count("*").alias("records"), F.theta_sketch_agg(F.xxhash64(*LANE), SKETCH_BITS).alias("sketch"))
+    # Without the salt, one task would merge the sketches that all tasks made of a busy month.
+    shares = dated_lane_rows(exports).withColumn("salt", salt(MAX_SALTS)).groupBy("month_no", "salt")
+    parts = shares.agg(F.count("*").alias("records"), F.theta_sketch_agg(F.xxhash64(*LANE), SKETCH_BITS).alias("part"))
+    monthly = parts.groupBy("month_no").agg(
+        F.sum("records").alias("records"), F.theta_union_agg("part", SKETCH_BITS).alias("sketch")
     )
 
     def of_last_month(figure: Column) -> Column:

@@ -1,5 +1,7 @@
 """The export fact and the gold tables that summarise it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,13 +67,13 @@ def annual_totals(fact: DataFrame) -> DataFrame:
     )
 
 
-def destination_ranking(fact: DataFrame) -> DataFrame:
+def destination_ranking(fact: DataFrame, destination: Sequence[str] = ("country_name", "continent")) -> DataFrame:
     """Each year's destinations with their share of the year and their rank by value."""
     year_total = F.sum("fob_usd").over(Window.partitionBy("year"))
-    return fob_by(fact, "year", "country_name", "continent").withColumns(
+    return fob_by(fact, "year", *destination).withColumns(
         {
             "pct_total": round_half_up(percent(F.col("fob_usd"), year_total), 2),
-            "rank": rank_within(["year"], F.desc("fob_usd"), ["country_name", "continent"]),
+            "rank": rank_within(["year"], F.desc("fob_usd"), destination),
         }
     )
 

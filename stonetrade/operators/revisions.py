@@ -6,7 +6,7 @@ Silver adds up every batch. Here a later batch replaces what earlier ones said a
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stonetrade.functions.numeric import round_half_up
+from stonetrade.functions.numeric import percent, round_half_up
 from stonetrade.operators.cleaning import valid_exports
 
 NATURAL_KEY = ("year", "month", "country_code", "tariff_code", "state")
@@ -27,6 +27,21 @@ def newest_figures_of_parts(parts: DataFrame) -> DataFrame:
     return _add_up(_ranked_first(parts, F.rank()))
 
 
+def resend_inflation(figures: DataFrame) -> DataFrame:
+    """Per year, the records and value of all batches against those of each key's newest batch alone."""
+    newest = F.max("batch_id").over(Window.partitionBy(*NATURAL_KEY))
+    marked = figures.withColumn("is_current", F.col("batch_id") == newest)
+    is_current = F.col("is_current")
+    current_value = F.sum(F.when(is_current, F.col("fob_usd")))
+    return marked.groupBy("year").agg(
+        F.sum("records").alias("records"),
+        F.sum(F.when(is_current, 0).otherwise(F.col("records"))).alias("superseded_records"),
+        F.sum("fob_usd").alias("fob_usd"),
+        current_value.alias("current_fob_usd"),
+        percent(F.sum("fob_usd") - current_value, current_value).alias("inflation_pct"),
+    )
+
+
 def revision_history(figures: DataFrame) -> DataFrame:
     """Each key's versions, with the batches between which they held. A batch that repeats the cents opens none."""
     in_order = Window.partitionBy(*NATURAL_KEY).orderBy("batch_id")

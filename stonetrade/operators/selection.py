@@ -71,10 +71,11 @@ def _join_filters(rows: DataFrame, filters: DataFrame, lists: Mapping[str, str],
         later_lists.append(F.when(slots.isNotNull(), chosen).alias(list_name))
         slots = F.coalesce(slots, _slots_of_list(column, chosen))
     catch_all = F.lit("")
-    filed = filters.select("filter_id", *later_lists, F.explode(F.coalesce(slots, F.array(catch_all))).alias("slot"))
+    filed = filters.select("filter_id", F.explode(F.coalesce(slots, F.array(catch_all))).alias("slot"))
 
     own_slots = F.array(*(_slot(column, F.col(column)) for column in lists), catch_all)
     found = join_lookup(rows.withColumn("slot", F.explode(own_slots)), filed, ["slot"], "inner")
+    found = join_lookup(found, filters.select("filter_id", *later_lists), ["filter_id"], "inner")
     for column, list_name in lists.items():
         found = found.where(F.col(list_name).isNull() | F.array_contains(list_name, F.col(column)))
     return found.select("filter_id", *rows.columns)

@@ -2,4 +2,7 @@
 
 A query that stores its result also takes an `output_dir`. Without one it writes to the session's
 scratch space, where its tables last until the application ends.
+
+A query that works on silver or gold also takes a `lake_dir`, the `output_dir` of an earlier
+rebuild, and then reads the published tables instead of starting from bronze.
 """

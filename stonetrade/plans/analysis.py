@@ -8,6 +8,7 @@ from stonetrade.operators import (
     currency,
     estimates,
     facts,
+    identities,
     lanes,
     opportunities,
     price_levels,
@@ -15,82 +16,98 @@ from stonetrade.operators import (
     reports,
     vulnerability,
 )
-from stonetrade.plans.layers import Layers
+from stonetrade.plans.layers import Layers, open_layers
 from stonetrade.sources import industry
 
 
-def latest_year_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_year_exports(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """What each country has bought in the latest year: the position from which markets are scored."""
-    return opportunities.latest_year_exports(Layers(spark, data_dir).exports)
+    return opportunities.latest_year_exports(open_layers(spark, data_dir, lake_dir).exports)
 
 
-def market_match_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_match_by_name(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The target markets scored once each, on their whole country names in any spelling."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir, lake_dir)
     current = opportunities.latest_year_exports(layers.exports)
     return opportunities.score_markets_by_name(layers.table("target_markets"), current)
 
 
-def year_to_date_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_destination_ranking(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Each year's destination ranking with a renamed, recoded or misspelt country counted as one buyer."""
+    layers = open_layers(spark, data_dir, lake_dir)
+    buyers = identities.with_country_group(
+        facts.fob_by(layers.exports, "year", "country_code"), identities.country_alias_groups(layers.bronze_exports)
+    )
+    return facts.destination_ranking(buyers, ["group_code", "group_name"])
+
+
+def year_to_date_movers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Which countries are new, lost, doubled, up or down against the same months of last year."""
-    return comparison.year_to_date_movers(Layers(spark, data_dir).exports)
+    return comparison.year_to_date_movers(open_layers(spark, data_dir, lake_dir).exports)
 
 
-def vulnerability_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def vulnerability_components(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each year's concentration by buyer and by product, its seasonality, and the buyer it depends on most."""
-    return vulnerability.index_components(Layers(spark, data_dir).exports)
+    return vulnerability.index_components(open_layers(spark, data_dir, lake_dir).exports)
 
 
-def state_vulnerability_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_vulnerability_index(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each exporting state's vulnerability index per year, with the buyer it depends on most."""
-    return vulnerability.state_vulnerability_index(Layers(spark, data_dir).exports)
+    return vulnerability.state_vulnerability_index(open_layers(spark, data_dir, lake_dir).exports)
 
 
-def rolling_destination_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_destination_concentration(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each product's dependence on few buyers over a moving twelve-month window."""
-    return vulnerability.rolling_destination_concentration(Layers(spark, data_dir).exports)
+    return vulnerability.rolling_destination_concentration(open_layers(spark, data_dir, lake_dir).exports)
 
 
-def trade_lane_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_lane_spells(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The unbroken runs of months in which a state sold a product to a country."""
-    return lanes.lane_spells(Layers(spark, data_dir).exports)
+    return lanes.lane_spells(open_layers(spark, data_dir, lake_dir).exports)
+
+
+def fx_coverage(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """How much of each year's exports had no monthly exchange rate and is valued at the all-time fallback rate."""
+    layers = open_layers(spark, data_dir, lake_dir)
+    return currency.rate_coverage(layers.exports, layers.rates)
 
 
-def fx_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+def fx_carry_forward(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each month and state's exports at the last known rate, beside the fact's value with its all-time fallback."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir, lake_dir)
     totals = facts.fob_by(layers.exports.where(F.col("year_month").isNotNull()), "year_month", "state")
     return currency.carry_rate_forward(currency.with_local_value(totals, layers.rates).drop("fx_rate"), layers.rates)
 
 
-def price_volume_fx_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_volume_fx_effects(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """How much of each country and product's yearly revenue change came from volume, price and the exchange rate."""
-    return comparison.price_volume_fx_effects(Layers(spark, data_dir).valued_exports)
+    return comparison.price_volume_fx_effects(open_layers(spark, data_dir, lake_dir).valued_exports)
 
 
-def destination_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def destination_price_levels(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """How much more or less each country pays for the same products, per year."""
-    return price_levels.destination_price_levels(Layers(spark, data_dir).exports)
+    return price_levels.destination_price_levels(open_layers(spark, data_dir, lake_dir).exports)
 
 
-def price_yoy_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_yoy_calendar(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each product's price against the same calendar month a year earlier, unaffected by gaps."""
-    return prices.with_price_change(Layers(spark, data_dir).prices, align="calendar").drop("volume_m2", "fob_usd")
+    changes = prices.with_price_change(open_layers(spark, data_dir, lake_dir).prices, align="calendar")
+    return changes.drop("volume_m2", "fob_usd")
 
 
-def matched_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def matched_price_index(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """A monthly price index for raw and for processed stone that the product mix does not move."""
-    return prices.matched_price_index(Layers(spark, data_dir).prices)
+    return prices.matched_price_index(open_layers(spark, data_dir, lake_dir).prices)
 
 
-def product_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_price_trends(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each bulletin product's yearly rate of appreciation and its expected price next month."""
-    return prices.product_price_trends(Layers(spark, data_dir).prices)
+    return prices.product_price_trends(open_layers(spark, data_dir, lake_dir).prices)
 
 
-def sector_yearbook(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_yearbook(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Exports, mining output, employment and bulletin prices in one row per year."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir, lake_dir)
     statistics = industry.SOURCE.decode(layers.table("industry_responses"))
     totals = facts.annual_totals(layers.valued_exports)
     return reports.sector_yearbook(totals, layers.production, statistics, layers.prices)
@@ -111,6 +128,6 @@ def approx_heavy_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.heavy_flows(Layers(spark, data_dir).bronze_exports)
 
 
-def fact_preview_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_preview_sample(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """A weighted sample of 2,000 fact rows per year, from which totals can be estimated quickly."""
-    return estimates.preview_sample(Layers(spark, data_dir).dollar_fact)
+    return estimates.preview_sample(open_layers(spark, data_dir, lake_dir).dollar_fact)

@@ -4,115 +4,116 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stonetrade.operators import comparison, facts, opportunities, overview, price_page, prices, reports, vulnerability
-from stonetrade.plans.layers import Layers
+from stonetrade.plans.layers import Layers, open_layers
 from stonetrade.storage.scratch import materialize
 
 
-def dashboard_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_filter_options(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The sorted choices that each of the dashboard's filters offers."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir, lake_dir)
     return overview.filter_options(
         {
-            **dict.fromkeys(("year", "country_name", "tariff_desc"), layers.valid_exports),
-            **dict.fromkeys(("product", "category"), prices.classify_product(layers.bulletins)),
+            **dict.fromkeys(("year", "country_name", "tariff_desc"), layers.exports),
+            **dict.fromkeys(("product", "category"), layers.yoy),
             "status": layers.radar,
         }
     )
 
 
-def overview_default_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+def overview_default_slice(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The fact rows that the overview opens with: the last three years and the first five countries by name."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir, lake_dir)
     # Year and country are keys of the fact, so the records can be narrowed before they are grouped.
     return facts.export_fact(overview.default_slice(layers.exports), layers.rates)
 
 
-def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def overview_kpis(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each filter's export value and its numbers of countries, products, states and fact rows."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir, lake_dir)
     return overview.slice_kpis(layers.dollar_fact, layers.filters)
 
 
-def overview_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def overview_monthly_trend(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each filter's export value month by month."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir, lake_dir)
     return overview.monthly_trend(layers.exports, layers.filters)
 
 
-def overview_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+def overview_top_countries(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each filter's ten largest buyers."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir, lake_dir)
     return overview.top_countries(layers.exports, layers.filters)
 
 
-def overview_product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def overview_product_mix(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each filter's value and share per product."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir, lake_dir)
     return overview.product_mix(layers.exports, layers.filters)
 
 
-def overview_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def overview_state_totals(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each filter's exporting states, ranked by value."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir, lake_dir)
     return overview.state_totals(layers.exports, layers.filters)
 
 
-def overview_country_month_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def overview_country_month_matrix(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each filter's heat map of its eight largest buyers by month of the year."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir, lake_dir)
     return overview.country_month_pivot(layers.exports, layers.filters)
 
 
 def compare_years(
     spark: SparkSession,
     data_dir: str,
+    lake_dir: str | None = None,
     *,
     base_year: int | None = None,
     target_year: int | None = None,
     dimension: str | None = None,
 ) -> DataFrame:
     """Two years' exports, by default the last two, side by side per country, product, state and month."""
-    return comparison.compare_years(Layers(spark, data_dir).exports, base_year, target_year, dimension)
+    return comparison.compare_years(open_layers(spark, data_dir, lake_dir).exports, base_year, target_year, dimension)
 
 
-def comparison_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def comparison_totals(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The totals of the last two years, and the change between them."""
-    return comparison.comparison_totals(Layers(spark, data_dir).exports)
+    return comparison.comparison_totals(open_layers(spark, data_dir, lake_dir).exports)
 
 
-def comparison_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+def comparison_leaders(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The latest year's ten largest countries, products, states and months, beside the year before."""
-    return comparison.comparison_leaders(compare_years(spark, data_dir))
+    return comparison.comparison_leaders(compare_years(spark, data_dir, lake_dir))
 
 
-def comparison_laggards(spark: SparkSession, data_dir: str) -> DataFrame:
+def comparison_laggards(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The fifteen countries, products, states and months that did worst between the last two years."""
-    return comparison.comparison_laggards(compare_years(spark, data_dir))
+    return comparison.comparison_laggards(compare_years(spark, data_dir, lake_dir))
 
 
-def comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def comparison_report(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The comparison of the last two years as formatted text."""
-    return comparison.format_comparison(compare_years(spark, data_dir))
+    return comparison.format_comparison(compare_years(spark, data_dir, lake_dir))
 
 
-def vulnerability_gauge(spark: SparkSession, data_dir: str) -> DataFrame:
+def vulnerability_gauge(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The latest vulnerability index and risk level, and the change from the year before."""
-    return reports.latest_index_change(vulnerability.vulnerability_index(Layers(spark, data_dir).exports))
+    return reports.latest_index_change(open_layers(spark, data_dir, lake_dir).index)
 
 
-def destination_treemap(spark: SparkSession, data_dir: str) -> DataFrame:
+def destination_treemap(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The latest year's twelve largest destinations, with subtotals by continent."""
-    return reports.destination_rollup(facts.destination_ranking(Layers(spark, data_dir).exports))
+    return reports.destination_rollup(open_layers(spark, data_dir, lake_dir).ranking)
 
 
-def top_destination_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_destination_shares(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The latest year's eight largest destinations, with their shares of all exports and of the eight."""
-    return reports.top_destination_shares(facts.destination_ranking(Layers(spark, data_dir).exports))
+    return reports.top_destination_shares(open_layers(spark, data_dir, lake_dir).ranking)
 
 
-def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def executive_summary(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """A one-row briefing on the latest year: value, countries, vulnerability and the three largest buyers."""
-    latest = facts.in_latest_year(Layers(spark, data_dir).exports)
+    latest = facts.in_latest_year(open_layers(spark, data_dir, lake_dir).exports)
     keys = [key for key in facts.FACT_KEYS if key not in ("year_month", "state")]
     # The briefing quotes neither weight nor local currency, so those are not computed.
     unused = dict.fromkeys(("weight_kg", "fob_brl"), F.lit(None).cast("double"))
@@ -122,37 +123,38 @@ def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def opportunity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def opportunity_gaps(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each filter's shortlist of markets, with the distance to an eight percent market share."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir, lake_dir)
     return opportunities.opportunity_gaps(layers.radar, layers.filters)
 
 
-def opportunity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def opportunity_counts(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """How many markets each filter keeps, and how many of them are unexplored or underexplored."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir, lake_dir)
     return opportunities.opportunity_counts(layers.radar, layers.filters)
 
 
-def price_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_series(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The monthly prices of the products that each filter chooses."""
-    return _series(Layers(spark, data_dir)).select("filter_id", "year_month", "product", "category", "price", "yoy_pct")
+    series = _series(open_layers(spark, data_dir, lake_dir))
+    return series.select("filter_id", "year_month", "product", "category", "price", "yoy_pct")
 
 
-def price_headline(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_headline(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each filter's first and latest mean price and the change between them, with the latest upgrading ratio."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir, lake_dir)
     return price_page.price_headline(_series(layers), prices.upgrading_ratio(layers.yoy))
 
 
-def volume_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_by_category(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each filter's monthly volume of raw and of processed stone."""
-    return price_page.volume_by_category(_series(Layers(spark, data_dir)))
+    return price_page.volume_by_category(_series(open_layers(spark, data_dir, lake_dir)))
 
 
-def annual_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_price_change(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each filter's mean year-over-year price change per year."""
-    return price_page.annual_price_change(_series(Layers(spark, data_dir)))
+    return price_page.annual_price_change(_series(open_layers(spark, data_dir, lake_dir)))
 
 
 def _series(layers: Layers) -> DataFrame:

@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stonetrade.operators import cleaning, currency, facts, opportunities, prices
+from stonetrade.operators import cleaning, currency, facts, opportunities, prices, vulnerability
 from stonetrade.sources.base import read_table
 from stonetrade.storage.scratch import scratch_folder
 from stonetrade.storage.tables import TableStore
@@ -39,16 +39,12 @@ class Layers:
 
     @cached_property
     def exports(self) -> DataFrame:
-        """Silver exports."""
+        """Repaired exports, at whatever grain is cheapest to read."""
         return cleaning.repair_price_outliers(self.valid_exports)
 
-    @cached_property
-    def rates(self) -> DataFrame:
-        return currency.monthly_fx(self.table("bronze_fx"))
-
     @cached_property
     def valued_exports(self) -> DataFrame:
-        """Silver exports with their value in local currency."""
+        """`exports` with their value in local currency."""
         return currency.with_local_value(self.exports, self.rates)
 
     @cached_property
@@ -56,8 +52,16 @@ class Layers:
         return facts.dollar_fact(self.exports)
 
     @cached_property
-    def fact(self) -> DataFrame:
-        return facts.export_fact(self.exports, self.rates)
+    def rates(self) -> DataFrame:
+        return currency.monthly_fx(self.table("bronze_fx"))
+
+    @cached_property
+    def ranking(self) -> DataFrame:
+        return facts.destination_ranking(self.exports)
+
+    @cached_property
+    def index(self) -> DataFrame:
+        return vulnerability.vulnerability_index(self.exports)
 
     @cached_property
     def radar(self) -> DataFrame:
@@ -81,6 +85,42 @@ class Layers:
         return prices.price_yoy(self.prices)
 
 
+def _stored(layer: str, name: str, *unused_columns: str) -> cached_property:
+    def read(layers: "PublishedLayers") -> DataFrame:
+        rows = layers.store(layer).read(name)
+        return rows.drop(*unused_columns) if unused_columns else rows
+
+    return cached_property(read)
+
+
+class PublishedLayers(Layers):
+    """The same tables as a rebuild has published them, so that nothing is computed from bronze again."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, lake_dir: str):
+        super().__init__(spark, data_dir)
+        self._lake_dir = lake_dir
+
+    def store(self, layer: str) -> TableStore:
+        return output_store(self._spark, self._lake_dir, layer)
+
+    exports = _stored("gold", "gold_export_fact", "fx_rate", "fob_brl")
+    valued_exports = _stored("gold", "gold_export_fact")
+    dollar_fact = _stored("gold", "gold_export_fact", "fx_rate", "fob_brl")
+    rates = _stored("silver", "silver_monthly_fx")
+    ranking = _stored("gold", "gold_destination_ranking")
+    index = _stored("gold", "vulnerability_index")
+    radar = _stored("gold", "opportunity_radar")
+    production = _stored("silver", "silver_mineral_production")
+    bulletins = _stored("silver", "silver_bulletins")
+    prices = _stored("gold", "gold_product_prices")
+    yoy = _stored("gold", "price_yoy")
+
+
+def open_layers(spark: SparkSession, data_dir: str, lake_dir: str | None) -> Layers:
+    """The tables published under `lake_dir`, or without one, views over the data folder's bronze tables."""
+    return PublishedLayers(spark, data_dir, lake_dir) if lake_dir else Layers(spark, data_dir)
+
+
 def output_root(spark: SparkSession, output_dir: str | None) -> str:
     """`output_dir`, or else a new scratch folder."""
     return output_dir or scratch_folder(spark)

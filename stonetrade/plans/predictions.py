@@ -3,34 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stonetrade.models import fair_price, forecast, lapses, recommendations, segments
-from stonetrade.plans.layers import Layers
+from stonetrade.plans.layers import open_layers
 
 
-def forecast_destination_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_destination_exports(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each country's last twelve months as forecast from the months before, beside what it really bought."""
-    return forecast.backtest_forecast(Layers(spark, data_dir).exports)
+    return forecast.backtest_forecast(open_layers(spark, data_dir, lake_dir).exports)
 
 
-def next_year_export_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_year_export_forecast(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each country's expected purchases in the twelve months after the data ends."""
-    return forecast.forecast_next_year(Layers(spark, data_dir).exports)
+    return forecast.forecast_next_year(open_layers(spark, data_dir, lake_dir).exports)
 
 
-def fair_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def fair_price_model(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The latest year's fact rows with the price per kilogram that earlier years lead one to expect."""
-    return fair_price.score_fair_prices(Layers(spark, data_dir).dollar_fact)
+    return fair_price.score_fair_prices(open_layers(spark, data_dir, lake_dir).dollar_fact)
 
 
-def destination_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def destination_segments(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The destination countries in five segments, by the mix of products they buy."""
-    return segments.destination_segments(Layers(spark, data_dir).exports)
+    return segments.destination_segments(open_layers(spark, data_dir, lake_dir).exports)
 
 
-def lane_lapse_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def lane_lapse_prediction(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Last year's state, country and product relations, with their chance of having no sales in the latest."""
-    return lapses.predict_lapses(Layers(spark, data_dir).exports)
+    return lapses.predict_lapses(open_layers(spark, data_dir, lake_dir).exports)
 
 
-def recommend_products_for_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_products_for_markets(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Ten products for each destination that it has not bought yet but similar countries have."""
-    return recommendations.recommend_products(Layers(spark, data_dir).exports)
+    return recommendations.recommend_products(open_layers(spark, data_dir, lake_dir).exports)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stonetrade.operators import cleaning, identities, outliers, prices, quality
+from stonetrade.operators import cleaning, identities, outliers, prices, quality, revisions
 from stonetrade.plans.layers import Layers
 
 
@@ -11,6 +11,11 @@ def bronze_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.batch_quality(Layers(spark, data_dir).bronze_exports)
 
 
+def resend_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much figures that were sent or loaded again overstate each year's exports, since silver adds them all."""
+    return revisions.resend_inflation(revisions.batch_figures(Layers(spark, data_dir).bronze_exports))
+
+
 def unit_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tariff code's mean price per kilogram, its deviation, and the range that is accepted."""
     return cleaning.unit_price_stats(Layers(spark, data_dir).valid_exports)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stonetrade.distributed.concurrency import run_together
 from stonetrade.jobs import adhoc, incremental, ingest, refresh
 from stonetrade.jobs.revisions import merge_export_batches
-from stonetrade.operators import facts, prices, revisions, vulnerability
+from stonetrade.operators import facts, prices, revisions
 from stonetrade.plans.layers import Layers, output_root, output_store
 from stonetrade.sources.base import read_bronze_tables, read_table
 
@@ -75,8 +75,7 @@ def gold_annual_totals(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def gold_destination_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each year's destinations, ranked by value, with their shares."""
-    ranking = facts.destination_ranking(Layers(spark, data_dir).exports)
-    return output_store(spark, output_dir, "gold").publish("gold_destination_ranking", ranking)
+    return output_store(spark, output_dir, "gold").publish("gold_destination_ranking", Layers(spark, data_dir).ranking)
 
 
 def gold_product_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -114,7 +113,8 @@ def reconcile_fob(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def export_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export totals for every combination of year, country, product and state, subtotals included."""
-    cube = facts.export_cube(Layers(spark, data_dir).fact)
+    layers = Layers(spark, data_dir)
+    cube = facts.export_cube(facts.export_fact(layers.exports, layers.rates))
     return output_store(spark, output_dir, "gold").publish("export_cube", cube)
 
 
@@ -152,11 +152,8 @@ def query_published_tables(
     needle: str = "d'",
 ) -> DataFrame:
     """Ask published tables, in SQL with bound values, for each year's top destinations and those named like `needle`."""
-    exports, gold = Layers(spark, data_dir).exports, output_store(spark, output_dir, "gold")
-    tables = {
-        "gold_destination_ranking": facts.destination_ranking(exports),
-        "vulnerability_index": vulnerability.vulnerability_index(exports),
-    }
+    layers, gold = Layers(spark, data_dir), output_store(spark, output_dir, "gold")
+    tables = {"gold_destination_ranking": layers.ranking, "vulnerability_index": layers.index}
     run_together(spark, (partial(gold.publish, name, rows) for name, rows in tables.items()))
     return adhoc.query_gold(gold, LEADING_DESTINATIONS, {"first_year": first_year, "top": top, "needle": needle})
 

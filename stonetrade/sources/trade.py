@@ -92,6 +92,7 @@ def attempt_audit(attempts: DataFrame, scope: Scope = STONE_SCOPE) -> DataFrame:
         {"records": F.array_size(records).cast("bigint"), "in_scope": F.array_size(in_scope).cast("bigint")}
     )
     distinct = counted.groupBy(*counted.columns).agg(F.count("*").alias("copies"))
+    # Copies are merged by now, so the window holds only a request's few tries.
     first_usable = F.min(if_usable(F.col("attempt"))).over(Window.partitionBy("request_id"))
     outcome = F.coalesce("problem", F.when(F.col("attempt") == first_usable, "CHOSEN").otherwise("UNUSED"))
     return distinct.select("request_id", "attempt", "copies", outcome.alias("outcome"), "records", "in_scope")

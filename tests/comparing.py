@@ -1,7 +1,5 @@
 """Comparing results without regard to row order or floating-point noise."""
 
-import contextlib
-import io
 import math
 from pathlib import Path
 
@@ -30,9 +28,7 @@ def assert_same_rows(actual, expected):
 
 def plan_of(frame):
     """The physical plan, as `explain("formatted")` prints it."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 def connect(data_dir):

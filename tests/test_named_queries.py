@@ -1,4 +1,7 @@
-"""Every named query against its independent statement in SQL, and on tables without rows."""
+"""Every named query against its independent statement in SQL, on four kinds of input."""
+
+from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
 
 import pytest
 
@@ -9,13 +12,55 @@ from tests.comparing import assert_matches_sql, plan_of
 from tests.samples import write_tables
 
 QUERIES = named_queries()
+READING_THE_LAKE = [name for name in sql.names() if "lake_dir" in signature(QUERIES[name]).parameters]
+# The whole run refuses to start without any export batch.
+RUNNING_ON_NOTHING = sorted(set(QUERIES) - {"ingest_and_refresh"})
 # What must not be in a plan: products of whole tables, and Python that is called row by row.
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def side_by_side(request, check):
+    """Run `check(name)` at once for all selected tests that use the fixture; one at a time leaves most cores idle."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in {test.callspec.params["name"] for test in tests}}
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "untidy_dir"])
+def checks_from_bronze(request, spark):
+    data_dir = request.getfixturevalue(request.param)
+
+    def check(name):
+        result = QUERIES[name](spark, data_dir)
+        assert_matches_sql(result, data_dir, name)
+        assert not [step for step in UNSCALABLE_STEPS if step in plan_of(result)]
+
+    return side_by_side(request, check)
+
+
+@pytest.fixture(scope="module")
+def checks_from_the_lake(request, spark, untidy_dir, tmp_path_factory):
+    lake_dir = str(tmp_path_factory.mktemp("lake"))
+    QUERIES["refresh_all_tables"](spark, untidy_dir, lake_dir)
+
+    def check(name):
+        assert_matches_sql(QUERIES[name](spark, untidy_dir, lake_dir), untidy_dir, name)
+
+    return side_by_side(request, check)
+
+
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLE_SCHEMAS, ()))
+def checks_on_nothing(request, spark, tmp_path_factory):
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLE_SCHEMAS, ()))
+
+    def check(name):
+        result = QUERIES[name](spark, empty_dir)
+        if name in sql.names():
+            assert_matches_sql(result, empty_dir, name)
+        else:
+            assert result.count() == (5 if name == "ingest_all_sources" else 0)
+
+    return side_by_side(request, check)
 
 
 def test_every_statement_belongs_to_a_query():
@@ -23,17 +68,15 @@ def test_every_statement_belongs_to_a_query():
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_query_matches_its_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, name)
-    plan = plan_of(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
-
-
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - {"ingest_and_refresh"}))
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in sql.names():
-        assert_matches_sql(result, empty_dir, name)
-    else:
-        assert result.count() == (5 if name == "ingest_all_sources" else 0)
+def test_query_matches_its_sql(checks_from_bronze, name):
+    checks_from_bronze[name].result()
+
+
+@pytest.mark.parametrize("name", READING_THE_LAKE)
+def test_query_gives_the_same_from_published_tables(checks_from_the_lake, name):
+    checks_from_the_lake[name].result()
+
+
+@pytest.mark.parametrize("name", RUNNING_ON_NOTHING)
+def test_query_runs_on_empty_tables(checks_on_nothing, name):
+    checks_on_nothing[name].result()
