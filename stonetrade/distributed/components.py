@@ -37,8 +37,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _neighbourhood_labels(edges: DataFrame, seed: int) -> DataFrame:
-    ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("order"), F.col(end).alias("node")) for end in ("left", "right"))
-    offers = edges.select(F.explode(F.array("left", "right")).alias("node"), F.least(*ends).alias("offer"))
+    ends = F.col("left"), F.col("right")
+    first_end = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("order"), end.alias("node")) for end in ends))
+    offers = edges.select(F.explode(F.array(*ends)).alias("node"), first_end.alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("label"))
 
 

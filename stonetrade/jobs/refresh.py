@@ -41,7 +41,12 @@ GOLD_TABLES = (
 
 
 def refresh_tables(
-    spark: SparkSession, bronze_root: str, silver_root: str, gold_root: str, markets: DataFrame, batches: Batches = "all"
+    spark: SparkSession,
+    bronze_root: str,
+    silver_root: str,
+    gold_root: str,
+    markets: DataFrame,
+    batches: Batches = "all",
 ) -> DataFrame:
     """Rebuild every table from the bronze layer, and return each one's row count and control total."""
     silver, gold = TableStore(spark, silver_root), TableStore(spark, gold_root)
@@ -57,7 +62,7 @@ def ingest_and_refresh(
     batch_id: str | None = None,
     ingested_at: datetime | None = None,
 ) -> DataFrame:
-    """Load a batch into `<lake_root>/bronze`, rebuild `silver` and `gold` beside it, and return the yearly indicators."""
+    """Load a batch into `<lake_root>/bronze`, rebuild `silver` and `gold` beside it, and return yearly figures."""
     bronze_root = f"{lake_root}/bronze"
     silver, gold = TableStore(spark, f"{lake_root}/silver"), TableStore(spark, f"{lake_root}/gold")
     ingest_sources(spark, landed_dir, bronze_root, batch_id, ingested_at)

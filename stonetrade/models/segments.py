@@ -73,7 +73,8 @@ def _profile_vectors(profiles: DataFrame) -> DataFrame:
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """MLlib has no function for this, but reads the vector's own JSON form without leaving the JVM."""
-    fields = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    sparse = F.lit(0).alias("type")
+    fields = F.struct(sparse, F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
     return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
 
 
@@ -81,7 +82,8 @@ def _fit(vectors: DataFrame, segments: int) -> KMeansModel:
     """K-means can end with an empty cluster; it is then started again from other centres."""
     for start in range(_STARTS):
         # The block solver fails when there are fewer distinct points than clusters.
-        model = KMeans(k=segments, seed=start, initSteps=2 + start, maxIter=10_000, tol=1e-10, solver="row").fit(vectors)
+        k_means = KMeans(k=segments, seed=start, initSteps=2 + start, maxIter=10_000, tol=1e-10, solver="row")
+        model = k_means.fit(vectors)
         filled = sum(size > 0 for size in model.summary.clusterSizes)
         if filled == segments or filled >= vectors.select("entries").distinct().count():
             break

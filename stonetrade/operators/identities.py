@@ -37,9 +37,10 @@ def country_alias_groups(bronze: DataFrame) -> DataFrame:
 
 
 def with_country_group(rows: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Add the `group_code` and `group_name` of each row's `country_code`. A code never seen with a name stands alone."""
+    """Add the `group_code` and `group_name` of each row's `country_code`. A nameless code stands alone."""
     groups = aliases.select("country_code", "group_code", "group_name").distinct()
-    return join_lookup(rows, groups, ["country_code"]).withColumn("group_code", F.coalesce("group_code", "country_code"))
+    grouped = join_lookup(rows, groups, ["country_code"])
+    return grouped.withColumn("group_code", F.coalesce("group_code", "country_code"))
 
 
 def product_spelling_map(bronze: DataFrame) -> DataFrame:

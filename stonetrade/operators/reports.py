@@ -84,7 +84,7 @@ def yearly_indicators(
 
 
 def sector_yearbook(totals: DataFrame, production: DataFrame, industry: DataFrame, prices: DataFrame) -> DataFrame:
-    """Exports, mining output, jobs and the bulletin price side by side, for each year that one of the first three has."""
+    """Exports, mining output, jobs and the bulletin price, for each year that one of the first three has."""
     exports = totals.select(
         "year", F.col("total_tonnes").alias("export_tonnes"), F.col("total_fob_brl").alias("export_brl")
     )

@@ -10,11 +10,13 @@ WITH checked AS (
 ), batches AS (
     SELECT
         batch_id, count(*) AS row_count, count(*) FILTER (no_code) AS null_code, count(*) FILTER (no_value) AS bad_fob,
-        count(*) FILTER (no_weight) AS bad_weight, count(*) FILTER (NOT (no_code OR no_value OR no_weight)) AS valid_rows,
+        count(*) FILTER (no_weight) AS bad_weight,
+        count(*) FILTER (NOT (no_code OR no_value OR no_weight)) AS valid_rows,
         count(*) - count(DISTINCT fields) AS repeated_rows, string_agg(fields ORDER BY fields) AS contents
     FROM checked GROUP BY batch_id
 )
 SELECT
     * EXCLUDE (contents),
-    (SELECT min(batch_id) FROM batches earlier WHERE earlier.contents = b.contents AND earlier.batch_id < b.batch_id) AS copy_of
+    (SELECT min(batch_id) FROM batches earlier WHERE earlier.contents = b.contents AND earlier.batch_id < b.batch_id)
+        AS copy_of
 FROM batches b

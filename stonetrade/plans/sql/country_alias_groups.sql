@@ -7,7 +7,8 @@ WITH RECURSIVE pairs AS (
     SELECT reach.country_code, b.country_code
     FROM reach JOIN pairs a ON a.country_code = reached JOIN pairs b ON b.country_name = a.country_name
 ), members AS (
-    SELECT country_code, country_name, records, min(reached) AS group_code FROM pairs JOIN reach USING (country_code) GROUP BY ALL
+    SELECT country_code, country_name, records, min(reached) AS group_code
+    FROM pairs JOIN reach USING (country_code) GROUP BY ALL
 ), labels AS (
     SELECT group_code, country_name AS group_name FROM members GROUP BY group_code, country_name
     QUALIFY row_number() OVER (PARTITION BY group_code ORDER BY sum(records) DESC, country_name) = 1

@@ -3,7 +3,8 @@ WITH stated AS (
 ), changes AS (
     SELECT * FROM stated
     WINDOW in_order AS (PARTITION BY year, month, country_code, tariff_code, state ORDER BY batch_id)
-    QUALIFY fob_usd IS DISTINCT FROM lag(fob_usd) OVER in_order OR weight_kg IS DISTINCT FROM lag(weight_kg) OVER in_order
+    QUALIFY fob_usd IS DISTINCT FROM lag(fob_usd) OVER in_order
+        OR weight_kg IS DISTINCT FROM lag(weight_kg) OVER in_order
 )
 SELECT
     year, month, country_code, tariff_code, state, (row_number() OVER in_turn)::INTEGER AS version, fob_usd, weight_kg,

@@ -2,7 +2,9 @@ WITH arrays AS (
     SELECT response_id, json_extract(CASE WHEN json_valid(body) THEN body END, '$[*]') AS elements
     FROM fx_responses WHERE http_status < 400
 ), listed AS (
-    SELECT response_id, generate_subscripts(elements, 1) AS record_no, json_extract_string(unnest(elements), '$.*') AS fields
+    SELECT
+        response_id, generate_subscripts(elements, 1) AS record_no,
+        json_extract_string(unnest(elements), '$.*') AS fields
     FROM arrays
 ), dated AS (
     SELECT *, CASE WHEN len(fields) = 2 AND regexp_full_match(fields[1], '\d\d?/\d\d?/\d{4}')

@@ -5,7 +5,9 @@ WITH spellings AS (
     SELECT form, count(*) AS names, sum(fob_usd) AS fob_usd
     FROM latest_year_exports JOIN spellings ON name = country_name GROUP BY form
 ), matched AS (
-    SELECT m.*, coalesce(names, 0) AS names, coalesce(fob_usd, 0) / 1e9 AS exports_bn, exports_bn / nullif(mercado_bi_usd, 0) AS p
+    SELECT
+        m.*, coalesce(names, 0) AS names, coalesce(fob_usd, 0) / 1e9 AS exports_bn,
+        exports_bn / nullif(mercado_bi_usd, 0) AS p
     FROM target_markets m JOIN spellings ON name = pais LEFT JOIN sold USING (form)
 )
 SELECT

@@ -15,6 +15,8 @@ WITH parsed AS (
 )
 SELECT
     *,
-    coalesce(problem, if(attempt = min(attempt) FILTER (problem IS NULL) OVER (PARTITION BY request_id), 'CHOSEN', 'UNUSED'))
-        AS outcome
+    coalesce(
+        problem,
+        if(attempt = min(attempt) FILTER (problem IS NULL) OVER (PARTITION BY request_id), 'CHOSEN', 'UNUSED')
+    ) AS outcome
 FROM screened

@@ -8,7 +8,8 @@ WITH flows AS (
         if(abs(amount) < 0.005, 0, amount)
         FOR amount IN [a.revenue - b.revenue, (a.q - b.q) * b.p * b.r, a.q * (a.p - b.p) * b.r, a.q * a.p * (a.r - b.r)]
     ] AS amounts
-    FROM flows a JOIN flows b ON a.country_code = b.country_code AND a.tariff_code = b.tariff_code AND b.year = a.year - 1
+    FROM flows a
+    JOIN flows b ON a.country_code = b.country_code AND a.tariff_code = b.tariff_code AND b.year = a.year - 1
 )
 SELECT
     year, country_code, tariff_code,

@@ -9,6 +9,7 @@ WITH loaded AS (
 )
 SELECT
     loaded.year, loaded.records AS bronze_rows, loaded.records - coalesce(kept.records, 0) AS rejected_rows,
-    coalesce(repaired, 0) AS repaired_rows, loaded.fob AS bronze_fob, loaded.fob - coalesce(kept.fob, 0) AS rejected_fob,
+    coalesce(repaired, 0) AS repaired_rows, loaded.fob AS bronze_fob,
+    loaded.fob - coalesce(kept.fob, 0) AS rejected_fob,
     coalesce(change, 0) AS repair_change, coalesce(gold, 0) AS gold_fob
 FROM loaded LEFT JOIN kept ON loaded.year IS NOT DISTINCT FROM kept.year

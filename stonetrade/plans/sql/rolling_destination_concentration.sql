@@ -10,6 +10,8 @@ WITH sales AS (
     FROM ends e JOIN sales s ON s.tariff_code = e.tariff_code AND s.month_no BETWEEN e.month_no - 11 AND e.month_no
     GROUP BY e.tariff_code, e.year_month, country_name
 )
-SELECT tariff_code, year_month, sum(bought) AS fob_usd, count(*) AS countries, sum(part * part) AS hhi, max(part) AS top_share
+SELECT
+    tariff_code, year_month, sum(bought) AS fob_usd, count(*) AS countries,
+    sum(part * part) AS hhi, max(part) AS top_share
 FROM buyers
 GROUP BY ALL

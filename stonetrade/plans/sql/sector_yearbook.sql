@@ -14,4 +14,5 @@ WITH all_years AS (
     FROM all_years y LEFT JOIN gold_annual_totals t ON t.year = y.year
     WHERE y.year IS NOT NULL
 )
-SELECT *, export_tonnes / nullif(mined_tonnes, 0) AS export_share, export_brl / nullif(jobs, 0) AS brl_per_job FROM figures
+SELECT *, export_tonnes / nullif(mined_tonnes, 0) AS export_share, export_brl / nullif(jobs, 0) AS brl_per_job
+FROM figures

@@ -10,5 +10,7 @@ WITH plain AS (
     ] AS numbers
     FROM plain
 )
-SELECT mes AS year_month, produto AS product, numbers[1] AS fob_usd, numbers[2] AS volume_m2, numbers[3] AS printed_price
+SELECT
+    mes AS year_month, produto AS product,
+    numbers[1] AS fob_usd, numbers[2] AS volume_m2, numbers[3] AS printed_price
 FROM parsed

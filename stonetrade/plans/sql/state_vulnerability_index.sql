@@ -16,7 +16,10 @@ WITH buyers AS (
 ), s AS (
     SELECT year, state, round(coalesce(stddev_samp(total) / avg(total), 0), 4) AS seasonality FROM monthly GROUP BY ALL
 ), weighted AS (
-    SELECT *, 5 * round(hhi_destination * 1e4) + 3 * round(hhi_product * 1e4) + 2 * round(least(seasonality, 1) * 1e4) AS points
+    SELECT
+        *,
+        5 * round(hhi_destination * 1e4) + 3 * round(hhi_product * 1e4) + 2 * round(least(seasonality, 1) * 1e4)
+            AS points
     FROM d JOIN p USING (year, state) JOIN s USING (year, state)
 )
 SELECT

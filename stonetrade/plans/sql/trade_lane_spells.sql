@@ -4,7 +4,8 @@ WITH active AS (
     WHERE state IS NOT NULL AND country_code IS NOT NULL AND year IS NOT NULL AND month BETWEEN 1 AND 12
     GROUP BY ALL
 ), paused AS (
-    SELECT *, month_no - 1 - lag(month_no) OVER (PARTITION BY state, country_code, tariff_code ORDER BY month_no) AS idle
+    SELECT
+        *, month_no - 1 - lag(month_no) OVER (PARTITION BY state, country_code, tariff_code ORDER BY month_no) AS idle
     FROM active
 ), spells AS (
     SELECT *, sum(if(idle = 0, 0, 1)) OVER (PARTITION BY state, country_code, tariff_code ORDER BY month_no) AS spell

@@ -1,6 +1,9 @@
 -- `points` is the index in hundred-thousandths, which keeps the weighted sum exact.
 WITH weighted AS (
-    SELECT *, 5 * round(hhi_destination * 1e4) + 3 * round(hhi_product * 1e4) + 2 * round(least(seasonality, 1) * 1e4) AS points
+    SELECT
+        *,
+        5 * round(hhi_destination * 1e4) + 3 * round(hhi_product * 1e4) + 2 * round(least(seasonality, 1) * 1e4)
+            AS points
     FROM vulnerability_components
     WHERE year IS NOT NULL
 )

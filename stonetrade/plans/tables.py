@@ -151,7 +151,7 @@ def query_published_tables(
     top: int = 3,
     needle: str = "d'",
 ) -> DataFrame:
-    """Ask published tables, in SQL with bound values, for each year's top destinations and those named like `needle`."""
+    """Each year's top destinations and those named like `needle`, by bound SQL over published tables."""
     layers, gold = Layers(spark, data_dir), output_store(spark, output_dir, "gold")
     tables = {"gold_destination_ranking": layers.ranking, "vulnerability_index": layers.index}
     run_together(spark, (partial(gold.publish, name, rows) for name, rows in tables.items()))

@@ -76,7 +76,8 @@ def _draw(contents: bytes) -> Iterator[Mark]:
             path += [Mark(*start, *pen)] if operator == b"l" else []
         elif operator == b"re":
             x, y, width, height = numbers
-            corners = [_on_page(x + dx, y + dy, spaces[-1]) for dx, dy in ((0, 0), (width, 0), (width, height), (0, height))]
+            offsets = (0, 0), (width, 0), (width, height), (0, height)
+            corners = [_on_page(x + across, y + up, spaces[-1]) for across, up in offsets]
             path += [Mark(*corners[side - 1], *corners[side]) for side in range(4)]
         elif operator.lower() in (b"s", b"f", b"f*", b"b", b"b*", b"n"):
             yield from [] if operator == b"n" else path

@@ -26,7 +26,9 @@ PRICE_SCHEMA = "year_month string, product string, volume_m2 double, fob_usd dou
 def arrow_table(schema, rows):
     """Rows, as dictionaries or tuples, under a DDL schema or the schema of a named table."""
     fields = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def frame(schema, rows):
@@ -117,7 +119,8 @@ def attempt(request_id, number, body, status=200):
 
 
 def html_table(*rows):
-    return "<table>" + "".join("<tr>" + "".join(f"<td>{cell}</td>" for cell in row) + "</tr>" for row in rows) + "</table>"
+    cells = ("".join(f"<td>{cell}</td>" for cell in row) for row in rows)
+    return "<table>" + "".join(f"<tr>{row}</tr>" for row in cells) + "</table>"
 
 
 def untidy_tables(seed=7):
@@ -148,13 +151,17 @@ def untidy_tables(seed=7):
         )
 
     def printed():
-        return sometimes(f"{chance.uniform(1, 5000):.2f}".replace(".", chance.choice(".,")), None, "", "0", "-3", " 1.234,5 ")
+        return sometimes(
+            f"{chance.uniform(1, 5000):.2f}".replace(".", chance.choice(".,")), None, "", "0", "-3", " 1.234,5 "
+        )
 
     def month():
         return sometimes(f"{chance.randint(2022, 2024)}-{chance.randint(1, 12):02}", "2023-13", "2023-00", "soon", "")
 
     def product():
-        return sometimes(chance.choice(["Granito BRUTO", "Drawn tile", "Bloco", "Mármore", "Ardósia"]), None, "", "Marmore")
+        return sometimes(
+            chance.choice(["Granito BRUTO", "Drawn tile", "Bloco", "Mármore", "Ardósia"]), None, "", "Marmore"
+        )
 
     def status():
         return sometimes(200, None, 304, 404, 500)
@@ -162,17 +169,36 @@ def untidy_tables(seed=7):
     exports = [record() for _ in range(1500)]
     second_load = [{**row, "batch_id": "20240703_000001"} for row in exports if row["batch_id"] == "20240703_000000"]
     days = [date(2021, 3, 1) + timedelta(days=chance.randrange(1100)) for _ in range(70)]
-    fx_body = json.dumps([{"d": "5/1/2024", "v": "4.9"}, {"d": "31/12/2017", "v": 3.3}, {"d": "06/01/2024", "v": "4,9"}])
+    fx_body = json.dumps(
+        [{"d": "5/1/2024", "v": "4.9"}, {"d": "31/12/2017", "v": 3.3}, {"d": "06/01/2024", "v": "4,9"}]
+    )
     industry_body = json.dumps([{"ano": "Year", "empregos_diretos": "Jobs"}, {"ano": "2020", "empregos_diretos": 12}])
-    trade_bodies = [trade_body(trade_record(), trade_record(year=2017)), trade_body(), trade_body({}), "<html>", None, "[]"]
+    trade_bodies = [
+        trade_body(trade_record(), trade_record(year=2017)),
+        trade_body(),
+        trade_body({}),
+        "<html>",
+        None,
+        "[]",
+    ]
     return {
         "bronze_exports": exports + second_load[::-1],
         "bronze_fx": [
-            quote(sometimes(day.isoformat(), None), sometimes(chance.uniform(4, 6), None, float("nan")), batch_id=f"b{n % 3}")
+            quote(
+                sometimes(day.isoformat(), None),
+                sometimes(chance.uniform(4, 6), None, float("nan")),
+                batch_id=f"b{n % 3}",
+            )
             for n, day in enumerate(days)
         ],
         "bronze_production": [
-            (sometimes(chance.randint(2018, 2024), None), sometimes("Granito", None, ""), sometimes(7, None, 0), 9, None, "x", NOON, "b1")
+            {
+                "ano": sometimes(chance.randint(2018, 2024), None),
+                "substancia": sometimes("Granito", None, ""),
+                "producao_ton": sometimes(7, None, 0),
+                "valor_brl": 9,
+                **lineage("production"),
+            }
             for _ in range(60)
         ],
         "bronze_bulletins": [line(product(), printed(), printed(), month()) for _ in range(400)],
@@ -182,7 +208,9 @@ def untidy_tables(seed=7):
             for copy in [attempt(n // 3, n % 3 + 1, chance.choice(trade_bodies), status())] * chance.randint(1, 2)
         ],
         "fx_responses": [fetched(status(), response_id=n, body=sometimes(fx_body, None, "{}")) for n in range(12)],
-        "industry_responses": [fetched(status(), response_id=n, body=sometimes(industry_body, "[]")) for n in range(12)],
+        "industry_responses": [
+            fetched(status(), response_id=n, body=sometimes(industry_body, "[]")) for n in range(12)
+        ],
         "production_pages": [
             fetched(status(), page_id=n, html=sometimes(html_table(["ano", "producao_ton"], [2024, "1,500"]), None))
             for n in range(12)
@@ -205,7 +233,15 @@ def untidy_tables(seed=7):
             (1, None, None, None, None, None, None),
             (2, [], [], [], [], [], []),
             (3, [None], [None], None, [None], None, [None]),
-            (4, [2023, 2023, None], ["País 1", "Côte d'Or", "", None], [], ["Bloco", "", "Bloco"], ["RAW", None], ["MATURE"]),
+            (
+                4,
+                [2023, 2023, None],
+                ["País 1", "Côte d'Or", "", None],
+                [],
+                ["Bloco", "", "Bloco"],
+                ["RAW", None],
+                ["MATURE"],
+            ),
             (5, [2024], None, ["Stone 1", "stone 0", ""], None, ["PROCESSED"], ["UNEXPLORED", "UNEXPLORED", "mature"]),
             (6, [2019, 2021], [], None, ["Mármore"], [], ["DEVELOPING", "UNDEREXPLORED"]),
         ],

@@ -74,7 +74,8 @@ def test_spelling_map_on_every_short_word_and_on_long_ones():
     chance = random.Random(11)
     words = ["".join(letters) for length in range(5) for letters in itertools.product("aÁb 😀", repeat=length)]
     long = "note " * 600
-    names = [word for word in words for _ in range(chance.randint(0, 3))] + [None, long + "a", long + "b", "x" + long + "a"]
+    names = [word for word in words for _ in range(chance.randint(0, 3))]
+    names += [None, long + "a", long + "b", "x" + long + "a"]
     mapped = identities.product_spelling_map(frame("bronze_bulletins", [line(name) for name in names]))
     assert_same_rows(mapped, spelling_map(names))
 
@@ -82,7 +83,9 @@ def test_spelling_map_on_every_short_word_and_on_long_ones():
 def test_aliases_follow_chains_but_never_match_a_code_with_a_name():
     chain = [(f"{n + step:03}", f"Name {n}") for n in range(40) for step in (0, 1)]
     pairs = [*chain, ("007", "Name 7"), ("900", "000"), (None, "Name 1"), ("900", None)]
-    groups = identities.country_alias_groups(frame("bronze_exports", [export(country_code=c, country_name=n) for c, n in pairs]))
+    groups = identities.country_alias_groups(
+        frame("bronze_exports", [export(country_code=c, country_name=n) for c, n in pairs])
+    )
     summary = groups.groupBy("group_code", "group_name", "group_pairs").count()
     assert rows_of(summary) == [("000", "Name 7", 80, 80), ("900", "000", 1, 1)]
 
@@ -103,5 +106,7 @@ def test_price_levels_on_whole_tables(spark, data_dir):
 
 def test_price_levels_ignore_the_product_mix():
     purchases = [("A", "Cheap", 1, 100), ("A", "Dear", 50, 1), ("B", "Cheap", 1, 1), ("B", "Dear", 50, 100)]
-    rows = fact(*(sale(price * kg, country=country, product=product, kg=kg) for country, product, price, kg in purchases))
+    rows = fact(
+        *(sale(price * kg, country=country, product=product, kg=kg) for country, product, price, kg in purchases)
+    )
     assert_same_rows(price_levels.destination_price_levels(rows).select("price_level"), [(1.0,), (1.0,)])

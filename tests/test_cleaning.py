@@ -12,9 +12,13 @@ def bronze(*records):
 
 
 def test_records_need_a_code_and_finite_positive_measures():
-    faulty = [export(**{measure: value}) for measure in ("fob", "kg") for value in (None, 0.0, -1.0, math.nan, math.inf)]
+    faulty = [
+        export(**{measure: value}) for measure in ("fob", "kg") for value in (None, 0.0, -1.0, math.nan, math.inf)
+    ]
     unlabelled = export(year=None, country_name=None, state=None)
-    cleaned = cleaning.clean_exports(bronze(*faulty, export(ncm_code=None), unlabelled, export(month=3), export(month=3)))
+    cleaned = cleaning.clean_exports(
+        bronze(*faulty, export(ncm_code=None), unlabelled, export(month=3), export(month=3))
+    )
     assert_same_rows(cleaned.select("year_month", "fob_usd"), [(None, 100.0), ("2024-03", 100.0), ("2024-03", 100.0)])
 
 
@@ -45,7 +49,14 @@ def test_the_repair_is_the_same_without_a_broadcast(set_conf):
 
 
 def test_a_month_without_a_rate_takes_the_mean_of_the_monthly_means():
-    quotes = [("2024-01-02", 4.0), ("2024-01-03", 4.2), ("2024-01-04", 4.4), ("2024-02-01", 5.0), ("2024-04-01", None), (None, 99.0)]
+    quotes = [
+        ("2024-01-02", 4.0),
+        ("2024-01-03", 4.2),
+        ("2024-01-04", 4.4),
+        ("2024-02-01", 5.0),
+        ("2024-04-01", None),
+        (None, 99.0),
+    ]
     rates = currency.monthly_fx(frame("bronze_fx", [quote(*each) for each in quotes]))
     exports = fact(*(sale(100, month=month) for month in (1, 1, 3, 4, None)))
     assert_same_rows(
@@ -63,7 +74,8 @@ def test_a_carried_rate_is_never_from_a_later_month():
 
 
 @pytest.mark.parametrize(
-    ("loaded", "kept", "gap", "status"), [(1000.0, 990, 1.0, "OK"), (1000.0, 989, 1.1, "WARN"), (0.0, 0, None, "SKIPPED")]
+    ("loaded", "kept", "gap", "status"),
+    [(1000.0, 990, 1.0, "OK"), (1000.0, 989, 1.1, "WARN"), (0.0, 0, None, "SKIPPED")],
 )
 def test_reconciliation_warns_strictly_beyond_one_percent(loaded, kept, gap, status):
     check = quality.reconcile_fob(bronze(export(loaded), export(math.nan)), fact(sale(kept)))

@@ -19,7 +19,7 @@ def test_from_landed_responses_to_a_sql_answer(spark, untidy_dir, tmp_path, caps
 
     assert cli.main(["ingest", f"--landed={untidy_dir}", bronze, "--batch-id=new"]) == 0
     assert cli.main(["run", f"--landed={untidy_dir}", f"--lake={tmp_path}", markets, "--batch-id=new"]) == 0
-    statement = "SELECT DISTINCT country_name FROM gold_destination_ranking WHERE year > :year AND country_name LIKE :name"
+    statement = "SELECT country_name FROM gold_destination_ranking WHERE year > :year AND country_name LIKE :name"
     capsys.readouterr()
     assert cli.main(["sql", gold, statement, "--set", "year=2000", "--set", "name=%d'%"]) == 0
     assert "Côte d'Or" in capsys.readouterr().out

@@ -18,12 +18,18 @@ YEARS = [
 
 @pytest.mark.parametrize(
     ("table", "page"),
-    [("dollar_fact", overview.slice_kpis), ("radar", opportunities.opportunity_counts), ("yoy", price_page.filter_price_series)],
+    [
+        ("dollar_fact", overview.slice_kpis),
+        ("radar", opportunities.opportunity_counts),
+        ("yoy", price_page.filter_price_series),
+    ],
 )
 def test_one_selection_gives_what_its_row_of_the_filter_table_gives(spark, untidy_dir, table, page):
     layers = Layers(spark, untidy_dir)
     rows = materialize(getattr(layers, table))
-    one_by_one = [row for chosen in layers.filters.collect() for row in rows_of(page(rows, Selection(**chosen.asDict())))]
+    one_by_one = [
+        row for chosen in layers.filters.collect() for row in rows_of(page(rows, Selection(**chosen.asDict())))
+    ]
     assert_same_rows(page(rows, layers.filters), one_by_one)
 
 
@@ -35,7 +41,12 @@ def test_a_selection_prunes_the_stored_fact(store):
 
 
 def test_the_default_slice_picks_years_and_countries_independently():
-    rows = fact(sale(1, 2019, country="Aa"), sale(2, 2024, country="B"), sale(900, 2024, country="a"), sale(4, None, country="B"))
+    rows = fact(
+        sale(1, 2019, country="Aa"),
+        sale(2, 2024, country="B"),
+        sale(900, 2024, country="a"),
+        sale(4, None, country="B"),
+    )
     assert rows_of(overview.default_slice(rows, years=1, countries=2), "fob_usd") == [(2.0,)]
 
 
@@ -65,7 +76,9 @@ def test_an_unknown_dimension_is_refused():
 
 
 def test_report_text_rounds_halves_to_even_and_keeps_the_sign_of_a_tiny_loss():
-    rows = fact(sale(250_000, 2023), sale(249_999, 2024), sale(350_000, 2023, country="Big"), sale(1e13, 2024, country="Big"))
+    rows = fact(
+        sale(250_000, 2023), sale(249_999, 2024), sale(350_000, 2023, country="Big"), sale(1e13, 2024, country="Big")
+    )
     report = comparison.format_comparison(comparison.compare_years(rows, dimension="country_name"))
     assert rows_of(report.drop("dimension")) == [
         ("Alba", 2, "US$ 0.2M", "US$ 0.2M", "-0.0%", "US$ -0.0M"),
@@ -76,7 +89,10 @@ def test_report_text_rounds_halves_to_even_and_keeps_the_sign_of_a_tiny_loss():
 def test_movers_compare_the_same_months_of_both_years():
     before = {"Doubled": 10, "Down": 10, "Flat": 10, "Lost": 10}
     after = {"Doubled": 20, "Down": 9, "Flat": 10, "New": 1}
-    sales = [sale(fob, year, 2, name) for year, figures in ((2023, before), (2024, after)) for name, fob in figures.items()]
+    sales = [
+        sale(fob, year, 2, name) for year, figures in ((2023, before), (2024, after)) for name, fob in figures.items()
+    ]
     movers = comparison.year_to_date_movers(fact(*sales, sale(99, 2023, 4, "New"), sale(1, 2024, 3, None)))
     labels = {"Doubled": "DOUBLED", "Down": "DOWN", "Flat": "UP", "Lost": "LOST", "New": "NEW"}
-    assert rows_of(movers, "country_code", "through_month", "movement") == [(name, 3, label) for name, label in labels.items()]
+    expected = [(name, 3, label) for name, label in labels.items()]
+    assert rows_of(movers, "country_code", "through_month", "movement") == expected

@@ -32,7 +32,9 @@ def test_beyond_the_threshold_identical_rows_are_spread_over_tasks(spark, set_co
 
 
 def test_ties_go_by_code_point_with_nulls_last():
-    rows = frame("g int, name string, size double", [(1, name, 1.0) for name in (None, "é", "a", "Z")] + [(1, "z", 2.0)])
+    rows = frame(
+        "g int, name string, size double", [(1, name, 1.0) for name in (None, "é", "a", "Z")] + [(1, "z", 2.0)]
+    )
     top = top_within(rows, ["g"], F.desc("size"), ["name"], 4)
     assert_same_rows(top.select("rank", "name"), [(1, "z"), (2, "Z"), (3, "a"), (4, "é")])
     assert "WindowGroupLimit" in plan_of(top)
@@ -60,7 +62,8 @@ def test_medians_are_exact(parts):
         "ties": [float(chance.randint(1000, 1004)) for _ in range(100)],
     }
     values = frame("key string, value double", [(key, value) for key, group in groups.items() for value in group])
-    assert dict(rows_of(exact_median(values, "key", parts))) == {key: statistics.median(group) for key, group in groups.items()}
+    expected = {key: statistics.median(group) for key, group in groups.items()}
+    assert dict(rows_of(exact_median(values, "key", parts))) == expected
 
 
 def test_components_of_a_long_chain_a_hub_and_a_ring():

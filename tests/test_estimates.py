@@ -26,7 +26,11 @@ def test_active_lanes_on_whole_tables(spark, data_dir):
 
 def test_many_lanes_are_estimated_closely_whatever_their_order_or_repeats(spark):
     records = spark.range(300_000).selectExpr(
-        "2024 AS year", "CAST(1 + id % 3 AS INT) AS month", "'AA' AS state", "'001' AS country_code", "string(id % 200000) AS tariff_code"
+        "2024 AS year",
+        "CAST(1 + id % 3 AS INT) AS month",
+        "'AA' AS state",
+        "'001' AS country_code",
+        "string(id % 200000) AS tariff_code",
     )
     months = rows_of(estimates.active_lanes(records), "year_month", "lanes", "lanes_12m")
     assert [lanes for _, lanes, _ in months] == pytest.approx([100_000] * 3, rel=0.05)
@@ -37,7 +41,8 @@ def test_many_lanes_are_estimated_closely_whatever_their_order_or_repeats(spark)
 
 def test_price_quantiles_are_within_one_percent_of_rank(spark, larger_dir):
     records = sql_result(larger_dir, "valid_records").filter("year IS NOT NULL")
-    groups = {(year, code): prices for year, code, prices in records.aggregate("year, tariff_code, list_sort(list(price))").fetchall()}
+    sorted_prices = records.aggregate("year, tariff_code, list_sort(list(price))").fetchall()
+    groups = {(year, code): prices for year, code, prices in sorted_prices}
     for year, code, count, *found in rows_of(analysis.approx_price_quantiles(spark, larger_dir)):
         prices = groups.pop((year, code))
         assert count == len(prices) and found == sorted(found)

@@ -48,7 +48,9 @@ def test_whole_numbers():
 
 
 def test_only_real_months_survive_a_trip_through_their_number():
-    cases = {"2024-01": "2024-01", "2023-12": "2023-12"} | dict.fromkeys(["2024-13", "2024-00", "2024-1", "2024-01\n", ""])
+    cases = {"2024-01": "2024-01", "2023-12": "2023-12"} | dict.fromkeys(
+        ["2024-13", "2024-00", "2024-1", "2024-01\n", ""]
+    )
     assert_maps(lambda label: months.month_label(months.parse_month(label)), "string", cases)
 
 
@@ -58,7 +60,18 @@ def test_plain_form():
 
 
 def test_entities_decode_as_in_the_standard_library():
-    texts = ["a &amp; b", "&amp;lt;", "&#225;&#xE1;&aacute;", "&#128512;", "R&D", "&", "&&amp;", "&unknown;", "&#0;", "&#55296;"]
+    texts = [
+        "a &amp; b",
+        "&amp;lt;",
+        "&#225;&#xE1;&aacute;",
+        "&#128512;",
+        "R&D",
+        "&",
+        "&&amp;",
+        "&unknown;",
+        "&#0;",
+        "&#55296;",
+    ]
     assert_maps(markup.decode_entities, "string", {text: html.unescape(text) for text in texts})
 
 

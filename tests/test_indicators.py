@@ -14,13 +14,18 @@ from tests.samples import fact, frame, price_table, sale
     [
         ([(1, "X", "P", 60), (2, "Y", "P", 20), (2, "Y", "Q", 20)], (0.52, 0.68, 0.2828, 2, 0.5206, "MEDIUM")),
         ([(1, "X", "P", 5)], (1.0, 1.0, 0.0, 1, 0.8, "HIGH")),
-        ([(1, "A", "A", 1), (2, "B", "B", 1), (3, "C", "C", 1), (None, None, None, 1)], (0.25, 0.25, 0.0, 4, 0.2, "LOW")),
+        (
+            [(1, "A", "A", 1), (2, "B", "B", 1), (3, "C", "C", 1), (None, None, None, 1)],
+            (0.25, 0.25, 0.0, 4, 0.2, "LOW"),
+        ),
         ([(1, "X", "P", 1000), (2, "X", "P", 1), (3, "X", "P", 1)], (1.0, 1.0, 1.7269, 1, 1.0, "HIGH")),
         ([(1, "X", "P", 1), (1, "X", "Q", 1)], (1.0, 0.5, 0.0, 1, 0.65, "HIGH")),
     ],
 )
 def test_vulnerability_index(sales, expected):
-    rows = fact(sale(9, year=None), *(sale(fob, 2024, month, country, product) for month, country, product, fob in sales))
+    rows = fact(
+        sale(9, year=None), *(sale(fob, 2024, month, country, product) for month, country, product, fob in sales)
+    )
     assert rows_of(vulnerability.vulnerability_index(rows)) == [(2024, *expected)]
 
 
@@ -31,13 +36,17 @@ def test_the_index_rules_can_be_changed():
 
 
 def test_the_gauge_compares_with_the_year_present_before_or_with_zero():
-    index = frame("year int, index_value double, risk_level string", [(2018, 0.9, "HIGH"), (2019, 0.1, "LOW"), (2024, 0.3, "LOW")])
+    index = frame(
+        "year int, index_value double, risk_level string", [(2018, 0.9, "HIGH"), (2019, 0.1, "LOW"), (2024, 0.3, "LOW")]
+    )
     assert rows_of(reports.latest_index_change(index)) == [(2024, 0.3, "LOW", 0.1, 0.2)]
     assert rows_of(reports.latest_index_change(index.where("year = 2018"))) == [(2018, 0.9, "HIGH", 0.0, 0.9)]
 
 
 def test_the_briefing_rounds_published_shares_again():
-    rows = fact(sale(7.5e8, country="Alba"), sale(1.2549e8, country=None), sale(1.2451e8, country="Côte d'Or"), sale(1, 2020))
+    rows = fact(
+        sale(7.5e8, country="Alba"), sale(1.2549e8, country=None), sale(1.2451e8, country="Côte d'Or"), sale(1, 2020)
+    )
     tables = facts.annual_totals(rows), vulnerability.vulnerability_index(rows), facts.destination_ranking(rows)
     summary = reports.executive_summary(*tables).select("year", "fob_bn", "countries", "top_destinations")
     assert rows_of(summary) == [(2024, 1.0, 2, "Alba (75.0%), None (12.6%), Côte d'Or (12.5%)")]
@@ -56,7 +65,9 @@ def sold(*pairs):
 
 
 def test_opportunity_scores(spark):
-    markets = opportunities.market_dimension(spark, [(name, 0.0 if name == "f" else 2.0, 0.1, 0.2) for name in "abcdef"])
+    markets = opportunities.market_dimension(
+        spark, [(name, 0.0 if name == "f" else 2.0, 0.1, 0.2) for name in "abcdef"]
+    )
     radar = opportunities.opportunity_radar(markets, sold(("b", 5e7), ("c", 1e8), ("d", 3e8), ("e", 3e9), ("f", 1.0)))
     assert rows_of(radar, "market", "score", "status") == [
         ("a", 0.775, "UNEXPLORED"),
@@ -89,7 +100,12 @@ def test_raw_keywords_match_anywhere_in_any_case():
 
 @pytest.mark.parametrize(
     ("missing", "align", "expected"),
-    [(None, "rows", [12.0, 11.88]), (5, "rows", [None, 13.0]), (5, "calendar", [12.0, 11.88]), (1, "calendar", [12.0, None])],
+    [
+        (None, "rows", [12.0, 11.88]),
+        (5, "rows", [None, 13.0]),
+        (5, "calendar", [12.0, 11.88]),
+        (1, "calendar", [12.0, None]),
+    ],
 )
 def test_a_gap_shifts_the_yearly_change_unless_it_goes_by_the_calendar(missing, align, expected):
     table = price_table(*((f"{2020 + n // 12}-{n % 12 + 1:02}", None, 100.0 + n) for n in range(14) if n != missing))
@@ -103,7 +119,9 @@ def test_repeated_price_rows_are_averaged():
 
 
 def test_upgrading_ratio():
-    table = price_table(("2024-01", "Bloco", 42.0), ("2024-01", "A", 120.0), ("2024-01", None, 150.0), ("2024-02", "A", 1.0))
+    table = price_table(
+        ("2024-01", "Bloco", 42.0), ("2024-01", "A", 120.0), ("2024-01", None, 150.0), ("2024-02", "A", 1.0)
+    )
     ratios = prices.upgrading_ratio(prices.price_yoy(table))
     assert rows_of(ratios) == [("2024-01", 135.0, 42.0, 3.21), ("2024-02", 1.0, None, None)]
     assert rows_of(prices.latest_upgrading_ratio(ratios)) == [(None,)]
@@ -118,12 +136,16 @@ def test_a_dear_new_product_does_not_move_the_matched_index():
 
 def test_a_steady_trend_is_recovered_across_gaps():
     months = [(n, f"{2020 + n // 12}-{n % 12 + 1:02}") for n in range(0, 36, 3)]
-    table = price_table(*((label, "Up", 1.1 ** (n / 12)) for n, label in months), *((label, "Flat", 0.1) for _, label in months))
+    table = price_table(
+        *((label, "Up", 1.1 ** (n / 12)) for n, label in months), *((label, "Flat", 0.1) for _, label in months)
+    )
     expected = [("Up", 12, 10.0, 1.0, "2022-10", 1.1 ** (34 / 12)), ("Flat", 12, 0.0, None, "2022-10", 0.1)]
     assert_same_rows(prices.product_price_trends(table), expected)
 
 
 def test_a_spell_runs_over_new_year():
-    rows = fact(sale(1, 2023, 12), sale(2, 2024, 1), sale(4, 2024, 1, continent="South"), sale(8, 2024, 4), sale(9, 2024, 13))
+    rows = fact(
+        sale(1, 2023, 12), sale(2, 2024, 1), sale(4, 2024, 1, continent="South"), sale(8, 2024, 4), sale(9, 2024, 13)
+    )
     spells = lanes.lane_spells(rows).drop(*lanes.LANE)
     assert rows_of(spells) == [("2023-12", "2024-01", 2, 7.0, None, False), ("2024-04", "2024-04", 1, 8.0, 2, True)]

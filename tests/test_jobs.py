@@ -76,7 +76,11 @@ def test_a_failing_source_is_reported_and_does_not_stop_the_others(spark, tmp_pa
 def test_rejected_inputs_are_those_that_give_no_usable_payload(spark, tmp_path):
     landed = write_tables(
         tmp_path,
-        trade_responses=[attempt(1, 1, None, 500), attempt(1, 2, trade_body(trade_record())), attempt(2, 1, trade_body())],
+        trade_responses=[
+            attempt(1, 1, None, 500),
+            attempt(1, 2, trade_body(trade_record())),
+            attempt(2, 1, trade_body()),
+        ],
         fx_responses=[fetched(response_id=3, body="{}")],
         industry_responses=[fetched(None, response_id=4)],
         production_pages=[fetched(page_id=5, html="<p>")],
@@ -114,7 +118,9 @@ def test_a_rebuild_withdraws_the_tables_of_a_source_that_is_gone(spark, tmp_path
 def test_missing_rates_fail_before_anything_is_written(spark, tmp_path, store):
     BronzeStore(spark, f"{tmp_path}/bronze").append("trade", frame("bronze_exports", [export()]))
     with pytest.raises(MissingDataError, match="fx"):
-        refresh.refresh_tables(spark, f"{tmp_path}/bronze", f"{tmp_path}/silver", f"{tmp_path}/gold", frame("target_markets", []))
+        refresh.refresh_tables(
+            spark, f"{tmp_path}/bronze", f"{tmp_path}/silver", f"{tmp_path}/gold", frame("target_markets", [])
+        )
     assert [folder.name for folder in tmp_path.iterdir()] == ["bronze"]
     with pytest.raises(MissingDataError, match="silver_exports"):
         refresh.publish_export_fact(store, store)
@@ -162,7 +168,9 @@ def test_each_incremental_step_equals_a_full_rebuild(store):
         quotes.append(quote(f"2024-0{number + 1}-01", float(number), batch_id=batch_id))
         bronze, rates = frame("bronze_exports", records), frame("bronze_fx", quotes)
         stored = incremental.refresh_fact(store, bronze, rates)
-        assert_same_rows(stored.drop("is_new"), facts.export_fact(cleaning.clean_exports(bronze), currency.monthly_fx(rates)))
+        assert_same_rows(
+            stored.drop("is_new"), facts.export_fact(cleaning.clean_exports(bronze), currency.monthly_fx(rates))
+        )
         assert stored.where("is_new").count() == {"b1": 3, "b2": 1, "b0": 0}[batch_id]
         assert (stored.where("state = 'Outlier at first'").first()["fob_usd"] == 100) == (batch_id == "b2")
 
@@ -221,7 +229,11 @@ def test_statements_that_do_more_than_read_are_refused(spark, gold, statement):
 
 @pytest.mark.parametrize(
     ("statement", "error"),
-    [("SELEC 1", ParseException), ("SELECT 1; DROP VIEW buyers", ParseException), ("SELECT x FROM buyers", AnalysisException)],
+    [
+        ("SELEC 1", ParseException),
+        ("SELECT 1; DROP VIEW buyers", ParseException),
+        ("SELECT x FROM buyers", AnalysisException),
+    ],
 )
 def test_a_faulty_statement_raises(gold, statement, error):
     with pytest.raises(error):

@@ -37,7 +37,8 @@ def test_the_forecast_beats_last_years_figures_without_seeing_the_holdout(spark,
     result = predictions.forecast_destination_exports(spark, larger_dir)
     rows = result.toPandas()
     assert (rows.groupby("country_code").size() == 12).all() and (rows["forecast_fob"] >= 0).all()
-    assert (rows["forecast_fob"] - rows["actual_fob"]).abs().sum() < (rows["naive_fob"] - rows["actual_fob"]).abs().sum()
+    errors = rows[["forecast_fob", "naive_fob"]].sub(rows["actual_fob"], axis=0).abs().sum()
+    assert errors["forecast_fob"] < errors["naive_fob"]
     assert_same_rows(forecast.backtest_forecast(tampered_fact).drop("actual_fob"), result.drop("actual_fob"))
 
 
@@ -56,7 +57,8 @@ def test_next_years_forecast_follows_a_shared_season_and_trend():
     history = [(country, year, month) for country in range(100) for year in range(2020, 2024) for month in range(1, 13)]
     rows = forecast.forecast_next_year(fact(*(sale(demand(c, y, m), y, m, str(c)) for c, y, m in history)))
     expected = {f"2024-{month:02}": demand(9, 2024, month) for month in range(1, 13)}
-    assert dict(rows_of(rows.where("country_code = '9'"), "year_month", "forecast_fob")) == pytest.approx(expected, rel=0.03)
+    predicted = dict(rows_of(rows.where("country_code = '9'"), "year_month", "forecast_fob"))
+    assert predicted == pytest.approx(expected, rel=0.03)
 
 
 def test_fair_prices_beat_the_baseline_without_seeing_the_latest_values(spark, larger_dir, whole, tampered_fact):
@@ -75,7 +77,9 @@ def test_fair_prices_beat_the_baseline_without_seeing_the_latest_values(spark, l
     assert len(both) and np.allclose(both["predicted_price_x"], both["predicted_price_y"])
 
 
-@pytest.mark.parametrize("history", [[], [sale(8, 2023)], [sale(2, 2023, state=None), sale(32, 2022, None, state=None, kg=2)]])
+@pytest.mark.parametrize(
+    "history", [[], [sale(8, 2023)], [sale(2, 2023, state=None), sale(32, 2022, None, state=None, kg=2)]]
+)
 def test_unseen_and_missing_labels_get_a_finite_fair_price(history):
     latest = [sale(1, month=None, country=None, product="New", state=None), sale(1, country="", state="ZZ")]
     predicted = rows_of(fair_price.score_fair_prices(fact(*history, *latest, sale(1, year=None))), "predicted_price")
@@ -98,12 +102,16 @@ def test_lapses_are_ranked_well_without_seeing_the_latest_year(spark, larger_dir
 
 def test_lapses_fall_back_on_activity_without_earlier_outcomes():
     rows = lapses.predict_lapses(fact(sale(1, 2023, 1), sale(1, 2023, 2), sale(1, 2023, None, "Once"), sale(1, 2024)))
-    assert_same_rows(rows.select("country_code", "lapsed", "lapse_probability"), [("Alba", False, 1 / 3), ("Once", True, 0.5)])
+    assert_same_rows(
+        rows.select("country_code", "lapsed", "lapse_probability"), [("Alba", False, 1 / 3), ("Once", True, 0.5)]
+    )
 
 
 def test_every_country_is_in_the_segment_with_the_nearest_mean(spark, larger_dir, whole, stored_fact):
     result = predictions.destination_segments(spark, larger_dir)
-    bought = whole.pivot_table(index="country_code", columns="tariff_code", values="fob_usd", aggfunc="sum", fill_value=0)
+    bought = whole.pivot_table(
+        index="country_code", columns="tariff_code", values="fob_usd", aggfunc="sum", fill_value=0
+    )
     profiles = bought.div(bought.sum(axis=1), axis=0)
     rows = result.toPandas().set_index("country_code").sort_index()
     assert rows.index.equals(profiles.index) and np.allclose(rows["fob_usd"], bought.sum(axis=1))
@@ -119,14 +127,16 @@ def test_every_country_is_in_the_segment_with_the_nearest_mean(spark, larger_dir
 @pytest.mark.parametrize("kinds", [1, 3, 5])
 def test_there_are_as_many_segments_as_distinct_profiles_allow(kinds):
     products = [f"P{kind}" for kind in range(kinds)] + ["P0"] * 40
-    rows = segments.destination_segments(fact(*(sale(n + 1, country=f"{n:02}", product=p) for n, p in enumerate(products))))
+    rows = segments.destination_segments(
+        fact(*(sale(n + 1, country=f"{n:02}", product=p) for n, p in enumerate(products)))
+    )
     assert rows_of(rows.select("segment", "distance").distinct()) == [(kind + 1, 0.0) for kind in range(kinds)]
 
 
 def test_recommendations_beat_chance_without_seeing_the_latest_year(spark, larger_dir, whole, tampered_fact):
     result = predictions.recommend_products_for_markets(spark, larger_dir)
-    latest = whole["year"].max()
-    owned, new = (whole[period].groupby("country_code")["tariff_code"].agg(set) for period in (whole["year"] < latest, whole["year"] == latest))
+    periods = whole["year"] < whole["year"].max(), whole["year"] == whole["year"].max()
+    owned, new = (whole[period].groupby("country_code")["tariff_code"].agg(set) for period in periods)
     rows, catalogue, by_chance = result.toPandas(), set().union(*owned), 0
     for country, codes in owned.items():
         candidates, bought, offered = catalogue - codes, new.get(country, set()), rows[rows["country_code"] == country]
@@ -139,6 +149,8 @@ def test_recommendations_beat_chance_without_seeing_the_latest_year(spark, large
 
 
 def test_a_country_with_few_candidates_is_offered_all_of_them():
-    earlier = [sale(1, 2023, country=country, product=code) for country, codes in (("All", "PQR"), ("Few", "P")) for code in codes]
+    owned = {"All": "PQR", "Few": "P"}
+    earlier = [sale(1, 2023, country=country, product=code) for country, codes in owned.items() for code in codes]
     latest = [sale(1, country="Few", product="R"), sale(1, country="Newcomer", product="S")]
-    assert rows_of(recommendations.recommend_products(fact(*earlier, *latest))) == [("Few", 1, "Q", False), ("Few", 2, "R", True)]
+    offered = recommendations.recommend_products(fact(*earlier, *latest))
+    assert rows_of(offered) == [("Few", 1, "Q", False), ("Few", 2, "R", True)]

@@ -40,7 +40,13 @@ def test_a_table_of_separate_lines_in_a_scaled_space():
 
 def test_unreadable_documents_are_marked_and_do_not_stop_the_rest():
     good = pdf_file([ruled_table(PRICES)[0]])
-    damaged = [None, b"<html>", good[:400], good.replace(b"stream\nx", b"stream\n?"), good.replace(b"/Type1", b"/Type0")]
+    damaged = [
+        None,
+        b"<html>",
+        good[:400],
+        good.replace(b"stream\nx", b"stream\n?"),
+        good.replace(b"/Type1", b"/Type0"),
+    ]
     grids = dict(rows_of(extract_pdf_tables(archive(good, *damaged)), "name", "grids"))
     assert grids == {0: [PRICES], **dict.fromkeys(range(1, 6))}
 
@@ -56,6 +62,7 @@ def test_another_reader_can_supply_the_marks():
 def test_an_archive_becomes_pages_that_ingestion_can_load(spark, tmp_path):
     (tmp_path / "archive").mkdir()
     (tmp_path / "archive" / "prices-2024-03.pdf").write_bytes(pdf_file(["", ruled_table(PRICES)[0]]))
-    assert cli.main(["extract-pdf", f"--archive={tmp_path}/archive", f"--save={table_path(tmp_path, 'bulletin_pages')}"]) == 0
+    landed = table_path(tmp_path, "bulletin_pages")
+    assert cli.main(["extract-pdf", f"--archive={tmp_path}/archive", f"--save={landed}"]) == 0
     lines = bulletins.SOURCE.decode(read_table(spark, str(tmp_path), "bulletin_pages"))
     assert rows_of(lines.drop("bulletin_id")) == [(2, 1, 2, "2024-03", *PRICES[1])]

@@ -88,7 +88,9 @@ def test_any_json_is_screened_as_the_standard_library_reads_it(values):
     whole = [*map(json.dumps, shapes), *(trade_body(value) for value in values)]
     texts = whole + [text[:-1] for text in whole] + [text + "}" for text in whole]
     landed = frame("trade_responses", [attempt(number, 1, text) for number, text in enumerate(texts)])
-    problems = {texts[number]: problem for number, problem in rows_of(trade.screen_attempts(landed), "request_id", "problem")}
+    problems = {
+        texts[number]: problem for number, problem in rows_of(trade.screen_attempts(landed), "request_id", "problem")
+    }
     assert problems == {text: trade_problem(text) for text in texts}
 
 
@@ -96,7 +98,9 @@ def test_any_json_is_screened_as_the_standard_library_reads_it(values):
 @given(st.lists(st.lists(json_values, max_size=4), min_size=15, max_size=15))
 def test_only_arrays_of_objects_are_industry_responses(arrays):
     usable = industry.screen_responses(responses("industry_responses", *arrays)).where("problem IS NULL")
-    expected = [(n,) for n, array in enumerate(arrays) if len(array) > 1 and all(isinstance(each, dict) for each in array)]
+    expected = [
+        (n,) for n, array in enumerate(arrays) if len(array) > 1 and all(isinstance(each, dict) for each in array)
+    ]
     assert rows_of(usable, "response_id") == expected
 
 
@@ -126,7 +130,12 @@ def test_one_bad_element_rejects_a_whole_fx_response(element, problem):
 
 
 def test_the_keys_of_the_industry_header_decide_the_columns():
-    body = [{"ano": 2017, "producao_ton": 1}, {"producao_ton": "5", "ano": 2018, "empregos_diretos": 9}, {"ano": 1.5}, {}]
+    body = [
+        {"ano": 2017, "producao_ton": 1},
+        {"producao_ton": "5", "ano": 2018, "empregos_diretos": 9},
+        {"ano": 1.5},
+        {},
+    ]
     decoded = industry.SOURCE.decode(responses("industry_responses", body, body[:1], [], None))
     assert_same_rows(decoded, [(0, 1, 2018, 5, None, None), (0, 2, *[None] * 4), (0, 3, *[None] * 4)])
 
@@ -134,12 +143,15 @@ def test_the_keys_of_the_industry_header_decide_the_columns():
 def test_production_columns_are_found_by_their_first_header():
     table = html_table(["note", "producao_ton", "ano", "ano"], ["x", "1,234,567", "2020", "1999"], ["y", "1.5"], [])
     decoded = production.SOURCE.decode(pages(table + html_table(["ano"], [2021])))
-    assert_same_rows(decoded.select("record_no", "ano", "producao_ton"), [(1, 2020, 1234567), (2, None, None), (3, None, None)])
+    assert_same_rows(
+        decoded.select("record_no", "ano", "producao_ton"), [(1, 2020, 1234567), (2, None, None), (3, None, None)]
+    )
 
 
 def test_production_markup_may_be_loose():
     hidden = f"<!-- {html_table(['ano'], [1])} --><script>'{html_table(['ano'], [2])}'</script><table-of-contents>"
-    loose = '<TABLE summary="a > b"><THEAD><TR><TH scope=col>ano<TH>substancia</THEAD><tr><td>\n2020&nbsp;<td><i>A</i> &amp; B'
+    loose = '<TABLE summary="a > b"><THEAD><TR><TH scope=col>ano<TH>substancia</THEAD>'
+    loose += "<tr><td>\n2020&nbsp;<td><i>A</i> &amp; B"
     decoded = production.SOURCE.decode(pages(hidden + loose + "</TABLE>after"))
     assert rows_of(decoded, "ano", "substancia") == [(2020, "A & B")]
 
