@@ -1,9 +1,8 @@
 """Each country's monthly purchases, twelve months ahead.
 
 One country's history is too short and noisy to show a season or a trend, so both are pooled over
-all countries. A country only contributes its own level: the median of its last twelve months,
-once season and trend are taken out. The median suits an error that is measured in dollars, and a
-single huge shipment does not move it.
+all countries. A country only contributes its own level: the mean of the middle half of its last
+twelve months, once the season is taken out. A single huge shipment does not move that.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +13,7 @@ from stonetrade.functions.numeric import sum_or_zero
 from stonetrade.operators.facts import fob_by
 from stonetrade.storage.scratch import materialize
 
-# Season and trend are averaged with this many flat years, which keeps them mild on little evidence.
+# The season is averaged with this many flat years, which keeps it mild on little evidence.
 PRIOR_YEARS = 10
 
 
@@ -54,9 +53,9 @@ def _forecast_after(monthly: DataFrame, origin: int) -> DataFrame:
     no_sales = F.array_repeat(F.lit(0.0), MONTHS_PER_YEAR)
     last_year = F.coalesce(F.max(F.when(F.col("years_back") == 0, F.col("months"))), no_sales)
     levels = F.sort_array(F.transform("months", lambda value, slot: value / pattern(slot, 0)))
-    middle = MONTHS_PER_YEAR // 2
+    middle_half = F.slice(levels, MONTHS_PER_YEAR // 4 + 1, MONTHS_PER_YEAR // 2)
     countries = years.groupBy("country_code").agg(last_year.alias("months"))
-    months = countries.withColumn("level", (levels[middle - 1] + levels[middle]) / 2).select(
+    months = countries.withColumn("level", _mean(middle_half)).select(
         "country_code", "level", F.posexplode("months").alias("slot", "naive_fob")
     )
     slot = F.col("slot").cast("bigint")
@@ -77,18 +76,30 @@ def _trailing_years(monthly: DataFrame, origin: int) -> DataFrame:
 def _pooled_pattern(years: DataFrame) -> tuple[list[float], float]:
     """The twelve months' effects and the growth from year to year, as logarithms.
 
-    They come from the years with sales in every month. The effects include the growth within a year.
+    They come from the years with sales in every month. The effects include the growth within a
+    year. A boom or a slump hits many countries at once, so growth is only extrapolated as far as
+    the years agree on it: it is shrunk by its standard error across them, down to none.
     """
     logs = years.where(F.array_min("months") > 0).withColumn("logs", F.transform("months", F.ln))
-    levelled = logs.withColumn("level", F.aggregate("logs", F.lit(0.0), lambda a, b: a + b) / MONTHS_PER_YEAR)
     year_before = Window.partitionBy("country_code").orderBy("years_back").rangeBetween(1, 1)
-    grown = levelled.withColumn("growth", F.col("level") - F.first("level").over(year_before))
+    grown = logs.withColumn("level", _mean(F.col("logs"))).withColumn(
+        "growth", F.col("level") - F.first("level").over(year_before)
+    )
+    slots = range(MONTHS_PER_YEAR)
+    yearly = grown.groupBy("years_back").agg(
+        F.count("*").alias("countries"),
+        F.array(*(F.sum(F.col("logs")[slot] - F.col("level")) for slot in slots)).alias("effects"),
+        F.avg("growth").alias("growth"),
+    )
+    season = (sum_or_zero(F.col("effects")[slot]) / (sum_or_zero("countries") + PRIOR_YEARS) for slot in slots)
+    trend = F.avg("growth")
+    doubt = F.try_divide(F.var_samp("growth"), F.count("growth") * trend * trend)
+    growth = F.when(doubt < 1, trend * (1 - doubt)).otherwise(0.0)
+    return tuple(yearly.agg(F.array(*season).alias("season"), growth.alias("growth")).first())
 
-    def shrunk_mean(effect: Column) -> Column:
-        return sum_or_zero(effect) / (F.count(effect) + PRIOR_YEARS)
 
-    season = F.array(*(shrunk_mean(F.col("logs")[slot] - F.col("level")) for slot in range(MONTHS_PER_YEAR)))
-    return tuple(grown.agg(season.alias("season"), shrunk_mean(F.col("growth")).alias("growth")).first())
+def _mean(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / F.array_size(values)
 
 
 def _labelled(months: DataFrame, *figures: str) -> DataFrame:

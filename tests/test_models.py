@@ -61,6 +61,12 @@ def test_next_years_forecast_follows_a_shared_season_and_trend():
     assert predicted == pytest.approx(expected, rel=0.03)
 
 
+def test_a_single_boom_is_not_extrapolated():
+    totals = {2020: 100, 2021: 50, 2022: 100, 2023: 200}
+    rows = forecast.forecast_next_year(fact(*(sale(totals[year], year, m) for year in totals for m in range(1, 13))))
+    assert_same_rows(rows.select("forecast_fob"), [(200.0,)] * 12)
+
+
 def test_fair_prices_beat_the_baseline_without_seeing_the_latest_values(spark, larger_dir, whole, tampered_fact):
     rows = predictions.fair_price_model(spark, larger_dir).toPandas()
     training = whole[whole["year"] < whole["year"].max()]
