@@ -151,7 +151,8 @@ def publish_reconciliation(bronze: DataFrame, fact: DataFrame, gold: TableStore)
     check = gold.publish("reconcile_fob", quality.reconcile_fob(bronze, fact))
     outcome = check.first()
     level = logging.WARNING if outcome["status"] == "WARN" else logging.INFO
-    log.log(level, "reconciliation %(status)s: bronze %(bronze_fob).2f, gold %(gold_fob).2f", outcome.asDict())
+    message = "reconciliation %(status)s: bronze %(bronze_fob).2f, gold %(gold_fob).2f, gap in percent %(diff_pct)s"
+    log.log(level, message, outcome.asDict())
     return check
 
 

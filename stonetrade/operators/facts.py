@@ -38,7 +38,7 @@ def latest_year(rows: DataFrame) -> Column:
 
 
 def in_latest_year(rows: DataFrame) -> DataFrame:
-    """The rows of the greatest year, complete or not. The filter reaches the file scan."""
+    """The rows of the greatest year, complete or not. On the stored fact this prunes the other years."""
     return rows.where(F.col("year") == latest_year(rows))
 
 

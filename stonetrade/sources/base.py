@@ -12,12 +12,25 @@ from stonetrade.storage.files import Location
 
 FIRST_ERROR_STATUS = 400
 
+# Why an input cannot be used.
+PROBLEMS = {
+    "NO_RESPONSE": "the fetch timed out",
+    "HTTP_ERROR": "the server answered with an error status",
+    "BAD_JSON": "the body is not well-formed JSON of the expected kind",
+    "BAD_SHAPE": "an element does not have the expected fields",
+    "BAD_DATE": "an element has no real date",
+    "NO_RECORDS": "there are no records",
+    "NO_CODES": "no record has a tariff code",
+    "NO_TABLE": "the page has no table",
+    "UNREADABLE": "the page's tables could not be extracted",
+}
+
 
 @dataclass(frozen=True)
 class Source:
     """How one kind of landed response becomes bronze rows.
 
-    `screen` parses each input and gives it a `problem`, which is null if the input can be used.
+    `screen` parses each input and gives it a `problem` from `PROBLEMS`, or null if it can be used.
     `flatten` turns the usable ones into one row per record. An input that cannot be used is
     reported; nothing is ever put in its place.
     """

@@ -56,6 +56,10 @@ class BronzeStore:
             return self.read_batch(source, batch_ids[-1])
         return self.spark.read.schema(BRONZE_SCHEMAS[source]).parquet((self.root / source).path)
 
+    def follow(self, source: str) -> DataFrame:
+        """A source's batches as a stream: those that are stored, and then each one that is appended."""
+        return self.spark.readStream.schema(BRONZE_SCHEMAS[source]).parquet((self.root / source).path)
+
     def scan_sources(self, batches: Batches = "all") -> dict[str, DataFrame]:
         """A `scan` of every source that has batches."""
         scans = {source: self.scan(source, batches) for source in BRONZE_SCHEMAS}

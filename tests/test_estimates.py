@@ -12,6 +12,11 @@ from tests.comparing import assert_same_rows, connect, rows_of, sql_result
 from tests.samples import fact, sale
 
 
+@pytest.fixture(params=["larger_dir", "untidy_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def test_active_lanes_on_whole_tables(spark, data_dir):
     known = "state IS NOT NULL AND country_code IS NOT NULL AND year IS NOT NULL AND month BETWEEN 1 AND 12"
     columns = "year_month, year * 12 + month, (state, country_code, tariff_code)"
@@ -39,11 +44,11 @@ def test_many_lanes_are_estimated_closely_whatever_their_order_or_repeats(spark)
     assert rows_of(estimates.active_lanes(repeated), "year_month", "lanes", "lanes_12m") == months
 
 
-def test_price_quantiles_are_within_one_percent_of_rank(spark, larger_dir):
-    records = sql_result(larger_dir, "valid_records").filter("year IS NOT NULL")
+def test_price_quantiles_are_within_one_percent_of_rank(spark, any_dir):
+    records = sql_result(any_dir, "valid_records").filter("year IS NOT NULL")
     sorted_prices = records.aggregate("year, tariff_code, list_sort(list(price))").fetchall()
     groups = {(year, code): prices for year, code, prices in sorted_prices}
-    for year, code, count, *found in rows_of(analysis.approx_price_quantiles(spark, larger_dir)):
+    for year, code, count, *found in rows_of(analysis.approx_price_quantiles(spark, any_dir)):
         prices = groups.pop((year, code))
         assert count == len(prices) and found == sorted(found)
         for level, estimate in zip((0.05, 0.5, 0.95), found, strict=True):
@@ -52,17 +57,17 @@ def test_price_quantiles_are_within_one_percent_of_rank(spark, larger_dir):
     assert not groups
 
 
-def test_heavy_flows(spark, larger_dir):
-    expected = connect(larger_dir).sql("""
+def test_heavy_flows(spark, any_dir):
+    expected = connect(any_dir).sql("""
         SELECT country_code, ncm_code, count(*) AS n, sum(n) OVER () AS total FROM bronze_exports
         WHERE country_code IS NOT NULL AND ncm_code IS NOT NULL GROUP BY 1, 2 QUALIFY n * 500 >= total
     """)
-    assert_same_rows(analysis.approx_heavy_flows(spark, larger_dir), expected.fetchall())
+    assert_same_rows(analysis.approx_heavy_flows(spark, any_dir), expected.fetchall())
 
 
-def test_the_preview_sample_estimates_every_subtotal(spark, larger_dir):
-    whole = sql_result(larger_dir, "dollar_fact").filter("year IS NOT NULL").df()
-    sample = analysis.fact_preview_sample(spark, larger_dir).toPandas()
+def test_the_preview_sample_estimates_every_subtotal(spark, any_dir):
+    whole = sql_result(any_dir, "dollar_fact").filter("year IS NOT NULL").df()
+    sample = analysis.fact_preview_sample(spark, any_dir).toPandas()
     assert sample.groupby("year").size().tolist() == whole.groupby("year").size().clip(upper=2000).tolist()
     assert not sample.duplicated(list(FACT_KEYS)).any() and (sample["sample_weight"] >= 1).all()
 

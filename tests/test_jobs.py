@@ -37,19 +37,19 @@ def stop_before_commit(monkeypatch, table):
     monkeypatch.setattr(TableStore, "_record", record_or_stop)
 
 
-def test_a_retry_adds_nothing_and_a_new_batch_adds_everything(spark, sample_dir, tmp_path):
+def test_a_retry_adds_nothing_and_a_new_batch_adds_everything(spark, data_dir, tmp_path):
     expected = []
     for name, source in SOURCES.items():
-        landed = read_table(spark, sample_dir, source.landed_table)
+        landed = read_table(spark, data_dir, source.landed_table)
         inputs, loaded = (rows_of(rows, source.input_id) for rows in (landed, source.decode(landed)))
         expected.append((name, len(set(inputs)), len(set(loaded)), len(loaded), "OK"))
 
-    assert_same_rows(ingest.ingest_sources(spark, sample_dir, str(tmp_path), "b1", NOON), expected)
+    assert_same_rows(ingest.ingest_sources(spark, data_dir, str(tmp_path), "b1", NOON), expected)
     files = set(tmp_path.rglob("*.parquet"))
-    assert_same_rows(ingest.ingest_sources(spark, sample_dir, str(tmp_path), "b1"), expected)
+    assert_same_rows(ingest.ingest_sources(spark, data_dir, str(tmp_path), "b1"), expected)
     assert set(tmp_path.rglob("*.parquet")) == files
 
-    assert_same_rows(ingest.ingest_sources(spark, sample_dir, str(tmp_path), ingested_at=NOON), expected)
+    assert_same_rows(ingest.ingest_sources(spark, data_dir, str(tmp_path), ingested_at=NOON), expected)
     assert files < set(tmp_path.rglob("*.parquet"))
     stamps = BronzeStore(spark, str(tmp_path)).scan("fx").select("source", "batch_id", "ingested_at").distinct()
     assert rows_of(stamps) == [("fx", "20240205_120000", NOON), ("fx", "b1", NOON)]
@@ -70,7 +70,8 @@ def test_a_failing_source_is_reported_and_does_not_stop_the_others(spark, tmp_pa
         ("trade", 2, 1, 1, "OK"),
     ]
     assert list(BronzeStore(spark, str(tmp_path / "bronze")).scan_sources()) == ["trade"]
-    assert "fx could not be loaded" in caplog.text and "trade: 1 inputs could not be used (NO_RESPONSE)" in caplog.text
+    assert "fx could not be loaded" in caplog.text
+    assert "trade: 1 rejected, such as request_id 2, because the fetch timed out" in caplog.text
 
 
 def test_rejected_inputs_are_those_that_give_no_usable_payload(spark, tmp_path):
@@ -126,11 +127,11 @@ def test_missing_rates_fail_before_anything_is_written(spark, tmp_path, store):
         refresh.publish_export_fact(store, store)
 
 
-def test_the_whole_run_covers_old_and_new_batches_once_despite_a_stop(spark, sample_dir, tmp_path, monkeypatch):
+def test_the_whole_run_covers_old_and_new_batches_once_despite_a_stop(spark, data_dir, tmp_path, monkeypatch):
     together = str(tmp_path / "together")
     for name, table in BRONZE_TABLES.items():
-        new_rows = SOURCES[name].decode(read_table(spark, sample_dir, SOURCES[name].landed_table))
-        read_table(spark, sample_dir, table).unionByName(new_rows, True).write.parquet(table_path(together, table))
+        new_rows = SOURCES[name].decode(read_table(spark, data_dir, SOURCES[name].landed_table))
+        read_table(spark, data_dir, table).unionByName(new_rows, True).write.parquet(table_path(together, table))
     totals, index, mined, prices = map(
         sql.statement, ("gold_annual_totals", "vulnerability_index", "silver_mineral_production", "gold_product_prices")
     )
@@ -144,8 +145,8 @@ def test_the_whole_run_covers_old_and_new_batches_once_despite_a_stop(spark, sam
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_before_commit(patch, "silver_exports")
-        tables.ingest_and_refresh(spark, sample_dir, str(tmp_path / "lake"), "new")
-    assert_same_rows(tables.ingest_and_refresh(spark, sample_dir, str(tmp_path / "lake"), "new"), expected.fetchall())
+        tables.ingest_and_refresh(spark, data_dir, str(tmp_path / "lake"), "new")
+    assert_same_rows(tables.ingest_and_refresh(spark, data_dir, str(tmp_path / "lake"), "new"), expected.fetchall())
 
 
 def test_merging_batches_in_any_order_or_twice_gives_one_result(spark, untidy_dir, store):

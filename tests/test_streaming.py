@@ -10,12 +10,13 @@ from stonetrade.plans import streams
 from stonetrade.plans.catalog import named_queries
 from stonetrade.schemas import TABLE_SCHEMAS
 from stonetrade.sources.base import table_path
+from stonetrade.storage.bronze import BronzeStore
 from stonetrade.storage.tables import TableStore
 from stonetrade.streaming import exports
 from stonetrade.streaming.feeds import stream_table
 from stonetrade.streaming.sinks import StreamTarget
 from tests.comparing import assert_matches_sql, rows_of
-from tests.samples import add_file, attempt, export, trade_body, trade_record
+from tests.samples import add_file, attempt, export, frame, trade_body, trade_record
 
 STREAMS = {name: query for name, query in named_queries().items() if query.__module__ == streams.__name__}
 
@@ -70,6 +71,14 @@ def test_a_lower_attempt_replaces_a_loaded_one_even_with_nothing_in_scope(spark,
     assert deliver(attempt(1, 2, one), attempt(far, 2, one), attempt(far, 1, two[:-5])) == [(far, 2, 1)]
 
 
+def test_a_stream_can_follow_the_bronze_layer(spark, store, tmp_path):
+    bronze = BronzeStore(spark, str(tmp_path / "bronze"))
+    for batch_id, fob in (("002", 30.0), ("003", 70.0), ("001", 5.0)):
+        bronze.append("trade", frame("bronze_exports", [export(fob, batch_id=batch_id)]))
+        exports.track_current_exports(bronze.follow("trade"), StreamTarget(store)).awaitTermination()
+    assert rows_of(store.read(exports.CURRENT_TABLE), "batch_id", "fob_usd") == [("003", 70.0)]
+
+
 def test_a_running_stream_publishes_after_each_delivery(spark, store, tmp_path):
     add_file(tmp_path, "bronze_exports", [export(30.0)])
     feed = stream_table(spark, str(tmp_path), "bronze_exports", str(tmp_path / "staged"))
