@@ -65,10 +65,16 @@ class Location:
 
         self.create(write)
 
-    def temporary_folder(self, name: str) -> "Location":
-        """Make a new folder inside this one that is removed when the application ends."""
-        folder = self / name
-        if folder.exists() or not self._file_system.mkdirs(folder._hadoop_path):
-            raise OSError(f"could not create a new folder at {folder.path}")
-        self._file_system.deleteOnExit(folder._hadoop_path)
-        return folder
+
+class TemporaryFolder(Location):
+    """A folder that is newly made inside `parent`, and removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/stonetrade-{uuid.uuid4().hex}")
+        if self.exists() or not self._file_system.mkdirs(self._hadoop_path):
+            raise OSError(f"could not create a new folder at {self.path}")
+        self._file_system.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)

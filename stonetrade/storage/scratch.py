@@ -5,11 +5,12 @@ Whatever is kept there outlives the loss of any executor.
 
 import tempfile
 import threading
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stonetrade.storage.files import Location
+from stonetrade.storage.files import TemporaryFolder
 
 _SETUP_LOCK = threading.Lock()
 
@@ -29,7 +30,7 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty shared folder that lasts as long as the application."""
-    return Location(spark, scratch_root(spark)).temporary_folder(f"stonetrade-{uuid.uuid4().hex}").path
+    return TemporaryFolder(spark, scratch_root(spark)).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,10 +39,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like `checkpoint()`, and also keeps column pruning and tells the
     planner the true size of the result.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_scan(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """As `materialize`, but the table goes when the block ends, so that an endless stream does not pile them up."""
+    folder = TemporaryFolder(rows.sparkSession, scratch_root(rows.sparkSession))
+    try:
+        yield _write_and_scan(rows, folder.path)
+    finally:
+        folder.remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -51,3 +59,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return rows.checkpoint()
+
+
+def _write_and_scan(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -52,7 +52,7 @@ def track_late_arrivals(bronze: DataFrame, target: StreamTarget) -> StreamingQue
 
 def track_current_exports(bronze: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep each key's figures from its newest batch, adding up a batch that arrives in several deliveries."""
-    return target.each_delivery(CURRENT_TABLE, bronze, "append", partial(_upsert_figures, target))
+    return target.each_delivery(CURRENT_TABLE, bronze, partial(_upsert_figures, target))
 
 
 def raise_price_alerts(bronze: DataFrame, history: DataFrame, target: StreamTarget) -> StreamingQuery:

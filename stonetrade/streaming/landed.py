@@ -14,6 +14,7 @@ from stonetrade.operators.cleaning import normalize_bulletins
 from stonetrade.operators.prices import product_month_totals
 from stonetrade.sources import bulletins, trade
 from stonetrade.sources.base import fetch_problem, stamp_lineage
+from stonetrade.storage.scratch import materialized
 from stonetrade.storage.tables import TableStore
 from stonetrade.streaming.sinks import Notes, StreamTarget
 
@@ -29,7 +30,7 @@ _BLOCKS = 256
 
 def load_trade_responses(responses: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep a bronze table that holds the records of each request's usable attempt with the lowest number."""
-    return target.each_delivery(TRADE_TABLE, responses, "append", partial(_load_delivery, target.store))
+    return target.each_delivery(TRADE_TABLE, responses, partial(_load_delivery, target.store))
 
 
 def track_product_prices(pages: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -62,7 +63,7 @@ def track_fetch_health(
     )
     rate = (F.col("failures") / F.col("fetches")).alias("failure_rate")
     health = windows.select("source", F.col("window.start").alias("window_start"), "fetches", "failures", rate)
-    return target.republish(HEALTH_TABLE, health)
+    return target.republish(HEALTH_TABLE, health, state_partitions=target.large_state_partitions)
 
 
 def _load_delivery(store: TableStore, responses: DataFrame, notes: Notes) -> None:
@@ -70,12 +71,8 @@ def _load_delivery(store: TableStore, responses: DataFrame, notes: Notes) -> Non
 
     A second table remembers each request's loaded attempt, as that may have no record in scope.
     """
-    usable = trade.first_usable_payload(responses).where(F.col("problem").isNull())
-    usable.persist()
-    try:
-        _load_attempts(store, usable, notes)
-    finally:
-        usable.unpersist()
+    with materialized(trade.first_usable_payload(responses)) as payloads:
+        _load_attempts(store, payloads.where(F.col("problem").isNull()), notes)
 
 
 def _load_attempts(store: TableStore, usable: DataFrame, notes: Notes) -> None:

@@ -1,16 +1,25 @@
 """Writing streams to published tables exactly once."""
 
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stonetrade.storage.scratch import materialized
 from stonetrade.storage.tables import TableStore
 
 Notes = Mapping[str, Any]
 
+# Enough for totals per month and country. Records are summed before they reach the state.
+SMALL_STATE_PARTITIONS = 4
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_START_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamTarget:
@@ -23,29 +32,37 @@ class StreamTarget:
     store: TableStore
     interval: str | None = None
 
+    @property
+    def large_state_partitions(self) -> int:
+        """For state that grows with the data: one partition per core of the cluster."""
+        return self.store.spark.sparkContext.defaultParallelism
+
     def republish(
-        self, name: str, totals: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self,
+        name: str,
+        totals: DataFrame,
+        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        state_partitions: int = SMALL_STATE_PARTITIONS,
     ) -> StreamingQuery:
         """After each delivery, replace the table by `finish` of all running totals. For totals with few keys."""
 
         def write(rows: DataFrame, notes: Notes) -> None:
             self.store.publish(name, finish(rows), notes=notes)
 
-        return self.each_delivery(name, totals, "complete", write)
+        with _state_partitions(totals.sparkSession, state_partitions):
+            return self.each_delivery(name, totals, write, "complete")
 
     def merge(
-        self, name: str, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], partition_by: str
+        self, name: str, totals: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], partition_by: str
     ) -> StreamingQuery:
-        """Merge each delivery's new or changed rows into the partitions they touch; see `TableStore.merge`."""
+        """Merge the running totals that a delivery changed into their partitions; see `TableStore.merge`."""
 
         def write(rows: DataFrame, notes: Notes) -> None:
-            rows.persist()
-            try:
-                self.store.merge(name, rows, combine, partition_by, notes)
-            finally:
-                rows.unpersist()
+            with materialized(rows) as changes:
+                self.store.merge(name, changes, combine, partition_by, notes)
 
-        return self.each_delivery(name, changes, "update", write)
+        with _state_partitions(totals.sparkSession, self.large_state_partitions):
+            return self.each_delivery(name, totals, write, "update")
 
     def append(self, name: str, rows: DataFrame) -> StreamingQuery:
         """Append the rows to a folder with Spark's file sink; `read_appended` reads them."""
@@ -56,7 +73,7 @@ class StreamTarget:
         return self.store.spark.read.parquet(self._path(name, "rows"))
 
     def each_delivery(
-        self, name: str, rows: DataFrame, output_mode: str, write: Callable[[DataFrame, Notes], None]
+        self, name: str, rows: DataFrame, write: Callable[[DataFrame, Notes], None], output_mode: str = "append"
     ) -> StreamingQuery:
         """Call `write(rows, notes)` once per delivery. Its last step must commit table `name` with the notes.
 
@@ -80,3 +97,19 @@ class StreamTarget:
 
     def _path(self, name: str, part: str) -> str:
         return f"{self.store.root.path}/{name}/{part}"
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give the streams that start in this block `count` state partitions, and restore the session afterwards.
+
+    Every state partition writes files on every delivery. Spark takes their number from the
+    session's shuffle partitions, which are sized for the largest batch table.
+    """
+    with _START_LOCK:
+        before = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, before)

@@ -1,12 +1,13 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from stonetrade.errors import MissingDataError
 from stonetrade.storage.bronze import BronzeStore
-from stonetrade.storage.scratch import materialize, scratch_root
+from stonetrade.storage.scratch import materialize, materialized, scratch_root
 from stonetrade.storage.tables import TableStore
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import export, frame
@@ -101,6 +102,15 @@ def test_scratch_tables_go_to_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_temporary_table_removes_only_itself():
+    lasting = materialize(years((1, "a")))
+    with materialized(lasting) as temporary:
+        assert rows_of(temporary) == [(1, "a")]
+        files = [Path(urlparse(file).path) for file in temporary.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files) and rows_of(lasting) == [(1, "a")]
+
+
 def test_a_cluster_needs_a_shared_checkpoint_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):

@@ -14,7 +14,7 @@ from stonetrade.storage.bronze import BronzeStore
 from stonetrade.storage.tables import TableStore
 from stonetrade.streaming import exports
 from stonetrade.streaming.feeds import stream_table
-from stonetrade.streaming.sinks import StreamTarget
+from stonetrade.streaming.sinks import SMALL_STATE_PARTITIONS, StreamTarget
 from tests.comparing import assert_matches_sql, rows_of
 from tests.samples import add_file, attempt, export, frame, trade_body, trade_record
 
@@ -57,6 +57,13 @@ def test_a_single_file_is_read_in_several_deliveries_and_only_once(spark, untidy
     assert_matches_sql(result, untidy_dir, "stream_late_arrivals")
 
 
+def test_small_state_does_not_take_the_sessions_many_partitions(spark, untidy_dir, tmp_path, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "500")
+    streams.stream_late_arrivals(spark, untidy_dir, str(tmp_path))
+    assert len(list(tmp_path.glob("live/*/_checkpoint/state/0/[0-9]*"))) == SMALL_STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_a_lower_attempt_replaces_a_loaded_one_even_with_nothing_in_scope(spark, tmp_path):
     def deliver(*attempts):
         add_file(tmp_path / "inbox", "trade_responses", attempts)
