@@ -1,29 +1,23 @@
-"""Bringing a stored export fact up to date without aggregating the old records again.
+"""Bringing a stored export fact up to date from the new batches alone.
 
-A new batch shifts each tariff code's mean and deviation, and so changes which old records are
-outliers and what they are repaired to. The stored fact therefore keeps its value in two parts:
+A new batch shifts each tariff code's mean and deviation, and so can change which old records are
+outliers and what they are repaired to. To stay exact without reading the old records again, each
+code has a *safe range* of prices well inside its outlier bounds:
 
-    fob_usd = sound_fob + mean_price * repaired_kg
+- Records in the safe range are settled. They live on only as sums in their fact rows.
+- The few outside it are kept one by one, and are judged afresh by every refresh.
 
-`sound_fob` is the value of the records that stand as reported, and `repaired_kg` the weight of
-those that are repaired. A new mean then costs one multiplication per fact row. The old records
-are only filtered for the few that cross a bound, which move from one part to the other.
+Only if a code's bounds move so far that they cut into its safe range are its old records read again.
 """
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stonetrade.distributed.joins import join_lookup, union_all
 from stonetrade.errors import MissingDataError
-from stonetrade.operators.cleaning import (
-    flag_price_outliers,
-    is_price_outlier,
-    price_deviation,
-    unit_price,
-    valid_exports,
-)
+from stonetrade.operators.cleaning import is_price_outlier, price_deviation, repaired_value, unit_price, valid_exports
 from stonetrade.operators.currency import monthly_fx, with_local_value
 from stonetrade.operators.facts import FACT_KEYS
 from stonetrade.storage.tables import TableStore
@@ -31,9 +25,17 @@ from stonetrade.storage.tables import TableStore
 log = logging.getLogger(__name__)
 
 FACT_TABLE = "incremental_export_fact"
-MOMENTS_TABLE = "unit_price_moments"
+CODES_TABLE = "incremental_price_stats"
+UNSETTLED_TABLE = "incremental_unsettled_records"
 
-_FACT_COLUMNS = (*FACT_KEYS, "fob_usd", "weight_kg", "fx_rate", "fob_brl", "is_new")
+# The safe range reaches this many deviations from the mean. A code gets one when it has enough
+# records for its statistics to be steady.
+SAFE_SIGMAS = 2.0
+MIN_RECORDS_TO_SETTLE = 100
+
+_RECORD_COLUMNS = (*FACT_KEYS, "fob_usd", "weight_kg")
+_FACT_COLUMNS = (*_RECORD_COLUMNS, "fx_rate", "fob_brl", "is_new")
+_SUMS = ("fob_usd", "weight_kg", "settled_fob", "settled_kg", "unsettled_records")
 
 
 def refresh_fact(store: TableStore, bronze: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -52,23 +54,16 @@ def refresh_fact(store: TableStore, bronze: DataFrame, quotes: DataFrame) -> Dat
         log.info("%s is up to date", FACT_TABLE)
         return store.read(FACT_TABLE).select(*_FACT_COLUMNS)
 
-    is_applied = F.col("batch_id").isin(applied["export_batches"])
-    new_records = valid_exports(bronze.where(~is_applied))
+    state = TableStore(store.spark, f"{store.root.path}/{FACT_TABLE}/state")
     if commit is None:
-        moments = store.publish(MOMENTS_TABLE, _pool_moments([_price_moments(new_records)]))
-        parts = [_new_parts(new_records, moments)]
+        rows = _build(state, valid_exports(bronze))
     else:
-        # Not the newest moments: a stopped run may have published those without its fact.
-        old_moments = store.read(MOMENTS_TABLE, commit.notes["moments_version"])
-        moments = store.publish(MOMENTS_TABLE, _pool_moments([old_moments, _price_moments(new_records)]))
-        parts = [
-            store.read(FACT_TABLE).withColumn("is_new", F.lit(False)),
-            _new_parts(new_records, moments),
-            _crossing_parts(valid_exports(bronze.where(is_applied)), old_moments, moments),
-        ]
-    fact = with_local_value(_add_up(union_all(parts), moments), monthly_fx(quotes))
-    notes = {**batches, "moments_version": store.commit(MOMENTS_TABLE).version}
-    return store.publish(FACT_TABLE, fact, notes=notes).select(*_FACT_COLUMNS)
+        is_pending = F.col("batch_id").isin(set(batches["export_batches"]) - set(applied["export_batches"]))
+        old, new = valid_exports(bronze.where(~is_pending)), valid_exports(bronze.where(is_pending))
+        rows = _update(state, commit.notes["state_versions"], store.read(FACT_TABLE), old, new)
+    # A stopped run may leave newer state than its fact, so the fact names the versions that belong to it.
+    notes = {**batches, "state_versions": {name: state.commit(name).version for name in (CODES_TABLE, UNSETTLED_TABLE)}}
+    return store.publish(FACT_TABLE, with_local_value(rows, monthly_fx(quotes)), notes=notes).select(*_FACT_COLUMNS)
 
 
 def _batch_ids(bronze: DataFrame) -> list[str]:
@@ -76,6 +71,45 @@ def _batch_ids(bronze: DataFrame) -> list[str]:
     return sorted(row["batch_id"] for row in bronze.select("batch_id").distinct().collect())
 
 
+def _build(state: TableStore, records: DataFrame) -> DataFrame:
+    codes = state.publish(CODES_TABLE, _with_safe_range(_price_moments(records)))
+    return _add_up(_settle(state, records, codes))
+
+
+def _update(
+    state: TableStore, versions: dict[str, int], fact: DataFrame, old_records: DataFrame, new_records: DataFrame
+) -> DataFrame:
+    """The fact rows after `new_records`. Rows that nothing affects pass through without a shuffle."""
+    old_codes, unsettled = (state.read(name, versions[name]) for name in (CODES_TABLE, UNSETTLED_TABLE))
+    codes = state.publish(CODES_TABLE, _with_safe_range(_pool_moments(old_codes, _price_moments(new_records))))
+    is_reopened = F.col("is_reopened")
+
+    def with_reopened(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows, codes.select("tariff_code", "is_reopened"), ["tariff_code"])
+
+    if not codes.where(is_reopened).isEmpty():
+        log.info("prices have moved far enough that some tariff codes are read again")
+        parts = [with_reopened(unsettled).where(~is_reopened), with_reopened(old_records).where(is_reopened)]
+        unsettled = union_all(parts).drop("is_reopened")
+    judged = _settle(state, new_records.unionByName(unsettled), codes)
+
+    month = F.coalesce("year_month", F.lit(""))
+    new_months = new_records.select(month.alias("label"), F.lit(True).alias("has_news")).distinct()
+    marked = join_lookup(with_reopened(fact).withColumn("label", month), new_months, ["label"])
+    is_affected = is_reopened | F.col("has_news").isNotNull() | (F.col("unsettled_records") > 0)
+    fob, kg = (F.when(is_reopened, 0.0).otherwise(F.col(name)) for name in ("settled_fob", "settled_kg"))
+    settled_part = {
+        "fob_usd": fob,
+        "weight_kg": kg,
+        "settled_fob": fob,
+        "settled_kg": kg,
+        "unsettled_records": F.lit(0),
+    }
+    existing = marked.withColumn("is_new", F.lit(False))
+    updated = _add_up(union_all([existing.where(is_affected).withColumns(settled_part), judged]))
+    return updated.unionByName(existing.where(~is_affected).select(*updated.columns))
+
+
 def _price_moments(records: DataFrame) -> DataFrame:
     price = unit_price()
     return records.groupBy("tariff_code").agg(
@@ -84,57 +118,60 @@ def _price_moments(records: DataFrame) -> DataFrame:
         (F.var_pop(price) * F.count("*")).alias("squared_deviations"),
         F.min(price).alias("min_price"),
         F.max(price).alias("max_price"),
+        F.lit(None).cast("double").alias("safe_low"),
+        F.lit(None).cast("double").alias("safe_high"),
     )
 
 
-def _pool_moments(moments: list[DataFrame]) -> DataFrame:
-    """The moments of several sets of records taken together, with their `std_price`."""
+def _pool_moments(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The moments of two sets of records taken together, with the safe ranges of the old ones."""
     count, mean = F.col("records"), F.col("mean_price")
     by_code = Window.partitionBy("tariff_code")
-    centred = union_all(moments).withColumn("pooled", F.sum(count * mean).over(by_code) / F.sum(count).over(by_code))
-    pooled = centred.groupBy("tariff_code").agg(
+    centred = union_all([old, new]).withColumn("pooled", F.sum(count * mean).over(by_code) / F.sum(count).over(by_code))
+    return centred.groupBy("tariff_code").agg(
         F.sum(count).alias("records"),
         F.first("pooled").alias("mean_price"),
         F.sum(F.col("squared_deviations") + count * (mean - F.col("pooled")) ** 2).alias("squared_deviations"),
         F.min("min_price").alias("min_price"),
         F.max("max_price").alias("max_price"),
+        F.min("safe_low").alias("safe_low"),
+        F.max("safe_high").alias("safe_high"),
     )
-    deviation = F.sqrt(F.try_divide("squared_deviations", count - 1))
-    return pooled.withColumn("std_price", price_deviation(deviation, F.col("min_price"), F.col("max_price")))
 
 
-def _new_parts(records: DataFrame, moments: DataFrame) -> DataFrame:
-    is_outlier = F.col("is_outlier")
-    return flag_price_outliers(records, moments).select(
+def _with_safe_range(moments: DataFrame) -> DataFrame:
+    """Add `std_price`, and a new safe range for each code that has none or whose range `is_reopened`."""
+    mean, deviation, lowest, highest = map(F.col, ("mean_price", "std_price", "min_price", "max_price"))
+    sample_deviation = F.sqrt(F.try_divide("squared_deviations", F.col("records") - 1))
+    low_is_cut, high_is_cut = (is_price_outlier(F.col(end), mean, deviation) for end in ("safe_low", "safe_high"))
+    codes = moments.withColumn("std_price", price_deviation(sample_deviation, lowest, highest)).withColumn(
+        "is_reopened", low_is_cut | high_is_cut
+    )
+    # Without a deviation there is no reach, and the range is that of the code's single price.
+    reach = SAFE_SIGMAS * F.nullifzero(deviation)
+    fresh = {"safe_low": F.greatest(mean - reach, lowest), "safe_high": F.least(mean + reach, highest)}
+    still_holds = F.col("safe_low").isNotNull() & ~F.col("is_reopened")
+    is_steady = F.col("records") >= MIN_RECORDS_TO_SETTLE
+    return codes.withColumns({end: F.when(still_holds, F.col(end)).when(is_steady, fresh[end]) for end in fresh})
+
+
+def _settle(state: TableStore, records: DataFrame, codes: DataFrame) -> DataFrame:
+    """Store the records that lie outside their safe range, and return what every record adds to its fact row."""
+    limits = codes.select("tariff_code", "mean_price", "std_price", "safe_low", "safe_high")
+    judged = join_lookup(records, limits, ["tariff_code"])
+    is_settled = unit_price().between(F.col("safe_low"), F.col("safe_high")).eqNullSafe(True)
+    state.publish(UNSETTLED_TABLE, judged.where(~is_settled).select(*_RECORD_COLUMNS))
+    return judged.select(
         *FACT_KEYS,
+        repaired_value(F.col("mean_price"), F.col("std_price")).alias("fob_usd"),
         "weight_kg",
-        F.when(is_outlier, 0.0).otherwise(F.col("fob_usd")).alias("sound_fob"),
-        F.when(is_outlier, F.col("weight_kg")).otherwise(0.0).alias("repaired_kg"),
+        F.when(is_settled, F.col("fob_usd")).otherwise(0.0).alias("settled_fob"),
+        F.when(is_settled, F.col("weight_kg")).otherwise(0.0).alias("settled_kg"),
+        F.when(is_settled, 0).otherwise(1).alias("unsettled_records"),
         F.lit(True).alias("is_new"),
     )
 
 
-def _crossing_parts(records: DataFrame, old_moments: DataFrame, moments: DataFrame) -> DataFrame:
-    """Corrections for the old records that have become outliers, or have ceased to be."""
-
-    def with_stats(rows: DataFrame, stats: DataFrame, name: str) -> tuple[DataFrame, Column]:
-        lookup = stats.select("tariff_code", F.struct("mean_price", "std_price").alias(name))
-        verdict = is_price_outlier(F.col(f"{name}.mean_price"), F.col(f"{name}.std_price"))
-        return join_lookup(rows, lookup, ["tariff_code"]), verdict
-
-    judged, was_outlier = with_stats(records, old_moments, "before")
-    judged, is_outlier = with_stats(judged, moments, "now")
-    direction = F.when(is_outlier, 1).otherwise(-1)
-    return judged.where(was_outlier != is_outlier).select(
-        *FACT_KEYS,
-        (-direction * F.col("fob_usd")).alias("sound_fob"),
-        (direction * F.col("weight_kg")).alias("repaired_kg"),
-    )
-
-
-def _add_up(parts: DataFrame, moments: DataFrame) -> DataFrame:
-    sums = (F.sum(measure).alias(measure) for measure in ("weight_kg", "sound_fob", "repaired_kg"))
-    rows = parts.groupBy(*FACT_KEYS).agg(*sums, F.bool_and("is_new").alias("is_new"))
-    priced = join_lookup(rows, moments.select("tariff_code", "mean_price"), ["tariff_code"])
-    value = F.col("sound_fob") + F.col("mean_price") * F.col("repaired_kg")
-    return priced.select(*rows.columns, value.alias("fob_usd"))
+def _add_up(parts: DataFrame) -> DataFrame:
+    sums = (F.sum(measure).alias(measure) for measure in _SUMS)
+    return parts.groupBy(*FACT_KEYS).agg(*sums, F.bool_and("is_new").alias("is_new"))

@@ -73,9 +73,15 @@ def unit_price_stats(exports: DataFrame, k: float = SIGMAS) -> DataFrame:
     return stats.withColumns({"lower_bound": mean - reach, "upper_bound": mean + reach})
 
 
-def is_price_outlier(mean_price: Column, std_price: Column, k: float = SIGMAS) -> Column:
-    """Whether a record's unit price is strictly more than `k` deviations from the mean; never null."""
-    return F.coalesce((std_price > 0) & (F.abs(unit_price() - mean_price) > k * std_price), F.lit(False))
+def is_price_outlier(price: Column, mean_price: Column, std_price: Column, k: float = SIGMAS) -> Column:
+    """Whether a price is strictly more than `k` deviations from the mean; never null."""
+    return F.coalesce((std_price > 0) & (F.abs(price - mean_price) > k * std_price), F.lit(False))
+
+
+def repaired_value(mean_price: Column, std_price: Column, k: float = SIGMAS) -> Column:
+    """A record's value as reported or, if its unit price is an outlier, its weight at the mean price."""
+    is_outlier = is_price_outlier(unit_price(), mean_price, std_price, k)
+    return F.when(is_outlier, mean_price * F.col("weight_kg")).otherwise(F.col("fob_usd"))
 
 
 def flag_price_outliers(exports: DataFrame, stats: DataFrame | None = None, k: float = SIGMAS) -> DataFrame:
@@ -87,12 +93,11 @@ def flag_price_outliers(exports: DataFrame, stats: DataFrame | None = None, k: f
     stats = unit_price_stats(exports) if stats is None else stats
     joined = join_lookup(exports, stats.select("tariff_code", "mean_price", "std_price"), ["tariff_code"])
     mean_price, std_price = F.col("mean_price"), F.col("std_price")
-    is_outlier = is_price_outlier(mean_price, std_price, k)
     return joined.withColumns(
         {
             "z_score": F.try_divide(unit_price() - mean_price, std_price),
-            "is_outlier": is_outlier,
-            "repaired_fob": F.when(is_outlier, mean_price * F.col("weight_kg")).otherwise(F.col("fob_usd")),
+            "is_outlier": is_price_outlier(unit_price(), mean_price, std_price, k),
+            "repaired_fob": repaired_value(mean_price, std_price, k),
         }
     )
 

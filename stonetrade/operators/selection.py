@@ -65,19 +65,18 @@ def _join_filters(rows: DataFrame, filters: DataFrame, lists: Mapping[str, str],
     if it has none. A row looks up its own values and the catch-all; the filters it finds there are
     then checked on their remaining lists.
     """
-    slots, later_lists = F.lit(None), []
-    for column, list_name in lists.items():
-        chosen = F.when(F.array_size(list_name) > 0, F.col(list_name)) if empty_keeps_all else F.col(list_name)
-        later_lists.append(F.when(slots.isNotNull(), chosen).alias(list_name))
-        slots = F.coalesce(slots, _slots_of_list(column, chosen))
+    if empty_keeps_all:
+        filters = filters.withColumns({name: F.when(F.array_size(name) > 0, F.col(name)) for name in lists.values()})
     catch_all = F.lit("")
-    filed = filters.select("filter_id", F.explode(F.coalesce(slots, F.array(catch_all))).alias("slot"))
+    slots = F.coalesce(*(_slots_of_list(column, F.col(name)) for column, name in lists.items()), F.array(catch_all))
+    filed = filters.select("filter_id", F.explode(slots).alias("slot"))
 
     own_slots = F.array(*(_slot(column, F.col(column)) for column in lists), catch_all)
     found = join_lookup(rows.withColumn("slot", F.explode(own_slots)), filed, ["slot"], "inner")
-    found = join_lookup(found, filters.select("filter_id", *later_lists), ["filter_id"], "inner")
-    for column, list_name in lists.items():
-        found = found.where(F.col(list_name).isNull() | F.array_contains(list_name, F.col(column)))
+    found = join_lookup(found, filters.select("filter_id", *lists.values()), ["filter_id"], "inner")
+    for column, name in lists.items():
+        was_found_by_it = F.col("slot").startswith(f"{column}=")
+        found = found.where(F.col(name).isNull() | was_found_by_it | F.array_contains(name, F.col(column)))
     return found.select("filter_id", *rows.columns)
 
 

@@ -176,6 +176,28 @@ def test_each_incremental_step_equals_a_full_rebuild(store):
         assert (stored.where("state = 'Outlier at first'").first()["fob_usd"] == 100) == (batch_id == "b2")
 
 
+def test_an_incremental_refresh_reads_old_records_only_if_the_bounds_reach_them(store):
+    def batch(batch_id, prices, **labels):
+        return [export(price, 1.0, batch_id=batch_id, **labels) for price in prices]
+
+    wide = batch("b1", [1.0 + n % 19 for n in range(190)] + [900.0], year=2020) + batch("b1", [4.0] * 150, ncm_code="1")
+    wide += batch("b1", [120.0], year=2021)
+    alike = batch("b2", [5.0, 15.0, 2000.0]) + batch("b2", [4.5], ncm_code="1", month=None)
+    narrow = batch("b3", [10.0, 10.5] * 5000)
+    rates = frame("bronze_fx", [quote("2024-01-02", 5.0)])
+
+    def assert_refresh(given, true_records):
+        stored = incremental.refresh_fact(store, frame("bronze_exports", given), rates)
+        exports = cleaning.clean_exports(frame("bronze_exports", true_records))
+        assert_same_rows(stored.drop("is_new"), facts.export_fact(exports, currency.monthly_fx(rates)))
+        return stored.where("year = 2021").first()["fob_usd"]
+
+    assert_refresh(wide, wide)
+    blanked = [{**record, "metric_fob": None} for record in wide]
+    assert assert_refresh(blanked + alike, wide + alike) == 120
+    assert assert_refresh(wide + alike + narrow, wide + alike + narrow) < 11
+
+
 def test_an_incremental_refresh_applies_no_batch_twice(spark, untidy_dir, store, monkeypatch):
     layers = Layers(spark, untidy_dir)
     bronze, quotes = layers.bronze_exports, layers.table("bronze_fx")
