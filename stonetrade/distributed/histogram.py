@@ -11,7 +11,8 @@ refinement scans the values again, but shuffles only cells.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stonetrade.distributed.joins import join_lookup, union_all
+from stonetrade.distributed.joins import join_lookup
+from stonetrade.functions.shaping import union_all
 from stonetrade.storage.scratch import materialize
 
 CELL_COLUMNS = ("low", "high", "rows", "mean", "variance")

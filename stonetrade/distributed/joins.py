@@ -1,7 +1,6 @@
 """Joining many rows to a lookup table whose size is not known in advance."""
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -49,11 +48,6 @@ def salt(salts: int) -> Column:
     return F.spark_partition_id() % salts
 
 
-def union_all(parts: Sequence[DataFrame]) -> DataFrame:
-    """All rows of all parts, matched by column name. A column that a part lacks is null there."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-
-
 def _size_in_bytes(rows: DataFrame) -> int:
     """The size that `explain("cost")` shows: measured for a scan, and generous after joins and aggregates."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -26,7 +26,7 @@ def label_of_largest(label: Column, size: Column) -> Column:
     return F.min_by(label, F.when(size.isNotNull(), F.struct(-size, label.isNull(), label)))
 
 
-def with_position(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+def with_position(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add each row's `position` in its group, from 1, without sorting any group in one task.
 
     The rows are cut into sorted ranges. Each range is numbered on its own and then shifted by the

@@ -9,7 +9,7 @@ from html.entities import name2codepoint
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stonetrade.functions.payloads import let
+from stonetrade.functions.shaping import let
 
 # What follows a tag's name. A quoted attribute value may hold `>`.
 _TAG_REST = r"""(?=[\s/>])(?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+>"""

@@ -1,16 +1,11 @@
-"""Strict reading of JSON bodies, and numbering of the records in them."""
+"""Strict reading of JSON bodies."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
+from stonetrade.functions.shaping import let
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with a costly `value` computed once however often `body` mentions it."""
-    return F.transform(F.array(value), body)[0]
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_json(body: Column, schema: str) -> Column:
@@ -23,10 +18,3 @@ def parse_json(body: Column, schema: str) -> Column:
     wrapped = F.concat(F.lit('{"body":'), body, F.lit(',"complete":true}'))
     parsed = F.from_json(wrapped, f"body {schema}, complete boolean", _STRICT_JSON)
     return let(parsed, lambda value: F.when(value["complete"], value["body"]))
-
-
-def explode_numbered(rows: DataFrame, array: Column | str, number: str, element: str) -> DataFrame:
-    """One row per array element, adding it as `element` and its position, from 1, as `number`."""
-    # An inner explode would make Spark add a not-empty filter that computes the array again.
-    exploded = rows.select("*", F.posexplode_outer(array).alias(number, element))
-    return exploded.where(F.col(number).isNotNull()).withColumn(number, F.col(number) + 1)

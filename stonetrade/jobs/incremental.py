@@ -15,8 +15,9 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stonetrade.distributed.joins import join_lookup, union_all
+from stonetrade.distributed.joins import join_lookup
 from stonetrade.errors import MissingDataError
+from stonetrade.functions.shaping import union_all
 from stonetrade.operators.cleaning import is_price_outlier, price_deviation, repaired_value, unit_price, valid_exports
 from stonetrade.operators.currency import monthly_fx, with_local_value
 from stonetrade.operators.facts import FACT_KEYS

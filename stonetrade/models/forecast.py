@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stonetrade.functions.months import MONTHS_PER_YEAR, is_calendar_month, month_label, month_number
 from stonetrade.functions.numeric import sum_or_zero
+from stonetrade.functions.shaping import array_sum
 from stonetrade.operators.facts import fob_by
 from stonetrade.storage.scratch import materialize
 
@@ -99,7 +100,7 @@ def _pooled_pattern(years: DataFrame) -> tuple[list[float], float]:
 
 
 def _mean(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / F.array_size(values)
+    return array_sum(values) / F.array_size(values)
 
 
 def _labelled(months: DataFrame, *figures: str) -> DataFrame:

@@ -25,7 +25,7 @@ def recommend_products(fact: DataFrame, n: int = 10, segments: int = 8) -> DataF
 
     # Profiles of length 1 are near each other when they hold the same products, however many.
     weight = 1 / F.sqrt(F.count("*").over(Window.partitionBy("country_code")))
-    members = cluster_countries(history.withColumn("weight", weight), segments).select("country_code", "segment")
+    members = cluster_countries(history.withColumn("weight", weight), segments)
     purchases = history.join(members, "country_code")
 
     # A country that owns b products finds its best n new ones within its segment's first b + n.

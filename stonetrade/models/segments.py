@@ -2,10 +2,8 @@
 
 import logging
 
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,34 +29,47 @@ def destination_segments(fact: DataFrame, segments: int = 5) -> DataFrame:
     bought = fob_by(fact.where(F.col("country_code").isNotNull()), "country_code", "tariff_code")
     share = F.col("fob_usd") / F.sum("fob_usd").over(Window.partitionBy("country_code"))
     profiles = materialize(bought.withColumn("weight", F.round(share, _SHARE_PLACES)))
-    return fob_by(profiles, "country_code").join(cluster_countries(profiles, segments), "country_code")
+    return _distances(profiles, cluster_countries(profiles, segments))
 
 
 def cluster_countries(profiles: DataFrame, segments: int) -> DataFrame:
-    """Run k-means to convergence on rows of (`country_code`, `tariff_code`, `weight`).
+    """Each country's `segment` from k-means, run to convergence on rows of (`country_code`, `tariff_code`, `weight`).
 
-    Returns each country's `segment` and its Euclidean `distance` from the centre. There are fewer
-    segments only if there are fewer distinct profiles.
+    There are fewer segments only if there are fewer distinct profiles.
     """
     vectors = _profile_vectors(profiles)
     if vectors.isEmpty():
-        return vectors.select("country_code", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
-    model = _fit(vectors, segments)
-    assigned = model.transform(vectors)
+        return vectors.select("country_code", F.lit(0).alias("segment"))
+    assigned = _fit(vectors, segments).transform(vectors)
     in_order = assigned.groupBy("prediction").agg(F.min("country_code").alias("least")).orderBy("least")
-    clusters = [row["prediction"] for row in in_order.take(segments)]
-    centres = model.clusterCenters()
-    numbered = pa.table(
-        {
-            "prediction": pa.array(clusters, pa.int32()),
-            "segment": pa.array(range(1, len(clusters) + 1), pa.int32()),
-            "centre": [centres[cluster] for cluster in clusters],
-        }
+    clusters = F.lit([row["prediction"] for row in in_order.take(segments)])
+    return assigned.select("country_code", F.array_position(clusters, F.col("prediction")).cast("int").alias("segment"))
+
+
+def _distances(profiles: DataFrame, members: DataFrame) -> DataFrame:
+    """Each country's value, segment and Euclidean distance from the segment's mean profile.
+
+    Only the codes that a country bought are visited. All the others together add what is left of
+    the centre's squared length.
+    """
+    sizes = members.groupBy("segment").agg(F.count("*").alias("members"))
+    rows = profiles.join(members, "country_code")
+    totals = rows.groupBy("segment", "tariff_code").agg(F.sum("weight").alias("total"))
+    # `sizes` and `lengths` have one row per segment.
+    centres = totals.join(F.broadcast(sizes), "segment").withColumn("centre", F.col("total") / F.col("members"))
+    centre = F.col("centre")
+    lengths = centres.groupBy("segment").agg(F.sum(centre**2).alias("squared_length"), F.count("*").alias("codes"))
+
+    by_country = rows.join(centres, ["segment", "tariff_code"]).groupBy("country_code", "segment")
+    countries = by_country.agg(
+        F.sum("fob_usd").alias("fob_usd"),
+        F.sum((F.col("weight") - centre) ** 2).alias("over_bought"),
+        F.sum(centre**2).alias("covered"),
+        F.count("*").alias("bought"),
     )
-    squares = F.zip_with(vector_to_array("features"), "centre", lambda own, mean: (own - mean) * (own - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b))
-    with_centres = assigned.join(vectors.sparkSession.createDataFrame(numbered), "prediction")
-    return with_centres.select("country_code", "segment", distance.alias("distance"))
+    rest = F.when(F.col("bought") < F.col("codes"), F.col("squared_length") - F.col("covered"))
+    distance = F.sqrt(F.col("over_bought") + F.greatest(rest, F.lit(0.0))).alias("distance")
+    return countries.join(F.broadcast(lengths), "segment").select("country_code", "fob_usd", "segment", distance)
 
 
 def _profile_vectors(profiles: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stonetrade.functions.months import month_number, parse_month
 from stonetrade.functions.numeric import percent, sum_or_zero
 
 
@@ -19,7 +20,10 @@ def fallback_fx(rates: DataFrame) -> DataFrame:
 
 
 def with_local_value(rows: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add the `fx_rate` of each row's `year_month`, or the fallback rate, and `fob_usd` as `fob_brl`."""
+    """Add the `fx_rate` of each row's month, or the fallback rate, and `fob_usd` at that rate as `fob_brl`.
+
+    The month is given by `year` and `month`, or else by `year_month`.
+    """
     rate = F.coalesce("fx_rate", fallback_fx(rates).scalar())
     rated = _with_own_rate(rows, rates).select(*rows.columns, rate.alias("fx_rate"))
     return rated.withColumn("fob_brl", F.col("fob_usd") * F.col("fx_rate"))
@@ -62,5 +66,9 @@ def carry_rate_forward(rows: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def _with_own_rate(rows: DataFrame, rates: DataFrame) -> DataFrame:
+    labelled_month = parse_month(F.col("year_month"))
+    # Joining on a number spares each record the making and hashing of a label.
+    month = month_number(F.col("year"), F.col("month")) if "month" in rows.columns else labelled_month
     # The calendar bounds the rates to twelve rows a year, however many exports there are.
-    return rows.join(F.broadcast(rates.select("year_month", "fx_rate")), "year_month", "left")
+    lookup = F.broadcast(rates.select(labelled_month.alias("rate_month_no"), "fx_rate"))
+    return rows.join(lookup, month == F.col("rate_month_no"), "left")

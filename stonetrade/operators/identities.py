@@ -1,14 +1,19 @@
 """Finding the names and codes that mean the same product or the same country."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stonetrade.distributed.components import connected_components
 from stonetrade.distributed.joins import join_lookup
-from stonetrade.distributed.ranking import label_of_largest
+from stonetrade.distributed.ranking import label_of_largest, with_position
+from stonetrade.functions.shaping import explode_numbered
 from stonetrade.functions.text import plain_form
 from stonetrade.storage.scratch import materialize
 
+_STEM = ("stem_high", "stem_low")
+
 
 def country_alias_groups(bronze: DataFrame) -> DataFrame:
     """Each pair of country code and name, with the group that shared codes and names link it to.
@@ -46,56 +51,80 @@ def with_country_group(rows: DataFrame, aliases: DataFrame) -> DataFrame:
 def product_spelling_map(bronze: DataFrame) -> DataFrame:
     """Each bulletin product name, with the commonest spelling within one edit of its plain form.
 
-    Every close name is counted, yet no pair of names is ever formed; see `_close_forms`.
+    Every close name is counted, yet no pair of names is ever formed; see `_close_forms`. Names and
+    forms travel as fixed-size ids, so the work grows only linearly with the length of a name.
     """
     named = bronze.where(F.col("produto").isNotNull())
     counted = named.groupBy(F.col("produto").alias("product")).agg(F.count("*").alias("lines"))
-    names = materialize(counted.withColumn("form", plain_form(F.col("product"))))
-    # The least of these structs is the name with most lines, ties going to the first by code point.
-    claim = F.struct((-F.col("lines")).alias("fewer_lines"), "product")
-    forms = names.groupBy("form").agg(F.count("*").alias("names"), F.min(claim).alias("best"))
-    mapped = join_lookup(names.withColumn("form_id", _digest(F.col("form"))), _close_forms(forms), ["form_id"])
-    return mapped.select(
-        "product", "lines", F.col("best.product").alias("preferred"), (F.col("names") - 1).alias("close_names")
+    # Of any names, the preferred one is that with the lowest position.
+    ranked = with_position(counted, [], [F.desc("lines"), F.asc("product")])
+    plain = ranked.withColumn("form", plain_form(F.col("product")))
+    names = materialize(plain.withColumn("form_id", F.unhex(F.sha2("form", 224))))
+
+    forms = names.groupBy("form_id").agg(
+        F.first("form").alias("form"), F.count("*").alias("names"), F.min("position").alias("best")
     )
+    close = join_lookup(names, _close_forms(forms), ["form_id"])
+    mapped = join_lookup(close, names.select("position", "product").toDF("best", "preferred"), ["best"])
+    return mapped.select("product", "lines", "preferred", (F.col("names") - 1).alias("close_names"))
 
 
 def _close_forms(forms: DataFrame) -> DataFrame:
-    """Per form, the number of `names` and the `best` claim over all forms within one edit, itself included.
+    """Per form, the number of `names` and the `best` position over all forms within one edit, itself included.
 
     A form has one stem for each character that can be taken out of it (the `gap`), and is its own
     stem at gap 0. Two forms differ by a replacement exactly if they share a stem and a gap, and by
     an insertion or deletion if one is a stem of the other. So each form only needs the totals of
     the stems it has. A stem has at most one form per gap and letter of the alphabet.
     """
-    form, gap, names, best = F.col("form"), F.col("gap"), F.col("names"), F.col("best")
-    is_whole = gap == 0
-    stem = F.when(is_whole, form).otherwise(F.overlay(form, F.lit(""), gap, 1))
+    names, best, is_whole = F.col("names"), F.col("best"), F.col("gap") == 0
     # Taking out either letter of a double one gives the same stem; only the first counts as a deletion.
-    repeats_letter = (gap > 1) & (F.substring(form, gap, 1) == F.substring(form, gap - 1, 1))
-    stems = (
-        forms.withColumn("form_id", _digest(form))
-        .withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(form))))
-        .select("form_id", "names", "best", "gap", _digest(stem).alias("stem"), (~repeats_letter).alias("counts"))
-    )
+    is_deletion = ~is_whole & ~F.col("repeats_letter")
+    same_stem, same_gap = Window.partitionBy(*_STEM), Window.partitionBy(*_STEM, "gap")
 
-    same_stem, same_gap = Window.partitionBy("stem"), Window.partitionBy("stem", "gap")
-
-    def of_other_length(aggregate, figure: Column) -> Column:
-        longer = aggregate(F.when(~is_whole & F.col("counts"), figure)).over(same_stem)
+    def of_other_length(aggregate: Callable[[Column], Column], figure: Column) -> Column:
+        longer = aggregate(F.when(is_deletion, figure)).over(same_stem)
         shorter = aggregate(F.when(is_whole, figure)).over(same_stem)
-        return F.when(is_whole, longer).when(F.col("counts"), shorter)
+        return F.when(is_whole, longer).when(is_deletion, shorter)
 
+    stems = _stems(forms).withColumns(
+        {"other_names": F.zeroifnull(of_other_length(F.sum, names)), "other_best": of_other_length(F.min, best)}
+    )
     # A form counts its own names once, at gap 0, where it is alone.
     of_same_length = F.sum(names).over(same_gap) - F.when(is_whole, 0).otherwise(names)
     reached = stems.select(
         "form_id",
-        (of_same_length + F.coalesce(of_other_length(F.sum, names), F.lit(0))).alias("names"),
-        F.least(F.min(best).over(same_gap), of_other_length(F.min, best)).alias("best"),
+        (of_same_length + F.col("other_names")).alias("names"),
+        F.least(F.min(best).over(same_gap), "other_best").alias("best"),
     )
     return reached.where(names > 0).groupBy("form_id").agg(F.sum(names).alias("names"), F.min(best).alias("best"))
 
 
-def _digest(text: Column) -> Column:
-    """A fixed-size stand-in for a text of any length, so that long names shuffle as little as short ones."""
-    return F.unhex(F.sha2(text, 256))
+def _stems(forms: DataFrame) -> DataFrame:
+    """One row per form and gap, with a 128-bit hash of the stem.
+
+    A text's hash is the XOR of one hash per letter and place. Taking a letter out moves the later
+    ones up by a place, so two running XORs give all stems without any being spelt out.
+    """
+    # The whole form is what remains when a null letter after its end is taken out.
+    letters = F.array_append(F.regexp_extract_all("form", F.lit("(?s)."), 0), F.lit(None).cast("string"))
+    rows = explode_numbered(forms, letters, "place", "letter")
+    place, letter = F.col("place"), F.col("letter")
+    in_order = Window.partitionBy("form_id").orderBy("place")
+
+    def xor_until(end: int, seed: int, at: Column) -> Column:
+        hashed = F.when(letter.isNotNull(), F.xxhash64(F.lit(seed), at, letter))
+        return F.zeroifnull(F.bit_xor(hashed).over(in_order.rowsBetween(Window.unboundedPreceding, end)))
+
+    def stem(seed: int) -> Column:
+        moved_up = xor_until(Window.unboundedFollowing, seed, place - 1).bitwiseXOR(xor_until(0, seed, place - 1))
+        return xor_until(-1, seed, place).bitwiseXOR(moved_up)
+
+    return rows.select(
+        "form_id",
+        "names",
+        "best",
+        F.when(letter.isNull(), 0).otherwise(place).alias("gap"),
+        letter.eqNullSafe(F.lag(letter).over(in_order)).alias("repeats_letter"),
+        *(stem(seed).alias(half) for seed, half in enumerate(_STEM)),
+    )

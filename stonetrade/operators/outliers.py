@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stonetrade.distributed.histogram import CELL_COLUMNS, PARTS, exact_median, histogram, split_cells
-from stonetrade.distributed.joins import join_lookup, union_all
+from stonetrade.distributed.joins import join_lookup
+from stonetrade.functions.shaping import union_all
 from stonetrade.operators.cleaning import SAME_PRICE_TOLERANCE, SIGMAS, flag_price_outliers, price_deviation, unit_price
 from stonetrade.storage.scratch import materialize
 
@@ -56,16 +57,12 @@ def iterative_price_clipping(exports: DataFrame, k: float = SIGMAS, parts: int =
     of on the records. If every cut falls between two cells, the outcome is exact. Otherwise the
     cells at the cuts are refined, in one more scan for all codes, and the code is clipped anew.
     """
-
-    def clip(code_cells: pa.Table) -> pa.Table:
-        return _clip_cells(code_cells, k)
-
     prices = _prices(exports)
     cells = histogram(prices, "tariff_code")
     cell_columns = ["tariff_code", *CELL_COLUMNS]
     finished = []
     while True:
-        clipped = materialize(cells.groupBy("tariff_code").applyInArrow(clip, _CLIPPED_CELLS))
+        clipped = materialize(_clip_codes(cells, k))
         finished.append(clipped.where("is_final"))
         coarse = clipped.where("needs_split").select(*cell_columns)
         if coarse.isEmpty():
@@ -78,6 +75,22 @@ def _prices(exports: DataFrame) -> DataFrame:
     return exports.select("tariff_code", unit_price().alias("value"))
 
 
+def _clip_codes(cells: DataFrame, k: float) -> DataFrame:
+    """Clip every code's histogram. The long tail of rare codes needs no Python call.
+
+    None of n prices can be more than (n - 1) / sqrt(n) deviations from their mean.
+    """
+
+    def clip(code_cells: pa.Table) -> pa.Table:
+        return _clip_cells(code_cells, k)
+
+    count = F.sum("rows").over(Window.partitionBy("tariff_code"))
+    sized = cells.withColumn("is_rare", count - 1 <= k * F.sqrt(count))
+    untouched = {"is_kept": F.lit(True), "needs_split": F.lit(False), "is_final": F.lit(True), "rounds": F.lit(0)}
+    rare, others = (sized.where(F.col("is_rare") == is_rare).drop("is_rare") for is_rare in (True, False))
+    return others.groupBy("tariff_code").applyInArrow(clip, _CLIPPED_CELLS).unionByName(rare.withColumns(untouched))
+
+
 def _clip_cells(cells: pa.Table, k: float) -> pa.Table:
     """Clip one code's histogram, marking the cells that are kept and those too coarse to be sure of."""
     cells = cells.sort_by("low")

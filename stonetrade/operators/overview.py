@@ -4,15 +4,13 @@ Every figure first sums the fact to the few columns it needs and only then meets
 the number of users multiplies a small summary rather than the fact.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stonetrade.distributed.joins import union_all
 from stonetrade.distributed.ranking import rank_within, top_within, with_position
 from stonetrade.functions.months import MONTHS_PER_YEAR, year_month
 from stonetrade.functions.numeric import percent, sum_or_zero
+from stonetrade.functions.shaping import union_all
 from stonetrade.operators.facts import BILLION, fob_by
 from stonetrade.operators.selection import Filters, apply_filters, with_every_filter
 
@@ -24,22 +22,24 @@ def dimension_values(rows: DataFrame, column: str) -> DataFrame:
     return rows.select(column).where(F.col(column).isNotNull()).distinct()
 
 
-def filter_options(fields: Mapping[str, DataFrame]) -> DataFrame:
-    """The choices that each filter offers, numbered in ascending order.
+def filter_options(*tables: DataFrame) -> DataFrame:
+    """The choices that each filter offers: every column's distinct non-null values, numbered in ascending order.
 
-    `fields` maps a column to the table that has it. Integer columns sort by number, others as text.
+    Integer columns sort by number and others as text. Each table is read once for all its columns.
     """
-    choices = []
-    for field, rows in fields.items():
-        number = F.col(field) if dict(rows.dtypes)[field] in ("int", "bigint") else F.lit(None)
-        choices.append(
-            dimension_values(rows, field).select(
-                F.lit(field).alias("field"),
-                F.col(field).cast("string").alias("choice"),
-                number.cast("bigint").alias("number"),
-            )
+
+    def options_of(rows: DataFrame) -> DataFrame:
+        # In each row of these grouping sets, all columns but one are null.
+        values = rows.groupingSets([[field] for field in rows.columns], *rows.columns).count()
+        integers = (field for field, kind in rows.dtypes if kind in ("int", "bigint"))
+        return values.select(
+            F.coalesce(*(F.when(F.col(field).isNotNull(), field) for field in rows.columns)).alias("field"),
+            F.coalesce(*(F.col(field).cast("string") for field in rows.columns)).alias("choice"),
+            F.coalesce(*integers, F.lit(0)).alias("number"),
         )
-    return with_position(union_all(choices), ["field"], ["number", "choice"]).drop("number")
+
+    options = union_all([options_of(rows) for rows in tables]).where(F.col("choice").isNotNull())
+    return with_position(options, ["field"], ["number", "choice"]).drop("number")
 
 
 def default_slice(fact: DataFrame, years: int = 3, countries: int = 5) -> DataFrame:

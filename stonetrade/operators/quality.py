@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stonetrade.distributed.joins import union_all
 from stonetrade.functions.numeric import finite_or_null, is_positive, percent, sum_or_zero
+from stonetrade.functions.shaping import union_all
 from stonetrade.operators.cleaning import (
     flag_price_outliers,
     is_valid_export,

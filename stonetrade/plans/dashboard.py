@@ -12,11 +12,9 @@ def dashboard_filter_options(spark: SparkSession, data_dir: str, lake_dir: str |
     """The sorted choices that each of the dashboard's filters offers."""
     layers = open_layers(spark, data_dir, lake_dir)
     return overview.filter_options(
-        {
-            **dict.fromkeys(("year", "country_name", "tariff_desc"), layers.exports),
-            **dict.fromkeys(("product", "category"), layers.yoy),
-            "status": layers.radar,
-        }
+        layers.exports.select("year", "country_name", "tariff_desc"),
+        layers.yoy.select("product", "category"),
+        layers.radar.select("status"),
     )
 
 

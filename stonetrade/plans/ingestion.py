@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stonetrade.distributed.joins import union_all
+from stonetrade.functions.shaping import union_all
 from stonetrade.jobs import ingest
 from stonetrade.operators import quality
 from stonetrade.plans.layers import output_root

@@ -5,9 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stonetrade.distributed.joins import union_all
 from stonetrade.errors import MissingDataError
-from stonetrade.functions.payloads import explode_numbered
+from stonetrade.functions.shaping import explode_numbered, union_all
 from stonetrade.sources.base import Source, fetch_problem, if_usable
 
 # The leading cells of a product line: name, dollars, square metres and printed price.

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stonetrade.functions.numeric import parse_number
-from stonetrade.functions.payloads import explode_numbered, parse_json
+from stonetrade.functions.payloads import parse_json
+from stonetrade.functions.shaping import explode_numbered
 from stonetrade.sources.base import Source, fetch_problem, if_usable
 
 FIRST_DAY = date(2018, 1, 1)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stonetrade.functions.markup import cell_text, first_table, row_cells, table_rows
 from stonetrade.functions.numeric import parse_whole_number
-from stonetrade.functions.payloads import explode_numbered
+from stonetrade.functions.shaping import explode_numbered
 from stonetrade.sources.base import Source, fetch_problem, if_usable
 
 

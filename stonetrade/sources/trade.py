@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stonetrade.functions.numeric import parse_number, parse_whole_number
-from stonetrade.functions.payloads import explode_numbered, let, parse_json
+from stonetrade.functions.payloads import parse_json
+from stonetrade.functions.shaping import explode_numbered, let
 from stonetrade.sources.base import Source, fetch_problem, if_usable
 
 # The tariff headings of chapter 68 that cover worked natural stone and articles made of it.

@@ -7,7 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stonetrade.distributed.joins import union_all
+from stonetrade.functions.shaping import union_all
 from stonetrade.schemas import BRONZE_SCHEMAS
 from stonetrade.storage.files import Location
 

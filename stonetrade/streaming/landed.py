@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stonetrade.distributed.joins import union_all
 from stonetrade.functions.months import label_year
+from stonetrade.functions.shaping import union_all
 from stonetrade.jobs.ingest import Batch
 from stonetrade.operators.cleaning import normalize_bulletins
 from stonetrade.operators.prices import product_month_totals

@@ -73,7 +73,7 @@ def test_spelling_map_on_whole_tables(spark, larger_dir):
 def test_spelling_map_on_every_short_word_and_on_long_ones():
     chance = random.Random(11)
     words = ["".join(letters) for length in range(5) for letters in itertools.product("aÁb 😀", repeat=length)]
-    long = "note " * 600
+    long = "note " * 20_000
     names = [word for word in words for _ in range(chance.randint(0, 3))]
     names += [None, long + "a", long + "b", "x" + long + "a"]
     mapped = identities.product_spelling_map(frame("bronze_bulletins", [line(name) for name in names]))
