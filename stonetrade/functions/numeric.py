@@ -1,6 +1,7 @@
 """Checking, rounding and reading numbers."""
 
 import math
+import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 # Digits this far beyond the last kept place are taken to be floating-point noise, so that a
 # result which is a half in decimal arithmetic is rounded as one.
 _NOISE_DIGITS = 9
+# Beyond this, a double has no meaningful digits left to round away.
+_LARGEST_WITH_FRACTION = 1e15
 
 _INTEGER = r"^-?\d+\z"
 _NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
@@ -35,8 +38,16 @@ def percent(part: Column, whole: Column) -> Column:
 
 
 def round_half_up(value: Column, places: int) -> Column:
-    """Round to `places` decimals, halves away from zero."""
-    return F.round(F.round(value, places + _NOISE_DIGITS), places)
+    """Round to `places` decimals, halves away from zero.
+
+    This runs on large tables, so it stays in doubles; Spark's `round` goes through text and a decimal.
+    """
+    scale = 10.0**places
+    scaled = value * scale
+    # The relative nudge takes over where the absolute one is lost in the last bits.
+    nudged = scaled * (1 + sys.float_info.epsilon) + F.signum(scaled) * 10.0**-_NOISE_DIGITS
+    # Adding zero turns -0.0 into 0.0.
+    return F.when(F.abs(scaled) < _LARGEST_WITH_FRACTION, F.rint(nudged) / scale + 0.0).otherwise(value)
 
 
 def round_half_even(value: Column, places: int) -> Column:

@@ -1,5 +1,7 @@
 import html
 import math
+import random
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +28,16 @@ def test_halves_round_away_from_zero_despite_binary_noise():
     assert_maps(lambda x: numeric.round_half_up(x, 2), "double", cases)
 
 
+def test_rounding_agrees_with_decimal_arithmetic_at_every_size():
+    chance = random.Random(1)
+    decimals = [
+        Decimal(chance.randrange(-(10**digits), 10**digits)) / 1000 for digits in range(1, 15) for _ in range(200)
+    ]
+    cases = {float(value): float(value.quantize(Decimal("0.01"), ROUND_HALF_UP)) for value in decimals}
+    assert_maps(lambda x: numeric.round_half_up(x, 2), "double", cases | {1e300: 1e300})
+    assert_maps(lambda x: numeric.round_half_up(x, 2).cast("string"), "double", {-0.001: "0.0"})
+
+
 def test_halves_round_to_even_despite_binary_noise():
     assert_maps(lambda x: numeric.round_half_even(x, 1), "double", {0.25: 0.2, 0.35: 0.4, -0.25: -0.2, 0.15 * 3: 0.4})
 

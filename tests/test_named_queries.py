@@ -17,6 +17,18 @@ READING_THE_LAKE = [name for name in sql.names() if "lake_dir" in signature(QUER
 RUNNING_ON_NOTHING = sorted(set(QUERIES) - {"ingest_and_refresh"})
 # What must not be in a plan: products of whole tables, and Python that is called row by row.
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+# What may only follow an aggregate, since it would put all records of a hot key in one task.
+GATHERING_STEPS = ("Window", "Sort", "RepartitionByExpression", "FlatMapGroupsInArrow", "FlatMapGroupsInPandas")
+
+
+def passes_on_records(node):
+    """Whether a logical plan yields bronze records one by one. Fails if it sorts or groups them in tasks."""
+    if node.nodeName() == "LogicalRelation":
+        return "/bronze_" in node.relation().location().rootPaths().mkString()
+    children = node.children()
+    gets_records = any([passes_on_records(children.apply(n)) for n in range(children.size())])
+    assert not (gets_records and node.nodeName() in GATHERING_STEPS), f"{node.nodeName()} over single records"
+    return gets_records and node.nodeName() != "Aggregate"
 
 
 def side_by_side(request, check):
@@ -34,6 +46,7 @@ def checks_from_bronze(request, spark):
         result = QUERIES[name](spark, data_dir)
         assert_matches_sql(result, data_dir, name)
         assert not [step for step in UNSCALABLE_STEPS if step in plan_of(result)]
+        passes_on_records(result._jdf.queryExecution().optimizedPlan())
 
     return side_by_side(request, check)
 
