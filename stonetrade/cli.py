@@ -15,8 +15,8 @@ from stonetrade.errors import MissingDataError, RefusedStatementError
 from stonetrade.jobs import adhoc, incremental, ingest, refresh
 from stonetrade.operators.quality import batch_summary
 from stonetrade.plans.catalog import named_queries
-from stonetrade.schemas import TABLE_SCHEMAS
 from stonetrade.session import build_session
+from stonetrade.sources.base import read_markets
 from stonetrade.sources.pdf_tables import read_bulletin_archive
 from stonetrade.storage.bronze import BronzeStore
 from stonetrade.storage.tables import TableStore
@@ -31,7 +31,7 @@ _LOCATIONS = {
     "bronze": "folder of the bronze layer",
     "silver": "folder of the silver layer",
     "gold": "folder of the gold layer",
-    "markets": "Parquet table of target markets",
+    "markets": "Parquet table or CSV file of target markets",
 }
 
 
@@ -76,14 +76,14 @@ def _import_bronze(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild all silver, gold and metric tables from bronze."""
-    return refresh.refresh_tables(spark, args.bronze, args.silver, args.gold, _markets(spark, args), args.batches)
+    markets = read_markets(spark, args.markets)
+    return refresh.refresh_tables(spark, args.bronze, args.silver, args.gold, markets, args.batches)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Ingest and then refresh."""
-    return refresh.ingest_and_refresh(
-        spark, args.landed, args.lake, _markets(spark, args), args.batch_id, args.ingested_at
-    )
+    markets = read_markets(spark, args.markets)
+    return refresh.ingest_and_refresh(spark, args.landed, args.lake, markets, args.batch_id, args.ingested_at)
 
 
 def _refresh_fact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -106,10 +106,6 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return query(spark, args.data, **{name: _option(parameters[name], text) for name, text in args.values})
 
 
-def _markets(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS["target_markets"]).parquet(args.markets)
-
-
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:

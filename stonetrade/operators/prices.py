@@ -97,6 +97,7 @@ def recent_product_prices(prices: DataFrame, n: int = 20) -> DataFrame:
     """The `n` most recent rows of the price table that have a positive volume, numbered."""
     order = [F.desc("year_month"), F.asc_nulls_last("product")]
     recent = prices.where(F.col("volume_m2") > 0).orderBy(*order).limit(n)
+    # The window sees these `n` rows only.
     position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
     return recent.select(position.alias("position"), "year_month", "product", "price")
 

@@ -17,15 +17,18 @@ def index_history(index: DataFrame) -> DataFrame:
 def latest_index_change(index: DataFrame) -> DataFrame:
     """The latest year's index and its change from the year present before it, or from 0."""
     last_two = index.orderBy(F.desc("year")).limit(2)
-    previous = F.lag("index_value", 1, 0.0).over(Window.orderBy("year"))
-    gauge = last_two.select("year", "index_value", "risk_level", previous.alias("previous_index"))
+    gauge = last_two.agg(
+        *(F.max_by(column, "year").alias(column) for column in ("year", "index_value", "risk_level")),
+        F.when(F.count("*") == 2, F.min_by("index_value", "year")).otherwise(0.0).alias("previous_index"),
+    )
     change = round_half_up(F.col("index_value") - F.col("previous_index"), INDEX_PLACES)
-    return gauge.orderBy(F.desc("year")).limit(1).withColumn("index_change", change)
+    return gauge.where(F.col("year").isNotNull()).withColumn("index_change", change)
 
 
 def latest_top_destinations(ranking: DataFrame, n: int) -> DataFrame:
     """The first `n` rows of the destination ranking's latest year."""
     leaders = ranking.where(F.col("year").isNotNull()).orderBy(F.desc("year"), "rank").limit(n)
+    # The window sees these `n` rows only. It drops those of earlier years if the latest has fewer.
     latest = leaders.withColumn("latest", F.max("year").over(Window.partitionBy()))
     return latest.where(F.col("year") == F.col("latest")).drop("latest")
 

@@ -56,6 +56,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_markets(spark: SparkSession, path: str) -> DataFrame:
+    """The hand-kept list of target markets, from Parquet or from a CSV file with a header."""
+    reader = spark.read.schema(TABLE_SCHEMAS["target_markets"])
+    if path.lower().endswith(".csv"):
+        return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
+    return reader.parquet(path)
+
+
 def read_bronze_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The bronze tables that a data folder has, by source."""
     return {

@@ -33,7 +33,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def larger_dir():
-    """Sample data with enough rows to judge estimates and models by."""
+    """Sample data with enough rows to assess estimates and models."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from stonetrade.errors import MissingDataError
 from stonetrade.sources import bulletins, fx, industry, production, trade
-from stonetrade.sources.base import read_table
+from stonetrade.sources.base import read_markets, read_table
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import attempt, fetched, frame, html_table, trade_body, trade_record
 
@@ -221,3 +221,13 @@ def test_readable_bulletin_batches_are_united_by_name():
     assert_same_rows(bulletins.union_bulletins([first, None, second]), [("m", "a"), (None, "a"), (None, "a")])
     with pytest.raises(MissingDataError):
         bulletins.union_bulletins([None])
+
+
+def test_target_markets_can_be_kept_as_csv(spark, tmp_path):
+    listing = tmp_path / "markets.csv"
+    header = "pais,mercado_bi_usd,crescimento_anual,risco_geopolitico\n"
+    listing.write_text(header + '"Alba, República de",2.5,0.1,0.2\n', encoding="utf-8")
+    assert rows_of(read_markets(spark, str(listing))) == [("Alba, República de", 2.5, 0.1, 0.2)]
+    listing.write_text(header + "Alba,large,0.1,0.2\n", encoding="utf-8")
+    with pytest.raises(Exception, match=r"markets\.csv"):
+        rows_of(read_markets(spark, str(listing)))
