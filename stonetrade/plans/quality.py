@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stonetrade.operators import cleaning, identities, outliers, prices, quality, revisions
-from stonetrade.plans.layers import Layers
+from stonetrade.plans.layers import Layers, open_layers
 
 
 def bronze_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +51,6 @@ def product_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.product_spelling_map(Layers(spark, data_dir).table("bronze_bulletins"))
 
 
-def recent_product_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_product_prices(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """A spot check of the price table: its twenty most recent rows with a positive volume."""
-    return prices.recent_product_prices(Layers(spark, data_dir).prices)
+    return prices.recent_product_prices(open_layers(spark, data_dir, lake_dir).prices)

@@ -27,7 +27,7 @@ def stream_trade_ingest(
     """Load trade responses into bronze as they land, each request once."""
     target = _target(spark, output_dir, interval)
     landed.load_trade_responses(_feed(target, data_dir, "trade_responses"), target).awaitTermination()
-    return target.store.read(landed.TRADE_TABLE).drop("ingested_at", "batch_id", "request_block")
+    return target.store.read(landed.TRADE_TABLE).drop("ingested_at", "batch_id", "delivery")
 
 
 def stream_product_prices(

@@ -65,8 +65,8 @@ class TableStore:
 
         A table that does not exist yet starts empty, with the columns of `changes`. `partition_by`
         is an integer column with few values, such as a year. `changes` is read twice and must
-        give the same rows both times. If `combine` also removes rows elsewhere, pass rows that
-        name all partitions to rewrite as `touching`.
+        give the same rows both times. If `combine` removes rows from other partitions, pass rows
+        that name all stored partitions to rewrite as `touching`.
         """
         current = self.commit(name) or Commit(0, changes.schema.jsonValue())
         scope = changes if touching is None else touching

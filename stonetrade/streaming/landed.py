@@ -19,17 +19,16 @@ from stonetrade.storage.tables import TableStore
 from stonetrade.streaming.sinks import Notes, StreamTarget
 
 TRADE_TABLE = "live_bronze_trade"
-LOADED_ATTEMPTS_TABLE = "loaded_trade_attempts"
+ATTEMPTS_TABLE = "usable_trade_attempts"
 PRICES_TABLE = "live_product_prices"
 HEALTH_TABLE = "fetch_health"
 
-# Neighbouring request ids share a partition, so a delivery of recent requests rewrites few.
-_REQUESTS_PER_BLOCK = 4096
-_BLOCKS = 256
-
 
 def load_trade_responses(responses: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Keep a bronze table that holds the records of each request's usable attempt with the lowest number."""
+    """Keep a bronze table that holds the records of each request's usable attempt with the lowest number.
+
+    Each `delivery` adds a partition. An older one is rewritten only if one of its requests is replaced.
+    """
     return target.each_delivery(TRADE_TABLE, responses, partial(_load_delivery, target.store))
 
 
@@ -67,31 +66,34 @@ def track_fetch_health(
 
 
 def _load_delivery(store: TableStore, responses: DataFrame, notes: Notes) -> None:
-    """Replace the records of every request for which this delivery holds a better attempt.
+    """Add the records of new requests, and replace those of requests for which this delivery has a lower attempt."""
+    chosen = trade.first_usable_payload(responses).withColumn("delivery", F.lit(notes["delivery"]))
+    with (
+        materialized(chosen.where(F.col("problem").isNull())) as arrived,
+        materialized(_log_attempts(store, arrived, notes["delivery"])) as known,
+    ):
+        compared = arrived.join(known, "request_id", "left")
+        is_lower = F.col("attempt") < F.col("loaded.attempt")
+        winners = compared.where(F.col("loaded").isNull() | is_lower)
+        replaced = compared.where(is_lower).select("request_id", "loaded.delivery")
 
-    A second table remembers each request's loaded attempt, as that may have no record in scope.
-    """
-    with materialized(trade.first_usable_payload(responses)) as payloads:
-        _load_attempts(store, payloads.where(F.col("problem").isNull()), notes)
+        batch = Batch.start()
+        records = stamp_lineage(trade.decode_trade_json(winners), trade.SOURCE.name, batch.batch_id, batch.ingested_at)
 
+        def replace_requests(stored: DataFrame, new_records: DataFrame) -> DataFrame:
+            return stored.join(replaced, "request_id", "left_anti").unionByName(new_records)
 
-def _load_attempts(store: TableStore, usable: DataFrame, notes: Notes) -> None:
-    block = F.pmod(F.floor(F.col("request_id") / _REQUESTS_PER_BLOCK), F.lit(_BLOCKS)).cast("int")
+        new_records = records.withColumn("delivery", F.lit(notes["delivery"]))
+        store.merge(TRADE_TABLE, new_records, replace_requests, "delivery", notes, touching=replaced)
 
-    def keep_lowest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        by_request = stored.unionByName(arrived).groupBy("request_id", "request_block")
-        return by_request.agg(F.min("attempt").alias("attempt"))
 
-    # Taking a minimum twice does no harm, so this step may be repeated after a stop.
-    attempts = usable.select("request_id", "attempt", block.alias("request_block"))
-    lowest = store.merge(LOADED_ATTEMPTS_TABLE, attempts, keep_lowest, "request_block")
+def _log_attempts(store: TableStore, arrived: DataFrame, delivery: int) -> DataFrame:
+    """Log a delivery's usable attempts, and return the attempt and delivery `loaded` earlier for its requests.
 
-    winners = usable.join(lowest, ["request_id", "attempt"], "left_semi")
-    batch = Batch.start()
-    records = stamp_lineage(trade.decode_trade_json(winners), trade.SOURCE.name, batch.batch_id, batch.ingested_at)
-
-    def replace_requests(stored: DataFrame, new_records: DataFrame) -> DataFrame:
-        return stored.join(winners, "request_id", "left_anti").unionByName(new_records)
-
-    new_records = records.withColumn("request_block", block)
-    store.merge(TRADE_TABLE, new_records, replace_requests, "request_block", notes, touching=attempts)
+    The bronze table cannot tell this, as a loaded attempt may have no record in scope. A delivery
+    that is repeated after a stop replaces its own part of the log, and gets the same answer.
+    """
+    attempts = arrived.select("request_id", "attempt", "delivery")
+    log = store.merge(ATTEMPTS_TABLE, attempts, lambda _, logged: logged, "delivery")
+    earlier = log.where(F.col("delivery") < delivery).join(attempts, "request_id", "left_semi")
+    return earlier.groupBy("request_id").agg(F.min(F.struct("attempt", "delivery")).alias("loaded"))

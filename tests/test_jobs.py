@@ -20,21 +20,7 @@ from stonetrade.storage.bronze import BronzeStore
 from stonetrade.storage.tables import TableStore
 from tests.comparing import assert_matches_sql, assert_same_rows, connect, rows_of
 from tests.samples import NOON, attempt, export, fetched, frame, line, quote, trade_body, trade_record, write_tables
-
-
-class Stopped(Exception):
-    """Stands for the loss of the application."""
-
-
-def stop_before_commit(monkeypatch, table):
-    record = TableStore._record
-
-    def record_or_stop(store, name, commit):
-        if name == table:
-            raise Stopped
-        record(store, name, commit)
-
-    monkeypatch.setattr(TableStore, "_record", record_or_stop)
+from tests.stopping import Stopped, stop_before_commit
 
 
 def test_a_retry_adds_nothing_and_a_new_batch_adds_everything(spark, data_dir, tmp_path):

@@ -1,10 +1,10 @@
 """The streams: any order of arrival, restarts, and a delivery that Spark repeats."""
 
 import random
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from stonetrade.plans import streams
 from stonetrade.plans.catalog import named_queries
@@ -12,23 +12,16 @@ from stonetrade.schemas import TABLE_SCHEMAS
 from stonetrade.sources.base import table_path
 from stonetrade.storage.bronze import BronzeStore
 from stonetrade.storage.tables import TableStore
-from stonetrade.streaming import exports
+from stonetrade.streaming import exports, landed
 from stonetrade.streaming.feeds import stream_table
 from stonetrade.streaming.sinks import SMALL_STATE_PARTITIONS, StreamTarget
 from tests.comparing import assert_matches_sql, rows_of
 from tests.samples import add_file, attempt, export, frame, trade_body, trade_record
+from tests.stopping import forget_last_delivery, stop_before_commit
 
 STREAMS = {name: query for name, query in named_queries().items() if query.__module__ == streams.__name__}
 
 
-def forget_last_delivery(output_dir):
-    """Leave the checkpoint as a stop between writing a delivery and ticking it off would."""
-    (commits,) = Path(output_dir).rglob("commits")
-    last = max(int(file.name) for file in commits.glob("[0-9]*"))
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_resumes_without_losing_or_doubling_rows(spark, untidy_dir, tmp_path, name):
     inbox, output_dir = str(tmp_path / "inbox"), str(tmp_path / "out")
@@ -78,6 +71,21 @@ def test_a_lower_attempt_replaces_a_loaded_one_even_with_nothing_in_scope(spark,
     assert deliver(attempt(1, 2, one), attempt(far, 2, one), attempt(far, 1, two[:-5])) == [(far, 2, 1)]
 
 
+def test_new_requests_and_copies_leave_stored_trade_files_alone(spark, tmp_path, monkeypatch):
+    def deliver(*request_ids):
+        attempts = [attempt(request_id, 1, trade_body(trade_record())) for request_id in request_ids]
+        add_file(tmp_path / "inbox", "trade_responses", attempts)
+        return streams.stream_trade_ingest(spark, str(tmp_path / "inbox"), str(tmp_path / "out"))
+
+    first = deliver(1)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        stop_before_commit(patch, landed.TRADE_TABLE)
+        deliver(1, 2)
+    later = deliver(2, 3)
+    assert rows_of(later, "request_id") == [(1,), (2,), (3,)]
+    assert set(first.inputFiles()) < set(later.inputFiles())
+
+
 def test_a_stream_can_follow_the_bronze_layer(spark, store, tmp_path):
     bronze = BronzeStore(spark, str(tmp_path / "bronze"))
     for batch_id, fob in (("002", 30.0), ("003", 70.0), ("001", 5.0)):
