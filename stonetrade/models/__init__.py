@@ -1 +1 @@
-"""Models fitted on the export fact. Each holds out the latest period, so its output shows how good it is."""
+"""Models fitted on the export fact. The predictive ones are tested on a latest period that they never see."""

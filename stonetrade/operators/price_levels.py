@@ -1,8 +1,13 @@
 """How much more or less each country pays for the same products."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stonetrade.storage.scratch import materialize
+
+_COUNTRY = ["year", "country_code"]
+_PRODUCT = ["year", "tariff_code"]
+
 
 def destination_price_levels(fact: DataFrame, iterations: int = 10) -> DataFrame:
     """Each year's Geary-Khamis price level per country; 1 where all countries pay alike.
@@ -10,19 +15,19 @@ def destination_price_levels(fact: DataFrame, iterations: int = 10) -> DataFrame
     An iteration prices each product at its value, deflated by the buyers' levels, over its weight.
     A country's level then becomes what it paid over what it would pay at those common prices.
 
-    The fact is summed once, to a row per year, country and tariff code. After that a window holds
-    one product's countries or one country's products, however many records there were.
+    The fact is summed and stored once, as a flow per year, country and tariff code. Every iteration
+    joins those same flows, so Spark distributes them once per key and only prices and levels move.
     """
-    known = fact.where(F.col("year").isNotNull() & F.col("country_code").isNotNull())
-    flows = known.groupBy("year", "country_code", "tariff_code").agg(
-        F.sum("fob_usd").alias("fob_usd"), F.sum("weight_kg").alias("weight_kg"), F.lit(1.0).alias("price_level")
-    )
-    by_product, by_country = Window.partitionBy("year", "tariff_code"), Window.partitionBy("year", "country_code")
     paid, weight = F.col("fob_usd"), F.col("weight_kg")
-    common_price = F.sum(paid / F.col("price_level")).over(by_product) / F.sum(weight).over(by_product)
-    level = F.sum(paid).over(by_country) / F.sum(weight * F.col("common_price")).over(by_country)
+    known = fact.where(F.col("year").isNotNull() & F.col("country_code").isNotNull())
+    by_flow = known.groupBy("year", "country_code", "tariff_code")
+    flows = materialize(by_flow.agg(F.sum(paid).alias("fob_usd"), F.sum(weight).alias("weight_kg")))
+
+    total = F.sum(paid).alias("total")
+    common_price = (F.sum(paid / F.col("price_level")) / F.sum(weight)).alias("common_price")
+    level = (F.sum(paid) / F.sum(weight * F.col("common_price"))).alias("price_level")
+    levels = flows.groupBy(_COUNTRY).agg(total, F.lit(1.0).alias("price_level"))
     for _ in range(iterations):
-        flows = flows.withColumn("common_price", common_price).withColumn("price_level", level)
-    return flows.groupBy("year", "country_code").agg(
-        F.sum(paid).alias("fob_usd"), F.first("price_level").alias("price_level")
-    )
+        prices = flows.join(levels, _COUNTRY).groupBy(_PRODUCT).agg(common_price)
+        levels = flows.join(prices, _PRODUCT).groupBy(_COUNTRY).agg(total, level)
+    return levels.withColumnRenamed("total", "fob_usd")

@@ -1,4 +1,4 @@
-"""Each named query stated a second time, in plain DuckDB SQL, for the tests to compare it with.
+"""The named queries that SQL can state, written again in plain DuckDB SQL for the tests to compare with.
 
 A file is named after the query. It may select from the input tables, from another query, or from
 one of the shared relations in `parts`.
