@@ -55,11 +55,15 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create a small text file in one step."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
+        """Create a small file in one step."""
 
         def write(path: str) -> None:
             stream = self._file_system.create(Location(self._spark, path)._hadoop_path, False)
             try:
-                stream.write(text.encode())
+                stream.write(content)
             finally:
                 stream.close()
 
