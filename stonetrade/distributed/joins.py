@@ -35,8 +35,11 @@ def join_lookup(
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, salts: int) -> DataFrame:
     """A shuffle join that deals the rows of each key out to as many as `salts` tasks."""
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return rows.withColumn("salt", salt(salts)).join(copies, [*keys, "salt"], how).drop("salt")
+    name = "salt"
+    while name in map(str.lower, rows.columns + lookup.columns):
+        name += "_"
+    copies = lookup.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return rows.withColumn(name, salt(salts)).join(copies, [*keys, name], how).drop(name)
 
 
 def salt(salts: int) -> Column:
