@@ -17,7 +17,6 @@ from stonetrade.operators.quality import batch_summary
 from stonetrade.plans.catalog import named_queries
 from stonetrade.session import build_session
 from stonetrade.sources.base import read_markets
-from stonetrade.sources.pdf_tables import read_bulletin_archive
 from stonetrade.storage.bronze import BronzeStore
 from stonetrade.storage.tables import TableStore
 
@@ -26,7 +25,6 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 _LOCATIONS = {
     "data": "folder of input tables, each named <table>.parquet",
     "landed": "folder of landed response tables",
-    "archive": "folder of PDF bulletins, each with its YYYY-MM month in its name",
     "lake": "folder that holds the bronze, silver and gold layers",
     "bronze": "folder of the bronze layer",
     "silver": "folder of the silver layer",
@@ -64,11 +62,6 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ingest.ingest_sources(spark, args.landed, args.bronze, args.batch_id, args.ingested_at)
 
 
-def _extract_pdf(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Find the tables in PDF bulletins; save the result as the landed bulletin_pages table."""
-    return read_bulletin_archive(spark, args.archive)
-
-
 def _import_bronze(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add the batches of flat bronze tables to a bronze layer."""
     return batch_summary(ingest.import_bronze_tables(spark, args.data, args.bronze).lineage())
@@ -151,7 +144,6 @@ def _parser() -> argparse.ArgumentParser:
     for command in (add("ingest", _ingest, "landed", "bronze"), add("run", _run, "landed", "lake", "markets")):
         command.add_argument("--batch-id", help="give a retry the same id, and nothing is loaded twice")
         command.add_argument("--ingested-at", type=datetime.fromisoformat, help="by default the current UTC time")
-    add("extract-pdf", _extract_pdf, "archive")
     add("import-bronze", _import_bronze, "data", "bronze")
     add("refresh", _refresh, "bronze", "silver", "gold", "markets").add_argument(
         "--batches", choices=("all", "latest"), default="all", help="'latest' if each batch holds the whole history"
