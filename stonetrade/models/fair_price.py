@@ -1,55 +1,51 @@
 """The price per kilogram to expect for a product, given its buyer, origin, date and weight."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stonetrade.distributed.joins import join_lookup
-from stonetrade.distributed.ranking import top_within
 from stonetrade.functions.months import MONTHS_PER_YEAR
 from stonetrade.operators.cleaning import unit_price
 from stonetrade.operators.facts import FACT_KEYS
 from stonetrade.storage.scratch import materialize
 
-LABELS = ("tariff_code", "country_code", "state")
-# This many values of each label get an effect of their own, which bounds the model and lets it be
-# solved exactly in one pass. Rows with rarer values still count, through their baseline and other inputs.
-EFFECTS_PER_LABEL = 500
+LABELS = ("country_code", "state", "tariff_code")
 # The ridge penalty, in rows: a label seen this often gets half of the effect that its rows show.
 PRIOR_ROWS = 3.0
 
+_INPUTS = ("one", "years", "log_weight")
+_PRODUCTS = [(first, second) for first in _INPUTS for second in (*_INPUTS, "log_price")]
+_YEAR_ZERO = 2020
+
 
-def score_fair_prices(fact: DataFrame) -> DataFrame:
+def score_fair_prices(fact: DataFrame, sweeps: int = 2) -> DataFrame:
     """Each fact row of the latest year with its `price`, `baseline_price` and `predicted_price`.
 
     The baseline is the geometric mean price of the tariff code in earlier years. A ridge regression
-    on those years explains the logarithm of price over baseline by product, buyer, state, time and
-    weight. Rare and unseen labels thus fall back on the baseline. Without any earlier year there
-    is no baseline, and every prediction is 1.
+    on those years explains the logarithm of price over baseline by time, weight, and an effect for
+    every product, buyer and state. It is fitted by `sweeps` of back-fitting over sums per lane, so
+    the effects are tables of any size. Rare and unseen labels fall back on the baseline. Without
+    any earlier year there is no baseline, and every prediction is 1.
     """
-    fact = materialize(fact)
-    last_year = fact.agg(F.max("year")).first()[0]
-    is_training = F.col("year") < F.lit(last_year)
-    priced = fact.withColumn("log_price", F.log("fob_usd") - F.log("weight_kg"))
-
-    by_code = priced.where(is_training).groupBy("tariff_code")
-    codes = materialize(by_code.agg(F.avg("log_price").alias("log_baseline"), F.count("*").alias("rows")))
-    overall = F.sum(F.col("log_baseline") * F.col("rows")) / F.sum("rows")
-    training_rows, log_overall = codes.agg(F.sum("rows"), overall).first()
-    based = join_lookup(priced, codes.drop("rows"), ["tariff_code"]).withColumn(
-        "log_baseline", F.coalesce("log_baseline", F.lit(log_overall))
-    )
+    rows, keys = _with_inputs(fact), [f"{label}_key" for label in LABELS]
+    sums = (F.sum(F.col(first) * F.col(second)).alias(f"{first}_{second}") for first, second in _PRODUCTS)
+    lane_years = materialize(rows.groupBy("year", *keys).agg(*sums))
+    last_year = F.lit(lane_years.agg(F.max("year")).first()[0])
+    training = lane_years.where(F.col("year") < last_year)
 
-    examples = _with_inputs(based, last_year)
-    latest = examples.where(~is_training)
-    if training_rows:
-        scored = _fit(examples.where(is_training), training_rows).transform(latest)
-        predicted = F.exp(F.col("log_baseline") + F.col("prediction"))
-    else:
-        scored, predicted = latest, F.lit(1.0)
-    return scored.select(
+    mean_log_price = (F.sum("one_log_price") / F.sum("one_one")).alias("log_baseline")
+    baselines = materialize(training.groupBy("tariff_code_key").agg(mean_log_price))
+    log_overall = training.agg(mean_log_price).first()[0]
+    latest = join_lookup(rows.where(F.col("year") == last_year), baselines, ["tariff_code_key"])
+    latest = latest.withColumn("log_baseline", F.coalesce("log_baseline", F.lit(log_overall)))
+    predicted = F.lit(1.0)
+    if log_overall is not None:
+        slopes, effects = _back_fit(join_lookup(training, baselines, ["tariff_code_key"]), keys, sweeps)
+        latest, predicted = _with_level(latest, effects), F.exp(F.col("level") + _linear(slopes, "{}"))
+    return latest.select(
         *FACT_KEYS,
         unit_price().alias("price"),
         F.exp("log_baseline").alias("baseline_price"),
@@ -57,37 +53,52 @@ def score_fair_prices(fact: DataFrame) -> DataFrame:
     )
 
 
-def _with_inputs(rows: DataFrame, last_year: int | None) -> DataFrame:
+def _with_inputs(fact: DataFrame) -> DataFrame:
     mid_year = (1 + MONTHS_PER_YEAR) / 2
     month = F.when(F.col("month").between(1, MONTHS_PER_YEAR), F.col("month")).otherwise(mid_year)
-    return rows.withColumns(
+    return fact.withColumns(
         {
-            # MLlib takes neither a null nor an empty label.
-            **{f"{label}_text": F.concat_ws("=", F.lit(label), label) for label in LABELS},
-            "years": F.col("year").cast("double") - F.lit(last_year) + month / MONTHS_PER_YEAR,
+            # A null label is a value of its own, and has to join like one.
+            **{f"{label}_key": F.concat_ws("=", F.lit(""), label) for label in LABELS},
+            "one": F.lit(1.0),
+            "years": F.col("year").cast("double") - _YEAR_ZERO + month / MONTHS_PER_YEAR,
             "log_weight": F.log("weight_kg"),
-            "log_premium": F.col("log_price") - F.col("log_baseline"),
+            "log_price": F.log("fob_usd") - F.log("weight_kg"),
         }
     )
 
 
-def _fit(training: DataFrame, row_count: int) -> PipelineModel:
-    texts, indexes, vectors = ([f"{label}_{form}" for label in LABELS] for form in ("text", "index", "vector"))
-    known = _commonest(training, texts)
-    stages = [
-        *(
-            StringIndexerModel.from_labels(known[text], text, index, handleInvalid="keep")
-            for text, index in zip(texts, indexes, strict=True)
-        ),
-        OneHotEncoder(inputCols=indexes, outputCols=vectors),
-        VectorAssembler(inputCols=[*vectors, "years", "log_weight"], outputCol="features"),
-        LinearRegression(labelCol="log_premium", regParam=PRIOR_ROWS / row_count, standardization=False),
-    ]
-    return Pipeline(stages=stages).fit(training)
-
-
-def _commonest(rows: DataFrame, columns: list[str]) -> dict[str, list[str]]:
-    """The most frequent values of each column."""
-    counts = rows.unpivot([], columns, "column", "value").groupBy("column", "value").count()
-    top = top_within(counts, ["column"], F.desc("count"), ["value"], EFFECTS_PER_LABEL)
-    return dict(top.groupBy("column").agg(F.sort_array(F.collect_list("value"))).collect())
+def _back_fit(lanes: DataFrame, keys: list[str], sweeps: int) -> tuple[list[float], dict[str, DataFrame]]:
+    """Fit the slopes, and then each label's effects, to what all the other terms leave unexplained."""
+    slopes, effects = [0.0] * len(_INPUTS), {}
+    for _ in range(sweeps):
+        slopes = _slopes(_with_level(lanes, effects))
+        unexplained = F.col("one_log_price") - F.col("one_one") * F.col("level") - _linear(slopes, "one_{}")
+        effect = (F.sum(unexplained) / (F.sum("one_one") + PRIOR_ROWS)).alias("effect")
+        for key in keys:
+            effects.pop(key, None)
+            effects[key] = materialize(_with_level(lanes, effects).groupBy(key).agg(effect))
+    return slopes, effects
+
+
+def _slopes(lanes: DataFrame) -> list[float]:
+    above_level = {
+        f"{name}_log_price": F.col(f"{name}_log_price") - F.col(f"{name}_one") * F.col("level") for name in _INPUTS
+    }
+    totals = lanes.withColumns(above_level).agg(*(F.sum(f"{first}_{second}") for first, second in _PRODUCTS)).first()
+    equations = np.reshape(totals, (len(_INPUTS), -1))
+    penalty = np.diag([0.0 if name == "one" else PRIOR_ROWS for name in _INPUTS])
+    return np.linalg.solve(equations[:, :-1] + penalty, equations[:, -1]).tolist()
+
+
+def _with_level(rows: DataFrame, effects: Mapping[str, DataFrame]) -> DataFrame:
+    """Add `level`: the logarithm of the baseline plus the effects of the row's labels."""
+    rows = rows.withColumn("level", F.col("log_baseline"))
+    for key, table in effects.items():
+        rows = join_lookup(rows, table, [key]).withColumn("level", F.col("level") + F.zeroifnull("effect"))
+        rows = rows.drop("effect")
+    return rows
+
+
+def _linear(slopes: list[float], column_pattern: str) -> Column:
+    return sum(slope * F.col(column_pattern.format(name)) for slope, name in zip(slopes, _INPUTS, strict=True))

@@ -9,20 +9,18 @@ from stonetrade.functions.months import MONTHS_PER_YEAR
 from stonetrade.operators.lanes import LANE
 from stonetrade.storage.scratch import materialize
 
-# The model learns from the most recent years whose outcome is known, and looks this far back for history.
-TRAINING_YEARS = 3
-HISTORY_YEARS = 5
 
-
-def predict_lapses(fact: DataFrame) -> DataFrame:
+def predict_lapses(fact: DataFrame, training_years: int | None = None) -> DataFrame:
     """Each lane of the year before the latest: whether it `lapsed`, and the probability given to that.
 
     A logistic regression learns from how often, how recently and how much lanes traded in earlier
-    years. Nothing from the latest year enters the inputs or the training labels.
+    years. Nothing from the latest year enters the inputs or the training labels. It learns
+    from all years whose outcome is known, or from the last `training_years` of them.
     """
     lane_years = materialize(_lane_years(fact))
     years_back = F.lit(lane_years.agg(F.max("year")).first()[0]).cast("bigint") - F.col("year")
-    probability = _fit(lane_years.where(years_back.between(2, TRAINING_YEARS + 1)))
+    is_training = years_back >= 2 if training_years is None else years_back.between(2, training_years + 1)
+    probability = _fit(lane_years.where(is_training))
     return lane_years.where(years_back == 1).select(
         *LANE, F.col("fob_usd").alias("prior_fob"), "lapsed", probability.alias("lapse_probability")
     )
@@ -53,7 +51,7 @@ def _lane_years(fact: DataFrame) -> DataFrame:
     in_time = Window.partitionBy(*LANE).orderBy(F.col("year").cast("bigint"))
     year_before, earlier, year_after = (
         F.coalesce(F.sum("active_months").over(in_time.rangeBetween(*years)), F.lit(0))
-        for years in ((-1, -1), (-HISTORY_YEARS, -2), (1, 1))
+        for years in ((-1, -1), (Window.unboundedPreceding, -2), (1, 1))
     )
     counts = map(F.log1p, (F.col("active_months"), year_before, earlier, F.col("fob_usd")))
     inputs = F.array(*counts, F.col("last_month") / MONTHS_PER_YEAR)

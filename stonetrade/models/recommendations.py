@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stonetrade.distributed.ranking import rank_within, top_within
+from stonetrade.distributed.ranking import top_within, with_position
 from stonetrade.models.segments import cluster_countries
 from stonetrade.storage.scratch import materialize
 
@@ -25,7 +25,7 @@ def recommend_products(fact: DataFrame, n: int = 10, segments: int = 8) -> DataF
 
     # Profiles of length 1 are near each other when they hold the same products, however many.
     weight = 1 / F.sqrt(F.count("*").over(Window.partitionBy("country_code")))
-    members = cluster_countries(history.withColumn("weight", weight), segments)
+    members = cluster_countries(materialize(history.withColumn("weight", weight)), segments)
     purchases = history.join(members, "country_code")
 
     # A country that owns b products finds its best n new ones within its segment's first b + n.
@@ -45,5 +45,5 @@ def _segment_charts(purchases: DataFrame, segments: int) -> DataFrame:
     )
     products = purchases.groupBy("tariff_code").agg(F.array(*appeals).alias("appeals"))
     charts = products.select("tariff_code", F.posexplode("appeals").alias("index", "appeal"))
-    place = rank_within(["index"], F.desc("appeal"), ["tariff_code"])
-    return charts.select((F.col("index") + 1).alias("segment"), place.alias("place"), "tariff_code")
+    placed = with_position(charts, ["index"], [F.desc("appeal"), "tariff_code"])
+    return placed.select((F.col("index") + 1).alias("segment"), F.col("position").alias("place"), "tariff_code")

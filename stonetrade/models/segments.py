@@ -1,24 +1,14 @@
 """Grouping destination countries by the mix of products they buy."""
 
-import logging
-
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import StringIndexer
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stonetrade.operators.facts import fob_by
-from stonetrade.storage.scratch import checkpoint, materialize
-
-log = logging.getLogger(__name__)
+from stonetrade.storage.scratch import materialize
 
-# K-means draws its first centres per partition. A fixed layout makes them the same on any cluster.
-_PARTITIONS = 8
-_STARTS = 10
-# Shares are cut to this many decimals, below which they depend on the order of summation.
+# Shares and squared distances are cut to this many decimals, below which they depend on the order of summation.
 _SHARE_PLACES = 12
+_DISTANCE_PLACES = 10
 
 
 def destination_segments(fact: DataFrame, segments: int = 5) -> DataFrame:
@@ -35,15 +25,65 @@ def destination_segments(fact: DataFrame, segments: int = 5) -> DataFrame:
 def cluster_countries(profiles: DataFrame, segments: int) -> DataFrame:
     """Each country's `segment` from k-means, run to convergence on rows of (`country_code`, `tariff_code`, `weight`).
 
-    There are fewer segments only if there are fewer distinct profiles.
+    The centres are rows per tariff code, and only a few numbers per segment are ever collected.
+    Seeds are drawn by a hash of the country, so the layout of the rows does not matter. A segment
+    that empties starts again from the worst placed country, so there are fewer segments only if
+    there are fewer distinct profiles. `profiles` are read in every iteration and should be stored.
     """
-    vectors = _profile_vectors(profiles)
-    if vectors.isEmpty():
-        return vectors.select("country_code", F.lit(0).alias("segment"))
-    assigned = _fit(vectors, segments).transform(vectors)
-    in_order = assigned.groupBy("prediction").agg(F.min("country_code").alias("least")).orderBy("least")
-    clusters = F.lit([row["prediction"] for row in in_order.take(segments)])
-    return assigned.select("country_code", F.array_position(clusters, F.col("prediction")).cast("int").alias("segment"))
+    fingerprint = F.bit_xor(F.xxhash64("tariff_code", "weight")).alias("fingerprint")
+    countries = profiles.groupBy("country_code").agg(fingerprint)
+    distinct = countries.groupBy("fingerprint").agg(F.min("country_code").alias("country_code"))
+    seeds = [row["country_code"] for row in distinct.orderBy(F.xxhash64("country_code")).take(segments)]
+    country, segment = F.col("country_code"), F.col("segment")
+    members = countries.select(country, _place_in(seeds, country).alias("segment"), F.lit(True).alias("has_moved"))
+    numbers = range(1, len(seeds) + 1)
+    while seeds:
+        overlaps = materialize(_overlaps(profiles, members, numbers))
+        figures = F.count("*").alias("size"), F.sum(F.get("overlaps", segment - 1)).alias("squared_total")
+        summary = overlaps.groupBy(segment).agg(*figures, F.min(country).alias("least"), F.bool_or("has_moved"))
+        found = {row["segment"]: row for row in summary.collect()}
+        if len(found) == len(seeds) and not any(has_moved for *_, has_moved in found.values()):
+            in_order = sorted(found, key=lambda number: found[number]["least"])
+            return overlaps.select(country, _place_in(in_order, segment).alias("segment"))
+        members = _reassigned(overlaps, {number: found[number] for number in numbers if number in found}, numbers)
+    return members.drop("has_moved")
+
+
+def _overlaps(profiles: DataFrame, members: DataFrame, numbers: range) -> DataFrame:
+    """Each member with its `squared_length`, and its inner products with the sum of each segment's profiles."""
+    rows, weight = profiles.join(members, "country_code"), F.col("weight")
+    totals = (F.sum(F.when(F.col("segment") == number, weight).otherwise(0.0)) for number in numbers)
+    codes = rows.groupBy("tariff_code").agg(F.array(*totals).alias("totals"))
+    products = F.array(*(F.sum(weight * F.col("totals")[number - 1]) for number in numbers))
+    by_country = rows.join(codes, "tariff_code").groupBy(*members.columns)
+    return by_country.agg(F.sum(weight**2).alias("squared_length"), products.alias("overlaps"))
+
+
+def _reassigned(overlaps: DataFrame, filled: dict[int, Row], numbers: range) -> DataFrame:
+    """Move each country to a strictly nearer centre or, if a segment is empty, one country into that."""
+
+    def gap_to(number: int) -> Column:
+        if number not in filled:
+            return F.lit(None).cast("double")
+        size, squared_total = filled[number]["size"], filled[number]["squared_total"]
+        squared = F.col("squared_length") - 2 * F.col("overlaps")[number - 1] / size + squared_total / size**2
+        return F.round(squared, _DISTANCE_PLACES)
+
+    country, segment = F.col("country_code"), F.col("segment")
+    measured, own_gap = overlaps.withColumn("gaps", F.array(*map(gap_to, numbers))), F.get("gaps", segment - 1)
+    if empty := [number for number in numbers if number not in filled]:
+        in_company = measured.where(segment.isin([number for number, row in filled.items() if row["size"] > 1]))
+        worst_placed = in_company.orderBy(own_gap.desc(), country).first()["country_code"]
+        chosen = F.when(country == worst_placed, empty[0]).otherwise(segment)
+    else:
+        nearest = F.array_position("gaps", F.array_min("gaps")).cast("int")
+        chosen = F.when(own_gap == F.array_min("gaps"), segment).otherwise(nearest)
+    return measured.select(country, chosen.alias("segment"), (chosen != segment).alias("has_moved"))
+
+
+def _place_in(values: list, value: Column) -> Column:
+    """From 1, or 0 for a value that is not listed."""
+    return F.array_position(F.lit(values), value).cast("int")
 
 
 def _distances(profiles: DataFrame, members: DataFrame) -> DataFrame:
@@ -70,34 +110,3 @@ def _distances(profiles: DataFrame, members: DataFrame) -> DataFrame:
     rest = F.when(F.col("bought") < F.col("codes"), F.col("squared_length") - F.col("covered"))
     distance = F.sqrt(F.col("over_bought") + F.greatest(rest, F.lit(0.0))).alias("distance")
     return countries.join(F.broadcast(lengths), "segment").select("country_code", "fob_usd", "segment", distance)
-
-
-def _profile_vectors(profiles: DataFrame) -> DataFrame:
-    indexer = StringIndexer(inputCol="tariff_code", outputCol="index", stringOrderType="alphabetAsc").fit(profiles)
-    entries = F.sort_array(F.collect_list(F.struct(F.col("index").cast("int").alias("index"), "weight")))
-    by_country = indexer.transform(profiles).repartition(_PARTITIONS, "country_code").groupBy("country_code")
-    vectors = by_country.agg(entries.alias("entries")).withColumn(
-        "features", _sparse_vector(len(indexer.labels), F.col("entries.index"), F.col("entries.weight"))
-    )
-    return checkpoint(vectors.sortWithinPartitions("country_code"))
-
-
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """MLlib has no function for this, but reads the vector's own JSON form without leaving the JVM."""
-    sparse = F.lit(0).alias("type")
-    fields = F.struct(sparse, F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
-    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
-
-
-def _fit(vectors: DataFrame, segments: int) -> KMeansModel:
-    """K-means can end with an empty cluster; it is then started again from other centres."""
-    for start in range(_STARTS):
-        # The block solver fails when there are fewer distinct points than clusters.
-        k_means = KMeans(k=segments, seed=start, initSteps=2 + start, maxIter=10_000, tol=1e-10, solver="row")
-        model = k_means.fit(vectors)
-        filled = sum(size > 0 for size in model.summary.clusterSizes)
-        if filled == segments or filled >= vectors.select("entries").distinct().count():
-            break
-    else:
-        log.warning("found only %d of %d segments", filled, segments)
-    return model

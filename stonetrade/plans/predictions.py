@@ -26,9 +26,11 @@ def destination_segments(spark: SparkSession, data_dir: str, lake_dir: str | Non
     return segments.destination_segments(open_layers(spark, data_dir, lake_dir).exports)
 
 
-def lane_lapse_prediction(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def lane_lapse_prediction(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, training_years: int | None = None
+) -> DataFrame:
     """Last year's state, country and product relations, with their chance of having no sales in the latest."""
-    return lapses.predict_lapses(open_layers(spark, data_dir, lake_dir).exports)
+    return lapses.predict_lapses(open_layers(spark, data_dir, lake_dir).exports, training_years)
 
 
 def recommend_products_for_markets(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -52,15 +52,6 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and cut their lineage, keeping their partitions and the order within each."""
-    spark = rows.sparkSession
-    root = scratch_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return rows.checkpoint()
-
-
 def _write_and_scan(rows: DataFrame, folder: str) -> DataFrame:
     path = f"{folder}/rows"
     rows.write.parquet(path)

@@ -160,3 +160,15 @@ def test_a_country_with_few_candidates_is_offered_all_of_them():
     latest = [sale(1, country="Few", product="R"), sale(1, country="Newcomer", product="S")]
     offered = recommendations.recommend_products(fact(*earlier, *latest))
     assert rows_of(offered) == [("Few", 1, "Q", False), ("Few", 2, "R", True)]
+
+
+def test_every_label_gets_an_effect_however_many_there_are():
+    levels = {f"{number:03}": 4 ** (number % 3) for number in range(700)}
+    sales = [sale(level, year, country=country) for country, level in levels.items() for year in [2023] * 60 + [2024]]
+    rows = fair_price.score_fair_prices(fact(*sales)).toPandas()
+    assert len(rows) == 700 and np.log(rows["predicted_price"] / rows["price"]).abs().max() < 0.1
+
+
+def test_lapse_inputs_reach_back_to_a_lanes_first_year():
+    lanes = lapses._lane_years(fact(sale(1, 2001), sale(1, 2023), sale(1, 2023, country="New")))
+    assert len({tuple(row.inputs) for row in lanes.where("year = 2023").collect()}) == 2
