@@ -56,9 +56,11 @@ def decode_entities(text: Column) -> Column:
 
 def _decode_leading_entity(piece: Column) -> Column:
     name = F.regexp_extract(piece, _ENTITY, 1)
+    digits = F.regexp_replace(name, "^#[xX]?0*", "0")
     code_point = (
-        F.when(piece.rlike(r"^&#\d+;"), F.substring(name, 2, 18).try_cast("bigint"))
-        .when(piece.rlike(r"^&#[xX]\p{XDigit}+;"), F.conv(F.substring(name, 3, 15), 16, 10).try_cast("bigint"))
+        F.when(piece.rlike(r"^&#0*\d{1,8};"), digits.try_cast("bigint"))
+        .when(piece.rlike(r"^&#[xX]0*\p{XDigit}{1,8};"), F.conv(digits, 16, 10).try_cast("bigint"))
+        .when(piece.rlike(r"^&#(\d+|[xX]\p{XDigit}+);"), _REPLACEMENT_CHARACTER)
         .otherwise(F.try_element_at(F.from_json(F.lit(_NAMED_CHARACTERS), "map<string,bigint>"), name))
     )
     decoded = F.concat(let(code_point, _character), F.regexp_replace(piece, _ENTITY, ""))

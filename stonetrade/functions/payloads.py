@@ -13,8 +13,10 @@ def parse_json(body: Column, schema: str) -> Column:
 
     On its own, `from_json` ignores text after the first value and keeps what it could read of a
     damaged one. Here the body is followed by an end mark, which the parser only reaches if
-    nothing before it was cut short, broken or left over.
+    nothing before it was cut short, broken or left over. Leftovers that read as further fields
+    would pass that test, so the body must also make an array of exactly one element.
     """
     wrapped = F.concat(F.lit('{"body":'), body, F.lit(',"complete":true}'))
     parsed = F.from_json(wrapped, f"body {schema}, complete boolean", _STRICT_JSON)
-    return let(parsed, lambda value: F.when(value["complete"], value["body"]))
+    is_one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return let(parsed, lambda value: F.when(value["complete"] & is_one_value, value["body"]))

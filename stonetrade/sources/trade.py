@@ -16,9 +16,10 @@ from stonetrade.sources.base import Source, fetch_problem, if_usable
 STONE_HEADINGS = ("6801", "6802", "6803", "6804", "6809", "6810")
 
 # Every field is read as text, because the service quotes its numbers only some of the time.
+# The two codes keep their JSON type, since a number becomes its digits while text stays as it is.
 _RECORD = (
-    "struct<year: string, month: string, countryCode: string, countryName: string, continent: string, "
-    "ncmCode: string, ncmDesc: string, state: string, metricFOB: string, metricKG: string>"
+    "struct<year: string, month: string, countryCode: variant, countryName: string, continent: string, "
+    "ncmCode: variant, ncmDesc: string, state: string, metricFOB: string, metricKG: string>"
 )
 
 
@@ -46,7 +47,7 @@ def screen_attempts(attempts: DataFrame) -> DataFrame:
         fetch_problem()
         .when(F.col("response").isNull(), "BAD_JSON")
         .when(F.coalesce(F.array_size(records), F.lit(0)) == 0, "NO_RECORDS")
-        .when(~F.exists(records, lambda record: record["ncmCode"].isNotNull()), "NO_CODES")
+        .when(~F.exists(records, lambda record: _code(record["ncmCode"]).isNotNull()), "NO_CODES")
     )
     return parsed.select("request_id", "attempt", problem.alias("problem"), records.alias("records"))
 
@@ -71,10 +72,10 @@ def decode_trade_json(payloads: DataFrame, scope: Scope = STONE_SCOPE) -> DataFr
         "attempt",
         parse_whole_number(F.col("record.year")).alias("year"),
         parse_whole_number(F.col("record.month")).alias("month"),
-        F.col("record.countryCode").alias("country_code"),
+        _code(F.col("record.countryCode")).alias("country_code"),
         F.col("record.countryName").alias("country_name"),
         F.col("record.continent").alias("continent"),
-        _tariff_digits(F.col("record.ncmCode")).alias("ncm_code"),
+        _code(F.col("record.ncmCode")).alias("ncm_code"),
         F.col("record.ncmDesc").alias("ncm_desc"),
         F.col("record.state").alias("state"),
         parse_number(F.col("record.metricFOB")).alias("metric_fob"),
@@ -87,7 +88,7 @@ def attempt_audit(attempts: DataFrame, scope: Scope = STONE_SCOPE) -> DataFrame:
     """Why each attempt was loaded or passed over, with the record counts of the usable ones."""
     records = if_usable(F.col("records"))
     in_scope = F.filter(
-        records, lambda record: scope.holds(_tariff_digits(record["ncmCode"]), parse_whole_number(record["year"]))
+        records, lambda record: scope.holds(_code(record["ncmCode"]), parse_whole_number(record["year"]))
     )
     counted = screen_attempts(attempts).withColumns(
         {"records": F.array_size(records).cast("bigint"), "in_scope": F.array_size(in_scope).cast("bigint")}
@@ -119,10 +120,11 @@ def _parse_response(body: Column) -> Column:
     return F.coalesce(let(response_of(_RECORD)["data"]["list"], in_one_go), let(response_of("string"), one_by_one))
 
 
-def _tariff_digits(code: Column) -> Column:
-    """A code sent as the number 68021000.0 is read as the text `6.8021E7`; give it its digits back."""
-    digits = F.when(code.rlike(r"^\d\.\d+E\d\z"), parse_whole_number(code).cast("string"))
-    return F.coalesce(digits, code)
+def _code(value: Column) -> Column:
+    """A code as text. One that was sent as a number, such as 249.0 or 6.8021E7, becomes its digits."""
+    text = value.try_cast("string")
+    is_written_with_a_point = text.contains(".") & (F.schema_of_variant(value) != "STRING")
+    return F.coalesce(F.when(is_written_with_a_point, parse_whole_number(text).cast("string")), text)
 
 
 SOURCE = Source("trade", "trade_responses", "request_id", first_usable_payload, decode_trade_json)

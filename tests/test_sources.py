@@ -231,3 +231,27 @@ def test_target_markets_can_be_kept_as_csv(spark, tmp_path):
     listing.write_text(header + "Alba,large,0.1,0.2\n", encoding="utf-8")
     with pytest.raises(Exception, match=r"markets\.csv"):
         rows_of(read_markets(spark, str(listing)))
+
+
+@pytest.mark.parametrize("leftover", [',"x":1', ',"complete":true} <html>', '],"x":[1', ",1"])
+def test_a_good_value_with_leftovers_is_bad_json_in_every_decoder(leftover):
+    # The bodies are corrupted on purpose.
+    screened = [
+        trade.screen_attempts(frame("trade_responses", [attempt(1, 1, trade_body(trade_record()) + leftover)])),
+        fx.screen_responses(responses("fx_responses", '[{"day": "02/01/2024", "rate": 5}]' + leftover)),
+        industry.screen_responses(responses("industry_responses", '[{"ano": "Year"}, {"ano": 2024}]' + leftover)),
+    ]
+    assert [rows_of(rows, "problem") for rows in screened] == [[("BAD_JSON",)]] * 3
+
+
+def test_a_code_becomes_its_digits_only_if_it_was_sent_as_a_number():
+    codes = [(249.0, 6.8021e7), ("249.0", "6802.0"), ("007", "6.8021E7"), (7, 68020001)]
+    body = trade_body(*(trade_record(countryCode=country, ncmCode=tariff) for country, tariff in codes))
+    decoded = trade.SOURCE.decode(frame("trade_responses", [attempt(1, 1, body.replace("68020001", "6.8020001E7"))]))
+    assert rows_of(decoded, "country_code", "ncm_code") == [("249", "68021000"), ("249.0", "6802.0"), ("7", "68020001")]
+
+
+def test_character_references_may_have_any_number_of_leading_zeros():
+    cell = f"&#{'0' * 30}225;&#x{'0' * 30}E9;&#{'9' * 30};"
+    decoded = production.SOURCE.decode(pages(html_table(["ano", "substancia"], [2024, cell])))
+    assert rows_of(decoded, "substancia") == [("áé\ufffd",)]
