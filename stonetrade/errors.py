@@ -7,3 +7,7 @@ class MissingDataError(LookupError):
 
 class RefusedStatementError(ValueError):
     """An ad-hoc SQL statement does more than read."""
+
+
+class ChangedInputError(RuntimeError):
+    """An input has changed, or can change, in a way that a job which only adds to its result cannot follow."""

@@ -24,3 +24,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """
     builder = SparkSession.builder.appName("stonetrade").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def private_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the settings of `spark` and then `settings`, but none of its views. Neither affects the other."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **(settings or {})}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session

@@ -1,6 +1,8 @@
 """The bronze layer: one append-only folder per source, with one partition per batch."""
 
+import json
 import logging
+import uuid
 from typing import Literal
 from urllib.parse import unquote
 
@@ -10,51 +12,67 @@ from pyspark.sql import functions as F
 from stonetrade.functions.shaping import union_all
 from stonetrade.schemas import BRONZE_SCHEMAS
 from stonetrade.storage.files import Location
+from stonetrade.storage.tables import TableStore
 
 log = logging.getLogger(__name__)
 
 Batches = Literal["all", "latest"]
 
+STREAMED_PREFIX = "live_bronze_"
+
 _PARTITION_PREFIX = "batch_id="
+_MARKS = "_complete"
 
 
 class BronzeStore:
-    """Batches under `<root>/<source>/batch_id=<id>`. A batch never changes once it is there."""
+    """Batches under `<root>/<source>/batch_id=<id>`. A batch counts once it is marked, and then never changes.
+
+    What a stream has loaded for a source is a table of the store `streamed`, since a stream may replace rows.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
+        self.streamed = TableStore(spark, f"{root}/streamed")
 
     def batch_ids(self, source: str) -> list[str]:
-        """The stored batches of a source, oldest first."""
-        folders = (self.root / source).names(_PARTITION_PREFIX)
-        return sorted(unquote(folder.removeprefix(_PARTITION_PREFIX)) for folder in folders)
+        """The complete batches of a source, oldest first."""
+        return sorted(unquote(folder.removeprefix(_PARTITION_PREFIX)) for folder in self._marked(source))
 
     def append(self, source: str, rows: DataFrame) -> None:
         """Store each batch in `rows` that is not stored yet, so that a retry adds nothing.
 
-        In dynamic partition mode Spark writes to a staging folder and moves whole batches into
-        place at the end. A run that stops early therefore leaves no part of a batch behind.
+        A mark that names the new folders is written last. Whatever a stop leaves of a batch has
+        none, so readers pass it over and the retry replaces it, on an object store as well.
         """
+        table, marked = self.root / source, self._marked(source)
+        leftovers = {name: (table / name).names() for name in table.names(_PARTITION_PREFIX) if name not in marked}
         new_rows = rows.where(~F.col("batch_id").isin(self.batch_ids(source)))
         writer = new_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("batch_id").parquet((self.root / source).path)
+        writer.partitionBy("batch_id").parquet(table.path)
+        untouched = marked | {name for name, files in leftovers.items() if (table / name).names() == files}
+        if written := [name for name in table.names(_PARTITION_PREFIX) if name not in untouched]:
+            (table / f"{_MARKS}/{uuid.uuid4().hex}.json").create_text(json.dumps(written))
 
     def scan(self, source: str, batches: Batches = "all") -> DataFrame | None:
-        """The rows of every batch of a source, or of its newest; None if it has no batch.
+        """All rows of a source, the streamed ones included, or those of its newest batch; None if it has none.
 
         Repeated rows stay, because equal records can be separate shipments. `latest` suits a
         source that sends its whole history each time.
         """
         if batches not in ("all", "latest"):
             raise ValueError(f"batches must be 'all' or 'latest', not {batches!r}")
-        batch_ids = self.batch_ids(source)
-        if not batch_ids:
-            log.info("source %s has no bronze batches", source)
-            return None
-        if batches == "latest":
+        batch_ids, parts = self.batch_ids(source), []
+        if batch_ids and batches == "latest":
             return self.read_batch(source, batch_ids[-1])
-        return self.spark.read.schema(BRONZE_SCHEMAS[source]).parquet((self.root / source).path)
+        if batch_ids:
+            stored = self.spark.read.schema(BRONZE_SCHEMAS[source]).parquet((self.root / source).path)
+            parts.append(stored.where(F.col("batch_id").isin(batch_ids)))
+        if batches == "all" and self.streamed.exists(STREAMED_PREFIX + source):
+            parts.append(self.streamed.read(STREAMED_PREFIX + source).drop("delivery"))
+        if not parts:
+            log.info("source %s has no bronze batches", source)
+        return union_all(parts) if parts else None
 
     def follow(self, source: str) -> DataFrame:
         """A source's batches as a stream: those that are stored, and then each one that is appended."""
@@ -74,6 +92,10 @@ class BronzeStore:
 
     def read_batch(self, source: str, batch_id: str) -> DataFrame:
         """The rows of one batch; none if it was not stored."""
-        folder = self.root / source
-        names = [name for name in folder.names() if unquote(name) == _PARTITION_PREFIX + batch_id]
-        return folder.read_parquet(BRONZE_SCHEMAS[source], names)
+        names = [name for name in self._marked(source) if unquote(name) == _PARTITION_PREFIX + batch_id]
+        return (self.root / source).read_parquet(BRONZE_SCHEMAS[source], names)
+
+    def _marked(self, source: str) -> set[str]:
+        marks = self.root / f"{source}/{_MARKS}"
+        files = (name for name in marks.names() if name.endswith(".json"))
+        return {folder for name in files for folder in json.loads((marks / name).read_text())}

@@ -25,6 +25,11 @@ class Location:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._hadoop_path)
 
+    def size_and_time(self) -> tuple[int, int]:
+        """A file's bytes, and when it was last written in milliseconds since 1970."""
+        status = self._file_system.getFileStatus(self._hadoop_path)
+        return status.getLen(), status.getModificationTime()
+
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names in this folder that start with `prefix`; none if there is no folder."""
         if not self.exists():

@@ -42,6 +42,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
+        self._last_seen: dict[str, int] = {}
 
     def publish(
         self, name: str, rows: DataFrame, partition_by: str | None = None, notes: Mapping[str, Any] | None = None
@@ -50,7 +51,10 @@ class TableStore:
 
         `notes` are committed together with the rows, which makes them the place to record progress.
         """
-        return self._write(name, rows, partition_by, notes, kept_folders=[])
+        stored = self._write(name, rows, partition_by, notes, kept_folders=[])
+        published = self._scan(name, stored.schema, stored.folders)
+        published.createOrReplaceTempView(name)
+        return published
 
     def merge(
         self,
@@ -60,20 +64,26 @@ class TableStore:
         partition_by: str,
         notes: Mapping[str, Any] | None = None,
         touching: DataFrame | None = None,
-    ) -> DataFrame:
+    ) -> None:
         """Rewrite only the partitions that `changes` touches, as `combine(their stored rows, changes)`.
 
         A table that does not exist yet starts empty, with the columns of `changes`. `partition_by`
-        is an integer column with few values, such as a year. `changes` is read twice and must
+        is an integer column with few values, such as a month. `changes` is read twice and must
         give the same rows both times. If `combine` removes rows from other partitions, pass rows
-        that name all stored partitions to rewrite as `touching`.
+        that name all stored partitions to rewrite as `touching`. The other partitions are not even listed.
         """
         current = self.commit(name) or Commit(0, changes.schema.jsonValue())
         scope = changes if touching is None else touching
         touched = _partition_suffixes(scope, partition_by) if current.folders else ()
         stored = self._scan(name, current.schema, [path for path in current.folders if path.endswith(touched)])
         kept_folders = [path for path in current.folders if not path.endswith(touched)]
-        return self._write(name, combine(stored, changes), partition_by, notes, kept_folders)
+        self._write(name, combine(stored, changes), partition_by, notes, kept_folders)
+
+    def read_partitions(self, name: str, like: DataFrame, partition_by: str) -> DataFrame:
+        """The stored rows of the partitions that the rows `like` belong to; none, with their columns, at first."""
+        current = self.commit(name) or Commit(0, like.schema.jsonValue())
+        touched = _partition_suffixes(like, partition_by) if current.folders else ()
+        return self._scan(name, current.schema, [path for path in current.folders if path.endswith(touched)])
 
     def retire(self, name: str) -> None:
         """Withdraw a table, if it exists, so that nobody goes on reading stale figures."""
@@ -95,7 +105,7 @@ class TableStore:
 
     def commit(self, name: str, version: int | None = None) -> Commit | None:
         """The newest commit of a table, or that of `version`; None if there is no such table."""
-        for candidate in reversed(self._versions(name)) if version is None else [version]:
+        for candidate in range(self._next_version(name) - 1, 0, -1) if version is None else [version]:
             file = self.root / f"{name}/{_VERSION_COLUMN}={candidate}/{_COMMIT_FILE}"
             if file.exists():
                 commit = Commit(**json.loads(file.read_text()))
@@ -128,7 +138,17 @@ class TableStore:
         return sorted(int(folder.removeprefix(prefix)) for folder in (self.root / name).names(prefix))
 
     def _next_version(self, name: str) -> int:
-        return max(self._versions(name), default=0) + 1
+        """Versions are listed once and then followed, so a stream's thousandth commit costs what its first did."""
+        last = self._last_seen.get(name)
+        if last is None or not self._has_folder(name, last):
+            last = max(self._versions(name), default=0)
+        while self._has_folder(name, last + 1):
+            last += 1
+        self._last_seen[name] = last
+        return last + 1
+
+    def _has_folder(self, name: str, version: int) -> bool:
+        return (self.root / f"{name}/{_VERSION_COLUMN}={version}").exists()
 
     def _write(
         self,
@@ -137,7 +157,7 @@ class TableStore:
         partition_by: str | None,
         notes: Mapping[str, Any] | None,
         kept_folders: list[str],
-    ) -> DataFrame:
+    ) -> Commit:
         version = self._next_version(name)
         folder = f"{_VERSION_COLUMN}={version}"
         target = self.root / f"{name}/{folder}"
@@ -146,9 +166,7 @@ class TableStore:
         commit = Commit(version, rows.schema.jsonValue(), kept_folders + written, dict(notes or {}))
         self._record(name, commit)
         log.info("published version %d of %s", version, name)
-        stored = self._scan(name, commit.schema, commit.folders)
-        stored.createOrReplaceTempView(name)
-        return stored
+        return commit
 
     def _record(self, name: str, commit: Commit) -> None:
         file = self.root / f"{name}/{_VERSION_COLUMN}={commit.version}/{_COMMIT_FILE}"

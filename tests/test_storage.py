@@ -53,9 +53,8 @@ def test_an_empty_partitioned_table_keeps_its_columns(store):
 
 def test_a_merge_rewrites_only_the_partitions_it_touches(store):
     before = store.publish("labels", years((2, "kept"), (22, "old"), (None, "old")), partition_by="year")
-    after = store.merge(
-        "labels", years((22, "new"), (None, "new"), (23, "new")), lambda old, new: old.union(new), "year"
-    )
+    store.merge("labels", years((22, "new"), (None, "new"), (23, "new")), lambda old, new: old.union(new), "year")
+    after = store.read("labels")
     assert_same_rows(after, [(2, "kept"), (22, "old"), (22, "new"), (None, "old"), (None, "new"), (23, "new")])
     assert [Path(file).parent.name for file in set(before.inputFiles()) & set(after.inputFiles())] == ["year=2"]
 
