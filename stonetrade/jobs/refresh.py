@@ -15,6 +15,7 @@ from stonetrade.distributed.concurrency import run_together
 from stonetrade.errors import MissingDataError
 from stonetrade.jobs.ingest import ingest_sources
 from stonetrade.operators import cleaning, currency, facts, opportunities, prices, quality, reports, vulnerability
+from stonetrade.sources import USUAL_PERIOD, Period
 from stonetrade.storage.bronze import Batches, BronzeStore
 from stonetrade.storage.scratch import materialize
 from stonetrade.storage.tables import TableStore
@@ -61,11 +62,12 @@ def ingest_and_refresh(
     markets: DataFrame,
     batch_id: str | None = None,
     ingested_at: datetime | None = None,
+    period: Period = USUAL_PERIOD,
 ) -> DataFrame:
     """Load a batch into `<lake_root>/bronze`, rebuild `silver` and `gold` beside it, and return yearly figures."""
     bronze_root = f"{lake_root}/bronze"
     silver, gold = TableStore(spark, f"{lake_root}/silver"), TableStore(spark, f"{lake_root}/gold")
-    ingest_sources(spark, landed_dir, bronze_root, batch_id, ingested_at)
+    ingest_sources(spark, landed_dir, bronze_root, batch_id, ingested_at, period)
     rebuild(BronzeStore(spark, bronze_root).scan_sources(), markets, silver, gold)
     return reports.yearly_indicators(
         gold.read("gold_annual_totals"),
@@ -83,7 +85,7 @@ def rebuild(bronze: Mapping[str, DataFrame], markets: DataFrame, silver: TableSt
     """
     require_sources(bronze)
     branches = (
-        partial(_rebuild_exports, bronze["trade"], bronze["fx"], markets, silver, gold),
+        partial(rebuild_exports, bronze["trade"], bronze["fx"], markets, silver, gold),
         partial(_rebuild_production, bronze.get("production"), silver),
         partial(_rebuild_prices, bronze.get("bulletins"), silver, gold),
     )
@@ -156,18 +158,20 @@ def publish_reconciliation(bronze: DataFrame, fact: DataFrame, gold: TableStore)
     return check
 
 
-def _rebuild_exports(
-    bronze: DataFrame, quotes: DataFrame, markets: DataFrame, silver: TableStore, gold: TableStore
+def rebuild_exports(
+    bronze: DataFrame, quotes: DataFrame, markets: DataFrame | None, silver: TableStore, gold: TableStore
 ) -> None:
+    """Rebuild and reconcile the tables that follow from exports. Without `markets`, the radar is left as it is."""
     publish_fact_inputs(bronze, quotes, silver)
     fact = publish_export_fact(silver, gold)
-    summaries = (
+    summaries = [
         partial(gold.publish, "gold_annual_totals", facts.annual_totals(fact)),
         partial(gold.publish, "gold_destination_ranking", facts.destination_ranking(fact)),
         partial(publish_vulnerability, fact, gold),
-        partial(publish_opportunities, fact, markets, gold),
         partial(publish_reconciliation, bronze, fact, gold),
-    )
+    ]
+    if markets is not None:
+        summaries.append(partial(publish_opportunities, fact, markets, gold))
     run_together(gold.spark, summaries)
 
 

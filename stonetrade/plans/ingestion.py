@@ -1,57 +1,104 @@
 """Loading landed responses into bronze. A load that is repeated with its `batch_id` adds nothing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stonetrade.functions.shaping import union_all
 from stonetrade.jobs import ingest
 from stonetrade.operators import quality
 from stonetrade.plans.layers import output_root
-from stonetrade.sources import SOURCES, trade
-from stonetrade.sources.base import read_table
+from stonetrade.sources import SOURCES, USUAL_PERIOD, Period, trade
+from stonetrade.sources.base import Source, read_table
 from stonetrade.storage.bronze import BronzeStore
 
+WIDER_PERIOD = Period(first_year=2017, last_year=2026, first_day=date(2017, 11, 1))
+
 
 def ingest_all_sources(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_id: str | None = None,
+    period: Period = USUAL_PERIOD,
 ) -> DataFrame:
     """Load all five sources as one bronze batch, and report how each one fared."""
-    return ingest.ingest_sources(spark, data_dir, _bronze_root(spark, output_dir), batch_id)
+    return ingest.ingest_sources(spark, data_dir, _bronze_root(spark, output_dir), batch_id, period=period)
 
 
 def ingest_trade(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_id: str | None = None,
+    period: Period = USUAL_PERIOD,
 ) -> DataFrame:
     """Load the stone export records of each trade request's first usable attempt."""
-    return _ingest("trade", spark, data_dir, output_dir, batch_id)
+    return _ingest(period.sources()["trade"], spark, data_dir, output_dir, batch_id)
 
 
 def ingest_fx(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_id: str | None = None,
+    period: Period = USUAL_PERIOD,
 ) -> DataFrame:
     """Load the daily dollar quotes of the well-formed exchange-rate responses."""
-    return _ingest("fx", spark, data_dir, output_dir, batch_id)
+    return _ingest(period.sources()["fx"], spark, data_dir, output_dir, batch_id)
 
 
 def ingest_industry(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_id: str | None = None
 ) -> DataFrame:
     """Load the yearly output, jobs and value in the industry-statistics responses."""
-    return _ingest("industry", spark, data_dir, output_dir, batch_id)
+    return _ingest(SOURCES["industry"], spark, data_dir, output_dir, batch_id)
 
 
 def ingest_production(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_id: str | None = None
 ) -> DataFrame:
     """Load the first HTML table of each mineral-production page."""
-    return _ingest("production", spark, data_dir, output_dir, batch_id)
+    return _ingest(SOURCES["production"], spark, data_dir, output_dir, batch_id)
 
 
 def ingest_bulletins(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_id: str | None = None
 ) -> DataFrame:
     """Load the product lines of every readable bulletin page."""
-    return _ingest("bulletins", spark, data_dir, output_dir, batch_id)
+    return _ingest(SOURCES["bulletins"], spark, data_dir, output_dir, batch_id)
+
+
+def backfill_ingest_period(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_id: str | None = None,
+    period: Period = WIDER_PERIOD,
+) -> DataFrame:
+    """Widen bronze to `period`, loading the usual one first if it is empty, and list its records and which are new."""
+    bronze = BronzeStore(spark, _bronze_root(spark, output_dir))
+    first = ingest.Batch.start()
+    widening = ingest.Batch.start(batch_id or f"{first.batch_id}_backfill")
+    empty = [name for name in ingest.DATED_SOURCES if not bronze.batch_ids(name)]
+    ingest.backfill(spark, data_dir, bronze, USUAL_PERIOD, first, empty)
+    ingest.backfill(spark, data_dir, bronze, period, widening)
+
+    def records(name: str, year: Column, month: Column, amount: str) -> DataFrame:
+        stored = bronze.scan(name)
+        return (bronze.read_batch(name, widening.batch_id) if stored is None else stored).select(
+            "source",
+            F.col(SOURCES[name].input_id).alias("input_id"),
+            "record_no",
+            (F.col("batch_id") == widening.batch_id).alias("backfilled"),
+            year.cast("bigint").alias("year"),
+            month.cast("bigint").alias("month"),
+            F.col(amount).alias("amount"),
+        )
+
+    quotes = records("fx", F.year("data"), F.month("data"), "usd_brl")
+    return records("trade", F.col("year"), F.col("month"), "metric_fob").union(quotes)
 
 
 def trade_attempt_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +122,9 @@ def _bronze_root(spark: SparkSession, output_dir: str | None) -> str:
     return f"{output_root(spark, output_dir)}/bronze"
 
 
-def _ingest(name: str, spark: SparkSession, data_dir: str, output_dir: str | None, batch_id: str | None) -> DataFrame:
-    source = SOURCES[name]
+def _ingest(
+    source: Source, spark: SparkSession, data_dir: str, output_dir: str | None, batch_id: str | None
+) -> DataFrame:
     landed = read_table(spark, data_dir, source.landed_table)
     bronze = BronzeStore(spark, _bronze_root(spark, output_dir))
     return ingest.ingest_source(source, landed, bronze, ingest.Batch.start(batch_id)).drop("ingested_at", "batch_id")

@@ -1,8 +1,32 @@
 """Decoders that turn landed responses into bronze rows, one module per source."""
 
+from dataclasses import dataclass, replace
+from datetime import date
+from functools import partial
+
 from stonetrade.sources import bulletins, fx, industry, production, trade
 from stonetrade.sources.base import Source
 
 SOURCES: dict[str, Source] = {
     source.name: source for source in (trade.SOURCE, fx.SOURCE, industry.SOURCE, production.SOURCE, bulletins.SOURCE)
 }
+
+
+@dataclass(frozen=True)
+class Period:
+    """What a load covers: the years of trade records, and the first day of exchange-rate quotes."""
+
+    first_year: int = trade.STONE_SCOPE.first_year
+    last_year: int = trade.STONE_SCOPE.last_year
+    first_day: date = fx.FIRST_DAY
+
+    def sources(self) -> dict[str, Source]:
+        """`SOURCES`, narrowed or widened to this period."""
+        scope = trade.Scope(first_year=self.first_year, last_year=self.last_year)
+        return SOURCES | {
+            "trade": replace(trade.SOURCE, flatten=partial(trade.decode_trade_json, scope=scope)),
+            "fx": replace(fx.SOURCE, flatten=partial(fx.decode_fx_json, first_day=self.first_day)),
+        }
+
+
+USUAL_PERIOD = Period()
