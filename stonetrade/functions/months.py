@@ -1,9 +1,10 @@
 """Calendar months, as `YYYY-MM` labels and as consecutive numbers for arithmetic."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MONTHS_PER_YEAR = 12
+MONTH_PARTITION = "month_no"
 
 
 def year_month(year: Column, month: Column) -> Column:
@@ -22,6 +23,11 @@ def month_number(year: Column, month: Column) -> Column:
     return F.when(is_calendar_month(year, month), year.cast("bigint") * MONTHS_PER_YEAR + month - 1)
 
 
+def with_month_partition(rows: DataFrame) -> DataFrame:
+    """Add the `month_number` by which tables that are merged into are partitioned."""
+    return rows.withColumn(MONTH_PARTITION, month_number(F.col("year"), F.col("month")))
+
+
 def month_label(number: Column) -> Column:
     """The `YYYY-MM` label of a `month_number`."""
     return year_month(F.floor(number / MONTHS_PER_YEAR), F.pmod(number, MONTHS_PER_YEAR) + 1)

@@ -5,110 +5,163 @@ outliers and what they are repaired to. To stay exact without reading the old re
 code has a *safe range* of prices well inside its outlier bounds:
 
 - Records in the safe range are settled. They live on only as sums in their fact rows.
-- The few outside it are kept one by one, and are judged afresh by every refresh.
+- The few outside it are kept one by one, and are judged whenever the fact is read.
 
-Only if a code's bounds move so far that they cut into its safe range are its old records read again.
+Exchange rates are applied on reading too. A refresh therefore rewrites only the months that the
+new records fall in, and two small tables. Only if a code's bounds move so far that they cut into
+its safe range are its old records read again.
 """
 
 import logging
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stonetrade.distributed.joins import join_lookup
-from stonetrade.errors import MissingDataError
+from stonetrade.errors import ChangedInputError, MissingDataError
+from stonetrade.functions.months import MONTH_PARTITION, with_month_partition
 from stonetrade.functions.shaping import union_all
+from stonetrade.jobs.refresh import require_sources
 from stonetrade.operators.cleaning import is_price_outlier, price_deviation, repaired_value, unit_price, valid_exports
 from stonetrade.operators.currency import monthly_fx, with_local_value
 from stonetrade.operators.facts import FACT_KEYS
+from stonetrade.storage.bronze import BronzeStore
 from stonetrade.storage.tables import TableStore
 
 log = logging.getLogger(__name__)
 
 FACT_TABLE = "incremental_export_fact"
 CODES_TABLE = "incremental_price_stats"
-UNSETTLED_TABLE = "incremental_unsettled_records"
+RATES_TABLE = "incremental_monthly_fx"
 
 # The safe range reaches this many deviations from the mean. A code gets one when it has enough
 # records for its statistics to be steady.
 SAFE_SIGMAS = 2.0
 MIN_RECORDS_TO_SETTLE = 100
 
-_RECORD_COLUMNS = (*FACT_KEYS, "fob_usd", "weight_kg")
-_FACT_COLUMNS = (*_RECORD_COLUMNS, "fx_rate", "fob_brl", "is_new")
-_SUMS = ("fob_usd", "weight_kg", "settled_fob", "settled_kg", "unsettled_records")
+# A stored row is a whole fact row, or the settled part of one, or one unsettled record.
+_WHOLE, _PART, _RECORD = range(3)
+_STORED_COLUMNS = (*FACT_KEYS, "fob_usd", "weight_kg", "refresh_no", "kind", MONTH_PARTITION)
 
 
-def refresh_fact(store: TableStore, bronze: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Apply the export and exchange-rate batches that the stored fact lacks, and return the fact.
+def refresh_fact(
+    store: TableStore,
+    bronze: DataFrame,
+    quotes: DataFrame,
+    export_batches: Sequence[str] | None = None,
+    fx_batches: Sequence[str] | None = None,
+) -> DataFrame:
+    """Apply the export and exchange-rate batches that the stored fact lacks, and return `read_fact`.
 
-    Pass all bronze rows, old and new. The result equals a full rebuild, and `is_new` marks the rows
-    that the last refresh inserted. The applied batches are committed with the fact itself, so a
-    run after a stop applies none of them twice.
+    Pass all bronze rows, old and new, and their batch ids if those are known without a scan. The
+    applied batches are committed with the fact itself, so a run after a stop applies none twice.
     """
     commit = store.commit(FACT_TABLE)
-    batches = {"export_batches": _batch_ids(bronze), "fx_batches": _batch_ids(quotes)}
+    batches = {"export_batches": _batch_ids(bronze, export_batches), "fx_batches": _batch_ids(quotes, fx_batches)}
     applied = {kind: commit.notes[kind] if commit else [] for kind in batches}
     if lost := [batch for kind in batches for batch in sorted(set(applied[kind]) - set(batches[kind]))]:
         raise MissingDataError(f"the stored fact holds batches that bronze lacks: {', '.join(lost)}")
     if commit and applied == batches:
         log.info("%s is up to date", FACT_TABLE)
-        return store.read(FACT_TABLE).select(*_FACT_COLUMNS)
+        return read_fact(store)
+
+    is_pending = F.col("batch_id").isin(set(batches["export_batches"]) - set(applied["export_batches"]))
+    records, state = valid_exports(bronze.where(is_pending)), _state(store)
+    moments = _price_moments(records)
+    if commit:
+        moments = _pool_moments(_read_state(store, CODES_TABLE), moments)
+    codes = state.publish(CODES_TABLE, _with_safe_range(moments))
+    state.publish(RATES_TABLE, monthly_fx(quotes))
+    reopened = codes.where("is_reopened").select("tariff_code")
+    if commit and not reopened.isEmpty():
+        log.info("prices have moved far enough that some tariff codes are read again")
+        old_records = valid_exports(bronze.where(~is_pending))
+        records = records.unionByName(join_lookup(old_records, reopened, ["tariff_code"], "inner"))
+
+    notes = {
+        **batches,
+        "refresh_no": commit.notes["refresh_no"] + 1 if commit else 1,
+        "after_rebuild": _rebuild_version(store),
+        # A stopped run may leave newer state than its fact, so the fact names the versions that belong to it.
+        "state_versions": {name: state.commit(name).version for name in (CODES_TABLE, RATES_TABLE)},
+    }
+    marked = records.withColumns({"refresh_no": F.lit(notes["refresh_no"]), "kind": F.lit(_RECORD)})
+    store.merge(FACT_TABLE, with_month_partition(marked), partial(_settle, codes), MONTH_PARTITION, notes)
+    return read_fact(store)
 
-    state = TableStore(store.spark, f"{store.root.path}/{FACT_TABLE}/state")
-    if commit is None:
-        rows = _build(state, valid_exports(bronze))
-    else:
-        is_pending = F.col("batch_id").isin(set(batches["export_batches"]) - set(applied["export_batches"]))
-        old, new = valid_exports(bronze.where(~is_pending)), valid_exports(bronze.where(is_pending))
-        rows = _update(state, commit.notes["state_versions"], store.read(FACT_TABLE), old, new)
-    # A stopped run may leave newer state than its fact, so the fact names the versions that belong to it.
-    notes = {**batches, "state_versions": {name: state.commit(name).version for name in (CODES_TABLE, UNSETTLED_TABLE)}}
-    return store.publish(FACT_TABLE, with_local_value(rows, monthly_fx(quotes)), notes=notes).select(*_FACT_COLUMNS)
 
+def refresh_lake_fact(store: TableStore, bronze: BronzeStore) -> DataFrame:
+    """`refresh_fact` from a bronze layer, whose folders tell the batches."""
+    if bronze.streamed.names():
+        raise ChangedInputError("streamed bronze rows can be replaced, so this lake needs the full refresh")
+    sources = bronze.scan_sources()
+    require_sources(sources)
+    return refresh_fact(store, sources["trade"], sources["fx"], bronze.batch_ids("trade"), bronze.batch_ids("fx"))
 
-def _batch_ids(bronze: DataFrame) -> list[str]:
-    """One id per ingestion run, however many rows the runs loaded."""
-    return sorted(row["batch_id"] for row in bronze.select("batch_id").distinct().collect())
 
+def read_fact(store: TableStore) -> DataFrame:
+    """The fact as a full rebuild would give it. `is_new` marks the rows that the last refresh inserted.
 
-def _build(state: TableStore, records: DataFrame) -> DataFrame:
-    codes = state.publish(CODES_TABLE, _with_safe_range(_price_moments(records)))
-    return _add_up(_settle(state, records, codes))
+    Only the few fact rows that have unsettled records are shuffled.
+    """
+    stored, kind = store.read(FACT_TABLE), F.col("kind")
+    stats = _read_state(store, CODES_TABLE).select("tariff_code", "mean_price", "std_price")
+    value = F.when(kind == _RECORD, repaired_value(F.col("mean_price"), F.col("std_price"))).otherwise(F.col("fob_usd"))
+    pieces = join_lookup(stored.where(kind != _WHOLE), stats, ["tariff_code"]).groupBy(*FACT_KEYS)
+    summed = pieces.agg(
+        F.sum(value).alias("fob_usd"), F.sum("weight_kg").alias("weight_kg"), F.min("refresh_no").alias("refresh_no")
+    )
+    fact = with_local_value(stored.where(kind == _WHOLE).select(*summed.columns).union(summed), read_rates(store))
+    is_new = F.col("refresh_no") == store.commit(FACT_TABLE).notes["refresh_no"]
+    return fact.withColumn("is_new", is_new).drop("refresh_no")
 
 
-def _update(
-    state: TableStore, versions: dict[str, int], fact: DataFrame, old_records: DataFrame, new_records: DataFrame
-) -> DataFrame:
-    """The fact rows after `new_records`. Rows that nothing affects pass through without a shuffle."""
-    old_codes, unsettled = (state.read(name, versions[name]) for name in (CODES_TABLE, UNSETTLED_TABLE))
-    codes = state.publish(CODES_TABLE, _with_safe_range(_pool_moments(old_codes, _price_moments(new_records))))
-    is_reopened = F.col("is_reopened")
+def read_rates(store: TableStore) -> DataFrame:
+    """The monthly rates at which `read_fact` values exports."""
+    return _read_state(store, RATES_TABLE)
 
-    def with_reopened(rows: DataFrame) -> DataFrame:
-        return join_lookup(rows, codes.select("tariff_code", "is_reopened"), ["tariff_code"])
 
-    if not codes.where(is_reopened).isEmpty():
-        log.info("prices have moved far enough that some tariff codes are read again")
-        parts = [with_reopened(unsettled).where(~is_reopened), with_reopened(old_records).where(is_reopened)]
-        unsettled = union_all(parts).drop("is_reopened")
-    judged = _settle(state, new_records.unionByName(unsettled), codes)
-
-    month = F.coalesce("year_month", F.lit(""))
-    new_months = new_records.select(month.alias("label"), F.lit(True).alias("has_news")).distinct()
-    marked = join_lookup(with_reopened(fact).withColumn("label", month), new_months, ["label"])
-    is_affected = is_reopened | F.col("has_news").isNotNull() | (F.col("unsettled_records") > 0)
-    fob, kg = (F.when(is_reopened, 0.0).otherwise(F.col(name)) for name in ("settled_fob", "settled_kg"))
-    settled_part = {
-        "fob_usd": fob,
-        "weight_kg": kg,
-        "settled_fob": fob,
-        "settled_kg": kg,
-        "unsettled_records": F.lit(0),
-    }
-    existing = marked.withColumn("is_new", F.lit(False))
-    updated = _add_up(union_all([existing.where(is_affected).withColumns(settled_part), judged]))
-    return updated.unionByName(existing.where(~is_affected).select(*updated.columns))
+def is_newer_than_rebuild(store: TableStore) -> bool:
+    """Whether batches have been applied here since `gold_export_fact` was last rebuilt."""
+    commit = store.commit(FACT_TABLE)
+    return commit is not None and commit.notes["after_rebuild"] == _rebuild_version(store)
+
+
+def _rebuild_version(store: TableStore) -> int:
+    commit = store.commit("gold_export_fact")
+    return commit.version if commit else 0
+
+
+def _state(store: TableStore) -> TableStore:
+    return TableStore(store.spark, f"{store.root.path}/{FACT_TABLE}/state")
+
+
+def _read_state(store: TableStore, name: str) -> DataFrame:
+    return _state(store).read(name, store.commit(FACT_TABLE).notes["state_versions"][name])
+
+
+def _batch_ids(bronze: DataFrame, known: Sequence[str] | None) -> list[str]:
+    """One id per ingestion run, however many rows the runs loaded."""
+    return sorted(known or [row["batch_id"] for row in bronze.select("batch_id").distinct().collect()])
+
+
+def _settle(codes: DataFrame, stored: DataFrame, records: DataFrame) -> DataFrame:
+    """The stored rows of some months with `records` added, which include all old records of reopened codes."""
+    limits = codes.select("tariff_code", "safe_low", "safe_high", "is_reopened")
+    rows = join_lookup(union_all([stored.withColumn("was_stored", F.lit(True)), records]), limits, ["tariff_code"])
+    # The stored rows of a reopened code only tell when their key first came.
+    counts = ~(F.col("is_reopened") & F.col("was_stored").isNotNull())
+    is_safe = unit_price().between(F.col("safe_low"), F.col("safe_high")).eqNullSafe(True)
+    is_unsettled = F.when(counts & (F.col("kind") == _RECORD), ~is_safe).otherwise(False)
+    amounts = {name: F.when(counts & ~is_unsettled, F.col(name)).otherwise(0.0) for name in ("fob_usd", "weight_kg")}
+    sums = rows.groupBy(*FACT_KEYS, MONTH_PARTITION).agg(
+        *(F.sum(amount).alias(name) for name, amount in amounts.items()),
+        F.min("refresh_no").alias("refresh_no"),
+        F.when(F.bool_or(is_unsettled), _PART).otherwise(_WHOLE).alias("kind"),
+    )
+    return union_all([sums, rows.where(is_unsettled)]).select(*_STORED_COLUMNS).hint("rebalance", MONTH_PARTITION)
 
 
 def _price_moments(records: DataFrame) -> DataFrame:
@@ -154,25 +207,3 @@ def _with_safe_range(moments: DataFrame) -> DataFrame:
     still_holds = F.col("safe_low").isNotNull() & ~F.col("is_reopened")
     is_steady = F.col("records") >= MIN_RECORDS_TO_SETTLE
     return codes.withColumns({end: F.when(still_holds, F.col(end)).when(is_steady, fresh[end]) for end in fresh})
-
-
-def _settle(state: TableStore, records: DataFrame, codes: DataFrame) -> DataFrame:
-    """Store the records that lie outside their safe range, and return what every record adds to its fact row."""
-    limits = codes.select("tariff_code", "mean_price", "std_price", "safe_low", "safe_high")
-    judged = join_lookup(records, limits, ["tariff_code"])
-    is_settled = unit_price().between(F.col("safe_low"), F.col("safe_high")).eqNullSafe(True)
-    state.publish(UNSETTLED_TABLE, judged.where(~is_settled).select(*_RECORD_COLUMNS))
-    return judged.select(
-        *FACT_KEYS,
-        repaired_value(F.col("mean_price"), F.col("std_price")).alias("fob_usd"),
-        "weight_kg",
-        F.when(is_settled, F.col("fob_usd")).otherwise(0.0).alias("settled_fob"),
-        F.when(is_settled, F.col("weight_kg")).otherwise(0.0).alias("settled_kg"),
-        F.when(is_settled, 0).otherwise(1).alias("unsettled_records"),
-        F.lit(True).alias("is_new"),
-    )
-
-
-def _add_up(parts: DataFrame) -> DataFrame:
-    sums = (F.sum(measure).alias(measure) for measure in _SUMS)
-    return parts.groupBy(*FACT_KEYS).agg(*sums, F.bool_and("is_new").alias("is_new"))

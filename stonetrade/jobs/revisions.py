@@ -1,8 +1,12 @@
 """Maintaining the current-state export table, in which a key sent again replaces its earlier figures."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from stonetrade.operators.revisions import batch_figures, newest_figures
+from stonetrade.functions.months import MONTH_PARTITION, with_month_partition
+from stonetrade.operators.revisions import batch_figures, newest_figures, upserted
+from stonetrade.storage.scratch import materialized
 from stonetrade.storage.tables import TableStore
 
 CURRENT_TABLE = "current_exports"
@@ -11,11 +15,9 @@ CURRENT_TABLE = "current_exports"
 def merge_export_batches(store: TableStore, bronze: DataFrame) -> DataFrame:
     """Merge whole bronze batches into the current-state table, and return that table.
 
-    Only the years that the batches mention are rewritten. Merging a batch again, or an older one
+    Only the months that the batches mention are rewritten. Merging a batch again, or an older one
     late, changes nothing.
     """
-
-    def keep_newest(stored: DataFrame, figures: DataFrame) -> DataFrame:
-        return newest_figures(stored.unionByName(figures))
-
-    return store.merge(CURRENT_TABLE, batch_figures(bronze), keep_newest, partition_by="year")
+    with materialized(with_month_partition(batch_figures(bronze))) as figures:
+        store.merge(CURRENT_TABLE, figures, partial(upserted, newest=newest_figures), MONTH_PARTITION)
+    return store.read(CURRENT_TABLE).drop(MONTH_PARTITION)

@@ -3,9 +3,12 @@
 Silver adds up every batch. Here a later batch replaces what earlier ones said about a key.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stonetrade.functions.months import MONTH_PARTITION, with_month_partition
 from stonetrade.functions.numeric import percent, round_half_up
 from stonetrade.operators.cleaning import valid_exports
 
@@ -27,6 +30,15 @@ def newest_figures_of_parts(parts: DataFrame) -> DataFrame:
     return _add_up(_ranked_first(parts, F.rank()))
 
 
+def upserted(stored: DataFrame, figures: DataFrame, newest: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The `newest` of stored and new figures for the keys that were sent. The other keys pass through unsorted."""
+    sent = figures.select(F.struct(*NATURAL_KEY).alias("sent_key"))
+    was_sent = F.struct(*NATURAL_KEY) == F.col("sent_key")
+    revised = newest(stored.join(sent, was_sent, "left_semi").unionByName(figures)).drop(MONTH_PARTITION)
+    by_month = with_month_partition(revised).hint("rebalance", MONTH_PARTITION)
+    return stored.join(sent, was_sent, "left_anti").unionByName(by_month)
+
+
 def resend_inflation(figures: DataFrame) -> DataFrame:
     """Per year, the records and value of all batches against those of each key's newest batch alone."""
     newest = F.max("batch_id").over(Window.partitionBy(*NATURAL_KEY))
