@@ -2,7 +2,8 @@
 
 Each reads what it has not seen yet, in several deliveries, and returns the table it leaves; with
 the same `output_dir` it resumes from there. Given an `interval`, such as "5 minutes", it instead
-keeps following the tables' folders until it is stopped.
+keeps following the tables' folders until it is stopped. A delivery takes files of up to
+`delivery_bytes` in all, by default 1 GiB.
 """
 
 from datetime import datetime
@@ -12,78 +13,134 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stonetrade.distributed.concurrency import run_together
-from stonetrade.plans.layers import Layers, output_store
+from stonetrade.functions.months import MONTH_PARTITION
+from stonetrade.jobs import ingest, refresh
+from stonetrade.plans.layers import Layers, output_root, output_store
 from stonetrade.sources import SOURCES
-from stonetrade.streaming import exports, landed
-from stonetrade.streaming.feeds import stream_table
+from stonetrade.storage.bronze import BronzeStore
+from stonetrade.streaming import exports, lake, landed
+from stonetrade.streaming.feeds import DELIVERY_BYTES, stream_table
 from stonetrade.streaming.sinks import StreamTarget
 
 ALERTS_SINCE = datetime(2025, 1, 1)
 
 
 def stream_trade_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    delivery_bytes: int = DELIVERY_BYTES,
 ) -> DataFrame:
     """Load trade responses into bronze as they land, each request once."""
-    target = _target(spark, output_dir, interval)
-    landed.load_trade_responses(_feed(target, data_dir, "trade_responses"), target).awaitTermination()
+    target = StreamTarget(BronzeStore(spark, f"{output_root(spark, output_dir)}/bronze").streamed, interval)
+    feed = _feed(target, data_dir, "trade_responses", delivery_bytes)
+    landed.load_trade_responses(feed, target).awaitTermination()
     return target.store.read(landed.TRADE_TABLE).drop("ingested_at", "batch_id", "delivery")
 
 
+def stream_lake_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    delivery_bytes: int = DELIVERY_BYTES,
+) -> DataFrame:
+    """Carry landing trade responses to the published tables, and give the ranking with each year's indicators."""
+    root = output_root(spark, output_dir)
+    bronze = ingest.import_bronze_tables(spark, data_dir, f"{root}/bronze", refresh.REQUIRED_SOURCES)
+    silver, gold = output_store(spark, root, "silver"), output_store(spark, root, "gold")
+    feed = _feed(StreamTarget(bronze.streamed), data_dir, "trade_responses", delivery_bytes)
+    lake.refresh_as_responses_land(feed, bronze, silver, gold, interval).awaitTermination()
+    totals = gold.read("gold_annual_totals").select(F.col("year").alias("total_year"), "total_fob_brl")
+    ranking = gold.read("gold_destination_ranking").join(totals, F.col("year").eqNullSafe(F.col("total_year")))
+    index = gold.read("vulnerability_index").select("year", "index_value", "risk_level")
+    return ranking.drop("total_year").join(index, "year", "left")
+
+
 def stream_product_prices(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    delivery_bytes: int = DELIVERY_BYTES,
 ) -> DataFrame:
     """Keep monthly product prices current as bulletin pages land."""
     target = _target(spark, output_dir, interval)
-    landed.track_product_prices(_feed(target, data_dir, "bulletin_pages"), target).awaitTermination()
+    feed = _feed(target, data_dir, "bulletin_pages", delivery_bytes)
+    landed.track_product_prices(feed, target).awaitTermination()
     return target.store.read(landed.PRICES_TABLE).drop("year")
 
 
 def stream_fetch_health(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    delivery_bytes: int = DELIVERY_BYTES,
 ) -> DataFrame:
     """Watch each source's failure rate over 24-hour windows that start every six hours."""
     target = _target(spark, output_dir, interval)
-    feeds = run_together(spark, (partial(_feed, target, data_dir, source.landed_table) for source in SOURCES.values()))
+    tables = (source.landed_table for source in SOURCES.values())
+    feeds = run_together(spark, (partial(_feed, target, data_dir, table, delivery_bytes) for table in tables))
     landed.track_fetch_health(dict(zip(SOURCES, feeds, strict=True)), target).awaitTermination()
-    return target.store.read(landed.HEALTH_TABLE)
+    return target.store.read(landed.HEALTH_TABLE).drop(MONTH_PARTITION)
 
 
 def stream_monthly_exports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    delivery_bytes: int = DELIVERY_BYTES,
 ) -> DataFrame:
     """Keep each country's monthly export totals current, in both currencies."""
     target = _target(spark, output_dir, interval)
-    bronze = _feed(target, data_dir, "bronze_exports")
+    bronze = _feed(target, data_dir, "bronze_exports", delivery_bytes)
     exports.track_monthly_exports(bronze, Layers(spark, data_dir).rates, target).awaitTermination()
     return target.store.read(exports.MONTHLY_TABLE)
 
 
 def stream_destination_concentration(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    delivery_bytes: int = DELIVERY_BYTES,
 ) -> DataFrame:
     """Keep each year's concentration by buyer, and its leading buyer, current."""
     target = _target(spark, output_dir, interval)
-    exports.track_destination_concentration(_feed(target, data_dir, "bronze_exports"), target).awaitTermination()
+    feed = _feed(target, data_dir, "bronze_exports", delivery_bytes)
+    exports.track_destination_concentration(feed, target).awaitTermination()
     return target.store.read(exports.CONCENTRATION_TABLE)
 
 
 def stream_late_arrivals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    delivery_bytes: int = DELIVERY_BYTES,
 ) -> DataFrame:
     """Monitor how many export records, and how much value, arrive how many months late."""
     target = _target(spark, output_dir, interval)
-    exports.track_late_arrivals(_feed(target, data_dir, "bronze_exports"), target).awaitTermination()
+    feed = _feed(target, data_dir, "bronze_exports", delivery_bytes)
+    exports.track_late_arrivals(feed, target).awaitTermination()
     return target.store.read(exports.LATE_ARRIVALS_TABLE)
 
 
 def stream_export_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    delivery_bytes: int = DELIVERY_BYTES,
 ) -> DataFrame:
     """Keep the current-state export table up to date as new and revised figures arrive."""
     target = _target(spark, output_dir, interval)
-    exports.track_current_exports(_feed(target, data_dir, "bronze_exports"), target).awaitTermination()
-    return target.store.read(exports.CURRENT_TABLE)
+    feed = _feed(target, data_dir, "bronze_exports", delivery_bytes)
+    exports.track_current_exports(feed, target).awaitTermination()
+    return target.store.read(exports.CURRENT_TABLE).drop(MONTH_PARTITION)
 
 
 def stream_price_alerts(
@@ -91,13 +148,14 @@ def stream_price_alerts(
     data_dir: str,
     output_dir: str | None = None,
     interval: str | None = None,
+    delivery_bytes: int = DELIVERY_BYTES,
     *,
     since: datetime = ALERTS_SINCE,
 ) -> DataFrame:
     """Alert on each export record ingested from `since` on whose price is an outlier against those before."""
     target = _target(spark, output_dir, interval)
     is_history = F.col("ingested_at") < F.lit(since.isoformat()).cast("timestamp_ntz")
-    arrivals = _feed(target, data_dir, "bronze_exports").where(~is_history)
+    arrivals = _feed(target, data_dir, "bronze_exports", delivery_bytes).where(~is_history)
     history = Layers(spark, data_dir).bronze_exports.where(is_history)
     exports.raise_price_alerts(arrivals, history, target).awaitTermination()
     return target.read_appended(exports.ALERTS_TABLE)
@@ -107,5 +165,5 @@ def _target(spark: SparkSession, output_dir: str | None, interval: str | None) -
     return StreamTarget(output_store(spark, output_dir, "live"), interval)
 
 
-def _feed(target: StreamTarget, data_dir: str, name: str) -> DataFrame:
-    return stream_table(target.store.spark, data_dir, name, f"{target.store.root.path}/staged")
+def _feed(target: StreamTarget, data_dir: str, name: str, delivery_bytes: int) -> DataFrame:
+    return stream_table(target.store.spark, data_dir, name, f"{target.store.root.path}/staged", delivery_bytes)

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stonetrade.functions.months import month_number, year_month
+from stonetrade.functions.months import MONTH_PARTITION, month_number, with_month_partition, year_month
 from stonetrade.functions.numeric import is_positive, sum_or_zero
 from stonetrade.operators.cleaning import flag_price_outliers, unit_price_stats, valid_exports
 from stonetrade.operators.currency import with_local_value
 from stonetrade.operators.facts import fob_by
-from stonetrade.operators.revisions import batch_figures, newest_figures_of_parts
+from stonetrade.operators.revisions import batch_figures, newest_figures_of_parts, upserted
 from stonetrade.operators.vulnerability import destination_concentration
-from stonetrade.storage.scratch import materialize
+from stonetrade.storage.scratch import materialize, materialized
 from stonetrade.streaming.sinks import Notes, StreamTarget
 
 MONTHLY_TABLE = "live_monthly_exports"
@@ -51,7 +51,10 @@ def track_late_arrivals(bronze: DataFrame, target: StreamTarget) -> StreamingQue
 
 
 def track_current_exports(bronze: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Keep each key's figures from its newest batch, adding up a batch that arrives in several deliveries."""
+    """Keep each key's figures from its newest batch, adding up a batch that arrives in several deliveries.
+
+    A delivery rewrites only the months that it mentions.
+    """
     return target.each_delivery(CURRENT_TABLE, bronze, partial(_upsert_figures, target))
 
 
@@ -75,7 +78,6 @@ def raise_price_alerts(bronze: DataFrame, history: DataFrame, target: StreamTarg
 
 
 def _upsert_figures(target: StreamTarget, delivery: DataFrame, notes: Notes) -> None:
-    def combine(stored: DataFrame, figures: DataFrame) -> DataFrame:
-        return newest_figures_of_parts(stored.unionByName(figures))
-
-    target.store.merge(CURRENT_TABLE, batch_figures(delivery), combine, "year", notes)
+    with materialized(with_month_partition(batch_figures(delivery))) as figures:
+        combine = partial(upserted, newest=newest_figures_of_parts)
+        target.store.merge(CURRENT_TABLE, figures, combine, MONTH_PARTITION, notes)

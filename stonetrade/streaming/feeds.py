@@ -4,32 +4,42 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stonetrade.errors import ChangedInputError
 from stonetrade.schemas import TABLE_SCHEMAS
 from stonetrade.sources.base import read_table, table_path
 from stonetrade.storage.files import Location
 
-DELIVERIES = 3
-# Smaller staged files let several tasks share one delivery.
-_ROWS_PER_FILE = 50_000
+DELIVERY_BYTES = 1 << 30
+
+# Even a small file is cut into this many deliveries, so that a stop never costs all of it.
+_LEAST_PIECES = 3
+_SOURCE_NOTE = "_source"
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, staging_dir: str, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, name: str, staging_dir: str, delivery_bytes: int = DELIVERY_BYTES
 ) -> DataFrame:
-    """A table as a stream: what it holds now in about `deliveries` parts, and then any files added to it.
+    """A table as a stream, in deliveries of at most about `delivery_bytes` however long the backlog is.
 
-    Spark delivers whole files from a folder. A table that is a folder is read where it is. One
-    that is a single file is cut up under `staging_dir`, once, so a resumed stream meets the same files.
+    A table that is a folder is read where it is, in whole files, and so are the files added later.
+    One that is a single file is cut up under `staging_dir`. Nothing tells which of its rows are new
+    if it is replaced, so a resumed stream then raises `ChangedInputError`.
     """
-    table = Location(spark, table_path(data_dir, name))
-    if table.is_file():
-        table = Location(spark, table_path(staging_dir, name))
-        if not table.exists():
-            rows = read_table(spark, data_dir, name)
-            rows_per_file = min(math.ceil(rows.count() / deliveries), _ROWS_PER_FILE)
-            table.create(rows.write.option("maxRecordsPerFile", rows_per_file).parquet)
-    schema = TABLE_SCHEMAS[name]
-    reader = spark.readStream.schema(schema)
-    if backlog := len(spark.read.schema(schema).parquet(table.path).inputFiles()):
-        reader = reader.option("maxFilesPerTrigger", max(round(backlog / deliveries), 1))
-    return reader.parquet(table.path)
+    table, reader = Location(spark, table_path(data_dir, name)), spark.readStream.schema(TABLE_SCHEMAS[name])
+    if not table.is_file():
+        return reader.option("maxBytesPerTrigger", delivery_bytes).parquet(table.path)
+
+    staged = Location(spark, table_path(staging_dir, name))
+    size, modified = table.size_and_time()
+    stamp = f"{size} bytes at {modified}"
+
+    def cut_up(path: str) -> None:
+        rows, pieces = read_table(spark, data_dir, name), max(math.ceil(size / delivery_bytes), _LEAST_PIECES)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(path)
+        (Location(spark, path) / _SOURCE_NOTE).create_text(stamp)
+
+    if not staged.exists():
+        staged.create(cut_up)
+    if (staged / _SOURCE_NOTE).read_text() != stamp:
+        raise ChangedInputError(f"{table.path} has changed since the stream began; land new rows as files in a folder")
+    return reader.option("maxFilesPerTrigger", 1).parquet(staged.path)

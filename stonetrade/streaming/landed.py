@@ -1,47 +1,49 @@
 """Tables that follow responses as they land."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stonetrade.functions.months import label_year
+from stonetrade.functions.months import MONTH_PARTITION, label_year, month_number
 from stonetrade.functions.shaping import union_all
 from stonetrade.jobs.ingest import Batch
 from stonetrade.operators.cleaning import normalize_bulletins
 from stonetrade.operators.prices import product_month_totals
 from stonetrade.sources import bulletins, trade
 from stonetrade.sources.base import fetch_problem, stamp_lineage
+from stonetrade.storage.bronze import STREAMED_PREFIX
 from stonetrade.storage.scratch import materialized
 from stonetrade.storage.tables import TableStore
 from stonetrade.streaming.sinks import Notes, StreamTarget
 
-TRADE_TABLE = "live_bronze_trade"
+TRADE_TABLE = STREAMED_PREFIX + trade.SOURCE.name
 ATTEMPTS_TABLE = "usable_trade_attempts"
 PRICES_TABLE = "live_product_prices"
 HEALTH_TABLE = "fetch_health"
 
+# The attempt log is partitioned by ranges of request ids, which wrap around to bound the number of folders.
+_REQUESTS_PER_RANGE = 1 << 14
+_RANGES = 1 << 12
 
-def load_trade_responses(responses: DataFrame, target: StreamTarget) -> StreamingQuery:
+
+def load_trade_responses(
+    responses: DataFrame, target: StreamTarget, after_each: Callable[[], None] | None = None
+) -> StreamingQuery:
     """Keep a bronze table that holds the records of each request's usable attempt with the lowest number.
 
     Each `delivery` adds a partition. An older one is rewritten only if one of its requests is replaced.
     """
-    return target.each_delivery(TRADE_TABLE, responses, partial(_load_delivery, target.store))
+    return target.each_delivery(TRADE_TABLE, responses, partial(_load_delivery, target.store), after_each=after_each)
 
 
 def track_product_prices(pages: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep the monthly price of every product current, in a table partitioned by `year`."""
     totals = product_month_totals(normalize_bulletins(bulletins.SOURCE.decode(pages)))
-
-    def replace_changed(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        same_key = [stored[key].eqNullSafe(changed[key]) for key in ("year_month", "product")]
-        return stored.join(changed, same_key, "left_anti").unionByName(changed)
-
     changes = totals.withColumn("year", label_year(F.col("year_month")))
-    return target.merge(PRICES_TABLE, changes, replace_changed, "year")
+    return target.merge(PRICES_TABLE, changes, ["year_month", "product"], "year")
 
 
 def track_fetch_health(
@@ -62,7 +64,8 @@ def track_fetch_health(
     )
     rate = (F.col("failures") / F.col("fetches")).alias("failure_rate")
     health = windows.select("source", F.col("window.start").alias("window_start"), "fetches", "failures", rate)
-    return target.republish(HEALTH_TABLE, health, state_partitions=target.large_state_partitions)
+    by_month = health.withColumn(MONTH_PARTITION, month_number(F.year("window_start"), F.month("window_start")))
+    return target.merge(HEALTH_TABLE, by_month, ["source", "window_start"], MONTH_PARTITION)
 
 
 def _load_delivery(store: TableStore, responses: DataFrame, notes: Notes) -> None:
@@ -91,9 +94,16 @@ def _log_attempts(store: TableStore, arrived: DataFrame, delivery: int) -> DataF
     """Log a delivery's usable attempts, and return the attempt and delivery `loaded` earlier for its requests.
 
     The bronze table cannot tell this, as a loaded attempt may have no record in scope. A delivery
-    that is repeated after a stop replaces its own part of the log, and gets the same answer.
+    that is repeated after a stop replaces its own part of the log, and gets the same answer. Only
+    the ranges of ids that arrive are read, and their earlier entries shrink to one per request.
     """
-    attempts = arrived.select("request_id", "attempt", "delivery")
-    log = store.merge(ATTEMPTS_TABLE, attempts, lambda _, logged: logged, "delivery")
-    earlier = log.where(F.col("delivery") < delivery).join(attempts, "request_id", "left_semi")
-    return earlier.groupBy("request_id").agg(F.min(F.struct("attempt", "delivery")).alias("loaded"))
+    id_range = F.pmod(F.expr(f"request_id div {_REQUESTS_PER_RANGE}"), F.lit(_RANGES)).alias("id_range")
+    attempts = arrived.select("request_id", F.struct("attempt", "delivery").alias("loaded"), id_range)
+
+    def earlier(log: DataFrame) -> DataFrame:
+        by_request = log.where(F.col("loaded.delivery") < delivery).groupBy("request_id", "id_range")
+        return by_request.agg(F.min("loaded").alias("loaded"))
+
+    known = earlier(store.read_partitions(ATTEMPTS_TABLE, attempts, "id_range"))
+    store.merge(ATTEMPTS_TABLE, attempts, lambda log, logged: logged.unionByName(earlier(log)), "id_range")
+    return known.join(attempts.select("request_id"), "request_id", "left_semi").drop("id_range")

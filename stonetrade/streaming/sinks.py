@@ -1,14 +1,14 @@
 """Writing streams to published tables exactly once."""
 
-import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stonetrade.session import private_session
 from stonetrade.storage.scratch import materialized
 from stonetrade.storage.tables import TableStore
 
@@ -17,8 +17,12 @@ Notes = Mapping[str, Any]
 # Enough for totals per month and country. Records are summed before they reach the state.
 SMALL_STATE_PARTITIONS = 4
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_START_LOCK = threading.Lock()
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -32,37 +36,32 @@ class StreamTarget:
     store: TableStore
     interval: str | None = None
 
-    @property
-    def large_state_partitions(self) -> int:
-        """For state that grows with the data: one partition per core of the cluster."""
-        return self.store.spark.sparkContext.defaultParallelism
-
     def republish(
-        self,
-        name: str,
-        totals: DataFrame,
-        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        state_partitions: int = SMALL_STATE_PARTITIONS,
+        self, name: str, totals: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> StreamingQuery:
         """After each delivery, replace the table by `finish` of all running totals. For totals with few keys."""
 
         def write(rows: DataFrame, notes: Notes) -> None:
             self.store.publish(name, finish(rows), notes=notes)
 
-        with _state_partitions(totals.sparkSession, state_partitions):
-            return self.each_delivery(name, totals, write, "complete")
+        return self.each_delivery(name, _with_state(totals, SMALL_STATE_PARTITIONS, {}), write, "complete")
 
-    def merge(
-        self, name: str, totals: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], partition_by: str
-    ) -> StreamingQuery:
-        """Merge the running totals that a delivery changed into their partitions; see `TableStore.merge`."""
+    def merge(self, name: str, totals: DataFrame, keys: list[str], partition_by: str) -> StreamingQuery:
+        """Replace the running totals that a delivery changed, in their partitions only.
+
+        This is for totals whose `keys` grow with the data, so the state is kept on disk, one partition per core.
+        """
+
+        def replace_changed(stored: DataFrame, changed: DataFrame) -> DataFrame:
+            same_key = [stored[key].eqNullSafe(changed[key]) for key in keys]
+            return stored.join(changed, same_key, "left_anti").unionByName(changed).hint("rebalance", partition_by)
 
         def write(rows: DataFrame, notes: Notes) -> None:
             with materialized(rows) as changes:
-                self.store.merge(name, changes, combine, partition_by, notes)
+                self.store.merge(name, changes, replace_changed, partition_by, notes)
 
-        with _state_partitions(totals.sparkSession, self.large_state_partitions):
-            return self.each_delivery(name, totals, write, "update")
+        cores = self.store.spark.sparkContext.defaultParallelism
+        return self.each_delivery(name, _with_state(totals, cores, _STATE_ON_DISK), write, "update")
 
     def append(self, name: str, rows: DataFrame) -> StreamingQuery:
         """Append the rows to a folder with Spark's file sink; `read_appended` reads them."""
@@ -73,12 +72,18 @@ class StreamTarget:
         return self.store.spark.read.parquet(self._path(name, "rows"))
 
     def each_delivery(
-        self, name: str, rows: DataFrame, write: Callable[[DataFrame, Notes], None], output_mode: str = "append"
+        self,
+        name: str,
+        rows: DataFrame,
+        write: Callable[[DataFrame, Notes], None],
+        output_mode: str = "append",
+        after_each: Callable[[], None] | None = None,
     ) -> StreamingQuery:
         """Call `write(rows, notes)` once per delivery. Its last step must commit table `name` with the notes.
 
         Spark repeats a delivery that was written but not yet ticked off in the checkpoint. The
-        notes hold the delivery's number, by which that repeat is recognised.
+        notes hold the delivery's number, by which that repeat is recognised. `after_each` runs
+        after a repeat too, since the stop may have come in the middle of it.
         """
 
         def write_once(delivery: DataFrame, number: int) -> None:
@@ -88,6 +93,8 @@ class StreamTarget:
                 delivery.write.format("noop").mode("append").save()
             else:
                 write(delivery, {"delivery": number})
+            if after_each:
+                after_each()
 
         return self._start(name, rows.writeStream.outputMode(output_mode).foreachBatch(write_once))
 
@@ -99,17 +106,16 @@ class StreamTarget:
         return f"{self.store.root.path}/{name}/{part}"
 
 
-@contextmanager
-def _state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Give the streams that start in this block `count` state partitions, and restore the session afterwards.
+def _with_state(totals: DataFrame, partitions: int, settings: Mapping[str, str]) -> DataFrame:
+    """The same stream in a session of its own, so that sizing its state leaves the caller's session alone.
 
     Every state partition writes files on every delivery. Spark takes their number from the
     session's shuffle partitions, which are sized for the largest batch table.
     """
-    with _START_LOCK:
-        before = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, count)
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, before)
+    session = private_session(totals.sparkSession, {"spark.sql.shuffle.partitions": str(partitions), **settings})
+    view = f"stream_{uuid.uuid4().hex}"
+    totals.createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)

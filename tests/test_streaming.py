@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from stonetrade.plans import streams
+from stonetrade.errors import ChangedInputError
+from stonetrade.plans import sql, streams
 from stonetrade.plans.catalog import named_queries
 from stonetrade.schemas import TABLE_SCHEMAS
 from stonetrade.sources.base import table_path
@@ -16,13 +17,13 @@ from stonetrade.streaming import exports, landed
 from stonetrade.streaming.feeds import stream_table
 from stonetrade.streaming.sinks import SMALL_STATE_PARTITIONS, StreamTarget
 from tests.comparing import assert_matches_sql, rows_of
-from tests.samples import add_file, attempt, export, frame, trade_body, trade_record
+from tests.samples import add_file, attempt, export, frame, trade_body, trade_record, write_tables
 from tests.stopping import forget_last_delivery, stop_before_commit
 
 STREAMS = {name: query for name, query in named_queries().items() if query.__module__ == streams.__name__}
 
 
-@pytest.mark.parametrize("name", STREAMS)
+@pytest.mark.parametrize("name", sorted(STREAMS.keys() & sql.names()))
 def test_a_stream_resumes_without_losing_or_doubling_rows(spark, untidy_dir, tmp_path, name):
     inbox, output_dir = str(tmp_path / "inbox"), str(tmp_path / "out")
     chance, held_back = random.Random(name), {}
@@ -50,9 +51,11 @@ def test_a_single_file_is_read_in_several_deliveries_and_only_once(spark, untidy
     assert_matches_sql(result, untidy_dir, "stream_late_arrivals")
 
 
-def test_small_state_does_not_take_the_sessions_many_partitions(spark, untidy_dir, tmp_path, set_conf):
+def test_small_state_does_not_take_the_sessions_many_partitions(spark, untidy_dir, tmp_path, set_conf, monkeypatch):
     set_conf("spark.sql.shuffle.partitions", "500")
-    streams.stream_late_arrivals(spark, untidy_dir, str(tmp_path))
+    with monkeypatch.context() as patch:
+        patch.setattr(spark.conf, "set", lambda *_: pytest.fail("the caller's session was changed"))
+        streams.stream_late_arrivals(spark, untidy_dir, str(tmp_path))
     assert len(list(tmp_path.glob("live/*/_checkpoint/state/0/[0-9]*"))) == SMALL_STATE_PARTITIONS
     assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
 
@@ -106,3 +109,26 @@ def test_a_running_stream_publishes_after_each_delivery(spark, store, tmp_path):
         assert rows_of(store.read(exports.CONCENTRATION_TABLE)) == [(2024, 100.0, 2, 0.58, None, 0.7)]
     finally:
         query.stop()
+
+
+def test_a_single_file_that_has_changed_is_refused(spark, tmp_path):
+    streams.stream_late_arrivals(spark, write_tables(tmp_path, bronze_exports=[export()]), str(tmp_path))
+    with pytest.raises(ChangedInputError, match="bronze_exports"):
+        streams.stream_late_arrivals(spark, write_tables(tmp_path, bronze_exports=[export()] * 9), str(tmp_path))
+
+
+@pytest.mark.parametrize(("delivery_bytes", "deliveries"), [(1, 4), (1 << 30, 1)])
+def test_deliveries_follow_their_size_and_not_the_backlog(spark, tmp_path, delivery_bytes, deliveries):
+    for _ in range(4):
+        add_file(tmp_path, "bronze_exports", [export()])
+    streams.stream_late_arrivals(spark, str(tmp_path), str(tmp_path), delivery_bytes=delivery_bytes)
+    assert TableStore(spark, f"{tmp_path}/live").commit(exports.LATE_ARRIVALS_TABLE).version == deliveries
+
+
+def test_one_late_record_rewrites_one_month(spark, tmp_path):
+    def deliver(*months):
+        add_file(tmp_path, "bronze_exports", [export(month=month) for month in months])
+        return set(streams.stream_export_upsert(spark, str(tmp_path), str(tmp_path)).inputFiles())
+
+    before, after = deliver(1, 2, 3), deliver(2)
+    assert len(before & after) == 2 and len(after) == 3
