@@ -7,6 +7,8 @@ from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from stonetrade.errors import RefusedStatementError
+from stonetrade.jobs import incremental
+from stonetrade.session import private_session
 from stonetrade.storage.tables import TableStore
 
 # The two ways in which a query can run outside code, as Spark's plan names them: TRANSFORM ... USING,
@@ -18,15 +20,18 @@ _OUTSIDE_CODE = (
 
 
 def query_gold(gold: TableStore, statement: str, values: Mapping[str, Any] | Sequence[Any] | None = None) -> DataFrame:
-    """Run one query over the tables of `gold`, which it can name directly.
+    """Run one query over the tables of `gold`, which it can name directly. It sees no other views.
 
     `values` fill the `:name` or `?` markers and are never read as SQL. Anything but a query raises
     `RefusedStatementError` before it runs, and a faulty query raises Spark's own error. What the
     query may read is left to the storage's permissions.
     """
-    spark = gold.spark
+    spark = private_session(gold.spark)
     _require_query(spark, statement)
-    gold.register_views()
+    tables = TableStore(spark, gold.root.path)
+    tables.register_views()
+    if tables.exists(incremental.FACT_TABLE):
+        incremental.read_fact(tables).createOrReplaceTempView(incremental.FACT_TABLE)
     result = spark.sql(statement, args=values)
     plan = result._jdf.queryExecution().analyzed().toJSON()
     if any(node in plan for node in _OUTSIDE_CODE):

@@ -4,8 +4,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stonetrade.jobs import incremental
 from stonetrade.operators import cleaning, currency, facts, opportunities, prices, vulnerability
+from stonetrade.schemas import BRONZE_TABLES
+from stonetrade.sources import SOURCES
 from stonetrade.sources.base import read_table
+from stonetrade.storage.bronze import BronzeStore
 from stonetrade.storage.scratch import scratch_folder
 from stonetrade.storage.tables import TableStore
 
@@ -68,6 +72,10 @@ class Layers:
         current = opportunities.latest_year_exports(self.exports)
         return opportunities.opportunity_radar(self.table("target_markets"), current)
 
+    @cached_property
+    def industry(self) -> DataFrame:
+        return SOURCES["industry"].decode(self.table("industry_responses"))
+
     @cached_property
     def production(self) -> DataFrame:
         return cleaning.mineral_production(self.table("bronze_production"))
@@ -94,11 +102,25 @@ def _stored(layer: str, name: str, *unused_columns: str) -> cached_property:
 
 
 class PublishedLayers(Layers):
-    """The same tables as a rebuild has published them, so that nothing is computed from bronze again."""
+    """The same tables as a rebuild has published them, so that nothing is computed from bronze again.
+
+    Bronze rows come from the lake too. The data folder gives the hand-kept lists, and any source that the lake lacks.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, lake_dir: str):
         super().__init__(spark, data_dir)
         self._lake_dir = lake_dir
+        self._bronze = BronzeStore(spark, f"{lake_dir}/bronze")
+
+    def table(self, name: str) -> DataFrame:
+        sources = {table: source for source, table in BRONZE_TABLES.items()}
+        stored = self._bronze.scan(sources[name]) if name in sources else None
+        return super().table(name) if stored is None else stored
+
+    @cached_property
+    def industry(self) -> DataFrame:
+        stored = self._bronze.scan("industry")
+        return super().industry if stored is None else stored
 
     def store(self, layer: str) -> TableStore:
         return output_store(self._spark, self._lake_dir, layer)
@@ -116,9 +138,34 @@ class PublishedLayers(Layers):
     yoy = _stored("gold", "price_yoy")
 
 
+class RefreshedLayers(PublishedLayers):
+    """A lake whose incremental fact is ahead of its last rebuild. What follows from exports is taken from that."""
+
+    @cached_property
+    def valued_exports(self) -> DataFrame:
+        return incremental.read_fact(self.store("gold")).drop("is_new")
+
+    @cached_property
+    def exports(self) -> DataFrame:
+        return self.valued_exports.drop("fx_rate", "fob_brl")
+
+    @cached_property
+    def dollar_fact(self) -> DataFrame:
+        return self.exports
+
+    @cached_property
+    def rates(self) -> DataFrame:
+        return incremental.read_rates(self.store("gold"))
+
+    ranking, index, radar = Layers.ranking, Layers.index, Layers.radar
+
+
 def open_layers(spark: SparkSession, data_dir: str, lake_dir: str | None) -> Layers:
     """The tables published under `lake_dir`, or without one, views over the data folder's bronze tables."""
-    return PublishedLayers(spark, data_dir, lake_dir) if lake_dir else Layers(spark, data_dir)
+    if not lake_dir:
+        return Layers(spark, data_dir)
+    is_refreshed = incremental.is_newer_than_rebuild(output_store(spark, lake_dir, "gold"))
+    return (RefreshedLayers if is_refreshed else PublishedLayers)(spark, data_dir, lake_dir)
 
 
 def output_root(spark: SparkSession, output_dir: str | None) -> str:

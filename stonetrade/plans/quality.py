@@ -3,52 +3,52 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stonetrade.operators import cleaning, identities, outliers, prices, quality, revisions
-from stonetrade.plans.layers import Layers, open_layers
+from stonetrade.plans.layers import open_layers
 
 
-def bronze_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_batch_quality(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each export batch's faulty and repeated rows, and whether it is a second load of an earlier batch."""
-    return quality.batch_quality(Layers(spark, data_dir).bronze_exports)
+    return quality.batch_quality(open_layers(spark, data_dir, lake_dir).bronze_exports)
 
 
-def resend_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+def resend_inflation(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """By how much figures that were sent or loaded again overstate each year's exports, since silver adds them all."""
-    return revisions.resend_inflation(revisions.batch_figures(Layers(spark, data_dir).bronze_exports))
+    return revisions.resend_inflation(revisions.batch_figures(open_layers(spark, data_dir, lake_dir).bronze_exports))
 
 
-def unit_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_price_stats(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each tariff code's mean price per kilogram, its deviation, and the range that is accepted."""
-    return cleaning.unit_price_stats(Layers(spark, data_dir).valid_exports)
+    return cleaning.unit_price_stats(open_layers(spark, data_dir, lake_dir).valid_exports)
 
 
-def price_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_repair_audit(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Every export record that the outlier repair changes, with its value before and after."""
-    return quality.price_repair_audit(Layers(spark, data_dir).bronze_exports)
+    return quality.price_repair_audit(open_layers(spark, data_dir, lake_dir).bronze_exports)
 
 
-def reconciliation_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconciliation_bridge(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each year's gap between bronze and gold value, split into rejected records and repairs."""
-    return quality.reconciliation_bridge(Layers(spark, data_dir).bronze_exports)
+    return quality.reconciliation_bridge(open_layers(spark, data_dir, lake_dir).bronze_exports)
 
 
-def robust_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def robust_price_outliers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """How many price outliers a median-based test finds per tariff code, and how many the repair misses."""
-    return outliers.robust_price_outliers(Layers(spark, data_dir).valid_exports)
+    return outliers.robust_price_outliers(open_layers(spark, data_dir, lake_dir).valid_exports)
 
 
-def iterative_price_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
+def iterative_price_clipping(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each tariff code's price statistics once outliers have been dropped until none is left."""
-    return outliers.iterative_price_clipping(Layers(spark, data_dir).valid_exports)
+    return outliers.iterative_price_clipping(open_layers(spark, data_dir, lake_dir).valid_exports)
 
 
-def country_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_alias_groups(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The country codes and names that belong to one buyer, through renaming, recoding or misspelling."""
-    return identities.country_alias_groups(Layers(spark, data_dir).bronze_exports)
+    return identities.country_alias_groups(open_layers(spark, data_dir, lake_dir).bronze_exports)
 
 
-def product_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_spelling_map(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each bulletin product name with the commonest spelling that is within one typing error of it."""
-    return identities.product_spelling_map(Layers(spark, data_dir).table("bronze_bulletins"))
+    return identities.product_spelling_map(open_layers(spark, data_dir, lake_dir).table("bronze_bulletins"))
 
 
 def recent_product_prices(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
