@@ -42,10 +42,17 @@ def country_alias_groups(bronze: DataFrame) -> DataFrame:
 
 
 def with_country_group(rows: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Add the `group_code` and `group_name` of each row's `country_code`. A nameless code stands alone."""
-    groups = aliases.select("country_code", "group_code", "group_name").distinct()
-    grouped = join_lookup(rows, groups, ["country_code"])
-    return grouped.withColumn("group_code", F.coalesce("group_code", "country_code"))
+    """Add the `group_code` and `group_name` of each row's `country_code` or, without one, its `country_name`.
+
+    A code that never came with a name stands alone, and so does a name that never came with a code.
+    """
+    grouped = rows
+    for key in ("country_code", "country_name"):
+        groups = aliases.select(key, F.struct("group_code", "group_name").alias(f"by_{key}")).distinct()
+        grouped = join_lookup(grouped, groups, [key])
+    alone = F.struct(F.col("country_code").alias("group_code"), F.col("country_name").alias("group_name"))
+    group = F.coalesce("by_country_code", "by_country_name", alone)
+    return grouped.withColumn("group", group).select(*rows.columns, "group.*")
 
 
 def product_spelling_map(bronze: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from stonetrade.functions.numeric import round_half_up
 from stonetrade.operators.facts import fob_by
 
 INDEX_PLACES = 4
+MEMBERS = ("country_name", "tariff_desc", "month")
 
 
 @dataclass(frozen=True)
@@ -49,11 +50,19 @@ def index_components(fact: DataFrame, keys: Sequence[str] = ("year",)) -> DataFr
     Buyers count by name and products by description; a null name, description or month is a
     member like any other. Seasonality is the monthly totals' coefficient of variation.
     """
-    members = ("country_name", "tariff_desc", "month")
-    totals = fact.groupingSets([[*keys, member] for member in members], *keys, *members).agg(
-        *(F.when(F.grouping(member) == 0, F.sum("fob_usd")).alias(f"fob_by_{member}") for member in members)
+    return components_of(member_totals(fact, keys), keys)
+
+
+def member_totals(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per `keys`, a row for each buyer, product and month, with its value as `fob_by_<member>`."""
+    return fact.groupingSets([[*keys, member] for member in MEMBERS], *keys, *MEMBERS).agg(
+        *(F.when(F.grouping(member) == 0, F.sum("fob_usd")).alias(f"fob_by_{member}") for member in MEMBERS)
     )
-    by_country, by_product, by_month = (F.col(f"fob_by_{member}") for member in members)
+
+
+def components_of(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`index_components`, from `member_totals`."""
+    by_country, by_product, by_month = (F.col(f"fob_by_{member}") for member in MEMBERS)
     variation = F.coalesce(F.try_divide(F.stddev_samp(by_month), F.avg(by_month)), F.lit(0.0))
     return totals.groupBy(*keys).agg(
         round_half_up(herfindahl(by_country), INDEX_PLACES).alias("hhi_destination"),

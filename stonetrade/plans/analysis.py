@@ -8,6 +8,7 @@ from stonetrade.operators import (
     currency,
     estimates,
     facts,
+    history,
     identities,
     lanes,
     opportunities,
@@ -16,8 +17,8 @@ from stonetrade.operators import (
     reports,
     vulnerability,
 )
-from stonetrade.plans.layers import Layers, open_layers
-from stonetrade.sources import industry
+from stonetrade.plans.layers import open_layers
+from stonetrade.storage.scratch import materialize
 
 
 def latest_year_exports(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -35,10 +36,9 @@ def market_match_by_name(spark: SparkSession, data_dir: str, lake_dir: str | Non
 def merged_destination_ranking(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each year's destination ranking with a renamed, recoded or misspelt country counted as one buyer."""
     layers = open_layers(spark, data_dir, lake_dir)
-    buyers = identities.with_country_group(
-        facts.fob_by(layers.exports, "year", "country_code"), identities.country_alias_groups(layers.bronze_exports)
-    )
-    return facts.destination_ranking(buyers, ["group_code", "group_name"])
+    aliases = materialize(identities.country_alias_groups(layers.bronze_exports))
+    buyers = facts.fob_by(layers.exports, "year", "country_code", "country_name")
+    return facts.destination_ranking(identities.with_country_group(buyers, aliases), ["group_code", "group_name"])
 
 
 def year_to_date_movers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -51,6 +51,12 @@ def vulnerability_components(spark: SparkSession, data_dir: str, lake_dir: str |
     return vulnerability.index_components(open_layers(spark, data_dir, lake_dir).exports)
 
 
+def replay_indicator_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Each year's totals and vulnerability index as they stood after every past load."""
+    layers = open_layers(spark, data_dir, lake_dir)
+    return history.indicator_history(layers.bronze_exports, layers.table("bronze_fx"))
+
+
 def state_vulnerability_index(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each exporting state's vulnerability index per year, with the buyer it depends on most."""
     return vulnerability.state_vulnerability_index(open_layers(spark, data_dir, lake_dir).exports)
@@ -108,24 +114,23 @@ def product_price_trends(spark: SparkSession, data_dir: str, lake_dir: str | Non
 def sector_yearbook(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Exports, mining output, employment and bulletin prices in one row per year."""
     layers = open_layers(spark, data_dir, lake_dir)
-    statistics = industry.SOURCE.decode(layers.table("industry_responses"))
     totals = facts.annual_totals(layers.valued_exports)
-    return reports.sector_yearbook(totals, layers.production, statistics, layers.prices)
+    return reports.sector_yearbook(totals, layers.production, layers.industry, layers.prices)
 
 
-def approx_active_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_lanes(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """About how many state, country and product combinations traded in each month and trailing year."""
-    return estimates.active_lanes(Layers(spark, data_dir).valid_exports)
+    return estimates.active_lanes(open_layers(spark, data_dir, lake_dir).valid_exports)
 
 
-def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_price_quantiles(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Estimates of each tariff code's low, median and high price per kilogram per year."""
-    return estimates.price_quantiles(Layers(spark, data_dir).valid_exports)
+    return estimates.price_quantiles(open_layers(spark, data_dir, lake_dir).valid_exports)
 
 
-def approx_heavy_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_flows(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The country and product pairs that hold at least 0.2% of all export records."""
-    return estimates.heavy_flows(Layers(spark, data_dir).bronze_exports)
+    return estimates.heavy_flows(open_layers(spark, data_dir, lake_dir).bronze_exports)
 
 
 def fact_preview_sample(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

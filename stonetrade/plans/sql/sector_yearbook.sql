@@ -9,7 +9,7 @@ WITH all_years AS (
         (SELECT sum(empregos_diretos)::BIGINT FROM ingest_industry WHERE ano = y.year) AS jobs,
         (
             SELECT sum(fob_usd) / nullif(sum(volume_m2), 0) FROM gold_product_prices
-            WHERE price IS NOT NULL AND starts_with(year_month, y.year::VARCHAR)
+            WHERE price IS NOT NULL AND left(year_month, 4) = y.year::VARCHAR
         ) AS bulletin_price
     FROM all_years y LEFT JOIN gold_annual_totals t ON t.year = y.year
     WHERE y.year IS NOT NULL
