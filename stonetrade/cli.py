@@ -6,16 +6,18 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stonetrade.errors import MissingDataError, RefusedStatementError
+from stonetrade.errors import ChangedInputError, MissingDataError, RefusedStatementError
 from stonetrade.jobs import adhoc, incremental, ingest, refresh
 from stonetrade.operators.quality import batch_summary
+from stonetrade.operators.selection import Selection
 from stonetrade.plans.catalog import named_queries
 from stonetrade.session import build_session
+from stonetrade.sources import USUAL_PERIOD, Period
 from stonetrade.sources.base import read_markets
 from stonetrade.storage.bronze import BronzeStore
 from stonetrade.storage.tables import TableStore
@@ -47,19 +49,29 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("stonetrade").setLevel(logging.INFO)
     try:
         result = args.run(build_session(args.master), args)
-    except (MissingDataError, RefusedStatementError) as error:
+    except (ChangedInputError, MissingDataError, RefusedStatementError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     if args.save:
         result.write.parquet(args.save)
     else:
         result.show(args.rows, truncate=False)
+    if args.command == "ingest" and result.where("status = 'OK'").isEmpty():
+        print("error: no source could be loaded", file=sys.stderr)
+        return 1
     return 0
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the five landed sources into bronze as one batch."""
-    return ingest.ingest_sources(spark, args.landed, args.bronze, args.batch_id, args.ingested_at)
+    return ingest.ingest_sources(spark, args.landed, args.bronze, args.batch_id, args.ingested_at, _period(args))
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add the trade records and quotes of a period that bronze lacks."""
+    bronze = BronzeStore(spark, args.bronze)
+    ingest.backfill(spark, args.landed, bronze, _period(args), ingest.Batch.start(args.batch_id, args.ingested_at))
+    return batch_summary(bronze.lineage())
 
 
 def _import_bronze(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -76,14 +88,13 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Ingest and then refresh."""
     markets = read_markets(spark, args.markets)
-    return refresh.ingest_and_refresh(spark, args.landed, args.lake, markets, args.batch_id, args.ingested_at)
+    load = args.batch_id, args.ingested_at, _period(args)
+    return refresh.ingest_and_refresh(spark, args.landed, args.lake, markets, *load)
 
 
 def _refresh_fact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Apply new bronze batches to the incrementally kept export fact."""
-    bronze = BronzeStore(spark, args.bronze).scan_sources()
-    refresh.require_sources(bronze)
-    return incremental.refresh_fact(TableStore(spark, args.gold), bronze["trade"], bronze["fx"])
+    return incremental.refresh_lake_fact(TableStore(spark, args.gold), BronzeStore(spark, args.bronze))
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -99,6 +110,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return query(spark, args.data, **{name: _option(parameters[name], text) for name, text in args.values})
 
 
+def _period(args: argparse.Namespace) -> Period:
+    return Period(args.first_year, args.last_year, args.first_day)
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -117,6 +132,11 @@ def _literal(text: str) -> Any:
 def _option(parameter: inspect.Parameter, text: str) -> Any:
     if parameter.annotation is datetime:
         return datetime.fromisoformat(text)
+    if parameter.annotation is Period:
+        fields = json.loads(text)
+        return Period(**fields | {"first_day": date.fromisoformat(fields.get("first_day", str(Period.first_day)))})
+    if issubclass(Selection, parameter.annotation):
+        return Selection(**json.loads(text))
     return text if issubclass(str, parameter.annotation) else _literal(text)
 
 
@@ -141,7 +161,11 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--save", metavar="PATH", help="write the whole result to this new Parquet folder")
         return command
 
-    for command in (add("ingest", _ingest, "landed", "bronze"), add("run", _run, "landed", "lake", "markets")):
+    loads = add("ingest", _ingest, "landed", "bronze"), add("backfill", _backfill, "landed", "bronze")
+    for command in (*loads, add("run", _run, "landed", "lake", "markets")):
+        command.add_argument("--first-year", type=int, default=USUAL_PERIOD.first_year, help="of trade records")
+        command.add_argument("--last-year", type=int, default=USUAL_PERIOD.last_year, help="of trade records")
+        command.add_argument("--first-day", type=date.fromisoformat, default=USUAL_PERIOD.first_day, help="of quotes")
         command.add_argument("--batch-id", help="give a retry the same id, and nothing is loaded twice")
         command.add_argument("--ingested-at", type=datetime.fromisoformat, help="by default the current UTC time")
     add("import-bronze", _import_bronze, "data", "bronze")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stonetrade.distributed.ranking import rank_within, top_within
+from stonetrade.distributed.ranking import top_within, with_position
 from stonetrade.functions.months import MONTHS_PER_YEAR, is_calendar_month, month_number
 from stonetrade.functions.numeric import percent, round_half_even, sum_or_zero
 from stonetrade.operators.overview import dimension_values
@@ -42,11 +42,13 @@ def compare_years(
 
 def comparison_totals(fact: DataFrame, base_year: int | None = None, target_year: int | None = None) -> DataFrame:
     """One row: both years' totals and the change, which is 0 percent without a base."""
-    totals = (
-        _in_compared_years(fact, base_year, target_year)
-        .groupBy("base_year", "target_year")
-        .agg(_fob_in("base_year").alias("total_base"), _fob_in("target_year").alias("total_target"))
-    )
+    rows = _in_compared_years(fact, base_year, target_year)
+    sums = _fob_in("base_year").alias("total_base"), _fob_in("target_year").alias("total_target")
+    if base_year is None or target_year is None:
+        totals = rows.groupBy("base_year", "target_year").agg(*sums)
+    else:
+        # Two chosen years have totals even if neither has a row.
+        totals = rows.agg(F.lit(base_year).alias("base_year"), F.lit(target_year).alias("target_year"), *sums)
     base = F.col("total_base")
     change = F.col("total_target") - base
     change_pct = F.when(base > 0, percent(change, base)).otherwise(0.0)
@@ -70,10 +72,10 @@ def format_comparison(comparison: DataFrame) -> DataFrame:
     def millions(column: str) -> Column:
         return round_half_even(F.abs(column) / MILLION, 1)
 
-    return comparison.select(
+    return with_position(comparison, ["dimension"], [F.desc("fob_target"), F.asc_nulls_last("member")]).select(
         "dimension",
         "member",
-        rank_within(["dimension"], F.desc("fob_target"), ["member"]).alias("position"),
+        "position",
         F.format_string("US$ %.1fM", millions("fob_base")).alias("base_text"),
         F.format_string("US$ %.1fM", millions("fob_target")).alias("target_text"),
         F.format_string("%s%.1f%%", sign, F.abs("change_pct")).alias("change_pct_text"),

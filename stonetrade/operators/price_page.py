@@ -7,6 +7,8 @@ from stonetrade.functions.numeric import percent, sum_or_zero
 from stonetrade.operators.prices import latest_upgrading_ratio
 from stonetrade.operators.selection import Filters, apply_filters
 
+SERIES_COLUMNS = ("filter_id", "year_month", "product", "category", "price", "yoy_pct")
+
 
 def filter_price_series(yoy: DataFrame, filters: Filters) -> DataFrame:
     """The named products' rows that each filter chooses. An empty list keeps none."""

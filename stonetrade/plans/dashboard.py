@@ -1,11 +1,20 @@
-"""The figures behind the dashboard's pages, for every saved filter at once."""
+"""The figures behind the dashboard's pages, for every saved filter at once or for one caller's `selection`.
+
+A selection becomes plain predicates, so on a lake it reads only the chosen years.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stonetrade.jobs import refresh, session
 from stonetrade.operators import comparison, facts, opportunities, overview, price_page, prices, reports, vulnerability
-from stonetrade.plans.layers import Layers, open_layers
-from stonetrade.storage.scratch import materialize
+from stonetrade.operators.selection import Selection
+from stonetrade.plans.layers import Layers, open_layers, output_store
+from stonetrade.sources.base import read_bronze_tables, read_table
+from stonetrade.storage.scratch import materialize, scratch_folder
+from stonetrade.storage.tables import TableStore
+
+EXAMPLE_SELECTION = Selection(years=(2020, 2021, 2022), categories=("RAW",), statuses=("UNEXPLORED", "UNDEREXPLORED"))
 
 
 def dashboard_filter_options(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -25,40 +34,52 @@ def overview_default_slice(spark: SparkSession, data_dir: str, lake_dir: str | N
     return facts.export_fact(overview.default_slice(layers.exports), layers.rates)
 
 
-def overview_kpis(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def overview_kpis(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, selection: Selection | None = None
+) -> DataFrame:
     """Each filter's export value and its numbers of countries, products, states and fact rows."""
     layers = open_layers(spark, data_dir, lake_dir)
-    return overview.slice_kpis(layers.dollar_fact, layers.filters)
+    return overview.slice_kpis(layers.dollar_fact, selection or layers.filters)
 
 
-def overview_monthly_trend(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def overview_monthly_trend(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, selection: Selection | None = None
+) -> DataFrame:
     """Each filter's export value month by month."""
     layers = open_layers(spark, data_dir, lake_dir)
-    return overview.monthly_trend(layers.exports, layers.filters)
+    return overview.monthly_trend(layers.exports, selection or layers.filters)
 
 
-def overview_top_countries(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def overview_top_countries(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, selection: Selection | None = None
+) -> DataFrame:
     """Each filter's ten largest buyers."""
     layers = open_layers(spark, data_dir, lake_dir)
-    return overview.top_countries(layers.exports, layers.filters)
+    return overview.top_countries(layers.exports, selection or layers.filters)
 
 
-def overview_product_mix(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def overview_product_mix(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, selection: Selection | None = None
+) -> DataFrame:
     """Each filter's value and share per product."""
     layers = open_layers(spark, data_dir, lake_dir)
-    return overview.product_mix(layers.exports, layers.filters)
+    return overview.product_mix(layers.exports, selection or layers.filters)
 
 
-def overview_state_totals(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def overview_state_totals(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, selection: Selection | None = None
+) -> DataFrame:
     """Each filter's exporting states, ranked by value."""
     layers = open_layers(spark, data_dir, lake_dir)
-    return overview.state_totals(layers.exports, layers.filters)
+    return overview.state_totals(layers.exports, selection or layers.filters)
 
 
-def overview_country_month_matrix(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def overview_country_month_matrix(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, selection: Selection | None = None
+) -> DataFrame:
     """Each filter's heat map of its eight largest buyers by month of the year."""
     layers = open_layers(spark, data_dir, lake_dir)
-    return overview.country_month_pivot(layers.exports, layers.filters)
+    return overview.country_month_pivot(layers.exports, selection or layers.filters)
 
 
 def compare_years(
@@ -74,24 +95,58 @@ def compare_years(
     return comparison.compare_years(open_layers(spark, data_dir, lake_dir).exports, base_year, target_year, dimension)
 
 
-def comparison_totals(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def comparison_totals(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    *,
+    base_year: int | None = None,
+    target_year: int | None = None,
+) -> DataFrame:
     """The totals of the last two years, and the change between them."""
-    return comparison.comparison_totals(open_layers(spark, data_dir, lake_dir).exports)
+    return comparison.comparison_totals(open_layers(spark, data_dir, lake_dir).exports, base_year, target_year)
 
 
-def comparison_leaders(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def comparison_leaders(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    *,
+    base_year: int | None = None,
+    target_year: int | None = None,
+    dimension: str | None = None,
+) -> DataFrame:
     """The latest year's ten largest countries, products, states and months, beside the year before."""
-    return comparison.comparison_leaders(compare_years(spark, data_dir, lake_dir))
+    fact = open_layers(spark, data_dir, lake_dir).exports
+    return comparison.comparison_leaders(comparison.compare_years(fact, base_year, target_year, dimension))
 
 
-def comparison_laggards(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def comparison_laggards(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    *,
+    base_year: int | None = None,
+    target_year: int | None = None,
+    dimension: str | None = None,
+) -> DataFrame:
     """The fifteen countries, products, states and months that did worst between the last two years."""
-    return comparison.comparison_laggards(compare_years(spark, data_dir, lake_dir))
+    fact = open_layers(spark, data_dir, lake_dir).exports
+    return comparison.comparison_laggards(comparison.compare_years(fact, base_year, target_year, dimension))
 
 
-def comparison_report(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def comparison_report(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    *,
+    base_year: int | None = None,
+    target_year: int | None = None,
+    dimension: str | None = None,
+) -> DataFrame:
     """The comparison of the last two years as formatted text."""
-    return comparison.format_comparison(compare_years(spark, data_dir, lake_dir))
+    fact = open_layers(spark, data_dir, lake_dir).exports
+    return comparison.format_comparison(materialize(comparison.compare_years(fact, base_year, target_year, dimension)))
 
 
 def vulnerability_gauge(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -121,39 +176,77 @@ def executive_summary(spark: SparkSession, data_dir: str, lake_dir: str | None =
     )
 
 
-def opportunity_gaps(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def opportunity_gaps(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, selection: Selection | None = None
+) -> DataFrame:
     """Each filter's shortlist of markets, with the distance to an eight percent market share."""
     layers = open_layers(spark, data_dir, lake_dir)
-    return opportunities.opportunity_gaps(layers.radar, layers.filters)
+    return opportunities.opportunity_gaps(layers.radar, selection or layers.filters)
 
 
-def opportunity_counts(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def opportunity_counts(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, selection: Selection | None = None
+) -> DataFrame:
     """How many markets each filter keeps, and how many of them are unexplored or underexplored."""
     layers = open_layers(spark, data_dir, lake_dir)
-    return opportunities.opportunity_counts(layers.radar, layers.filters)
+    return opportunities.opportunity_counts(layers.radar, selection or layers.filters)
 
 
-def price_series(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def price_series(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, selection: Selection | None = None
+) -> DataFrame:
     """The monthly prices of the products that each filter chooses."""
-    series = _series(open_layers(spark, data_dir, lake_dir))
-    return series.select("filter_id", "year_month", "product", "category", "price", "yoy_pct")
+    return _series(open_layers(spark, data_dir, lake_dir), selection).select(*price_page.SERIES_COLUMNS)
 
 
-def price_headline(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def price_headline(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, selection: Selection | None = None
+) -> DataFrame:
     """Each filter's first and latest mean price and the change between them, with the latest upgrading ratio."""
     layers = open_layers(spark, data_dir, lake_dir)
-    return price_page.price_headline(_series(layers), prices.upgrading_ratio(layers.yoy))
+    return price_page.price_headline(_series(layers, selection), prices.upgrading_ratio(layers.yoy))
 
 
-def volume_by_category(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def volume_by_category(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, selection: Selection | None = None
+) -> DataFrame:
     """Each filter's monthly volume of raw and of processed stone."""
-    return price_page.volume_by_category(_series(open_layers(spark, data_dir, lake_dir)))
+    return price_page.volume_by_category(_series(open_layers(spark, data_dir, lake_dir), selection))
 
 
-def annual_price_change(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def annual_price_change(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, *, selection: Selection | None = None
+) -> DataFrame:
     """Each filter's mean year-over-year price change per year."""
-    return price_page.annual_price_change(_series(open_layers(spark, data_dir, lake_dir)))
+    return price_page.annual_price_change(_series(open_layers(spark, data_dir, lake_dir), selection))
+
+
+def dashboard_session(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    *,
+    selection: Selection = EXAMPLE_SELECTION,
+    base_year: int | None = 2019,
+    target_year: int | None = 2022,
+    dimension: str | None = "state",
+    panels_dir: str | None = None,
+) -> DataFrame:
+    """The key figures of all sixteen panels for one caller's choices, from the published tables.
+
+    With `panels_dir`, each panel is also published there in full. Without a lake, one is built first.
+    """
+    if not lake_dir:
+        lake_dir = scratch_folder(spark)
+        stores = (output_store(spark, lake_dir, layer) for layer in ("silver", "gold"))
+        refresh.rebuild(read_bronze_tables(spark, data_dir), read_table(spark, data_dir, "target_markets"), *stores)
+    layers = open_layers(spark, data_dir, lake_dir)
+    choices = selection, base_year, target_year, dimension
+    panels = session.session_panels(layers.dollar_fact, layers.yoy, layers.radar, *choices)
+    if panels_dir:
+        panels = {name: TableStore(spark, panels_dir).publish(name, rows) for name, rows in panels.items()}
+    return session.session_digest(panels)
 
 
-def _series(layers: Layers) -> DataFrame:
-    return price_page.filter_price_series(layers.yoy, layers.filters)
+def _series(layers: Layers, selection: Selection | None) -> DataFrame:
+    return price_page.filter_price_series(layers.yoy, selection or layers.filters)

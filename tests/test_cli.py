@@ -39,3 +39,17 @@ def test_every_query_is_listed_with_what_it_answers(capsys):
     assert cli.main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(named_queries()) and all(line.endswith(".") for line in lines)
+
+
+def test_dashboard_queries_take_one_callers_choices(spark, untidy_dir, tmp_path):
+    def run(name, *options):
+        settings = [f"--set={option}" for option in options]
+        assert cli.main(["query", name, f"--data={untidy_dir}", *settings, f"--save={tmp_path}/{name}"]) == 0
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    top = run("overview_top_countries", """selection={"years": [2020, 2024], "countries": ["Côte d'Or"]}""")
+    assert rows_of(top, "filter_id", "country_name") == [(0, "Côte d'Or")]
+    years = "base_year=2019", "target_year=2021"
+    totals, leaders = run("comparison_totals", *years), run("comparison_leaders", *years, "dimension=state")
+    assert rows_of(totals, "base_year", "target_year") == [(2019, 2021)]
+    assert sum(row.fob_target for row in leaders.collect()) == pytest.approx(totals.first().total_target)

@@ -8,13 +8,14 @@ import pytest
 from stonetrade.plans import sql
 from stonetrade.plans.catalog import named_queries
 from stonetrade.schemas import TABLE_SCHEMAS
+from stonetrade.storage.tables import TableStore
 from tests.comparing import assert_matches_sql, plan_of
 from tests.samples import write_tables
 
 QUERIES = named_queries()
 READING_THE_LAKE = [name for name in sql.names() if "lake_dir" in signature(QUERIES[name]).parameters]
-# The whole run refuses to start without any export batch.
-RUNNING_ON_NOTHING = sorted(set(QUERIES) - {"ingest_and_refresh"})
+# The two whole runs refuse to publish without any export batch.
+RUNNING_ON_NOTHING = sorted(set(QUERIES) - {"ingest_and_refresh", "stream_lake_refresh"})
 # What must not be in a plan: products of whole tables, and Python that is called row by row.
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 # What may only follow an aggregate, since it would put all records of a hot key in one task.
@@ -31,6 +32,12 @@ def passes_on_records(node):
     return gets_records and node.nodeName() != "Aggregate"
 
 
+def assert_scalable(rows):
+    plan = plan_of(rows)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    passes_on_records(rows._jdf.queryExecution().optimizedPlan())
+
+
 def side_by_side(request, check):
     """Run `check(name)` at once for all selected tests that use the fixture; one at a time leaves most cores idle."""
     tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
@@ -41,14 +48,20 @@ def side_by_side(request, check):
 @pytest.fixture(scope="module", params=["sample_dir", "untidy_dir"])
 def checks_from_bronze(request, spark):
     data_dir = request.getfixturevalue(request.param)
+    write = TableStore._write
+
+    def check_and_write(store, name, rows, *arguments, **options):
+        assert_scalable(rows)
+        return write(store, name, rows, *arguments, **options)
 
     def check(name):
         result = QUERIES[name](spark, data_dir)
         assert_matches_sql(result, data_dir, name)
-        assert not [step for step in UNSCALABLE_STEPS if step in plan_of(result)]
-        passes_on_records(result._jdf.queryExecution().optimizedPlan())
+        assert_scalable(result)
 
-    return side_by_side(request, check)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(TableStore, "_write", check_and_write)
+        return side_by_side(request, check)
 
 
 @pytest.fixture(scope="module")
