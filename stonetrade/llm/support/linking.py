@@ -23,7 +23,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stonetrade.distributed.joins import MAX_SALTS
 from stonetrade.llm.kernels import words
 from stonetrade.llm.kernels.arrays import Ragged, binary_rows, running_total
 from stonetrade.llm.kernels.sketches import REGISTER, Banding, Sketcher
@@ -116,7 +115,7 @@ def _housed(members: DataFrame) -> DataFrame:
 
 def _seats_for_leaders(suspects: DataFrame) -> DataFrame:
     seats = suspects.select("block", F.explode(F.array_append("leaders", F.col("item"))).alias("item")).distinct()
-    return seats.select(F.col("block").alias("host"), F.lit(0).alias("turn"), "item", F.col("item").alias("label"))
+    return seats.select("block", "block", "item", "item").toDF("host", "tile", "item", "label")
 
 
 def _unsettled_cells(members: DataFrame, suspects: DataFrame, labels: DataFrame) -> DataFrame:
@@ -127,33 +126,41 @@ def _unsettled_cells(members: DataFrame, suspects: DataFrame, labels: DataFrame)
     camps = placed.groupBy("bucket", "label").agg(
         F.sum("weight").alias("weight"), F.min("block").alias("low"), F.max("block").alias("high"), salts_in_use()
     )
+    # Powers of two, so that buckets of about one size put a stray into the same party.
+    stray_blocks = F.greatest((F.sum("weight") - F.max("weight")) / BLOCK_WEIGHT, F.lit(1.0))
     summary = camps.groupBy("bucket").agg(
+        F.pow(2, F.floor(F.log2(stray_blocks))).cast("long").alias("n_parties"),
         F.max(F.struct("weight", "label"))["label"].alias("main"),
         F.bit_or("salts").alias("salts"),
         ((F.count("*") > 1) & (F.min("low") < F.max("high"))).alias("unsettled"),
     )
     member = F.struct("item", "label", "weight")
     strays = F.collect_list(F.when(F.col("label") != F.col("main"), member)).alias("strays")
-    cells = placed.join(per_salt(summary.where("unsettled")), ["bucket", "salt"]).groupBy("bucket", "load", "block")
-    return cells.agg(F.collect_list(member).alias("residents"), strays)
+    unsettled = placed.join(per_salt(summary.where("unsettled")), ["bucket", "salt"])
+    return unsettled.groupBy("bucket", "n_parties", "block").agg(F.collect_list(member).alias("residents"), strays)
 
 
 def _seats_for_strays(cells: DataFrame) -> DataFrame:
-    """A host block receives all its visitors, from whichever bucket, in `turn`s of about its own weight."""
-    salts = F.least(F.ceil(F.col("load") / (16 * BLOCK_WEIGHT)), F.lit(MAX_SALTS))
-    own_salt, every_salt = F.pmod("block", salts), F.explode(F.sequence(F.lit(0).cast("long"), salts - 1))
-    senders = cells.where(F.size("strays") > 0).select("bucket", "block", "strays", own_salt.alias("salt"))
-    hosts = cells.select("bucket", F.col("block").alias("host"), "residents", every_salt.alias("salt"))
-    visits = senders.join(hosts, ["bucket", "salt"]).where(F.col("block") != F.col("host"))
-    parties = visits.groupBy("host", "block").agg(*(_union(name).alias(name) for name in ("strays", "residents")))
+    """A bucket's strays travel in parties of about a block's weight, which also spread a hot bucket over tasks.
+
+    A host block pools the parties of one number from all its buckets, so that it is sent along
+    once for many strays, and receives them in as many turns as their weight needs.
+    """
+    strays = cells.select("bucket", "n_parties", F.explode("strays").alias("stray"))
+    party = F.pmod(F.xxhash64("stray.item"), "n_parties").alias("party")
+    parties = strays.groupBy("bucket", party).agg(F.collect_list("stray").alias("strays"))
+    hosts = cells.select("bucket", F.col("block").alias("host"), "residents", _each_below("n_parties").alias("party"))
+    visits = hosts.join(parties, ["bucket", "party"]).groupBy("host", "party")
+    pooled = visits.agg(*(_union(name).alias(name) for name in ("strays", "residents")))
     weight = F.aggregate("strays", F.lit(0).cast("long"), lambda total, stray: total + stray["weight"])
-    turn = F.floor(F.sum(weight).over(Window.partitionBy("host").orderBy("block")) / BLOCK_WEIGHT)
-    turns = parties.withColumn("turn", turn).groupBy("host", "turn")
-    return turns.agg(_union(F.concat("strays", "residents")).alias("seated")).select("host", "turn", F.inline("seated"))
+    turns = pooled.withColumn("n_turns", F.ceil(weight / BLOCK_WEIGHT)).withColumn("turn", _each_below("n_turns"))
+    due = F.filter("strays", lambda stray: F.pmod(F.xxhash64("host", stray["item"]), "n_turns") == F.col("turn"))
+    tile = F.xxhash64("host", "party", "turn").alias("tile")
+    return turns.select("host", tile, F.inline_outer(F.array_union("residents", due)))
 
 
 def _verified(seats: DataFrame, suspects: DataFrame, sketcher: Sketcher, among_residents: bool) -> DataFrame:
-    """The links (`left`, `right`) found among the items that are seated together."""
+    """The links (`left`, `right`) found among the items that are seated in one `tile`."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (seat for batch in batches for seat in map(_Seat, *(column.to_pylist() for column in batch.columns)))
@@ -162,8 +169,7 @@ def _verified(seats: DataFrame, suspects: DataFrame, sketcher: Sketcher, among_r
         while found := list(islice(links, _LINKS_PER_BATCH)):
             yield pa.record_batch([pa.array(ends, pa.int64()) for ends in zip(*found)], ["left", "right"])
 
-    placement = {"tile": F.xxhash64("host", "turn"), "visiting": F.col("block") != F.col("host")}
-    seated = seats.join(suspects, "item").withColumns(placement).select(*_Seat._fields)
+    seated = seats.join(suspects, "item").withColumn("visiting", F.col("block") != F.col("host")).select(*_Seat._fields)
     tiled = seated.repartition("tile").sortWithinPartitions("tile", "visiting", "item")
     return tiled.mapInArrow(link, "left long, right long")
 
@@ -213,5 +219,9 @@ def _label() -> Column:
     return F.coalesce("label", "item").alias("label")
 
 
-def _union(arrays: Column | str) -> Column:
+def _each_below(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+
+def _union(arrays: str) -> Column:
     return F.array_distinct(F.flatten(F.collect_list(arrays)))
