@@ -34,8 +34,9 @@ from stonetrade.llm.support.workspace import Workspace
 UNIT_FIELDS = "begin: int, end: int, fingerprint: binary, size: long, sketch: binary"
 
 # An item weighs its shingles plus a fixed share, which bounds both the bytes and the rows of a block.
-BLOCK_WEIGHT = 1 << 17
+BLOCK_WEIGHT = 1 << 18
 _ITEM_WEIGHT = 512
+_BLOCKS_PER_PARTY = 8
 _LINKS_PER_BATCH = 10_000
 
 
@@ -127,9 +128,9 @@ def _unsettled_cells(members: DataFrame, suspects: DataFrame, labels: DataFrame)
         F.sum("weight").alias("weight"), F.min("block").alias("low"), F.max("block").alias("high"), salts_in_use()
     )
     # Powers of two, so that buckets of about one size put a stray into the same party.
-    stray_blocks = F.greatest((F.sum("weight") - F.max("weight")) / BLOCK_WEIGHT, F.lit(1.0))
+    parties = F.greatest((F.sum("weight") - F.max("weight")) / (_BLOCKS_PER_PARTY * BLOCK_WEIGHT), F.lit(1.0))
     summary = camps.groupBy("bucket").agg(
-        F.pow(2, F.floor(F.log2(stray_blocks))).cast("long").alias("n_parties"),
+        F.pow(2, F.floor(F.log2(parties))).cast("long").alias("n_parties"),
         F.max(F.struct("weight", "label"))["label"].alias("main"),
         F.bit_or("salts").alias("salts"),
         ((F.count("*") > 1) & (F.min("low") < F.max("high"))).alias("unsettled"),
@@ -141,7 +142,7 @@ def _unsettled_cells(members: DataFrame, suspects: DataFrame, labels: DataFrame)
 
 
 def _seats_for_strays(cells: DataFrame) -> DataFrame:
-    """A bucket's strays travel in parties of about a block's weight, which also spread a hot bucket over tasks.
+    """A bucket's strays travel in parties of a few blocks' weight, which also spread a hot bucket over tasks.
 
     A host block pools the parties of one number from all its buckets, so that it is sent along
     once for many strays, and receives them in as many turns as their weight needs.
