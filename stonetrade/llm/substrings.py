@@ -16,6 +16,8 @@ from stonetrade.llm.support.linking import UNIT_FIELDS, describe_sets, with_firs
 from stonetrade.llm.support.workspace import Workspace
 
 _SPAN = [*KEY, "begin", "end"]
+# This many cuts make a broadcast of some tens of megabytes. With more, the texts are shuffled to meet them.
+MAX_BROADCAST_CUTS = 500_000
 
 
 def find_repeats(
@@ -63,7 +65,9 @@ def remove_repeats(docs: DataFrame, column: str = "cuts", **options: float) -> D
         shortened = let(text_bytes(), lambda content: _outside(content, cuts))
         return {"text": F.when(cuts.isNull(), F.col("text")).otherwise(shortened), column: F.coalesce(cuts, F.array())}
 
-    return with_findings(docs, find_repeats(docs, **options), columns)
+    repeats = find_repeats(docs, **options)
+    few = repeats.select(F.explode("cuts")).count() <= MAX_BROADCAST_CUTS
+    return with_findings(docs, F.broadcast(repeats) if few else repeats, columns)
 
 
 def drop_repeats(docs: DataFrame, **options: float) -> DataFrame:
