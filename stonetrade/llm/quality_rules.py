@@ -148,7 +148,7 @@ def text_measures(text: Column) -> Column:
             "n_capitals": _matches(text, r"\p{Lu}"),
             "n_exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
             "n_lines": F.size(lines),
-            "n_finished_lines": F.size(F.filter(lines, lambda line: _ending(line).rlike(r"[.!?。][\"'”’»)]*\s*$"))),
+            "n_finished_lines": F.size(F.filter(lines, _is_finished)),
             "n_teaser_lines": F.size(F.filter(lines, _is_teaser)),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
@@ -189,6 +189,10 @@ def _ending(line: Column) -> Column:
     return F.substring(F.rtrim(line), -6, 6)
 
 
+def _is_finished(line: Column) -> Column:
+    return _ending(line).rlike(r"[.!?。][\"'”’»)]*\s*$")
+
+
 def _is_teaser(line: Column) -> Column:
     return F.substring(F.ltrim(line), 1, 2).rlike(r"^[-*•·]\s") | _ending(line).rlike(r"(\.\.\.|…)\s*$")
 

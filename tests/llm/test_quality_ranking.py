@@ -30,7 +30,8 @@ def test_pairs_grow_with_the_labels_and_skip_unusable_ones(spark):
 @pytest.mark.parametrize("labelled", [[], [(1, 1)], [(1, 1), (2, 0), (3, 0), (99, 1)]])
 def test_odd_rows_get_scores_whatever_the_labels(spark, labelled):
     rows = [(1, "Fine words."), (1, "Fine words."), (2, "$$$ " * 200_000), (3, None), (None, "")]
-    scored = classify_quality(documents(spark, rows), spark.createDataFrame(labelled, "doc_id long, quality int")).collect()
+    labels = spark.createDataFrame(labelled, "doc_id long, quality int")
+    scored = classify_quality(documents(spark, rows), labels).collect()
     scores = {row.doc_id: row.score for row in scored}
     assert len(scored) == 5 and all(0 <= score <= 1 for score in scores.values()) and scores[3] == scores[None]
     assert scores[1] > 0.5 > scores[2] if len(labelled) > 1 else len(set(scores.values())) == 1

@@ -1,6 +1,7 @@
 import re
 from collections import Counter
 
+from stonetrade.llm import substrings
 from stonetrade.llm.substrings import drop_repeats, remove_repeats
 from tests.llm.corpora import Writer, assert_extras_survive, documents, first_of_class, shingles_of
 
@@ -56,7 +57,9 @@ def test_cuts_are_those_of_comparing_all_paragraphs_and_runs(spark):
     assert sum(hot in (row.text or "") for row in found if row.doc_id is not None) == 1
 
 
-def test_emptied_documents_go_and_lengths_follow_the_cuts(spark):
+def test_emptied_documents_go_and_lengths_follow_the_cuts(spark, monkeypatch, set_conf):
+    monkeypatch.setattr(substrings, "MAX_BROADCAST_CUTS", 0)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     writer = Writer(6)
     paragraph = writer.words(80)
     # One changed word in the middle leaves no run of 50 words, so only the paragraph test can see this.
