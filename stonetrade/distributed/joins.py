@@ -21,18 +21,20 @@ def join_lookup(
     looks too large is first stored and measured. If it really is, the join is salted, and
     adaptive execution splits whatever skew remains.
     """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    lookup = measured(lookup)
     size = _size_in_bytes(lookup)
-    if size > threshold:
-        lookup = materialize(lookup)
-        size = _size_in_bytes(lookup)
-    if size <= threshold:
+    if size <= _broadcast_threshold(rows):
         return rows.join(F.broadcast(lookup), list(keys), how)
     # The lookup is copied once per salt; the copies should not outweigh the rows.
     salts = MAX_SALTS if rows.isStreaming else min(_size_in_bytes(rows) // (size + 1) + 1, MAX_SALTS)
     return salted_join(rows, lookup, keys, how, salts)
 
 
+def measured(lookup: DataFrame) -> DataFrame:
+    """`lookup` itself if it is surely small enough to broadcast, or else a stored copy, whose size is known."""
+    return lookup if _size_in_bytes(lookup) <= _broadcast_threshold(lookup) else materialize(lookup)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, salts: int) -> DataFrame:
     """A shuffle join that deals the rows of each key out to as many as `salts` tasks."""
     name = "salt"
@@ -51,6 +53,10 @@ def salt(salts: int) -> Column:
     return F.spark_partition_id() % salts
 
 
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _size_in_bytes(rows: DataFrame) -> int:
     """The size that `explain("cost")` shows: measured for a scan, and generous after joins and aggregates."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

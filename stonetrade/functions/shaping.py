@@ -27,3 +27,12 @@ def explode_numbered(rows: DataFrame, array: Column | str, number: str, element:
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def computed_once(summary: DataFrame) -> DataFrame:
+    """An aggregate that several branches of one query can read, while its input is scanned once.
+
+    Spark shares a shuffle only between equal subplans, and would push each branch's own filters
+    and choice of columns below it. Neither passes through a generator.
+    """
+    return summary.select(F.inline(F.array(F.struct("*"))))

@@ -141,9 +141,11 @@ def publish_vulnerability(fact: DataFrame, gold: TableStore) -> DataFrame:
     return reports.index_history(index)
 
 
-def publish_opportunities(fact: DataFrame, markets: DataFrame, gold: TableStore) -> DataFrame:
+def publish_opportunities(
+    fact: DataFrame, markets: DataFrame, gold: TableStore, outline: DataFrame | None = None
+) -> DataFrame:
     """Publish the latest year's exports and the scored markets; return those, the best first."""
-    current = gold.publish("latest_year_exports", opportunities.latest_year_exports(fact))
+    current = gold.publish("latest_year_exports", opportunities.latest_year_exports(fact, outline))
     radar = gold.publish("opportunity_radar", opportunities.opportunity_radar(markets, current))
     return radar.orderBy(F.desc_nulls_last("score"), "market", "country_name")
 

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stonetrade.distributed.joins import join_lookup
+from stonetrade.distributed.joins import join_lookup, measured
 from stonetrade.functions.months import year_month
 from stonetrade.functions.numeric import is_positive, parse_printed_number
+from stonetrade.functions.shaping import computed_once
 
 # A price further than this many standard deviations from its tariff code's mean is an outlier.
 SIGMAS = 3.0
@@ -63,16 +64,21 @@ def price_deviation(sample_deviation: Column, lowest: Column, highest: Column) -
 
 def unit_price_stats(exports: DataFrame, k: float = SIGMAS) -> DataFrame:
     """Per tariff code, the plain mean and sample deviation of the unit price, and the accepted range."""
-    price = unit_price()
-    stats = exports.groupBy("tariff_code").agg(
-        F.count("*").alias("records"),
-        F.avg(price).alias("mean_price"),
-        price_deviation(F.stddev_samp(price), F.min(price), F.max(price)).alias("std_price"),
-    )
+    stats = exports.groupBy("tariff_code").agg(F.count("*").alias("records"), *_mean_and_deviation())
     mean, reach = F.col("mean_price"), k * F.col("std_price")
     return stats.withColumns({"lower_bound": mean - reach, "upper_bound": mean + reach})
 
 
+def price_stats_and_outline(exports: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """From one pass: each tariff code's `mean_price` and `std_price`, and the distinct combinations of other `keys`."""
+    is_outline = F.col("is_outline")
+    # Grouping sets would say the same, but Spark does not share their shuffle between a join and a subquery.
+    twice = exports.withColumn("is_outline", F.stack(F.lit(2), F.lit(False), F.lit(True)))
+    labels = (F.when(is_outline == (key in keys), F.col(key)).alias(key) for key in ("tariff_code", *keys))
+    both = measured(computed_once(twice.groupBy(is_outline, *labels).agg(*_mean_and_deviation())))
+    return both.where(~is_outline).drop("is_outline", *keys), both.where(is_outline).select(*keys)
+
+
 def is_price_outlier(price: Column, mean_price: Column, std_price: Column, k: float = SIGMAS) -> Column:
     """Whether a price is strictly more than `k` deviations from the mean; never null."""
     return F.coalesce((std_price > 0) & (F.abs(price - mean_price) > k * std_price), F.lit(False))
@@ -102,9 +108,9 @@ def flag_price_outliers(exports: DataFrame, stats: DataFrame | None = None, k: f
     )
 
 
-def repair_price_outliers(exports: DataFrame, k: float = SIGMAS) -> DataFrame:
+def repair_price_outliers(exports: DataFrame, k: float = SIGMAS, stats: DataFrame | None = None) -> DataFrame:
     """Value each outlier at its code's mean price. The repair runs once and keeps all rows and weights."""
-    flagged = flag_price_outliers(exports, k=k)
+    flagged = flag_price_outliers(exports, stats, k)
     return flagged.withColumn("fob_usd", F.col("repaired_fob")).select(*exports.columns)
 
 
@@ -131,3 +137,9 @@ def normalize_bulletins(bronze: DataFrame) -> DataFrame:
         parse_printed_number(F.col("volume_m2")).alias("volume_m2"),
         parse_printed_number(F.col("preco_m2_usd")).alias("printed_price"),
     )
+
+
+def _mean_and_deviation() -> list[Column]:
+    price = unit_price()
+    deviation = price_deviation(F.stddev_samp(price), F.min(price), F.max(price))
+    return [F.avg(price).alias("mean_price"), deviation.alias("std_price")]

@@ -17,7 +17,11 @@ _FIGURES = ("fob_base", "fob_target", "change_abs", "change_pct")
 
 
 def compare_years(
-    fact: DataFrame, base_year: int | None = None, target_year: int | None = None, dimension: str | None = None
+    fact: DataFrame,
+    base_year: int | None = None,
+    target_year: int | None = None,
+    dimension: str | None = None,
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Both years' value, and the change, for each member of `dimension` or of all four dimensions.
 
@@ -28,7 +32,7 @@ def compare_years(
     if dimension is not None and dimension not in DIMENSIONS:
         raise ValueError(f"dimension must be one of {DIMENSIONS}, not {dimension!r}")
     members = [F.col(name).cast("string").alias(name) for name in ([dimension] if dimension else DIMENSIONS)]
-    rows = _in_compared_years(fact, base_year, target_year).unpivot(
+    rows = _in_compared_years(fact, base_year, target_year, outline).unpivot(
         ["year", "base_year", "target_year", "fob_usd"], members, "dimension", "member"
     )
     totals = rows.groupBy("dimension", "member", "base_year", "target_year").agg(
@@ -40,9 +44,11 @@ def compare_years(
     return totals.withColumns({"change_abs": change, "change_pct": change_pct})
 
 
-def comparison_totals(fact: DataFrame, base_year: int | None = None, target_year: int | None = None) -> DataFrame:
+def comparison_totals(
+    fact: DataFrame, base_year: int | None = None, target_year: int | None = None, outline: DataFrame | None = None
+) -> DataFrame:
     """One row: both years' totals and the change, which is 0 percent without a base."""
-    rows = _in_compared_years(fact, base_year, target_year)
+    rows = _in_compared_years(fact, base_year, target_year, outline)
     sums = _fob_in("base_year").alias("total_base"), _fob_in("target_year").alias("total_target")
     if base_year is None or target_year is None:
         totals = rows.groupBy("base_year", "target_year").agg(*sums)
@@ -83,11 +89,11 @@ def format_comparison(comparison: DataFrame) -> DataFrame:
     )
 
 
-def year_to_date_movers(fact: DataFrame) -> DataFrame:
+def year_to_date_movers(fact: DataFrame, outline: DataFrame | None = None) -> DataFrame:
     """Each country's latest year so far against the same months a year earlier, with a label for the move."""
     year, month = F.col("year"), F.col("month")
     dated = fact.where(is_calendar_month(year, month))
-    latest = dated.agg(F.max(month_number(year, month))).scalar()
+    latest = (outline or fact).where(is_calendar_month(year, month)).agg(F.max(month_number(year, month))).scalar()
     bounded = dated.withColumn("latest", latest).withColumns(
         {
             "target_year": F.floor(F.col("latest") / MONTHS_PER_YEAR),
@@ -143,9 +149,11 @@ def price_volume_fx_effects(fact: DataFrame) -> DataFrame:
     )
 
 
-def _in_compared_years(fact: DataFrame, base_year: int | None, target_year: int | None) -> DataFrame:
+def _in_compared_years(
+    fact: DataFrame, base_year: int | None, target_year: int | None, outline: DataFrame | None
+) -> DataFrame:
     """The rows of the two years, which are added as `base_year` and `target_year`."""
-    years = dimension_values(fact, "year")
+    years = dimension_values(outline or fact, "year")
     if target_year is None:
         last_two = years.orderBy(F.desc("year")).limit(2)
         found = last_two.agg(F.struct(F.min("year").alias("base"), F.max("year").alias("target"))).scalar()

@@ -1,4 +1,8 @@
-"""The export fact and the gold tables that summarise it."""
+"""The export fact and the gold tables that summarise it.
+
+Some operators first look up which years, months or countries there are. They take an `outline`:
+a smaller table with the same combinations of those, which spares them one reading of the fact.
+"""
 
 from collections.abc import Sequence
 
@@ -37,9 +41,9 @@ def latest_year(rows: DataFrame) -> Column:
     return rows.agg(F.max("year")).scalar()
 
 
-def in_latest_year(rows: DataFrame) -> DataFrame:
+def in_latest_year(rows: DataFrame, outline: DataFrame | None = None) -> DataFrame:
     """The rows of the greatest year, complete or not. On the stored fact this prunes the other years."""
-    return rows.where(F.col("year") == latest_year(rows))
+    return rows.where(F.col("year") == latest_year(outline or rows))
 
 
 def dollar_fact(exports: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stonetrade.functions.months import is_calendar_month, month_label, month_number
+from stonetrade.functions.shaping import computed_once
 from stonetrade.operators.facts import fob_by
 
 LANE = ("state", "country_code", "tariff_code")
@@ -18,11 +19,11 @@ def dated_lane_rows(fact: DataFrame) -> DataFrame:
 
 def lane_spells(fact: DataFrame) -> DataFrame:
     """Each lane's unbroken runs of months with sales, the pause before each, and whether it is still going."""
-    rows = dated_lane_rows(fact)
+    monthly = computed_once(fob_by(dated_lane_rows(fact), *LANE, "month_no"))
     by_lane = Window.partitionBy(*LANE)
     # Along a run, the month and the row number rise together, so their difference names the run.
     spell = F.col("month_no") - F.row_number().over(by_lane.orderBy("month_no"))
-    active = fob_by(rows, *LANE, "month_no").withColumn("spell", spell)
+    active = monthly.withColumn("spell", spell)
     spells = active.groupBy(*LANE, "spell").agg(
         F.min("month_no").alias("first"), F.max("month_no").alias("last"), F.sum("fob_usd").alias("fob_usd")
     )
@@ -34,5 +35,5 @@ def lane_spells(fact: DataFrame) -> DataFrame:
         (last - first + 1).cast("int").alias("months"),
         "fob_usd",
         (first - F.lag(last).over(by_lane.orderBy(first)) - 1).cast("int").alias("idle_before"),
-        (last == rows.agg(F.max("month_no")).scalar()).alias("ongoing"),
+        (last == monthly.agg(F.max("month_no")).scalar()).alias("ongoing"),
     )

@@ -32,9 +32,9 @@ def market_dimension(spark: SparkSession, rows: Iterable[tuple[str, float, float
     return spark.createDataFrame(list(rows), TABLE_SCHEMAS["target_markets"])
 
 
-def latest_year_exports(fact: DataFrame) -> DataFrame:
+def latest_year_exports(fact: DataFrame, outline: DataFrame | None = None) -> DataFrame:
     """Export value per country name in the latest year, even if that year is incomplete."""
-    return fob_by(in_latest_year(fact), "country_name")
+    return fob_by(in_latest_year(fact, outline), "country_name")
 
 
 def match_markets(markets: DataFrame, current: DataFrame, mode: Literal["pattern", "exact"] = "pattern") -> DataFrame:

@@ -42,10 +42,10 @@ def filter_options(*tables: DataFrame) -> DataFrame:
     return with_position(options, ["field"], ["number", "choice"]).drop("number")
 
 
-def default_slice(fact: DataFrame, years: int = 3, countries: int = 5) -> DataFrame:
+def default_slice(fact: DataFrame, years: int = 3, countries: int = 5, outline: DataFrame | None = None) -> DataFrame:
     """The rows that the page opens with: the last few years and the first few countries by name."""
-    last_years = dimension_values(fact, "year").orderBy(F.desc("year")).limit(years)
-    first_countries = dimension_values(fact, "country_name").orderBy("country_name").limit(countries)
+    last_years = dimension_values(outline or fact, "year").orderBy(F.desc("year")).limit(years)
+    first_countries = dimension_values(outline or fact, "country_name").orderBy("country_name").limit(countries)
     in_years = fact.join(F.broadcast(last_years), "year", "left_semi")
     return in_years.join(F.broadcast(first_countries), "country_name", "left_semi").select(*fact.columns)
 

@@ -23,13 +23,13 @@ from stonetrade.storage.scratch import materialize
 
 def latest_year_exports(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """What each country has bought in the latest year: the position from which markets are scored."""
-    return opportunities.latest_year_exports(open_layers(spark, data_dir, lake_dir).exports)
+    return opportunities.latest_year_exports(*open_layers(spark, data_dir, lake_dir).outlined_exports("year"))
 
 
 def market_match_by_name(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The target markets scored once each, on their whole country names in any spelling."""
     layers = open_layers(spark, data_dir, lake_dir)
-    current = opportunities.latest_year_exports(layers.exports)
+    current = opportunities.latest_year_exports(*layers.outlined_exports("year"))
     return opportunities.score_markets_by_name(layers.table("target_markets"), current)
 
 
@@ -43,7 +43,7 @@ def merged_destination_ranking(spark: SparkSession, data_dir: str, lake_dir: str
 
 def year_to_date_movers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Which countries are new, lost, doubled, up or down against the same months of last year."""
-    return comparison.year_to_date_movers(open_layers(spark, data_dir, lake_dir).exports)
+    return comparison.year_to_date_movers(*open_layers(spark, data_dir, lake_dir).outlined_exports("year", "month"))
 
 
 def vulnerability_components(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

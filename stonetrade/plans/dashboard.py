@@ -30,8 +30,9 @@ def dashboard_filter_options(spark: SparkSession, data_dir: str, lake_dir: str |
 def overview_default_slice(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The fact rows that the overview opens with: the last three years and the first five countries by name."""
     layers = open_layers(spark, data_dir, lake_dir)
+    exports, outline = layers.outlined_exports("year", "country_name")
     # Year and country are keys of the fact, so the records can be narrowed before they are grouped.
-    return facts.export_fact(overview.default_slice(layers.exports), layers.rates)
+    return facts.export_fact(overview.default_slice(exports, outline=outline), layers.rates)
 
 
 def overview_kpis(
@@ -92,7 +93,7 @@ def compare_years(
     dimension: str | None = None,
 ) -> DataFrame:
     """Two years' exports, by default the last two, side by side per country, product, state and month."""
-    return comparison.compare_years(open_layers(spark, data_dir, lake_dir).exports, base_year, target_year, dimension)
+    return _compared(open_layers(spark, data_dir, lake_dir), base_year, target_year, dimension)
 
 
 def comparison_totals(
@@ -104,7 +105,8 @@ def comparison_totals(
     target_year: int | None = None,
 ) -> DataFrame:
     """The totals of the last two years, and the change between them."""
-    return comparison.comparison_totals(open_layers(spark, data_dir, lake_dir).exports, base_year, target_year)
+    exports, outline = open_layers(spark, data_dir, lake_dir).outlined_exports("year")
+    return comparison.comparison_totals(exports, base_year, target_year, outline)
 
 
 def comparison_leaders(
@@ -117,8 +119,8 @@ def comparison_leaders(
     dimension: str | None = None,
 ) -> DataFrame:
     """The latest year's ten largest countries, products, states and months, beside the year before."""
-    fact = open_layers(spark, data_dir, lake_dir).exports
-    return comparison.comparison_leaders(comparison.compare_years(fact, base_year, target_year, dimension))
+    compared = _compared(open_layers(spark, data_dir, lake_dir), base_year, target_year, dimension)
+    return comparison.comparison_leaders(compared)
 
 
 def comparison_laggards(
@@ -131,8 +133,8 @@ def comparison_laggards(
     dimension: str | None = None,
 ) -> DataFrame:
     """The fifteen countries, products, states and months that did worst between the last two years."""
-    fact = open_layers(spark, data_dir, lake_dir).exports
-    return comparison.comparison_laggards(comparison.compare_years(fact, base_year, target_year, dimension))
+    compared = _compared(open_layers(spark, data_dir, lake_dir), base_year, target_year, dimension)
+    return comparison.comparison_laggards(compared)
 
 
 def comparison_report(
@@ -145,8 +147,8 @@ def comparison_report(
     dimension: str | None = None,
 ) -> DataFrame:
     """The comparison of the last two years as formatted text."""
-    fact = open_layers(spark, data_dir, lake_dir).exports
-    return comparison.format_comparison(materialize(comparison.compare_years(fact, base_year, target_year, dimension)))
+    compared = _compared(open_layers(spark, data_dir, lake_dir), base_year, target_year, dimension)
+    return comparison.format_comparison(materialize(compared))
 
 
 def vulnerability_gauge(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -166,7 +168,7 @@ def top_destination_shares(spark: SparkSession, data_dir: str, lake_dir: str | N
 
 def executive_summary(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """A one-row briefing on the latest year: value, countries, vulnerability and the three largest buyers."""
-    latest = facts.in_latest_year(open_layers(spark, data_dir, lake_dir).exports)
+    latest = facts.in_latest_year(*open_layers(spark, data_dir, lake_dir).outlined_exports("year"))
     keys = [key for key in facts.FACT_KEYS if key not in ("year_month", "state")]
     # The briefing quotes neither weight nor local currency, so those are not computed.
     unused = dict.fromkeys(("weight_kg", "fob_brl"), F.lit(None).cast("double"))
@@ -204,7 +206,9 @@ def price_headline(
 ) -> DataFrame:
     """Each filter's first and latest mean price and the change between them, with the latest upgrading ratio."""
     layers = open_layers(spark, data_dir, lake_dir)
-    return price_page.price_headline(_series(layers, selection), prices.upgrading_ratio(layers.yoy))
+    priced = layers.for_rereading(layers.yoy.select("year_month", "product", "category", "price"))
+    series = price_page.filter_price_series(priced, selection or layers.filters)
+    return price_page.price_headline(series, prices.upgrading_ratio(priced))
 
 
 def volume_by_category(
@@ -248,5 +252,10 @@ def dashboard_session(
     return session.session_digest(panels)
 
 
+def _compared(layers: Layers, base_year: int | None, target_year: int | None, dimension: str | None) -> DataFrame:
+    exports, outline = layers.outlined_exports("year")
+    return comparison.compare_years(exports, base_year, target_year, dimension, outline)
+
+
 def _series(layers: Layers, selection: Selection | None) -> DataFrame:
     return price_page.filter_price_series(layers.yoy, selection or layers.filters)

@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stonetrade.functions.shaping import computed_once
 from stonetrade.jobs import incremental
 from stonetrade.operators import cleaning, currency, facts, opportunities, prices, vulnerability
 from stonetrade.schemas import BRONZE_TABLES
@@ -46,6 +47,18 @@ class Layers:
         """Repaired exports, at whatever grain is cheapest to read."""
         return cleaning.repair_price_outliers(self.valid_exports)
 
+    def outlined_exports(self, *keys: str) -> tuple[DataFrame, DataFrame]:
+        """`exports`, and an outline that tells which combinations of `keys` they have.
+
+        The outline comes out of the pass that gathers price statistics, so it costs no reading of bronze.
+        """
+        stats, outline = cleaning.price_stats_and_outline(self.valid_exports, keys)
+        return cleaning.repair_price_outliers(self.valid_exports, stats=stats), outline
+
+    def for_rereading(self, rows: DataFrame) -> DataFrame:
+        """Columns of one of these summaries in a form that one query can read several times at little cost."""
+        return computed_once(rows)
+
     @cached_property
     def valued_exports(self) -> DataFrame:
         """`exports` with their value in local currency."""
@@ -69,7 +82,7 @@ class Layers:
 
     @cached_property
     def radar(self) -> DataFrame:
-        current = opportunities.latest_year_exports(self.exports)
+        current = opportunities.latest_year_exports(*self.outlined_exports("year"))
         return opportunities.opportunity_radar(self.table("target_markets"), current)
 
     @cached_property
@@ -122,6 +135,12 @@ class PublishedLayers(Layers):
         stored = self._bronze.scan("industry")
         return super().industry if stored is None else stored
 
+    def outlined_exports(self, *keys: str) -> tuple[DataFrame, DataFrame]:
+        return self.exports, self.exports.select(*keys)
+
+    def for_rereading(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def store(self, layer: str) -> TableStore:
         return output_store(self._spark, self._lake_dir, layer)
 

@@ -91,7 +91,8 @@ def vulnerability_index(spark: SparkSession, data_dir: str, output_dir: str | No
 def opportunity_radar(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The target markets, scored by size, growth, risk and the share still to be won, the best first."""
     layers, gold = Layers(spark, data_dir), output_store(spark, output_dir, "gold")
-    return refresh.publish_opportunities(layers.exports, layers.table("target_markets"), gold)
+    exports, outline = layers.outlined_exports("year")
+    return refresh.publish_opportunities(exports, layers.table("target_markets"), gold, outline)
 
 
 def price_yoy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
