@@ -5,6 +5,7 @@ therefore still told apart, and a finding never lands on a text that it was not
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,9 @@ KEY = ["doc_id", "text_hash"]
 
 # Two million ids with a label make a broadcast of some tens of megabytes.
 MAX_BROADCAST_IDS = 2_000_000
+# A Bloom filter of this many 64-bit words is a smaller broadcast than that, however many ids it stands for.
+BLOOM_WORDS = 1 << 20
+_BITS_PER_ID = 3
 
 Columns = Callable[[Column], Mapping[str, Column]]
 
@@ -94,9 +98,29 @@ def with_excerpts(spans: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add the `text` to narrow rows with a distinct `doc_id`. Texts are shuffled only if the ids are too many."""
-    few = ids.count() <= MAX_BROADCAST_IDS
-    return docs.select("doc_id", "text").join(F.broadcast(ids) if few else ids, "doc_id")
+    """Add the `text` to narrow rows with a distinct `doc_id`.
+
+    Texts are shuffled only if the ids are too many to broadcast, and then only those that `may_be_among` them.
+    """
+    texts = docs.select("doc_id", "text")
+    if ids.count() <= MAX_BROADCAST_IDS:
+        return texts.join(F.broadcast(ids), "doc_id")
+    return may_be_among(texts, ids).join(ids, "doc_id")
+
+
+def may_be_among(docs: DataFrame, ids: DataFrame, words: int = BLOOM_WORDS) -> DataFrame:
+    """Every row of `docs` whose `doc_id` is in `ids`, and a few others, without shuffling `docs`.
+
+    The ids are folded into a Bloom filter, a table of at most `words` rows. With six ids to a word
+    it lets some 2% of the other rows through. An overfull filter lets more through, and loses none.
+    """
+    doc_id, name = F.col("doc_id").try_cast("long"), spare_name(docs)
+    word = F.pmod(F.xxhash64(doc_id), F.lit(words))
+    places = (F.pmod(F.xxhash64(doc_id, F.lit(number)), F.lit(64)).cast("int") for number in range(_BITS_PER_ID))
+    bits = reduce(lambda mask, bit: mask.bitwiseOR(bit), map(_single_bit, places))
+    bloom = ids.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")).select(F.struct("*").alias(name))
+    entry = F.col(name)
+    return docs.join(F.broadcast(bloom), (word == entry["word"]) & (entry["bits"].bitwiseAND(bits) == bits), "semi")
 
 
 def binary_labels(labels: DataFrame, column: str) -> DataFrame:
@@ -105,3 +129,7 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     usable = marked.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
     spread = usable.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("highest"))
     return spread.where(F.col("label") == F.col("highest")).drop("highest")
+
+
+def _single_bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
