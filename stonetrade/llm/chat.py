@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stonetrade.distributed.ranking import top_within
+from stonetrade.functions.shaping import let
 from stonetrade.llm.support.workspace import Workspace
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
 
 _MESSAGE = ["conv_id", "message_id"]
 _BRANCH = ["conv_id", "branch_rank", "leaf_id", "branch_score"]
+_PAGE_CHARS = 256
 
 
 def format_reply_trees(
@@ -73,8 +75,20 @@ def read_turns(formatted: Column) -> Column:
 
 
 def read_loss_texts(formatted: Column, loss_spans: Column) -> Column:
-    """The array of the texts under the loss mask, unescaped."""
-    return F.transform(loss_spans, lambda span: _unescaped(formatted.substr(span["start"] + 1, span["length"])))
+    """The array of the texts under the loss mask, unescaped.
+
+    A code point can only be found by walking a string from its start. The conversation is therefore
+    cut into pages once, and each span walks only those that it lies on.
+    """
+
+    def read(pages: Column, span: Column) -> Column:
+        start, length = span["start"], span["length"]
+        first, last = ((place / _PAGE_CHARS).cast("int") for place in (start, start + length))
+        around = F.array_join(F.transform(F.sequence(first, last), lambda number: F.get(pages, number)), "")
+        return _unescaped(around.substr(start % _PAGE_CHARS + 1, length))
+
+    paged = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}"), 0)
+    return let(paged, lambda pages: F.transform(loss_spans, lambda span: read(pages, span)))
 
 
 def _distinct_messages(messages: DataFrame) -> DataFrame:

@@ -75,3 +75,22 @@ def test_flat_conversations_keep_every_row_in_turn_order(spark):
     flat = spark.createDataFrame([(1, *turn) for turn in turns], "conv_id long, turn long, role string, text string")
     (row,) = formatted(thread_turns(flat))
     assert [turn.text for turn in row.turns] == ["a", "a", "b", long, "last"] and row.loss == [long]
+
+
+def test_spans_are_read_wherever_they_start_and_end(spark):
+    text = "".join(random.Random(4).choices("ab é😀\n\r\u2028", k=1024))
+    spans = [(start, length) for start in range(1025) for length in (0, 1, 255, 256, 700) if start + length <= 1024]
+    masked = spark.createDataFrame([(text, spans), ("", [])], "text string, spans array<struct<start int, length int>>")
+    found = masked.select(read_loss_texts(F.col("text"), F.col("spans"))).collect()
+    assert [texts for (texts,) in found] == [[text[start : start + length] for start, length in spans], []]
+
+
+def test_a_conversation_with_most_of_all_rows_reads_back_whole(spark):
+    turns = spark.range(0, 12_000, 1, 4).select(
+        F.greatest(F.col("id") - 7_999, F.lit(0)).alias("conv_id"),
+        F.col("id").alias("turn"),
+        F.when(F.col("id") % 2 == 0, "user").otherwise("assistant").alias("role"),
+        F.concat(F.col("id").cast("string"), F.lit("é" * 600)).alias("text"),
+    )
+    longest, *others = formatted(thread_turns(turns))
+    assert longest.loss == [f"{turn}{'é' * 600}" for turn in range(1, 8_000, 2)] and len(others) == 4_000
