@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stonetrade.functions.shaping import let
 from stonetrade.llm.kernels import words
 from stonetrade.llm.kernels.arrays import Ragged, binary_rows, running_total
 from stonetrade.llm.kernels.sketches import REGISTER, Banding, Sketcher
@@ -152,12 +153,12 @@ def _seats_for_strays(cells: DataFrame) -> DataFrame:
     parties = strays.groupBy("bucket", party).agg(F.collect_list("stray").alias("strays"))
     hosts = cells.select("bucket", F.col("block").alias("host"), "residents", _each_below("n_parties").alias("party"))
     visits = hosts.join(parties, ["bucket", "party"]).groupBy("host", "party")
-    pooled = visits.agg(*(_union(name).alias(name) for name in ("strays", "residents")))
+    pooled = visits.agg(*(_each_once(F.flatten(F.collect_list(name))).alias(name) for name in ("strays", "residents")))
     weight = F.aggregate("strays", F.lit(0).cast("long"), lambda total, stray: total + stray["weight"])
     turns = pooled.withColumn("n_turns", F.ceil(weight / BLOCK_WEIGHT)).withColumn("turn", _each_below("n_turns"))
     due = F.filter("strays", lambda stray: F.pmod(F.xxhash64("host", stray["item"]), "n_turns") == F.col("turn"))
     tile = F.xxhash64("host", "party", "turn").alias("tile")
-    return turns.select("host", tile, F.inline_outer(F.array_union("residents", due)))
+    return turns.select("host", tile, F.inline_outer(_each_once(F.concat("residents", due))))
 
 
 def _verified(seats: DataFrame, suspects: DataFrame, sketcher: Sketcher, among_residents: bool) -> DataFrame:
@@ -224,5 +225,10 @@ def _each_below(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
 
-def _union(arrays: str) -> Column:
-    return F.array_distinct(F.flatten(F.collect_list(arrays)))
+def _each_once(members: Column) -> Column:
+    """One member per `item`, by sorting. On structs, `array_distinct` compares every pair."""
+
+    def firsts(ordered: Column) -> Column:
+        return F.filter(ordered, lambda member, n: ~member["item"].eqNullSafe(F.get(ordered, n - 1)["item"]))
+
+    return let(F.sort_array(members), firsts)
