@@ -84,10 +84,14 @@ def with_passes(docs: DataFrame, passes: Sequence[Callable[[], Column]], columns
 
 
 def with_excerpts(spans: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add to each span (`KEY`, `begin`, `end`) those bytes of its document, as `excerpt`."""
+    """Add to each stored span (`KEY`, `begin`, `end`) those bytes of its document, as `excerpt`.
+
+    Only the texts that `may_be_among` those with a span are shuffled to meet them.
+    """
     details = [name for name in spans.columns if name not in KEY]
     wanted = spans.groupBy(*KEY).agg(F.collect_list(F.struct(*details)).alias("spans"))
-    texts = docs.select(*key_columns(), text_bytes().alias("content")).join(wanted, KEY).dropDuplicates(KEY)
+    screened = may_be_among(docs.select("doc_id", "text"), spans)
+    texts = screened.select(*key_columns(), text_bytes().alias("content")).join(wanted, KEY).dropDuplicates(KEY)
 
     def cut(content: Column, span: Column) -> Column:
         excerpt = content.substr(span["begin"] + 1, span["end"] - span["begin"])

@@ -83,7 +83,8 @@ def with_first_of_class(units: DataFrame, docs: DataFrame, sketcher: Sketcher, s
 def _components(items: DataFrame, docs: DataFrame, sketcher: Sketcher, space: Workspace) -> DataFrame:
     members = space.store(_shared_buckets(items, sketcher.banding))
     housed = _housed(members).join(items.select("item", *KEY, "begin", "end", "sketch"), "item")
-    suspects = space.store(with_excerpts(housed, docs))
+    with Workspace() as step:
+        suspects = space.store(with_excerpts(step.store(housed), docs))
     links = space.store(_verified(_seats_for_leaders(suspects), suspects, sketcher, among_residents=True))
     labels = components_of(links, space)
     cells = space.store(_unsettled_cells(members, suspects, labels))

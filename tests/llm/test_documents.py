@@ -32,3 +32,11 @@ def test_a_bloom_filter_of_any_size_loses_no_row(spark, ids, words, most_let_thr
 
 def test_no_ids_let_no_row_through(spark, ids):
     assert support.may_be_among(documents(spark, ROWS), ids.limit(0)).collect() == []
+
+
+def test_each_span_gets_one_excerpt_of_its_own_text(spark):
+    docs = documents(spark, [*ROWS, (20, "other words"), (25, "text 25")])
+    keys = docs.where("doc_id IN (5, 20, 25)").select(*support.key_columns()).distinct()
+    found = support.with_excerpts(keys.selectExpr("*", "5 AS begin", "8 AS end"), docs).collect()
+    excerpts = sorted((row.doc_id, row.excerpt.decode()) for row in found)
+    assert excerpts == [(5, ""), (5, "5"), (20, " wo"), (20, "20"), (25, "25")]
