@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stonetrade.functions.shaping import union_all
 from stonetrade.schemas import BRONZE_SCHEMAS
-from stonetrade.storage.files import Location
+from stonetrade.storage.files import Location, TemporaryFolder
 from stonetrade.storage.tables import TableStore
 
 log = logging.getLogger(__name__)
@@ -21,7 +21,7 @@ Batches = Literal["all", "latest"]
 STREAMED_PREFIX = "live_bronze_"
 
 _PARTITION_PREFIX = "batch_id="
-_MARKS = "_complete"
+_MARKS, _DRAFTS, _UNFINISHED = "_complete", "_drafts", "_unfinished"
 
 
 class BronzeStore:
@@ -43,16 +43,25 @@ class BronzeStore:
         """Store each batch in `rows` that is not stored yet, so that a retry adds nothing.
 
         A mark that names the new folders is written last. Whatever a stop leaves of a batch has
-        none, so readers pass it over and the retry replaces it, on an object store as well.
+        none, so readers pass it over and the retry loads it again, on an object store as well.
+        Those remains are not deleted: they are kept under `<source>/_unfinished`.
         """
-        table, marked = self.root / source, self._marked(source)
-        leftovers = {name: (table / name).names() for name in table.names(_PARTITION_PREFIX) if name not in marked}
+        table, run = self.root / source, uuid.uuid4().hex
         new_rows = rows.where(~F.col("batch_id").isin(self.batch_ids(source)))
-        writer = new_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("batch_id").parquet(table.path)
-        untouched = marked | {name for name, files in leftovers.items() if (table / name).names() == files}
-        if written := [name for name in table.names(_PARTITION_PREFIX) if name not in untouched]:
-            (table / f"{_MARKS}/{uuid.uuid4().hex}.json").create_text(json.dumps(written))
+        workplace = TemporaryFolder(self.spark, (table / _DRAFTS).path)
+        try:
+            draft = workplace / "batches"
+            new_rows.write.parquet(draft.path, partitionBy="batch_id")
+            written = draft.names(_PARTITION_PREFIX)
+            for name in written:
+                if (table / name).exists():
+                    log.warning("%s: keeping the remains of %s under %s/%s", source, name, _UNFINISHED, run)
+                    (table / name).move_to(table / f"{_UNFINISHED}/{run}/{name}")
+                (draft / name).move_to(table / name)
+        finally:
+            workplace.remove()
+        if written:
+            (table / f"{_MARKS}/{run}.json").create_text(json.dumps(written))
 
     def scan(self, source: str, batches: Batches = "all") -> DataFrame | None:
         """All rows of a source, the streamed ones included, or those of its newest batch; None if it has none.

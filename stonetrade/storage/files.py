@@ -55,8 +55,13 @@ class Location:
         """Have `write` fill a draft path and then move that here, so that readers see all of it or nothing."""
         draft = Location(self._spark, f"{self.path}.draft-{uuid.uuid4().hex}")
         write(draft.path)
-        if self.exists() or not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
-            raise OSError(f"could not create {self.path}")
+        draft.move_to(self)
+
+    def move_to(self, target: "Location") -> None:
+        """Give this file or folder another path on the same file system. Nothing that is there is ever replaced."""
+        self._file_system.mkdirs(target._hadoop_path.getParent())
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not create {target.path}")
 
     def create_text(self, text: str) -> None:
         """Create a small text file in one step."""

@@ -63,6 +63,17 @@ def test_a_batch_without_its_mark_is_not_read_and_is_loaded_again(spark, tmp_pat
     assert rows_of(bronze.scan("trade"), "metric_fob") == [(4,)]
     bronze.append("trade", frame("bronze_exports", [export(1.0), export(2.0)]))
     assert rows_of(bronze.scan("trade"), "metric_fob") == [(1,), (2,), (4,)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "trade")), "metric_fob") == [(1,), (2,), (4,)]
+
+
+def test_loading_a_batch_again_destroys_no_file_of_the_earlier_try(spark, tmp_path):
+    def contents():
+        return {file.name: file.read_bytes() for file in tmp_path.rglob("*.parquet")}
+
+    frame("bronze_exports", [export(1.0)]).write.partitionBy("batch_id").parquet(str(tmp_path / "trade"))
+    earlier = contents()
+    BronzeStore(spark, str(tmp_path)).append("trade", frame("bronze_exports", [export(2.0)]))
+    assert earlier and earlier.items() < contents().items()
 
 
 def test_a_backfill_adds_exactly_what_a_wider_load_has_more(spark, sample_dir, tmp_path):
