@@ -27,6 +27,8 @@ HEALTH_TABLE = "fetch_health"
 # The attempt log is partitioned by ranges of request ids, which wrap around to bound the number of folders.
 _REQUESTS_PER_RANGE = 1 << 14
 _RANGES = 1 << 12
+# Old deliveries are compacted into one partition per this many. Stored tables depend on the number.
+DELIVERIES_PER_BLOCK = 64
 
 
 def load_trade_responses(
@@ -34,7 +36,8 @@ def load_trade_responses(
 ) -> StreamingQuery:
     """Keep a bronze table that holds the records of each request's usable attempt with the lowest number.
 
-    Each `delivery` adds a partition. An older one is rewritten only if one of its requests is replaced.
+    Each `delivery` adds a partition. An older one is rewritten if one of its requests is replaced,
+    and once when it is compacted with its neighbours, which then all bear the first one's number.
     """
     return target.each_delivery(TRADE_TABLE, responses, partial(_load_delivery, target.store), after_each=after_each)
 
@@ -82,12 +85,26 @@ def _load_delivery(store: TableStore, responses: DataFrame, notes: Notes) -> Non
 
         batch = Batch.start()
         records = stamp_lineage(trade.decode_trade_json(winners), trade.SOURCE.name, batch.batch_id, batch.ingested_at)
+        _store_records(store, records, replaced, notes)
 
-        def replace_requests(stored: DataFrame, new_records: DataFrame) -> DataFrame:
-            return stored.join(replaced, "request_id", "left_anti").unionByName(new_records)
 
-        new_records = records.withColumn("delivery", F.lit(notes["delivery"]))
-        store.merge(TRADE_TABLE, new_records, replace_requests, "delivery", notes, touching=replaced)
+def _store_records(store: TableStore, records: DataFrame, replaced: DataFrame, notes: Notes) -> None:
+    """Add a delivery's records, withdraw those of the `replaced` requests, and compact a block if one is due.
+
+    A block waits until the next one is full as well, since most replacements follow soon after what they replace.
+    """
+    number, delivery = notes["delivery"], F.col("delivery")
+    compacted_below = max(number // DELIVERIES_PER_BLOCK - 1, 0) * DELIVERIES_PER_BLOCK
+    partition = F.when(delivery < compacted_below, delivery - delivery % DELIVERIES_PER_BLOCK).otherwise(delivery)
+    touched = replaced.select(F.explode(F.array(delivery, partition)).alias("delivery"))
+    if compacted_below and number % DELIVERIES_PER_BLOCK == 0:
+        touched = touched.union(store.spark.range(compacted_below - DELIVERIES_PER_BLOCK, compacted_below))
+
+    def combine(stored: DataFrame, new_records: DataFrame) -> DataFrame:
+        remaining = stored.join(replaced, "request_id", "left_anti")
+        return remaining.withColumn("delivery", partition).unionByName(new_records)
+
+    store.merge(TRADE_TABLE, records.withColumn("delivery", F.lit(number)), combine, "delivery", notes, touched)
 
 
 def _log_attempts(store: TableStore, arrived: DataFrame, delivery: int) -> DataFrame:

@@ -89,6 +89,23 @@ def test_new_requests_and_copies_leave_stored_trade_files_alone(spark, tmp_path,
     assert set(first.inputFiles()) < set(later.inputFiles())
 
 
+def test_old_deliveries_are_compacted_and_their_requests_can_still_be_replaced(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landed, "DELIVERIES_PER_BLOCK", 2)
+    streamed = BronzeStore(spark, f"{tmp_path}/out/bronze").streamed
+
+    def deliver(request_id, number):
+        add_file(tmp_path / "inbox", "trade_responses", [attempt(request_id, number, trade_body(trade_record()))])
+        streams.stream_trade_ingest(spark, str(tmp_path / "inbox"), str(tmp_path / "out"))
+        return rows_of(streamed.read(landed.TRADE_TABLE), "request_id", "attempt", "delivery")
+
+    for request_id in range(4):
+        deliver(request_id, 2)
+    assert deliver(4, 2) == [(0, 2, 0), (1, 2, 0), (2, 2, 2), (3, 2, 3), (4, 2, 4)]
+    assert len(streamed.commit(landed.TRADE_TABLE).folders) == 4
+    forget_last_delivery(tmp_path / "out")
+    assert deliver(1, 1) == [(0, 2, 0), (1, 1, 5), (2, 2, 2), (3, 2, 3), (4, 2, 4)]
+
+
 def test_a_stream_can_follow_the_bronze_layer(spark, store, tmp_path):
     bronze = BronzeStore(spark, str(tmp_path / "bronze"))
     for batch_id, fob in (("002", 30.0), ("003", 70.0), ("001", 5.0)):
