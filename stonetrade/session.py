@@ -1,8 +1,9 @@
-"""The Spark session that the command line starts."""
+"""The Spark session that the command line starts, and sessions that keep their settings to themselves."""
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -34,3 +35,13 @@ def private_session(spark: SparkSession, settings: Mapping[str, str] | None = No
         if inherited.get(name) != value:
             session.conf.set(name, value)
     return session
+
+
+def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows or stream, to be run with the settings of another session."""
+    view = f"handed_over_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stonetrade.session import in_session
 from stonetrade.storage.files import TemporaryFolder
 
 _SETUP_LOCK = threading.Lock()
@@ -33,26 +34,26 @@ def scratch_folder(spark: SparkSession) -> str:
     return TemporaryFolder(spark, scratch_root(spark)).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, writer: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once, into a scratch table, and return a scan of that table.
 
     This cuts the lineage like `checkpoint()`, and also keeps column pruning and tells the
-    planner the true size of the result.
+    planner the true size of the result. With a `writer`, the rows are computed under that session's settings.
     """
-    return _write_and_scan(rows, scratch_folder(rows.sparkSession))
+    return _write_and_scan(rows, scratch_folder(rows.sparkSession), writer)
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, writer: SparkSession | None = None) -> Iterator[DataFrame]:
     """As `materialize`, but the table goes when the block ends, so that an endless stream does not pile them up."""
     folder = TemporaryFolder(rows.sparkSession, scratch_root(rows.sparkSession))
     try:
-        yield _write_and_scan(rows, folder.path)
+        yield _write_and_scan(rows, folder.path, writer)
     finally:
         folder.remove()
 
 
-def _write_and_scan(rows: DataFrame, folder: str) -> DataFrame:
+def _write_and_scan(rows: DataFrame, folder: str, writer: SparkSession | None) -> DataFrame:
     path = f"{folder}/rows"
-    rows.write.parquet(path)
+    (in_session(rows, writer) if writer else rows).write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,6 +1,5 @@
 """Writing streams to published tables exactly once."""
 
-import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -8,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stonetrade.session import private_session
+from stonetrade.session import in_session, private_session
 from stonetrade.storage.scratch import materialized
 from stonetrade.storage.tables import TableStore
 
@@ -113,9 +112,4 @@ def _with_state(totals: DataFrame, partitions: int, settings: Mapping[str, str])
     session's shuffle partitions, which are sized for the largest batch table.
     """
     session = private_session(totals.sparkSession, {"spark.sql.shuffle.partitions": str(partitions), **settings})
-    view = f"stream_{uuid.uuid4().hex}"
-    totals.createGlobalTempView(view)
-    try:
-        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        session.catalog.dropGlobalTempView(view)
+    return in_session(totals, session)
