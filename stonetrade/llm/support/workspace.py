@@ -1,35 +1,32 @@
 """The tables between the steps of an operator, in the shared folder that `spark.checkpoint.dir` names."""
 
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stonetrade.session import private_session
 from stonetrade.storage.scratch import materialize, materialized
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Once a step is written its shuffle files are of no use, so they need not wait for a garbage collection.
+_RELEASING_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class Workspace(ExitStack):
-    """A block whose steps are each computed once and written, so that a lost executor costs one step at most."""
+    """A block whose steps are each computed once and written, so that a lost executor costs one step at most.
+
+    The steps run in a session of the block's own, which leaves the caller's settings alone.
+    """
+
+    _writer: SparkSession | None = None
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write a table that is removed when the block ends."""
-        with _releasing_shuffles(rows.sparkSession):
-            return self.enter_context(materialized(rows))
+        return self.enter_context(materialized(rows, self._writer_for(rows)))
 
     def result(self, rows: DataFrame) -> DataFrame:
         """Write a table that outlives the block, and lasts as long as the application."""
-        with _releasing_shuffles(rows.sparkSession):
-            return materialize(rows)
-
-
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Once a step is written its shuffle files are of no use, so they need not wait for a garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        return materialize(rows, self._writer_for(rows))
+
+    def _writer_for(self, rows: DataFrame) -> SparkSession:
+        self._writer = self._writer or private_session(rows.sparkSession, _RELEASING_SHUFFLES)
+        return self._writer
