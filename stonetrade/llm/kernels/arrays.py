@@ -3,10 +3,11 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The increment and the multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -73,6 +74,12 @@ def ranges(firsts: np.ndarray, sizes: np.ndarray) -> Ragged:
     return Ragged(np.arange(bounds[-1]) + np.repeat(firsts - bounds[:-1], sizes), bounds)
 
 
+def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive runs of places whose `weights`, the first of each run aside, add up to less than `limit`."""
+    parts = np.cumsum(weights, dtype=np.int64) // limit
+    return starmap(slice, pairwise([*np.flatnonzero(np.diff(parts, prepend=-1)).tolist(), len(weights)]))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of unsigned 64-bit values."""
     mixed = values ^ (values >> np.uint64(30))
@@ -97,6 +104,11 @@ def binary_parts(array: pa.Array) -> Ragged:
     return Ragged(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
 
+def list_parts(array: pa.Array | pa.ChunkedArray) -> Ragged:
+    """The numbers of an Arrow list array without nulls."""
+    return Ragged(pc.list_flatten(array).to_numpy(), running_total(pc.list_value_length(array).to_numpy()))
+
+
 def binary_array(lists: Ragged) -> pa.Array:
     """Each list's memory as one binary value."""
     offsets = (lists.bounds * lists.values.itemsize).astype(np.int32)

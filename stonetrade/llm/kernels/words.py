@@ -14,7 +14,7 @@ _SPACE = ord(" ")
 _LOWER_CASE = bytes(range(256)).lower()
 # Byte maps that lower A-Z and turn whatever parts two words into a space.
 _SPLIT_AT_BLANKS = bytes(_SPACE if 9 <= byte <= 13 else byte for byte in _LOWER_CASE)
-_SPLIT_AT_PUNCTUATION = bytes(byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in _LOWER_CASE)
+SPLIT_AT_PUNCTUATION = bytes(byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in _LOWER_CASE)
 # The Latin-1, general and CJK punctuation blocks.
 _WIDE_PUNCTUATION = re.compile("[\u0080-\u00bf\u2000-\u206f\u3000-\u303f]")
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -63,9 +63,14 @@ def blank_separated(texts: Sequence[bytes]) -> Words:
     return _split(texts, _SPLIT_AT_BLANKS)
 
 
+def alphanumeric(texts: Sequence[bytes]) -> Words:
+    """The runs of ASCII letters and digits and of non-ASCII characters, with A-Z lowered."""
+    return _split(texts, SPLIT_AT_PUNCTUATION)
+
+
 def folded(texts: Sequence[bytes]) -> Words:
     """The runs of letters and digits, in a form that ignores letter case and Unicode variants."""
-    return _split([text if text.isascii() else _fold(text) for text in texts], _SPLIT_AT_PUNCTUATION)
+    return alphanumeric([text if text.isascii() else _fold(text) for text in texts])
 
 
 def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:

@@ -2,17 +2,16 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 import stonetrade
+from stonetrade.llm.kernels.arrays import portions
 from stonetrade.storage.files import Location
 from stonetrade.storage.scratch import scratch_folder
 
@@ -42,11 +41,12 @@ def kernel_column(
 
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive parts of about `size` bytes or list elements. No value is ever cut."""
-    lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
-    # Even an empty value costs a row of output.
-    parts = np.cumsum(lengths.to_numpy() + 64, dtype=np.int64) // size
-    for begin, end in pairwise([*np.flatnonzero(np.diff(parts, prepend=-1)), len(values)]):
-        yield values.slice(begin, end - begin)
+    return (values[part] for part in _parts(values, size))
+
+
+def row_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, parted as `slices` parts one of their columns."""
+    return (batch[part] for batch in batches for part in _parts(batch[column], size))
 
 
 def supply_executors(spark: SparkSession) -> None:
@@ -63,3 +63,9 @@ def supply_executors(spark: SparkSession) -> None:
     file.create_bytes(content.getvalue())
     spark.sparkContext.addPyFile(file.path)
     _supplied_applications.add(application)
+
+
+def _parts(values: pa.Array, size: int) -> Iterator[slice]:
+    lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+    # Even an empty value costs a row of output.
+    return portions(lengths.to_numpy() + 64, size)
