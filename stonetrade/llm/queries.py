@@ -10,7 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stonetrade.llm import bpe, decontamination, licenses, near_duplicates, quality_ranking, quality_rules, substrings
+from stonetrade.llm.kernels import identifiers
+from stonetrade.llm.lexical_search import search_documents
 from stonetrade.llm.license_signatures import SIGNATURES
+from stonetrade.llm.personal_data import find_personal_data, fit_tagger
+from stonetrade.llm.personal_data_seeds import seed_examples
 from stonetrade.llm.toxicity import fit_toxicity, score_toxicity
 
 # The wordings whose places `license_report` counts, whatever longer statement they are part of.
@@ -44,6 +48,32 @@ SELECT doc_id, n AS n_shingles, min(reached) AS component_id, doc_id = min(reach
 FROM sizes JOIN reachable USING (doc_id) GROUP BY doc_id, n
 """
 
+# What `benchmark_search_results` returns, in DuckDB SQL that lists every term of every document.
+BENCHMARK_SEARCH_RESULTS_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents
+), terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), counts AS (
+    SELECT id AS doc_id, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df,
+        sum(count(*)) OVER (PARTITION BY id) AS n
+    FROM terms WHERE NOT is_item GROUP BY id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS documents, sum(tf) AS all_terms FROM counts
+), scores AS (
+    SELECT id AS item_id, doc_id, sum(
+        floor(1000 * ln((2 * documents + 2) / (2 * df + 1)))::BIGINT
+        * ((1000000000 * tf) // (1000 * tf + 8 * (10 + (90 * n * documents) // all_terms))))::BIGINT AS score
+    FROM (SELECT DISTINCT id, term FROM terms WHERE is_item AND id IS NOT NULL) JOIN counts USING (term), corpus
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -123,6 +153,27 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*_prediction(F.col("toxicity"), 0.5), log_ratio.alias("log_ratio_per_token"))
 
 
+def benchmark_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    return search_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with the counts and a checksum of those that patterns settle."""
+    docs = read_table(spark, data_dir, "documents")
+    found = find_personal_data(docs, fit_tagger(seed_examples(docs)))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def written(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    counts = (F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in identifiers.KINDS)
+    checksum = F.sha2(written(of_kinds(*identifiers.KINDS)), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, checksum, written("spans").alias("spans"))
+
+
 def _held_out() -> Column:
     """A fixed fifth of the documents, whose labels are kept for measuring accuracy."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from stonetrade.llm import queries
 from tests.llm.test_licenses import license_words
+from tests.llm.test_personal_data import plain_matches
 from tests.llm.test_quality_rules import plain_measures
 from tests.llm.test_substrings import brute_force_cuts, without
 
@@ -28,11 +29,13 @@ def texts(larger_dir):
     return column_by_id(larger_dir, "documents", "text")
 
 
-def test_near_duplicate_classes_match_their_sql(spark, larger_dir):
+@pytest.mark.parametrize("name", ["near_duplicate_classes", "benchmark_search_results"])
+def test_a_query_matches_its_sql(spark, larger_dir, name):
     connection = duckdb.connect()
-    connection.register("documents", pq.read_table(f"{larger_dir}/documents.parquet"))
-    expected = connection.sql(queries.NEAR_DUPLICATE_CLASSES_SQL)
-    found = queries.near_duplicate_classes(spark, larger_dir)
+    for table in ("documents", "benchmark"):
+        connection.register(table, pq.read_table(f"{larger_dir}/{table}.parquet"))
+    expected = connection.sql(getattr(queries, f"{name.upper()}_SQL"))
+    found = getattr(queries, name)(spark, larger_dir)
     assert found.columns == expected.columns and sorted(found.collect()) == sorted(expected.fetchall())
 
 
@@ -107,3 +110,14 @@ def test_classifiers_predict_held_out_labels_without_reading_them(spark, larger_
     pq.write_table(pa.table({"doc_id": list(labels), column: flipped}), tmp_path / "labels.parquet")
     again = sorted(query(spark, str(tmp_path)).collect())
     assert [row.score for row in again] == pytest.approx([row.score for row in rows])
+
+
+def test_the_personal_data_report_has_every_pattern_match_and_few_false_names(spark, larger_dir, texts):
+    rows = queries.personal_data_report(spark, larger_dir).collect()
+    assert len(rows) == len(texts) and np.mean(["person" in row.spans for row in rows]) < 0.01
+    for row in rows:
+        matches = plain_matches(texts[row.doc_id])
+        written = [f"{kind}:{start}:{end}" for kind, start, end in matches]
+        counts = [sum(kind == wanted for kind, _, _ in matches) for wanted in ("email", "ip", "card", "phone")]
+        assert row[1:6] == (*counts, hashlib.sha256(",".join(written).encode()).hexdigest())
+        assert [span for span in row.spans.split(",") if span in written] == written
