@@ -1,82 +1,177 @@
-"""Documents that quote a benchmark item, word for word or with a few words changed."""
+"""Documents that quote a benchmark item, word for word or with a few words changed.
 
-import math
-from functools import partial
+1. Tasks embed the items' windows by random walks (`kernels/cgk.py`), and write the sampled keys as an index table.
+2. One scan embeds the windows of all texts, and stores the *suspects*: texts with a key that passes the index's filter.
+3. Those keys are joined with the index, which tells where in a suspect which item may stand.
+4. The exact edit distance settles each such place.
+
+The benchmark is never collected or broadcast whole, so its size adds no pass over the corpus.
+"""
+
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stonetrade.llm.kernels import words
-from stonetrade.llm.kernels.arrays import Ragged, list_array, running_total, struct_array
-from stonetrade.llm.kernels.cgk import WINDOW_SIZES, PassageIndex
-from stonetrade.llm.support.batches import kernel_column
-from stonetrade.llm.support.documents import spare_name, text_bytes, with_passes
+from stonetrade.distributed.joins import join_lookup
+from stonetrade.llm.kernels import cgk, words
+from stonetrade.llm.kernels.arrays import Ragged, binary_array, binary_parts, list_array, struct_array
+from stonetrade.llm.kernels.key_filter import KeyFilter
+from stonetrade.llm.support.batches import kernel_column, row_slices
+from stonetrade.llm.support.documents import KEY, key_columns, spare_name, text_bytes, with_findings
+from stonetrade.llm.support.key_filters import FILTER_BYTES, key_filter
+from stonetrade.llm.support.searching import lent
+from stonetrade.llm.support.workspace import Workspace
 
-_LEAKS = "array<struct<item_id: long, edits: long, first_word: long, last_word: long>>"
+# Texts travel as the 64-bit hashes of their words.
+_WORD_BYTES = 8
+# The places where an item may start are checked together if they fall into one stretch of this many words.
+_STRETCH_WORDS = 512
 
 
-def find_leaks(
+def locate_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     edit_rate: float = 0.15,
     recall: float = 0.99,
-    min_words: int = 6,
-    shard_bytes: int = 2_000_000,
-    column: str = "leaks",
+    min_words: int = 4,
+    filter_bytes: int = FILTER_BYTES,
 ) -> DataFrame:
-    """Every row of `docs`, with the items (`item_id`, `text`) of `benchmark` that it holds, as `column`.
+    """`doc_id`, `text_hash` and `leaks` of each document that holds items (`item_id`, `text`) of `benchmark`.
 
     A document holds an item if some run of its words is within `edit_rate` times the item's length
-    in word insertions, deletions and replacements. Letter case and punctuation do not count. Each
-    leak gives the `item_id`, the fewest `edits`, and the `first_word` and `last_word` (from 0) of
-    the earliest run with that few. Leaks are sorted by item.
+    in word insertions, deletions and replacements. Letter case and punctuation do not count, and in
+    scripts without spaces each character is a word. Each leak gives the `item_id`, the fewest
+    `edits`, and the `first_word` and `last_word` (from 0) of the earliest run with that few.
 
-    Item-sized windows of the whole text are embedded by random walks and looked up by sampled
-    steps. The walks are repeated until a passage at the edit limit is found with the chance
-    `recall`; a verbatim one always is. The exact edit distance confirms every leak.
+    Items of every length are searched. Clean texts hold the shortest ones by chance, so a leak is
+    only `conclusive` if its item has `min_words` words or is the whole text. Leaks are sorted by item.
 
-    The benchmark is broadcast in shards of about `shard_bytes` of text, each of which takes one
-    pass over the documents. With one shard, nothing is shuffled.
+    The walks are repeated until a passage at the edit limit is found with the chance `recall`; a
+    verbatim one always is. Tasks get two filters of at most `filter_bytes` each. If a benchmark
+    overfills them, more keys are joined, with the same result.
 
-    Items without an id, or of fewer than `min_words` words, which clean texts hold by chance, are
-    ignored. Repeated items count once. A null or empty text has no leaks, nor has any text if the
-    benchmark is empty.
+    Items without an id or a word cannot be found, and repeated items count once. A null or empty
+    text has no leaks, and one of any length is searched whole. If either table is empty, so is the result.
     """
-    if not (0 <= edit_rate < 1 and 0 < recall < 1 and min_words >= WINDOW_SIZES[0]):
-        raise ValueError(f"edit_rate and recall must be fractions below 1, and min_words at least {WINDOW_SIZES[0]}")
-    items = benchmark.select(F.col("item_id").cast("long"), text_bytes().alias("text")).dropna()
-    size = items.agg(F.sum(F.length("text") + 8)).first()[0] or 1
-    shards = math.ceil(size / shard_bytes)
-
-    def search(shard: int) -> Column:
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).distinct()
-        return _leaks_of(part, edit_rate, recall, min_words)
-
-    passes = [partial(search, shard) for shard in range(shards)]
-    return with_passes(docs, passes, lambda leaks: {column: F.sort_array(leaks)})
+    if not (0 <= edit_rate < 1 and 0 < recall < 1):
+        raise ValueError("edit_rate and recall must be fractions below 1")
+    with Workspace() as space:
+        items = space.store(_described_items(benchmark, edit_rate))
+        passages = space.store(items.drop("item_id").distinct())
+        schemes = _schemes(passages, recall)
+        index = space.store(_index(passages, schemes))
+        filters = [key_filter(keys, "key", filter_bytes) for keys in (space.store(_triples(passages)), index)]
+        suspects = _suspects(docs, schemes, filters, space)
+        runs = _verified(space.store(_stretches(suspects, index)), suspects, passages)
+        conclusive = (F.col("n_words") >= F.least(F.lit(min_words), "text_words")).alias("conclusive")
+        leak = F.struct("item_id", "edits", "first_word", "last_word", conclusive)
+        named = join_lookup(runs, items.select("passage", "item_id", "n_words"), ["passage"], "inner")
+        return space.result(named.groupBy(*KEY).agg(F.sort_array(F.collect_list(leak)).alias("leaks")))
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, column: str = "leaks", **options: float) -> DataFrame:
+    """Every row of `docs` with its leaks from `locate_leaks`, perhaps none. An input `column` is replaced."""
+    found = locate_leaks(docs, benchmark, **options)
+    return with_findings(docs, found, lambda row: {column: F.coalesce(row["leaks"], F.array())}, F.size("leaks"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
-    """The rows of `docs` in which `find_leaks` finds nothing, unchanged."""
+    """The rows of `docs` in which `locate_leaks` finds nothing conclusive, unchanged."""
     name = spare_name(docs)
-    return find_leaks(docs, benchmark, column=name, **options).where(F.size(name) == 0).drop(name)
+    return find_leaks(docs, benchmark, name, **options).where(~F.array_contains(f"{name}.conclusive", True)).drop(name)
+
+
+def _described_items(benchmark: DataFrame, edit_rate: float) -> DataFrame:
+    """Each distinct item, with a `passage` number that is the same for items of the same words."""
+
+    def describe(texts: pa.Array) -> pa.Array:
+        hashes = words.folded(texts.to_pylist()).hashes
+        return struct_array(words=binary_array(hashes), n_words=hashes.sizes, size=cgk.window_sizes(hashes.sizes))
+
+    fields = "struct<words: binary, n_words: long, size: long>"
+    item = kernel_column(benchmark.sparkSession, describe, text_bytes(), fields).alias("item")
+    items = benchmark.select(F.col("item_id").cast("long"), item).select("item_id", "item.*").dropna()
+    max_edits = F.floor(F.col("n_words") * edit_rate + 1e-9)
+    return items.where("n_words > 0").distinct().withColumns({"passage": F.xxhash64("words"), "max_edits": max_edits})
 
 
-def _leaks_of(items: DataFrame, edit_rate: float, recall: float, min_words: int) -> Column:
-    table = items.toArrow()
-    hashes = words.folded(table["text"].to_pylist()).hashes
-    usable = hashes.sizes >= min_words
-    passages = Ragged(hashes.values[usable[hashes.owners]], running_total(hashes.sizes[usable]))
-    shard = (table["item_id"].to_numpy()[usable], PassageIndex(passages, edit_rate, recall))
-    shared = items.sparkSession.sparkContext.broadcast(shard)
+def _schemes(passages: DataFrame, recall: float) -> list[cgk.WindowScheme]:
+    """One for each window size in use. Among a passage's disjoint windows, one has at most its share of the edits."""
+    shares = passages.groupBy("size").agg(F.max(F.expr("max_edits div (n_words div size)")))
+    return [cgk.WindowScheme.tuned(size, edits, recall) for size, edits in sorted(shares.collect())]
 
-    def search(texts: pa.Array) -> pa.Array:
-        item_ids, index = shared.value
-        found = np.array(list(index.search(words.folded(texts.to_pylist()).hashes)), np.int64)
-        text, item, edits, first, last = found.reshape(-1, 5).T
-        leaks = struct_array(item_id=item_ids[item], edits=edits, first_word=first, last_word=last)
-        return list_array(np.searchsorted(text, np.arange(len(texts) + 1)), leaks)
 
-    return kernel_column(items.sparkSession, search, text_bytes(), _LEAKS)
+def _index(passages: DataFrame, schemes: Sequence[cgk.WindowScheme]) -> DataFrame:
+    def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in row_slices(batches, "words"):
+            hashes, numbers = _word_lists(part["words"]), part["passage"].to_numpy()
+            for owners, offsets, keys in (entries for scheme in schemes for entries in scheme.entries(hashes)):
+                yield pa.record_batch({"key": keys.view(np.int64), "passage": numbers[owners], "offset": offsets})
+
+    return passages.select("passage", "words").mapInArrow(list_keys, "key long, passage long, offset long")
+
+
+def _triples(passages: DataFrame) -> DataFrame:
+    def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in row_slices(batches, "words"):
+            yield pa.record_batch({"key": cgk.triple_keys(_word_lists(part["words"])).view(np.int64)})
+
+    return passages.select("words").mapInArrow(list_keys, "key long")
+
+
+def _suspects(
+    docs: DataFrame, schemes: Sequence[cgk.WindowScheme], filters: Sequence[KeyFilter], space: Workspace
+) -> DataFrame:
+    """The one scan of the corpus: the `words` and `probes` of the texts that have any probe."""
+    with lent(docs.sparkSession, filters) as shared:
+
+        def screen(texts: pa.Array) -> pa.Array:
+            hashes = words.folded(texts.to_pylist()).hashes
+            owners, places, keys = cgk.probes(hashes, schemes, *shared.value)
+            bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
+            suspect_words = hashes.where(np.repeat(np.diff(bounds) > 0, hashes.sizes))
+            probes = list_array(bounds, struct_array(place=places, key=keys))
+            return struct_array(words=binary_array(suspect_words), probes=probes)
+
+        fields = "struct<words: binary, probes: array<struct<place: long, key: long>>>"
+        screened = kernel_column(docs.sparkSession, screen, text_bytes(), fields).alias("screened")
+        return space.store(docs.select(*key_columns(), screened).select(*KEY, "screened.*").where("size(probes) > 0"))
+
+
+def _stretches(suspects: DataFrame, index: DataFrame) -> DataFrame:
+    """Per suspect, passage and stretch with colliding windows: the `earliest` and `latest` start that they imply."""
+    hits = join_lookup(suspects.select(*KEY, F.inline("probes")), index, ["key"], "inner")
+    start = F.col("place") - F.col("offset")
+    stretches = hits.groupBy(*KEY, "passage", F.floor(F.greatest(start, F.lit(0)) / _STRETCH_WORDS).alias("stretch"))
+    return stretches.agg(F.min(start).alias("earliest"), (F.max(start) + cgk.PLACE_STEP).alias("latest"))
+
+
+def _verified(stretches: DataFrame, suspects: DataFrame, passages: DataFrame) -> DataFrame:
+    """Per suspect and passage that it really holds: `edits`, `first_word`, `last_word`, and the `text_words` in all."""
+    carried = [*KEY, "passage", "text_words", "begin"]
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            compared = _word_lists(batch["words"]), _word_lists(batch["excerpt"]), batch["max_edits"].to_pylist()
+            runs = pa.array(map(cgk.closest_run, *compared), pa.list_(pa.int64()))
+            yield batch.select(carried).append_column("run", runs)
+
+    slack = F.col("max_edits") + F.col("size")
+    begin, end = F.greatest(F.col("earliest") - slack, F.lit(0)), F.col("latest") + F.col("n_words") + slack
+    excerpt = F.col("text").substr((begin * _WORD_BYTES + 1).cast("int"), ((end - begin) * _WORD_BYTES).cast("int"))
+    texts = suspects.select(F.struct(*KEY).alias("document"), F.col("words").alias("text")).distinct()
+    placed = join_lookup(stretches, passages, ["passage"], "inner").join(texts, F.struct(*KEY) == F.col("document"))
+    text_words = F.floor(F.length("text") / _WORD_BYTES)
+    cut = placed.withColumns({"text_words": text_words, "begin": begin, "excerpt": excerpt})
+    fields = ", ".join(f"{name} long" for name in carried)
+    runs = cut.select(*carried, "words", "excerpt", "max_edits").mapInArrow(verify, f"{fields}, run array<long>")
+    closest = F.expr("min(struct(run[0] AS edits, begin + run[2] AS last_word, begin + run[1] AS first_word)) AS run")
+    return runs.dropna(subset="run").groupBy(*KEY, "passage", "text_words").agg(closest).select("*", "run.*")
+
+
+def _word_lists(packed: pa.Array) -> Ragged:
+    content = binary_parts(packed)
+    return Ragged(content.values.view(np.uint64), content.bounds // _WORD_BYTES)

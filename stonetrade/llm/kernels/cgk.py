@@ -9,111 +9,110 @@ steps, and a few sampled steps make a locality-sensitive key.
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import cache
 from itertools import count
 
 import numpy as np
 
 from stonetrade.llm.kernels.arrays import GOLDEN, Ragged, odd_numbers, ranges, running_total
+from stonetrade.llm.kernels.key_filter import KeyFilter
 
-# An item is covered with windows of the largest of these sizes that fits into it.
-WINDOW_SIZES = (3, 4, 6, 8, 12, 16, 24, 32, 48, 64)
+# A passage is covered with windows of the largest of these sizes that fits into it.
+WINDOW_SIZES = (1, 2, 3, 4, 5, 6, 8, 12, 16, 24, 32, 48, 64)
+# A probe tells where its window starts to within this many words, so that neighbouring windows share probes.
+PLACE_STEP = 32
 
 _KEYS_PER_WALK = 8
 _STEPS_PER_KEY = 4
 _WALKERS_AT_ONCE = 1 << 14
 
 
-class PassageIndex:
-    """The windows of some items, given as word hashes, under their sampled embeddings."""
-
-    def __init__(self, items: Ragged, edit_rate: float, recall: float):
-        self._items = items
-        self._max_edits = np.floor(items.sizes * edit_rate + 1e-9).astype(np.int64)
-        sizes = np.array(WINDOW_SIZES)[np.searchsorted(WINDOW_SIZES, items.sizes, side="right") - 1]
-        self._tables = [
-            _WindowTable(items, np.flatnonzero(sizes == size), self._max_edits, size, recall)
-            for size in np.unique(sizes).tolist()
-        ]
-        # For each slot of hashed word triples, one bit per table whose items have such a triple.
-        self._slot_bits = (16 * len(items.values) + 1).bit_length()
-        self._triples = np.zeros(1 << self._slot_bits, np.uint16)
-        table_bits = 1 << np.searchsorted(np.unique(sizes), sizes)
-        np.bitwise_or.at(self._triples, self._slots(items.values), table_bits[items.owners].astype(np.uint16))
-
-    def search(self, texts: Ragged) -> Iterator[tuple[int, int, int, int, int]]:
-        """Each (text, item, edits, first word, last word) at which a text comes closest to an item it holds."""
-        for (text, item), guesses in sorted(self._candidates(texts).items()):
-            words, pattern, allowed = texts[text], self._items[item].tolist(), int(self._max_edits[item])
-            slack = allowed + min(len(pattern), WINDOW_SIZES[-1])
-            regions = _merged([(max(guess - slack, 0), guess + len(pattern) + slack) for guess in sorted(guesses)])
-            edits, end = min(_closest_end(pattern, words[begin:end].tolist(), begin) for begin, end in regions)
-            if edits <= allowed:
-                before = words[max(end - len(pattern) - edits, 0) : end]
-                _, length = _closest_end(pattern[::-1], before[::-1].tolist(), 0)
-                yield text, item, edits, end - length, end - 1
-
-    def _candidates(self, texts: Ragged) -> dict[tuple[int, int], set[int]]:
-        """Per text and item with colliding windows, the words at which the item might start."""
-        guesses = defaultdict(set)
-        known = self._triples[self._slots(texts.values)]
-        for number, table in enumerate(self._tables):
-            starts = table.possible_starts((known >> number) & 1, texts)
-            for window, piece in table.collisions(texts, starts):
-                text = int(texts.owners[window])
-                for item, offset in table.places[piece]:
-                    guesses[text, item].add(int(window - texts.bounds[text]) - offset)
-        return guesses
-
-    def _slots(self, words: np.ndarray) -> np.ndarray:
-        padded = np.append(words, np.zeros(2, np.uint64))
-        triples = ((words * GOLDEN + padded[1:-1]) * GOLDEN + padded[2:]) * GOLDEN
-        return (triples >> np.uint64(64 - self._slot_bits)).view(np.int64)
-
-
-class _WindowTable:
-    """The keys of all item windows of one size. Equal windows are one `piece`."""
-
-    def __init__(self, items: Ragged, chosen: np.ndarray, max_edits: np.ndarray, size: int, recall: float):
-        self.size = size
-        # Among an item's disjoint windows, one has no more than its share of the edits.
-        self.edits = int((max_edits[chosen] // (items.sizes[chosen] // size)).max())
-        self.walks = walks_needed(size, self.edits, recall)
-        places = defaultdict(list)
-        for item in chosen.tolist():
-            last = len(items[item]) - size
-            for offset in [*range(0, last, size), last]:
-                places[items[item][offset : offset + size].tobytes()].append((item, offset))
-        self.places = list(places.values())
-        pieces = np.frombuffer(b"".join(places), np.uint64).reshape(-1, size)
-        keys = np.concatenate([sampled_keys(part, self.walks).ravel() for part in self._parts(pieces)])
-        order = np.argsort(keys)
-        self._keys, self._pieces = keys[order], (order // (self.walks * _KEYS_PER_WALK)).astype(np.int32)
-
-    def possible_starts(self, known_triples: np.ndarray, texts: Ragged) -> np.ndarray:
+@dataclass(frozen=True)
+class WindowScheme:
+    """How windows of one `size` are keyed, so that they are found again after as many `edits`."""
+
+    size: int
+    edits: int
+    walks: int
+
+    @classmethod
+    def tuned(cls, size: int, edits: int, recall: float) -> "WindowScheme":
+        return cls(size, edits, walks_needed(size, edits, recall) if edits else 0)
+
+    def entries(self, passages: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The passage, window offset and key of each index entry, for the passages that have windows of this size."""
+        chosen = np.flatnonzero(window_sizes(passages.sizes) == self.size)
+        windows = ranges(np.zeros_like(chosen), -(-passages.sizes[chosen] // self.size))
+        owners = chosen[windows.owners]
+        offsets = np.minimum(windows.values * self.size, passages.sizes[owners] - self.size)
+        for starts, keys in self._keyed(passages, passages.bounds[owners] + offsets):
+            starts = np.repeat(starts, keys.shape[1])
+            yield passages.owners[starts], starts - passages.bounds[passages.owners[starts]], keys.ravel()
+
+    def probes(self, texts: Ragged, known_triples: np.ndarray, indexed: KeyFilter) -> Iterator[np.ndarray]:
+        """Rows of (text, place, key) for the keys of the texts' windows that may be `indexed`."""
+        for starts, keys in self._keyed(texts, self._possible_starts(known_triples, texts)):
+            windows, samples = np.nonzero(indexed.may_hold(keys))
+            owners, keys = texts.owners[starts[windows]], keys[windows, samples].view(np.int64)
+            places = (starts[windows] - texts.bounds[owners]) // PLACE_STEP * PLACE_STEP
+            _, distinct = np.unique(keys + texts.bounds[owners] + places, return_index=True)
+            yield np.column_stack([owners, places, keys])[distinct]
+
+    def _possible_starts(self, known_triples: np.ndarray, texts: Ragged) -> np.ndarray:
         """The windows worth embedding. An edit spoils three word triples at most, so this loses no match."""
         triples, needed = self.size - 2, self.size - 2 - 3 * self.edits
+        if needed <= 0:
+            return np.arange(len(known_triples))
         totals = running_total(np.append(known_triples, np.zeros(triples, known_triples.dtype)))
         starts = np.flatnonzero(totals[triples:-1] - totals[: len(known_triples)] >= needed)
         ends = np.clip(texts.bounds[texts.owners[starts] + 1] - 2, starts, starts + triples)
         return starts[totals[ends] - totals[starts] >= needed]
 
-    def collisions(self, texts: Ragged, starts: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Each (window start, piece) with a key in common."""
-        for part in self._parts(starts):
+    def _keyed(self, texts: Ragged, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Some window starts at a time, with their keys by (window, sample)."""
+        step = max(1, _WALKERS_AT_ONCE // max(self.walks, 1))
+        for part in (starts[first : first + step] for first in range(0, len(starts), step)):
             places = part[:, None] + np.arange(self.size)
             inside = places < texts.bounds[texts.owners[part] + 1][:, None]
-            keys = sampled_keys(texts.values[places * inside] * inside, self.walks).ravel()
-            firsts = np.searchsorted(self._keys, keys)
-            hits = np.flatnonzero(self._keys.take(firsts, mode="clip") == keys)
-            entries = ranges(firsts[hits], np.searchsorted(self._keys, keys[hits], side="right") - firsts[hits])
-            windows = part[hits[entries.owners] // (self.walks * _KEYS_PER_WALK)]
-            for pair in np.unique(windows * len(self.places) + self._pieces[entries.values]).tolist():
-                yield divmod(pair, len(self.places))
+            windows = texts.values[places * inside] * inside
+            # Without edits a window is its own embedding, and one sample of all its words is enough.
+            keys = sampled_keys(windows, self.walks) if self.edits else windows @ odd_numbers(6, self.size)
+            yield part, keys.reshape(len(part), -1) + odd_numbers(7, self.size)[-1]
 
-    def _parts(self, windows: np.ndarray) -> Iterator[np.ndarray]:
-        step = max(1, _WALKERS_AT_ONCE // self.walks)
-        return (windows[first : first + step] for first in range(0, len(windows), step))
+
+def window_sizes(lengths: np.ndarray) -> np.ndarray:
+    """The size of the windows of passages with so many words; 0 for one without words."""
+    return np.array((0, *WINDOW_SIZES))[np.searchsorted(WINDOW_SIZES, lengths, side="right")]
+
+
+def triple_keys(passages: Ragged) -> np.ndarray:
+    """What the filter for `probes` is made of: every word triple, alone and with the size of its passage's windows."""
+    places = ranges(passages.bounds[:-1], np.maximum(passages.sizes - 2, 0))
+    triples = _triples(passages.values)[places.values]
+    return np.append(triples, triples + window_sizes(passages.sizes)[places.owners].view(np.uint64))
+
+
+def probes(texts: Ragged, schemes: Sequence[WindowScheme], triples: KeyFilter, indexed: KeyFilter) -> np.ndarray:
+    """The (text, place, key) to look up in the index, as three arrays in the order of the texts."""
+    hashed = _triples(texts.values)
+    known = np.flatnonzero(triples.may_hold(hashed))
+    found = [np.empty((0, 3), np.int64)]
+    for scheme in schemes:
+        known_here = np.zeros(len(hashed), bool)
+        known_here[known] = triples.may_hold(hashed[known] + np.uint64(scheme.size))
+        found += scheme.probes(texts, known_here, indexed)
+    rows = np.vstack(found)
+    return rows[np.argsort(rows[:, 0], kind="stable")].T
+
+
+def closest_run(passage: np.ndarray, words: np.ndarray, max_edits: int) -> tuple[int, int, int] | None:
+    """The edits, first word and last word of the earliest run of `words` that is closest, if within `max_edits`."""
+    edits, end = _closest_end(passage.tolist(), words.tolist())
+    if edits > max_edits:
+        return None
+    _, length = _closest_end(passage[::-1].tolist(), words[max(end - len(passage) - edits, 0) : end][::-1].tolist())
+    return edits, end - length, end - 1
 
 
 def embed(windows: np.ndarray, walks: int) -> np.ndarray:
@@ -159,7 +158,12 @@ def walks_needed(size: int, edits: int, recall: float) -> int:
     return next(walks for walks in count(1) if np.mean((1 - chances) ** walks) <= 1 - recall)
 
 
-def _closest_end(pattern: Sequence[int], words: Sequence[int], offset: int) -> tuple[int, int]:
+def _triples(words: np.ndarray) -> np.ndarray:
+    padded = np.append(words, np.zeros(2, np.uint64))
+    return ((words * GOLDEN + padded[1:-1]) * GOLDEN + padded[2:]) * GOLDEN
+
+
+def _closest_end(pattern: Sequence[int], words: Sequence[int]) -> tuple[int, int]:
     """The least edit distance from `pattern` to a run of `words`, and where the first such run ends.
 
     This is Myers' bit-parallel algorithm (1999), with one bit per word of the pattern.
@@ -169,8 +173,8 @@ def _closest_end(pattern: Sequence[int], words: Sequence[int], offset: int) -> t
         masks[word] |= 1 << place
     everything, top = (1 << len(pattern)) - 1, 1 << (len(pattern) - 1)
     rising, falling, distance = everything, 0, len(pattern)
-    best = (distance, offset)
-    for end, word in enumerate(words, offset + 1):
+    best = (distance, 0)
+    for end, word in enumerate(words, 1):
         equal = masks.get(word, 0)
         diagonal = (((equal & rising) + rising) ^ rising) | equal | falling
         gains, losses = falling | ~(diagonal | rising), rising & diagonal
@@ -179,13 +183,3 @@ def _closest_end(pattern: Sequence[int], words: Sequence[int], offset: int) -> t
         falling = (gains << 1) & diagonal & everything
         best = min(best, (distance, end))
     return best
-
-
-def _merged(spans: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The union of spans whose begins and ends both ascend."""
-    union = [spans[0]]
-    for begin, end in spans[1:]:
-        if begin <= union[-1][1]:
-            begin, _ = union.pop()
-        union.append((begin, end))
-    return union

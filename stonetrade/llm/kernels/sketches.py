@@ -2,10 +2,13 @@
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 
+from stonetrade.llm.kernels import words
 from stonetrade.llm.kernels.arrays import GOLDEN, Ragged, mix, odd_numbers
 
 REGISTER = np.dtype("<u2")
@@ -50,6 +53,13 @@ class Sketcher(ABC):
     threshold: float
     banding: Banding
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator()
+
+    def shingle_sets(self, texts: Sequence[bytes]) -> Ragged:
+        return words.shingle_sets(words.blank_separated(texts).hashes, self.shingle_words)
+
     @abstractmethod
     def sketch(self, sets: Ragged) -> np.ndarray:
         """One row of registers per set."""

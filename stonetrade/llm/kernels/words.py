@@ -17,6 +17,8 @@ _SPLIT_AT_BLANKS = bytes(_SPACE if 9 <= byte <= 13 else byte for byte in _LOWER_
 SPLIT_AT_PUNCTUATION = bytes(byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in _LOWER_CASE)
 # The Latin-1, general and CJK punctuation blocks.
 _WIDE_PUNCTUATION = re.compile("[\u0080-\u00bf\u2000-\u206f\u3000-\u303f]")
+# Scripts that are written without spaces: Thai, Lao, Tibetan and Myanmar; Khmer; kana; and the Han ideographs.
+_UNSPACED = re.compile("([\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -69,7 +71,10 @@ def alphanumeric(texts: Sequence[bytes]) -> Words:
 
 
 def folded(texts: Sequence[bytes]) -> Words:
-    """The runs of letters and digits, in a form that ignores letter case and Unicode variants."""
+    """The runs of letters and digits, in a form that ignores letter case and Unicode variants.
+
+    In a script that is written without spaces, each character is a word.
+    """
     return alphanumeric([text if text.isascii() else _fold(text) for text in texts])
 
 
@@ -102,6 +107,23 @@ def shingle_sets(words: Ragged, size: int) -> Ragged:
     return Ragged(shingles, places.bounds).distinct()
 
 
+def content_chunks(words: Ragged, size: int, least_words: int, radius: int) -> tuple[np.ndarray, ...]:
+    """The first word, number of words and *frame* of chunks that depend on nothing but the words around them.
+
+    A run of `size` words is a boundary if its hash is the least within `radius` runs on either side.
+    A chunk leads from each boundary through the first one that makes it `least_words` long, so
+    chunks overlap, and an edit at one's boundary spares the next. The frame hashes both boundaries.
+    """
+    shingles = run_hashes(words.values, size)
+    minima = run_minima(shingles, radius)
+    inner = ranges(words.bounds[:-1] + radius, np.maximum(words.sizes - size + 1 - 2 * radius, 0)).values
+    firsts = inner[(shingles[inner] < minima[inner - radius]) & (shingles[inner] <= minima[inner + 1])]
+    lasts = np.append(firsts, len(words.values))[np.searchsorted(firsts, firsts + least_words - size)]
+    is_closed = lasts < words.bounds[np.searchsorted(words.bounds, firsts, side="right")]
+    firsts, lasts = firsts[is_closed], lasts[is_closed]
+    return firsts, lasts + size - firsts, mix(shingles[firsts] * GOLDEN + shingles[lasts])
+
+
 def fingerprints(sets: Ragged) -> np.ndarray:
     """Two 64-bit numbers per set, which are equal for equal sets."""
     return np.column_stack([sets.sums(sets.values), sets.sums(mix(sets.values + GOLDEN))])
@@ -117,4 +139,8 @@ def _split(texts: Sequence[bytes], byte_map: bytes) -> Words:
 
 def _fold(text: bytes) -> bytes:
     plain = unicodedata.normalize("NFKC", text.decode(errors="replace")).casefold()
-    return _WIDE_PUNCTUATION.sub(" ", plain).encode()
+    spaced = _WIDE_PUNCTUATION.sub(" ", plain).encode()
+    # Those scripts take three bytes or more per character.
+    if np.frombuffer(spaced, np.uint8).max(initial=0) < 0xE0:
+        return spaced
+    return " ".join(_UNSPACED.split(spaced.decode())).encode()

@@ -108,9 +108,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document quotes benchmark items, and which and where."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    count = F.size("leaks").cast("long")
+    contaminated = F.array_contains("leaks.conclusive", True).alias("contaminated")
     found = decontamination.find_leaks(docs, benchmark)
-    return found.select("doc_id", (count > 0).alias("contaminated"), count.alias("n_leaks"), "leaks")
+    return found.select("doc_id", contaminated, F.size("leaks").cast("long").alias("n_leaks"), "leaks")
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
@@ -138,10 +138,13 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance of being good, from preferences among the labelled documents that are not held out."""
+def quality_scores(spark: SparkSession, data_dir: str, drop_share: float = 0.1) -> DataFrame:
+    """Each document's chance of being good, from preferences among the labelled documents that are not held out.
+
+    All but the weakest `drop_share` of the corpus are `kept`.
+    """
     docs = read_table(spark, data_dir, "documents")
-    ranked = quality_ranking.classify_quality(docs, _training_labels(spark, data_dir))
+    ranked = quality_ranking.classify_quality(docs, _training_labels(spark, data_dir), drop_share=drop_share)
     return ranked.select(*_prediction(F.col("score"), 0.3), "kept")
 
 

@@ -4,7 +4,7 @@ Findings travel under `KEY`: the document's id and a hash of its text. Rows that
 therefore still told apart, and a finding never lands on a text that it was not made on.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from functools import reduce
 from itertools import count
 
@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stonetrade.functions.shaping import let, union_all
-from stonetrade.llm.support.workspace import Workspace
 
 KEY = ["doc_id", "text_hash"]
 
-# Two million ids with a label make a broadcast of some tens of megabytes.
+# This many ids with a label, or this many findings, make a broadcast of some tens of megabytes.
 MAX_BROADCAST_IDS = 2_000_000
+MAX_BROADCAST_FINDINGS = 500_000
 # A Bloom filter of this many 64-bit words is a smaller broadcast than that, however many ids it stands for.
 BLOOM_WORDS = 1 << 20
 _BITS_PER_ID = 3
@@ -55,32 +55,21 @@ def with_derived(rows: DataFrame, value: Column, columns: Columns) -> DataFrame:
     return rows.withColumn(name, value).withColumns(dict(columns(F.col(name)))).drop(name)
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, columns: Columns) -> DataFrame:
-    """Add `columns(finding)`, given one finding per `KEY` at most. It is null for a document without one."""
-    name = spare_name(docs)
-    finding = F.col(name)
-    same = F.col("doc_id").cast("long").eqNullSafe(finding["doc_id"]) & (text_hash() == finding["text_hash"])
-    joined = docs.join(findings.select(F.struct("*").alias(name)), same, "left")
-    return joined.withColumns(dict(columns(finding))).drop(name)
+def with_findings(docs: DataFrame, findings: DataFrame, columns: Columns, parts: Column | None = None) -> DataFrame:
+    """Add `columns(finding)`, given one stored finding per `KEY` at most. It is null for a document without one.
 
-
-def with_passes(docs: DataFrame, passes: Sequence[Callable[[], Column]], columns: Columns) -> DataFrame:
-    """Add `columns(found)`, where `found` strings together the arrays that several passes over the texts give.
-
-    A model that is too large to broadcast is cut into shards, and each pass loads only its own.
-    The last pass runs in place, so a model of one shard needs no shuffle.
+    The findings are broadcast if they are few, each counted as its number of `parts`. Otherwise
+    only the rows that `may_be_among` them are shuffled, and a second scan passes on the rest.
     """
-    *earlier, last = passes
-    if not earlier:
-        return with_derived(docs, last(), columns)
-    with Workspace() as space:
-        scans = (docs.select(*key_columns(), search().alias("found")) for search in earlier)
-        parts = [space.store(scan.where(F.size("found") > 0).dropDuplicates(KEY)) for scan in scans]
-        merged = F.sort_array(F.flatten(F.collect_list("found"))).alias("found")
-        findings = space.result(union_all(parts).groupBy(*KEY).agg(merged))
     name = spare_name(docs)
-    carrying = with_findings(docs, findings, lambda finding: {name: F.coalesce(finding["found"], F.array())})
-    return with_derived(carrying, F.concat(name, last()), columns).drop(name)
+    finding, packed = F.col(name), findings.select(F.struct("*").alias(name))
+    same = F.col("doc_id").cast("long").eqNullSafe(finding["doc_id"]) & (text_hash() == finding["text_hash"])
+    if (findings.agg(F.sum(F.lit(1) if parts is None else parts)).first()[0] or 0) <= MAX_BROADCAST_FINDINGS:
+        joined = docs.join(F.broadcast(packed), same, "left")
+    else:
+        bloom = _bloom_join(docs, findings, BLOOM_WORDS)
+        joined = union_all([docs.join(*bloom, "semi").join(packed, same, "left"), docs.join(*bloom, "anti")])
+    return joined.withColumns(dict(columns(finding))).drop(name)
 
 
 def with_excerpts(spans: DataFrame, docs: DataFrame) -> DataFrame:
@@ -118,13 +107,7 @@ def may_be_among(docs: DataFrame, ids: DataFrame, words: int = BLOOM_WORDS) -> D
     The ids are folded into a Bloom filter, a table of at most `words` rows. With six ids to a word
     it lets some 2% of the other rows through. An overfull filter lets more through, and loses none.
     """
-    doc_id, name = F.col("doc_id").try_cast("long"), spare_name(docs)
-    word = F.pmod(F.xxhash64(doc_id), F.lit(words))
-    places = (F.pmod(F.xxhash64(doc_id, F.lit(number)), F.lit(64)).cast("int") for number in range(_BITS_PER_ID))
-    bits = reduce(lambda mask, bit: mask.bitwiseOR(bit), map(_single_bit, places))
-    bloom = ids.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")).select(F.struct("*").alias(name))
-    entry = F.col(name)
-    return docs.join(F.broadcast(bloom), (word == entry["word"]) & (entry["bits"].bitwiseAND(bits) == bits), "semi")
+    return docs.join(*_bloom_join(docs, ids, words), "semi")
 
 
 def binary_labels(labels: DataFrame, column: str) -> DataFrame:
@@ -135,5 +118,16 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     return spread.where(F.col("label") == F.col("highest")).drop("highest")
 
 
+def _bloom_join(docs: DataFrame, ids: DataFrame, words: int) -> tuple[DataFrame, Column]:
+    """The filter of `ids` as a table, and the condition on which a row of `docs` passes it."""
+    doc_id, name = F.col("doc_id").try_cast("long"), spare_name(docs)
+    word = F.pmod(F.xxhash64(doc_id), F.lit(words))
+    places = (F.pmod(F.xxhash64(doc_id, F.lit(number)), F.lit(64)).cast("int") for number in range(_BITS_PER_ID))
+    bits = reduce(lambda mask, bit: mask.bitwiseOR(bit), map(_single_bit, places))
+    bloom = ids.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")).select(F.struct("*").alias(name))
+    entry = F.col(name)
+    return F.broadcast(bloom), (word == entry["word"]) & (entry["bits"].bitwiseAND(bits) == bits)
+
+
 def _single_bit(place: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), place)

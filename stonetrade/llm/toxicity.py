@@ -1,37 +1,46 @@
 """Toxicity from two Kneser-Ney bigram models, one of toxic and one of ordinary documents.
 
-Most of a toxic document is ordinary language. If each class kept its own counts for all of it,
-their chance differences would drown the few words that matter. So only the expressions that are
-markedly commoner in toxic documents keep counts of their own in the two models. All others are
-pruned, and as in Siivola et al., "On growing and pruning Kneser-Ney smoothed n-gram models" (2007),
-their counts pass down, here to a distribution that both classes share:
-
     P(token | context, class) = own(context, token, class) + rest(context, class) * P(token | class)
     P(token | class)          = own(token, class)          + rest(class)          * shared(token)
 
 An `own` term is a discounted count over its total, and each `rest` makes its distribution sum to
-1. An expression with counts of its own passes only one occurrence down, its continuation count.
+1. An expression passes only one occurrence down to the next level, its continuation count.
+
+Most of a toxic document is ordinary language. If each class kept its own counts for all of it,
+their chance differences would drown the few words that matter. So an expression keeps only a share
+of its counts, its *trust*: the chance that it really is a mark of toxic documents, given how many
+of either class have it. As in Siivola et al., "On growing and pruning Kneser-Ney smoothed n-gram
+models" (2007), the remainder passes down whole, in the end to a distribution that both classes share.
+With full trust in everything, these are plain interpolated Kneser-Ney models.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stonetrade.functions.shaping import array_sum
+from stonetrade.distributed.joins import join_lookup
 from stonetrade.llm.kernels import words
-from stonetrade.llm.kernels.arrays import Ragged, binary_rows, list_array, struct_array
-from stonetrade.llm.kernels.sketches import Banding, MinHash
-from stonetrade.llm.support.batches import kernel_column, slices
-from stonetrade.llm.support.documents import binary_labels, text_bytes, texts_of, with_passes
+from stonetrade.llm.kernels.arrays import Ragged, list_array, struct_array
+from stonetrade.llm.near_duplicates import find_near_duplicates
+from stonetrade.llm.support.batches import kernel_column, row_slices, supply_executors
+from stonetrade.llm.support.documents import (
+    KEY,
+    binary_labels,
+    key_columns,
+    spare_name,
+    text_bytes,
+    texts_of,
+    with_derived,
+    with_findings,
+)
 from stonetrade.llm.support.groups import with_group_totals
-from stonetrade.llm.support.linking import buckets
+from stonetrade.llm.support.key_filters import key_filter
+from stonetrade.llm.support.searching import lent
 from stonetrade.llm.support.workspace import Workspace
 
 # Tokens are hashed into this many ids, which bounds every table but that of the bigrams.
@@ -45,8 +54,36 @@ CLASSES = ("ordinary", "toxic")
 _STEM_BYTES = 5
 # An n-gram is `context * VOCABULARY + token`. Single tokens are counted under this context.
 _ANY_CONTEXT = VOCABULARY
-_COPY_SKETCHER = MinHash(shingle_words=2, threshold=0.7, banding=Banding(bands=12, rows=4))
-_TERMS = "array<struct<n_tokens: double, ordinary: double, toxic: double>>"
+_TALLY_BYTES = 1 << 21
+# Copies are told by what they would inflate, their word pairs.
+_COPY_SHINGLE_WORDS = 2
+
+
+@dataclass(frozen=True)
+class Shrinkage:
+    """What is believed before counting: that these shares of all tokens and bigrams mark toxic documents.
+
+    Such a mark is `lift` times commoner there. A bigram with less than `least_trust` passes all
+    its counts down, which keeps the table of bigrams to a small part of those in the corpus. If it
+    `needs_two_texts`, so does an expression of one text alone, as that could only memorise the text.
+    """
+
+    marked_tokens: float = 0.003
+    marked_bigrams: float = 0.0001
+    lift: float = 100.0
+    least_trust: float = 0.01
+    needs_two_texts: bool = True
+
+    def trust(self, is_token: Column, toxic_share: float) -> Column:
+        """The posterior chance that an expression is a mark, from its `ordinary_documents` and `toxic_documents`."""
+        if not 0 < toxic_share < 1:
+            return F.lit(0.0)
+        toxic, holders = F.col("toxic_documents"), F.col("toxic_documents") + F.col("ordinary_documents")
+        evidence = toxic * math.log(self.lift) - holders * math.log1p((self.lift - 1) * toxic_share)
+        prior = F.when(is_token, self.marked_tokens).otherwise(self.marked_bigrams)
+        posterior = prior / (prior + (1 - prior) * F.exp(F.least(-evidence, F.lit(700.0))))
+        second_text = F.least(F.greatest(holders - 1, F.lit(0.0)), F.lit(1.0))
+        return posterior * second_text if self.needs_two_texts else posterior
 
 
 @dataclass(frozen=True)
@@ -57,10 +94,16 @@ class TokenTables:
     rest: np.ndarray
     count: np.ndarray
 
+    def gains(self, bigrams: pa.Table | pa.RecordBatch) -> np.ndarray:
+        """By class and bigram, how much its own count adds to the log-likelihood of backing off."""
+        contexts, tokens = np.divmod(bigrams["ngram"].to_numpy(), VOCABULARY)
+        own = np.stack([bigrams[name].to_numpy() for name in CLASSES])
+        return np.log1p(_ratio(own, self.count[:, contexts] * self.rest[:, contexts] * self.probability[:, tokens]))
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`bigrams` has a row for each `ngram` with counts of its own, and its discounted count in each class."""
+    """`bigrams` has a row for each `ngram` with counts of its own, and the count that it keeps in each class."""
 
     tokens: TokenTables
     bigrams: DataFrame
@@ -73,60 +116,66 @@ def fit_toxicity(
     labels: DataFrame,
     column: str = "toxic",
     discount: float = 0.75,
-    min_lift: float = 5.0,
-    min_evidence: float = 12.0,
+    shrinkage: Shrinkage = Shrinkage(),
+    copy_threshold: float | None = 0.8,
 ) -> ToxicityModel:
     """Count both models over the whole texts of all documents that `labels` mark as 0 or 1 in `column`.
 
-    An expression keeps its own counts if its share of the toxic documents is `min_lift` times that
-    of the others, and the G statistic of that difference is `min_evidence` or more. Copies and
-    near copies with one label count once, or every phrase of a much-copied text would pass that test.
+    Every labelled text counts. But those with one label in one class of near copies share the
+    weight of one text, or every phrase of a much-copied text would pass for a mark of its label.
+    Copies are confirmed on their full sets of word pairs, at a Jaccard similarity of
+    `copy_threshold`. With None, each text weighs 1.
 
     Labels that are null, contradicted by another row or without a document are ignored. With
-    fewer than two classes, the two models are the same.
+    fewer than two classes, as without any rows, the two models are the same.
     """
     if not 0 < discount < 1:
         raise ValueError("the discount must lie between 0 and 1")
     with Workspace() as space:
-        examples = space.store(_without_copies(docs, space.store(binary_labels(labels, column)), space))
-        sizes = dict(examples.groupBy("label").count().collect())
+        labelled = space.store(binary_labels(labels, column))
+        examples = _weighted(space.store(texts_of(labelled, docs)), labelled, copy_threshold, space)
+        sizes = dict(examples.groupBy("label").sum("weight").collect())
         n_ordinary, n_toxic = sizes.get(0, 0), sizes.get(1, 0)
-        distinctive = _distinctive(n_ordinary, n_toxic, min_lift, min_evidence).alias("distinctive")
-        counted = _ngram_counts(texts_of(examples, docs)).select("ngram", *CLASSES, distinctive)
-        single = F.col("ngram") >= _ANY_CONTEXT * VOCABULARY
-        kept = space.store(counted.where(single | F.col("distinctive")))
-        tokens = _token_tables(kept.where(single), kept.where(~single), discount)
-        bigrams = space.result(kept.where(~single).select("ngram", *(_above(name, discount) for name in CLASSES)))
-    mean_tokens = float(tokens.count.sum()) / max(n_ordinary + n_toxic, 1)
+        is_token = F.col("ngram") >= _ANY_CONTEXT * VOCABULARY
+        trust = shrinkage.trust(is_token, n_toxic / (n_ordinary + n_toxic or 1)).alias("trust")
+        counted = _ngram_counts(examples).select("ngram", *CLASSES, trust)
+        kept = space.store(counted.where(is_token | (F.col("trust") >= shrinkage.least_trust)))
+        tokens = _token_tables(kept.where(is_token), kept.where(~is_token), discount)
+        bigrams = space.result(kept.where(~is_token).select("ngram", *(_kept(name, discount) for name in CLASSES)))
+    mean_tokens = float(tokens.count.sum()) / (n_ordinary + n_toxic or 1)
     return ToxicityModel(tokens, bigrams, math.log((n_toxic + 0.5) / (n_ordinary + 1)), mean_tokens)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, shard_rows: int = 2_000_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, broadcast_rows: int = 2_000_000) -> DataFrame:
     """Every row of `docs`, with `ordinary_log_likelihood`, `toxic_log_likelihood` and `toxicity`.
 
     The log-likelihoods are means over all tokens of the `text`. `toxicity` is the chance that a
     document of the usual length with that difference per token is toxic, so length itself plays no part.
 
-    The bigrams are broadcast in shards of about `shard_rows`, each of which takes one pass over
-    the documents. With one shard, nothing is shuffled.
+    Up to `broadcast_rows` bigrams are broadcast, and nothing is shuffled. A larger table stays on
+    the cluster: one more scan lists the bigrams of each text that may be in it, for a join.
 
-    A null or empty text consists of the closing token alone. Ids play no part in a score.
+    A null or empty text consists of the closing token alone, and one of any length is read whole.
+    Ids play no part in a score. Input columns of the three names are replaced. No rows give no rows.
     """
-    spark = docs.sparkSession
-    shards = max(1, math.ceil(model.bigrams.count() / shard_rows))
-
-    def terms(shard: int) -> Column:
-        table = model.bigrams.where(F.pmod(F.xxhash64("ngram"), F.lit(shards)) == shard).toArrow().sort_by("ngram")
-        own = np.stack([table[name].to_numpy() for name in CLASSES])
-        shared = spark.sparkContext.broadcast((model.tokens, table["ngram"].to_numpy(), own))
-        return kernel_column(spark, lambda texts: _log_terms(texts, *shared.value, shard == 0), text_bytes(), _TERMS)
+    is_small = model.bigrams.count() <= broadcast_rows
+    at_hand = (model.bigrams if is_small else model.bigrams.limit(0)).toArrow().sort_by("ngram")
+    backing_off = np.log(model.tokens.rest * model.tokens.probability)
+    tables = backing_off, at_hand["ngram"].to_numpy(), model.tokens.gains(at_hand)
+    shared = docs.sparkSession.sparkContext.broadcast(tables)
+    fields = "struct<n_tokens: long, ordinary: double, toxic: double>"
+    sums = kernel_column(docs.sparkSession, lambda texts: _log_likelihoods(texts, *shared.value), text_bytes(), fields)
+    joined = spare_name(docs)
 
     def columns(found: Column) -> dict[str, Column]:
-        ordinary, toxic = (array_sum(found[name]) / array_sum(found["n_tokens"]) for name in CLASSES)
+        totals = (found[name] if is_small else found[name] + F.zeroifnull(F.col(joined)[name]) for name in CLASSES)
+        ordinary, toxic = (total / found["n_tokens"] for total in totals)
         toxicity = 1 / (1 + F.exp((ordinary - toxic) * model.mean_tokens - model.prior_log_odds))
         return {"ordinary_log_likelihood": ordinary, "toxic_log_likelihood": toxic, "toxicity": toxicity}
 
-    return with_passes(docs, [partial(terms, shard) for shard in range(shards)], columns)
+    if not is_small:
+        docs = with_findings(docs, _joined_gains(docs, model), lambda gains: {joined: gains})
+    return with_derived(docs, sums, columns).drop(joined)
 
 
 def token_ids(texts: list[bytes]) -> Ragged:
@@ -141,33 +190,29 @@ def token_ids(texts: list[bytes]) -> Ragged:
     return Ragged(np.insert(ids, pieces.bounds[1:], BOUNDARY), pieces.bounds + np.arange(len(pieces) + 1))
 
 
-def _without_copies(docs: DataFrame, labelled: DataFrame, space: Workspace) -> DataFrame:
-    def sketch(texts: pa.Array) -> pa.Array:
-        sets = words.shingle_sets(words.blank_separated(texts.to_pylist()).hashes, _COPY_SKETCHER.shingle_words)
-        return binary_rows(_COPY_SKETCHER.sketch(sets))
-
-    sketches = kernel_column(docs.sparkSession, sketch, text_bytes(), "binary").alias("sketch")
-    sketched = space.store(texts_of(labelled, docs).select("doc_id", "label", sketches))
-    banded = sketched.select("doc_id", "label", F.explode(buckets(_COPY_SKETCHER.banding)).alias("band"))
-    members = banded.select("doc_id", F.xxhash64("label", "band").alias("bucket"))
-    shared = with_group_totals(members, "bucket", "doc_id", {"first_doc": F.min("doc_id")}, F.count("*") > 1)
-    copies = shared.where(F.col("doc_id") > F.col("first_doc")).select("doc_id")
-    return sketched.select("doc_id", "label").join(copies, "doc_id", "left_anti").distinct()
+def _weighted(examples: DataFrame, labelled: DataFrame, threshold: float | None, space: Workspace) -> DataFrame:
+    if threshold is None:
+        return examples.withColumn("weight", F.lit(1.0))
+    classes = find_near_duplicates(examples, _COPY_SHINGLE_WORDS, threshold).join(labelled, "doc_id")
+    members = classes.select(*KEY, F.struct("component_id", "label").alias("group"))
+    sized = with_group_totals(members, "group", "doc_id", {"copies": F.count("*")}, F.count("*") > 1)
+    copied = space.store(sized.select(*KEY, "copies").distinct())
+    return with_findings(examples, copied, lambda found: {"weight": 1 / F.coalesce(found["copies"], F.lit(1))})
 
 
 def _ngram_counts(examples: DataFrame) -> DataFrame:
-    """Per `ngram` and class: its occurrences, named after the class, and the documents that have it."""
+    """Per `ngram` and class: its weighted occurrences, named after the class, and the weight of its documents."""
+    supply_executors(examples.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for label in range(len(CLASSES)):
-                for texts in slices(batch["text"].filter(pc.equal(batch["label"], label)), 1 << 21):
-                    ids = token_ids(texts.to_pylist())
-                    for contexts in (_ANY_CONTEXT, np.roll(ids.values, 1)):
-                        yield _tally(Ragged(contexts * VOCABULARY + ids.values, ids.bounds), label)
-
-    texts = examples.select("label", text_bytes().alias("text"))
-    tallies = texts.mapInArrow(count, "ngram long, label int, occurrences long, documents long")
+        for part in row_slices(batches, "text", _TALLY_BYTES):
+            ids = token_ids(part["text"].to_pylist())
+            for contexts in (_ANY_CONTEXT, np.roll(ids.values, 1)):
+                labelled = (contexts * VOCABULARY + ids.values) * len(CLASSES) + part["label"].to_numpy()[ids.owners]
+                yield _tally(Ragged(labelled, ids.bounds), part["weight"].to_numpy())
+
+    texts = examples.select("label", "weight", text_bytes().alias("text"))
+    tallies = texts.mapInArrow(count, "ngram long, label long, occurrences double, documents double")
     totals = [
         F.sum(F.when(F.col("label") == label, F.col(source)).otherwise(0)).alias(name + suffix)
         for label, name in enumerate(CLASSES)
@@ -176,35 +221,27 @@ def _ngram_counts(examples: DataFrame) -> DataFrame:
     return tallies.groupBy("ngram").agg(*totals)
 
 
-def _tally(ngrams: Ragged, label: int) -> pa.RecordBatch:
-    distinct, occurrences = np.unique(ngrams.values, return_counts=True)
-    _, documents = np.unique(ngrams.distinct().values, return_counts=True)
-    labels = np.full(len(distinct), label, np.int32)
-    return pa.record_batch({"ngram": distinct, "label": labels, "occurrences": occurrences, "documents": documents})
-
-
-def _distinctive(n_ordinary: int, n_toxic: int, min_lift: float, min_evidence: float) -> Column:
-    if not (n_ordinary and n_toxic):
-        return F.lit(False)
-    ordinary, toxic = F.col("ordinary_documents"), F.col("toxic_documents")
-    share = (ordinary + toxic) / (n_ordinary + n_toxic)
-    cells = [(toxic, share * n_toxic), (ordinary, share * n_ordinary)]
-    cells += [(n_toxic - toxic, (1 - share) * n_toxic), (n_ordinary - ordinary, (1 - share) * n_ordinary)]
-    evidence = 2 * sum(F.zeroifnull(seen * F.log(F.try_divide(seen, expected))) for seen, expected in cells)
-    return (toxic > 1) & (toxic / n_toxic >= min_lift * ordinary / n_ordinary) & (evidence >= min_evidence)
+def _tally(labelled_ngrams: Ragged, weights: np.ndarray) -> pa.RecordBatch:
+    distinct, numbers = np.unique(labelled_ngrams.values, return_inverse=True)
+    once_each = Ragged(numbers, labelled_ngrams.bounds).distinct()
+    ngrams, labels = np.divmod(distinct, len(CLASSES))
+    occurrences = np.bincount(numbers, weights[labelled_ngrams.owners])
+    documents = np.bincount(once_each.values, weights[once_each.owners])
+    return pa.record_batch({"ngram": ngrams, "label": labels, "occurrences": occurrences, "documents": documents})
 
 
 def _token_tables(unigrams: DataFrame, bigrams: DataFrame, discount: float) -> TokenTables:
+    def discounted(counts: np.ndarray) -> np.ndarray:
+        return _ratio(counts - discount * np.minimum(counts, 1), counts.sum(axis=-1, keepdims=True))
+
     token, context = F.col("ngram") % VOCABULARY, F.expr(f"ngram div {VOCABULARY}")
-    *count, distinctive = _by_id(unigrams, token, [*map(F.col, CLASSES), F.col("distinctive").cast("int")])
-    count = np.array(count)
-    spent = _by_id(bigrams, context, [_above(name, discount) for name in CLASSES])
-    continuations = count - _by_id(bigrams, token, [_above(name, 1) for name in CLASSES])
-    own = distinctive * np.maximum(continuations - discount, 0) / np.maximum(continuations.sum(axis=1)[:, None], 1)
-    pooled = np.where(distinctive, continuations > 0, continuations).sum(axis=0)
-    shared = np.maximum(pooled - discount, 0) / max(pooled.sum(), 1)
+    count, (trust,) = np.split(_by_id(unigrams, token, [*map(F.col, CLASSES), F.col("trust")]), [len(CLASSES)])
+    spent = _by_id(bigrams, context, [_kept(name, discount) for name in CLASSES])
+    continuations = count - _by_id(bigrams, token, [_kept(name, 1) for name in CLASSES])
+    own = trust * discounted(continuations)
+    shared = discounted((continuations - trust * np.maximum(continuations - 1, 0)).sum(axis=0))
     shared += (1 - shared.sum()) / VOCABULARY
-    return TokenTables(own + (1 - own.sum(axis=1)[:, None]) * shared, 1 - spent / np.maximum(count, 1), count)
+    return TokenTables(own + (1 - own.sum(axis=1, keepdims=True)) * shared, 1 - _ratio(spent, count), count)
 
 
 def _by_id(rows: DataFrame, token: Column, values: list[Column]) -> np.ndarray:
@@ -216,24 +253,46 @@ def _by_id(rows: DataFrame, token: Column, values: list[Column]) -> np.ndarray:
     return table
 
 
-def _above(count: str, amount: float) -> Column:
-    return F.greatest(F.col(count) - float(amount), F.lit(0.0)).alias(count)
+def _kept(count: str, discount: float) -> Column:
+    """The trusted share of a discounted count. A count below 1, from a few of many copies, is discounted in part."""
+    return (F.col("trust") * (F.col(count) - discount * F.least(count, F.lit(1.0)))).alias(count)
+
 
+def _ratio(parts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    return parts / np.where(totals > 0, totals, 1)
 
-def _log_terms(texts: pa.Array, tables: TokenTables, ngrams: np.ndarray, own: np.ndarray, with_base: bool) -> pa.Array:
-    """Per text and class, what these bigrams add to the log-likelihood of backing off at every token."""
+
+def _bigrams(ids: Ragged) -> Ragged:
+    return Ragged(np.roll(ids.values, 1) * VOCABULARY + ids.values, ids.bounds)
+
+
+def _log_likelihoods(texts: pa.Array, backing_off: np.ndarray, ngrams: np.ndarray, gains: np.ndarray) -> pa.Array:
+    """Per text and class. Every token is a context once too, so one table of `backing_off` serves for both."""
     ids = token_ids(texts.to_pylist())
-    tokens, contexts = ids.values, np.roll(ids.values, 1)
-    # Only a context that keeps something back can have a bigram of its own.
-    places = np.flatnonzero((tables.rest[-1][contexts] < 1) & (len(ngrams) > 0))
-    sought = contexts[places] * VOCABULARY + tokens[places]
-    rows = np.minimum(np.searchsorted(ngrams, sought), len(ngrams) - 1)
-    places, rows = places[ngrams[rows] == sought], rows[ngrams[rows] == sought]
-    sums = {}
-    for label, name in enumerate(CLASSES):
-        backed_off = tables.rest[label][contexts] * tables.probability[label][tokens]
-        logs = np.log(backed_off) if with_base else np.zeros(len(tokens))
-        context_counts = np.maximum(tables.count[label][contexts[places]], 1)
-        logs[places] += np.log1p(own[label][rows] / context_counts / backed_off[places])
-        sums[name] = np.add.reduceat(logs, ids.bounds[:-1])
-    return list_array(np.arange(len(ids) + 1), struct_array(n_tokens=ids.sizes * float(with_base), **sums))
+    sought = _bigrams(ids).values
+    rows = np.searchsorted(ngrams, sought)
+    places = np.flatnonzero(ngrams.take(rows, mode="clip") == sought) if len(ngrams) else rows[:0]
+    logs = backing_off.take(ids.values, axis=1)
+    logs[:, places] += gains[:, rows[places]]
+    return struct_array(n_tokens=ids.sizes, **dict(zip(CLASSES, np.add.reduceat(logs, ids.bounds[:-1], axis=1))))
+
+
+def _joined_gains(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Per `KEY` and class, what the text's bigrams with counts of their own add to its log-likelihood."""
+    spark = docs.sparkSession
+    with Workspace() as space, lent(spark, (model.tokens, key_filter(model.bigrams, "ngram"))) as shared:
+
+        def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tokens, _ = shared.value
+            return (pa.record_batch([batch["ngram"], *tokens.gains(batch)], ["ngram", *CLASSES]) for batch in batches)
+
+        def screen(texts: pa.Array) -> pa.Array:
+            (_, known), bigrams = shared.value, _bigrams(token_ids(texts.to_pylist()))
+            likely = bigrams.where(known.may_hold(bigrams.values))
+            return list_array(likely.bounds, likely.values)
+
+        gains = space.store(model.bigrams.mapInArrow(rate, model.bigrams.schema))
+        listed = docs.select(*key_columns(), kernel_column(spark, screen, text_bytes(), "array<long>").alias("ngrams"))
+        uses = space.store(listed.where(F.size("ngrams") > 0).distinct()).withColumn("ngram", F.explode("ngrams"))
+        found = join_lookup(uses.drop("ngrams"), gains, ["ngram"], "inner")
+        return space.result(found.groupBy(*KEY).agg(*(F.sum(name).alias(name) for name in CLASSES)))

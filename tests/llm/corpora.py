@@ -42,6 +42,18 @@ def assert_extras_survive(rows):
     assert rows and all(row[name] == name for row in rows for name in CLASHING_COLUMNS)
 
 
+def counting_reads(docs):
+    """The same rows, and an accumulator of how many of them have been read."""
+    reads = docs.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return docs.select("doc_id", "text").mapInArrow(count, "doc_id long, text string"), reads
+
+
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 

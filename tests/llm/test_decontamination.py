@@ -2,10 +2,11 @@ import numpy as np
 import pytest
 
 from stonetrade.llm.decontamination import drop_contaminated, find_leaks
-from stonetrade.llm.kernels import words
 from stonetrade.llm.kernels.arrays import odd_numbers
-from stonetrade.llm.kernels.cgk import PassageIndex, embed
-from tests.llm.corpora import Writer, assert_extras_survive, documents, physical_plan
+from stonetrade.llm.kernels.cgk import embed
+from tests.llm.corpora import Writer, assert_extras_survive, counting_reads, documents, physical_plan
+
+ITEMS = "item_id int, text string"
 
 
 def edit_distances(item, text, anywhere):
@@ -26,8 +27,8 @@ def mangled(writer, item, edits):
     return item
 
 
-def hashed(texts):
-    return words.folded([" ".join(text).encode() for text in texts]).hashes
+def numbered(texts):
+    return [(number, " ".join(text)) for number, text in enumerate(texts)]
 
 
 def test_an_early_deletion_leaves_most_of_an_embedding_alone():
@@ -36,14 +37,17 @@ def test_an_early_deletion_leaves_most_of_an_embedding_alone():
     assert (read[..., 0] == read[..., 1]).mean() > 0.7 and (read[..., 0] == read[..., 2]).mean() < 0.05
 
 
-def test_recall_at_the_edit_limit_reaches_the_target_and_every_leak_is_exact():
+def test_recall_at_the_edit_limit_reaches_the_target_and_every_leak_is_exact(spark):
     writer = Writer(7)
     items = [writer.words(length) for length in [*range(6, 70), 100, 150] for _ in range(8)]
     limits = [int(0.15 * len(item) + 1e-9) for item in items]
     within = [mangled(writer, item, limit) for item, limit in zip(items, limits)]
     beyond = [mangled(writer, item, limit + 2) for item, limit in zip(items, limits)]
     texts = [writer.words(n % 3 * 9) + quote + writer.words(n % 2 * 9) for n, quote in enumerate(within + beyond)]
-    found = list(PassageIndex(hashed(items), edit_rate=0.15, recall=0.99).search(hashed(texts)))
+    docs, reads = counting_reads(documents(spark, numbered(texts)))
+    rows = find_leaks(docs, spark.createDataFrame(numbered(items), ITEMS), edit_rate=0.15, recall=0.99).collect()
+    assert reads.value == 2 * len(texts)
+    found = [(row.doc_id, *leak[:4]) for row in rows for leak in row.leaks]
     assert sum(text < len(items) for text, *_ in found) >= 0.99 * len(items)
     for text, item, edits, first, last in found:
         assert item == text % len(items)
@@ -51,8 +55,9 @@ def test_recall_at_the_edit_limit_reaches_the_target_and_every_leak_is_exact():
         assert edits == edit_distances(items[item], texts[text][first : last + 1], anywhere=False)[-1]
 
 
-@pytest.mark.parametrize("shard_bytes", [2_000_000, 300])
-def test_leaks_are_found_in_odd_rows_however_the_benchmark_is_sharded(spark, shard_bytes):
+@pytest.mark.parametrize("is_huge", [False, True])
+def test_leaks_are_found_in_odd_rows_even_if_the_benchmark_overfills_the_filters(spark, set_conf, is_huge):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1" if is_huge else "10m")
     writer = Writer(8)
     # Both benchmark items are made up for this test.
     question, long = "Wie groß ist die Fläche, wenn Émile's Zaun 12 Meter misst?", writer.words(40)
@@ -69,19 +74,38 @@ def test_leaks_are_found_in_odd_rows_however_the_benchmark_is_sharded(spark, sha
         (8, question),
         (8, question),
     ]
-    benchmark = spark.createDataFrame(items, "item_id int, text string").coalesce(1)
-    result = find_leaks(documents(spark, rows), benchmark, shard_bytes=shard_bytes)
-    assert ("Exchange" in physical_plan(result)) == (shard_bytes == 300)
+    benchmark = spark.createDataFrame(items, ITEMS).coalesce(1)
+    result = find_leaks(documents(spark, rows), benchmark, filter_bytes=64 if is_huge else 1 << 20)
+    assert "Exchange hashpartitioning" not in physical_plan(result)
     assert_extras_survive(found := result.collect())
     assert len(found) == len(rows)
     assert {row.doc_id: list(map(tuple, row.leaks)) for row in found if row.leaks} == {
-        1: [(1, 0, 1, 12)],
-        2: [(2, 1, 100_000, 100_038)],
-        None: [(1, 0, 40, 51), (2, 0, 0, 39)],
-        8: [(1, 0, 0, 11)],
+        1: [(1, 0, 1, 12, True), (3, 0, 13, 14, False)],
+        2: [(2, 1, 100_000, 100_038, True)],
+        None: [(1, 0, 40, 51, True), (2, 0, 0, 39, True)],
+        8: [(1, 0, 0, 11, True)],
     }
 
 
+def test_short_items_and_scripts_without_spaces_are_searched(spark):
+    # The benchmark items are made up for this test.
+    short, chinese = "Who painted Guernica in 1937?", "小明有12个苹果，给了小红5个，他还剩下几个苹果？"
+    benchmark = spark.createDataFrame(enumerate([short, chinese, "Yes.", "แมวกินปลาอยู่ที่ไหน", "?!"]), ITEMS)
+    texts = [f"Quiz: {short} Picasso", short.replace("1937", "Paris"), f"练习题{chinese}答案是七", "yes", "Oh yes, it is"]
+    texts += [f"练习题{chinese.replace('红', '刚').replace('还', '')}", "小明喜欢吃苹果", "ถามว่าแมวกินปลาอยู่ที่ไหนครับ", "?!"]
+    docs = documents(spark, enumerate(texts))
+    rows = sorted(find_leaks(docs, benchmark).collect())
+    assert [[(leak.item_id, leak.edits, leak.conclusive) for leak in row.leaks] for row in rows] == [
+        *([(0, 0, True)], [], [(1, 0, True)], [(2, 0, True)], [(2, 0, False)]),
+        *([(1, 2, True)], [], [(3, 0, True)], []),
+    ]
+    assert sorted(row.doc_id for row in drop_contaminated(docs, benchmark).collect()) == [1, 4, 6, 8]
+
+
+def test_an_empty_corpus_has_no_leaks(spark):
+    assert find_leaks(documents(spark, []), spark.createDataFrame([(1, "some words")], ITEMS)).collect() == []
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     docs = documents(spark, [(1, "some words"), (2, None)]).selectExpr("*", "'mine' AS leaks")
     assert drop_contaminated(docs, spark.createDataFrame([], "item_id long, text string")).collect() == docs.collect()

@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 
 from stonetrade.llm.support import documents as support
+from stonetrade.llm.support.workspace import Workspace
 from tests.llm.corpora import assert_extras_survive, documents
 
 ROWS = [(doc_id, f"text {doc_id}") for doc_id in range(-100, 3000)] + [(5, None), (5, None), (10, ""), (None, "no id")]
@@ -40,3 +41,23 @@ def test_each_span_gets_one_excerpt_of_its_own_text(spark):
     found = support.with_excerpts(keys.selectExpr("*", "5 AS begin", "8 AS end"), docs).collect()
     excerpts = sorted((row.doc_id, row.excerpt.decode()) for row in found)
     assert excerpts == [(5, ""), (5, "5"), (20, " wo"), (20, "20"), (25, "25")]
+
+
+@pytest.mark.parametrize(("broadcast_limit", "words"), [(support.MAX_BROADCAST_FINDINGS, 1), (0, 1), (0, 1000)])
+def test_findings_reach_their_own_texts_whether_broadcast_or_not(spark, monkeypatch, broadcast_limit, words):
+    monkeypatch.setattr(support, "MAX_BROADCAST_FINDINGS", broadcast_limit)
+    monkeypatch.setattr(support, "BLOOM_WORDS", words)
+    docs = documents(spark, ROWS)
+    findings = docs.where("text LIKE '%0' OR doc_id IS NULL").select(*support.key_columns(), "text")
+    found = support.with_findings(docs, findings, lambda finding: {"note": finding["text"]}).collect()
+    assert_extras_survive(found)
+    expected = [(doc_id, text, text if doc_id is None or (text or "").endswith("0") else None) for doc_id, text in ROWS]
+    assert Counter((row.doc_id, row.text, row.note) for row in found) == Counter(expected)
+
+
+def test_steps_run_under_their_own_settings_and_leave_the_callers_alone(spark, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", None)
+    with Workspace() as space:
+        stored = space.store(spark.range(3))
+        assert stored.sparkSession is spark and stored.count() == 3
+    assert not spark.catalog.listTables("global_temp", "handed_over*")

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from stonetrade.llm.kernels import style
 from stonetrade.llm.quality_ranking import classify_quality, fit_strengths, preferences_from_labels, rank_documents
 from tests.llm.corpora import Writer, documents
 
@@ -20,6 +21,22 @@ def test_preferences_alone_recover_a_graded_order_and_the_quantile_is_exact(spar
     assert all(row.kept == (row.score >= 0.5) for row in rows)
 
 
+def test_strengths_are_those_of_plain_gradient_descent_on_the_same_pairs(spark):
+    writer = Writer(24)
+    # The texts are corrupted on purpose, and a fifth of the preferences are the wrong way round.
+    texts = [writer.prose(60).replace(" ", "!! ", doc_id) for doc_id in range(40)]
+    pairs = {tuple(sorted(writer.random.sample(range(40), 2), reverse=number % 5 == 0)) for number in range(150)}
+    features = style.features([text.encode() for text in texts]).astype(float)
+    features[:, : style.STYLE_FEATURES] /= features[:, : style.STYLE_FEATURES].std(axis=0) + 0.01
+    differences, weights = np.array([features[a] - features[b] for a, b in pairs]), np.zeros(style.FEATURES)
+    for _ in range(20_000):
+        weights -= 0.05 * (0.05 * weights - 1 / (1 + np.exp(differences @ weights)) @ differences / len(pairs))
+    docs = documents(spark, enumerate(texts))
+    fitted = fit_strengths(docs, spark.createDataFrame(list(pairs), "winner long, loser long"), penalty=0.05)
+    strengths = [row.strength for row in sorted(rank_documents(docs, fitted).collect())]
+    assert strengths == pytest.approx(features @ weights, abs=1e-3)
+
+
 def test_pairs_grow_with_the_labels_and_skip_unusable_ones(spark):
     rows = [(doc_id, int(doc_id % 3 > 0)) for doc_id in range(600)] + [(0, 1), (1, 1), (700, None), (701, 5), (None, 0)]
     pairs = preferences_from_labels(spark.createDataFrame(rows, "doc_id long, quality int")).collect()

@@ -104,6 +104,7 @@ def test_classifiers_predict_held_out_labels_without_reading_them(spark, larger_
     rows = sorted(query(spark, larger_dir).collect())
     assert {row.doc_id for row in rows if row.held_out and row.doc_id in labels} == held_out
     assert np.mean([row.predicted == labels[row.doc_id] for row in rows if row.doc_id in held_out]) > 0.95
+    assert np.mean([row.predicted for row in rows if labels.get(row.doc_id)]) > 0.8
 
     shutil.copy(f"{larger_dir}/documents.parquet", tmp_path)
     flipped = [1 - label if doc_id in held_out else label for doc_id, label in labels.items()]
@@ -112,6 +113,11 @@ def test_classifiers_predict_held_out_labels_without_reading_them(spark, larger_
     assert [row.score for row in again] == pytest.approx([row.score for row in rows])
 
 
+def test_the_weakest_tenth_of_the_corpus_is_not_kept(spark, larger_dir):
+    kept = [row.kept for row in queries.quality_scores(spark, larger_dir).orderBy("score").collect()]
+    assert kept == sorted(kept) and np.mean(kept) == pytest.approx(0.9, abs=0.005)
+
+
 def test_the_personal_data_report_has_every_pattern_match_and_few_false_names(spark, larger_dir, texts):
     rows = queries.personal_data_report(spark, larger_dir).collect()
     assert len(rows) == len(texts) and np.mean(["person" in row.spans for row in rows]) < 0.01

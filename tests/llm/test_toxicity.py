@@ -1,14 +1,18 @@
 """The rude words here are made up for the tests."""
 
+import math
+from collections import Counter, defaultdict
+
 import numpy as np
 import pytest
 
-from stonetrade.llm.toxicity import BOUNDARY, CLASSES, VOCABULARY, fit_toxicity, score_toxicity, token_ids
-from tests.llm.corpora import Writer, assert_extras_survive, documents, physical_plan
+from stonetrade.llm.toxicity import BOUNDARY, CLASSES, VOCABULARY, Shrinkage, fit_toxicity, score_toxicity, token_ids
+from tests.llm.corpora import Writer, assert_extras_survive, documents, first_of_class, physical_plan, shingles_of
 
 LABELS = "doc_id long, toxic int"
 # The last is rude only as a phrase: its words are among the commonest of both classes.
 INSULTS = ["blorgs", "blorgish", "snerd", "go melt"]
+NO_SHRINKAGE = Shrinkage(marked_tokens=1, marked_bigrams=1, needs_two_texts=False)
 WRITER = Writer(13)
 COMMON = WRITER.words(300) + ["go away", "to melt"] * 5
 
@@ -38,6 +42,108 @@ def next_token_chances(model, bigrams, label, context):
     return chances
 
 
+class PlainModels:
+    """Both Kneser-Ney models in dictionaries, counted from examples of (text, label) one by one."""
+
+    def __init__(self, examples, shrinkage):
+        classes = first_of_class(range(len(examples)), [shingles_of(text, 2) for text, _ in examples])
+        groups = [(first, label) for first, (_, label) in zip(classes, examples)]
+        # Each level maps what it is conditioned on to counts of tokens.
+        self.bigrams, self.tokens, self.shared = defaultdict(Counter), defaultdict(Counter), Counter()
+        self.holders, self.sizes, self.shrinkage = Counter(), Counter(), shrinkage
+        for (text, label), group in zip(examples, groups):
+            weight, steps = 1 / groups.count(group), self.steps(text)
+            self.sizes[label] += weight
+            for context, token in steps:
+                self.bigrams[label, context][token] += weight
+            for expression in {*steps, *(token for _, token in steps)}:
+                self.holders[label, expression] += weight
+        for (label, context), counts in self.bigrams.items():
+            for token, count in counts.items():
+                self.tokens[label][token] += self.passed_down(count, self.trust((context, token)))
+        for counts in self.tokens.values():
+            for token, count in counts.items():
+                self.shared[token] += self.passed_down(count, self.trust(token))
+
+    @staticmethod
+    def steps(text):
+        ids = token_ids([(text or "").encode()]).values.tolist()
+        return list(zip([BOUNDARY, *ids], ids))
+
+    @staticmethod
+    def passed_down(count, trust):
+        return trust * min(count, 1) + (1 - trust) * count
+
+    @staticmethod
+    def interpolated(counts, token, trust, lower):
+        own = {seen: trust(seen) * (count - 0.75 * min(count, 1)) for seen, count in counts.items()}
+        return lower + (own.get(token, 0) - sum(own.values()) * lower) / (counts.total() or 1)
+
+    def trust(self, expression):
+        is_bigram, usual = isinstance(expression, tuple), self.sizes[1] / self.sizes.total()
+        marked = self.shrinkage.lift * usual / (self.shrinkage.lift * usual + 1 - usual)
+        prior = self.shrinkage.marked_bigrams if is_bigram else self.shrinkage.marked_tokens
+        toxic, ordinary = self.holders[1, expression], self.holders[0, expression]
+        if_marked, if_not = (share**toxic * (1 - share) ** ordinary for share in (marked, usual))
+        posterior = prior * if_marked / (prior * if_marked + (1 - prior) * if_not)
+        posterior *= np.clip(toxic + ordinary - 1, 0, 1) if self.shrinkage.needs_two_texts else 1
+        return 0 if is_bigram and posterior < self.shrinkage.least_trust else posterior
+
+    def chance(self, label, context, token):
+        chance = self.interpolated(self.shared, token, lambda seen: 1, 1 / VOCABULARY)
+        chance = self.interpolated(self.tokens[label], token, self.trust, chance)
+        return self.interpolated(self.bigrams[label, context], token, lambda seen: self.trust((context, seen)), chance)
+
+    def log_likelihood(self, label, text):
+        return np.mean([math.log(self.chance(label, *step)) for step in self.steps(text)])
+
+
+def fitted(spark, examples, **options):
+    labels = spark.createDataFrame([(doc_id, label) for doc_id, (_, label) in enumerate(examples)], LABELS)
+    return fit_toxicity(documents(spark, enumerate(text for text, _ in examples)), labels, **options)
+
+
+@pytest.mark.parametrize("shrinkage", [Shrinkage(), NO_SHRINKAGE])
+def test_the_fit_equals_models_counted_in_dictionaries(spark, shrinkage):
+    writer = Writer(16)
+    vocabulary, copied = writer.words(40), writer.text(120)
+
+    def text(label):
+        return " ".join(writer.random.choices(vocabulary + INSULTS * label, k=30))
+
+    examples = [(text(number % 3 == 0), int(number % 3 == 0)) for number in range(45)] + [(None, 0), ("", 1)]
+    examples += [(copied, 1), (copied, 1), (copied, 0), (writer.edited(copied, 1), 1), (writer.edited(copied, 9), 1)]
+    plain = PlainModels(examples, shrinkage)
+    unseen = documents(spark, enumerate([text(0), text(1), examples[-2][0], "go melt, stranger", None]))
+    for row in score_toxicity(unseen, fitted(spark, examples, shrinkage=shrinkage)).collect():
+        for label, name in enumerate(CLASSES):
+            assert row[f"{name}_log_likelihood"] == pytest.approx(plain.log_likelihood(label, row.text), rel=1e-9)
+
+
+@pytest.mark.parametrize(("copy_threshold", "weight_of_copies"), [(0.8, 1), (None, 10)])
+def test_distinct_texts_with_one_footer_all_count_in_full(spark, copy_threshold, weight_of_copies):
+    writer = Writer(17)
+    footer = writer.text(100)
+    examples = [(f"{writer.text(50 + number)} {footer}", 0) for number in range(250)] + [(footer, 1)] * 10
+    counted = fitted(spark, examples, copy_threshold=copy_threshold).tokens.count
+    assert counted[:, BOUNDARY] == pytest.approx([250, weight_of_copies])
+    assert counted[0].sum() == len(token_ids([text.encode() for text, _ in examples[:250]]).values)
+
+
+def test_words_seen_in_only_two_toxic_texts_are_evidence(spark):
+    writer = Writer(18)
+    rare = writer.words(40)
+
+    def text(*rude):
+        return " ".join([*writer.random.choices(COMMON, k=60), *rude, *writer.random.choices(COMMON, k=20)])
+
+    examples = [(text(), 0) for _ in range(360)] + [(text(rare[n - 1], rare[n]), 1) for n in range(40)]
+    unseen = [text(*writer.random.sample(rare, 3 * (number % 2))) for number in range(200)]
+    rows = score_toxicity(documents(spark, enumerate(unseen)), fitted(spark, examples)).collect()
+    flagged = Counter(row.doc_id % 2 for row in rows if row.toxicity >= 0.5)
+    assert flagged[1] >= 90 and flagged[0] <= 1
+
+
 def test_unseen_documents_are_told_apart_at_any_length(spark, model):
     rows = [(doc_id, text_of(doc_id % 2, WRITER.random.choice([40, 80, 400]))) for doc_id in range(200)]
     rows += [(200, text_of(0, 100_000)), (201, text_of(1, 100_000)), (202, MUCH_COPIED), (203, "You BLORGING thing!")]
@@ -57,11 +163,11 @@ def test_both_models_are_distributions_after_every_context(model):
             assert chances.sum() == pytest.approx(1) and chances.min() > 0
 
 
-@pytest.mark.parametrize("shards", [1, 3])
-def test_log_likelihoods_follow_the_formula_however_the_model_is_sharded(spark, model, shards):
+@pytest.mark.parametrize("broadcast_rows", [0, 2_000_000])
+def test_log_likelihoods_follow_the_formula_whether_bigrams_are_broadcast_or_joined(spark, model, broadcast_rows):
     bigrams = model.bigrams.collect()
     docs = documents(spark, [(1, "go melt, you blorgish snerd"), (1, text_of(1)), (None, "blorgs"), (None, "blorgs")])
-    for row in score_toxicity(docs, model, shard_rows=-(-len(bigrams) // shards)).collect():
+    for row in score_toxicity(docs, model, broadcast_rows).collect():
         ids = token_ids([row.text.encode()]).values.tolist()
         for label, name in enumerate(CLASSES):
             steps = zip([BOUNDARY, *ids], ids)
