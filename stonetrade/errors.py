@@ -5,6 +5,10 @@ class MissingDataError(LookupError):
     """A table or source that a job cannot do without is not there."""
 
 
+class ExpiredVersionError(MissingDataError):
+    """A version of the lake is asked for that is older than its retention keeps."""
+
+
 class RefusedStatementError(ValueError):
     """An ad-hoc SQL statement does more than read."""
 

@@ -63,6 +63,10 @@ class Location:
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not create {target.path}")
 
+    def unlink(self) -> None:
+        """Remove one file or one empty folder."""
+        self._file_system.delete(self._hadoop_path, False)
+
     def create_text(self, text: str) -> None:
         """Create a small text file in one step."""
         self.create_bytes(text.encode())

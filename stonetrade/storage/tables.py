@@ -2,15 +2,16 @@
 
 Each write goes to a new folder, `<root>/<table>/table_version=<n>`, and counts only when its
 `_commit.json` is there. Readers follow the newest commit, so a job that stops half way leaves
-the previous table in place, and a table can be rebuilt from its own rows. Nothing is ever
-deleted here; `superseded` lists what a retention job may expire. A table has one writer at a time.
+the previous table in place, and a table can be rebuilt from its own rows. Old versions stay until
+`expire_before` is called. A table has one writer at a time.
 """
 
 import json
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,22 +19,31 @@ from pyspark.sql.types import StructType
 
 from stonetrade.errors import MissingDataError
 from stonetrade.storage.files import Location
+from stonetrade.storage.ownership import claim, reclaim
 
 log = logging.getLogger(__name__)
 
 _COMMIT_FILE = "_commit.json"
+_EXPIRY_MARK = "_has_expired_versions"
 _VERSION_COLUMN = "table_version"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table: its schema (None once retired), data folders and the writer's notes."""
+    """One version of a table: its schema (None once retired), data folders, notes, and the writer's own columns."""
 
     version: int
     schema: dict[str, Any] | None = None
     folders: list[str] = field(default_factory=list)
     notes: Mapping[str, Any] = field(default_factory=dict)
+    hidden: Sequence[str] = ()
+
+
+def check_retention(keep_versions: int | None) -> None:
+    """A retention keeps all versions, as None, or at least the current one."""
+    if keep_versions is not None and keep_versions < 1:
+        raise ValueError("keep_versions must be at least 1")
 
 
 class TableStore:
@@ -85,6 +95,29 @@ class TableStore:
         touched = _partition_suffixes(like, partition_by) if current.folders else ()
         return self._scan(name, current.schema, [path for path in current.folders if path.endswith(touched)])
 
+    def splice(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str,
+        base_version: int | None,
+        dropping: Collection[str],
+        hidden: Sequence[str] = (),
+    ) -> None:
+        """Publish `rows` as new partitions beside those of `base_version`, if any, but for the values in `dropping`.
+
+        The `hidden` columns are stored for the writer's own use: only `partitions` gives them back.
+        """
+        folders = self._existing(name, base_version).folders if base_version else []
+        kept_folders = [path for path in folders if _partition_value(path) not in dropping]
+        self._write(name, rows, partition_by, None, kept_folders, hidden)
+        self.read(name).createOrReplaceTempView(name)
+
+    def partitions(self, name: str, values: Collection[str], version: int | None = None) -> DataFrame:
+        """All stored columns of some partitions. The other partitions are not even listed."""
+        commit = self._existing(name, version)
+        return self._scan(name, commit.schema, [path for path in commit.folders if _partition_value(path) in values])
+
     def retire(self, name: str) -> None:
         """Withdraw a table, if it exists, so that nobody goes on reading stale figures."""
         if self.exists(name):
@@ -94,23 +127,21 @@ class TableStore:
     def find(self, name: str, version: int | None = None) -> DataFrame | None:
         """The current rows of a table, or those of an earlier version; None if there is no such table."""
         commit = self.commit(name, version)
-        return None if commit is None else self._scan(name, commit.schema, commit.folders)
+        return None if commit is None else self._visible(name, commit)
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """As `find`, for a table that must be there."""
-        rows = self.find(name, version)
-        if rows is None:
-            raise MissingDataError(f"table {name} has not been published under {self.root.path}")
-        return rows
+        return self._visible(name, self._existing(name, version))
 
     def commit(self, name: str, version: int | None = None) -> Commit | None:
         """The newest commit of a table, or that of `version`; None if there is no such table."""
-        for candidate in range(self._next_version(name) - 1, 0, -1) if version is None else [version]:
-            file = self.root / f"{name}/{_VERSION_COLUMN}={candidate}/{_COMMIT_FILE}"
-            if file.exists():
-                commit = Commit(**json.loads(file.read_text()))
-                return commit if commit.schema else None
-        return None
+        file = self._folder(name, self._newest_version(name) if version is None else version) / _COMMIT_FILE
+        commit = Commit(**json.loads(file.read_text())) if file.exists() else None
+        return commit if commit and commit.schema else None
+
+    def newest_versions(self) -> dict[str, int]:
+        """The last version of every table, retired ones included."""
+        return {name: version for name in self.root.names() if (version := self._newest_version(name))}
 
     def exists(self, name: str) -> bool:
         return self.commit(name) is not None
@@ -124,31 +155,73 @@ class TableStore:
         for name in self.names():
             self.read(name).createOrReplaceTempView(name)
 
-    def superseded(self, name: str) -> list[str]:
-        """The folders of older versions from which the current table reads nothing."""
-        current = self.commit(name)
-        if current is None:
-            return []
-        older = [f"{_VERSION_COLUMN}={version}" for version in self._versions(name) if version < current.version]
-        in_use = {path.split("/")[0] for path in current.folders}
-        return [f"{self.root.path}/{name}/{folder}" for folder in older if folder not in in_use]
+    def superseded(self, name: str, kept_from: int | None = None) -> list[str]:
+        """What no version from `kept_from` on reads, by default the current one: older folders, or parts of them."""
+        unreachable = self._unreachable(name, kept_from)
+        return [(folder / entry if entry else folder).path for folder, entry in unreachable if entry != _COMMIT_FILE]
+
+    def expire_before(self, name: str, kept_from: int) -> list[str]:
+        """Remove what is `superseded`, as far as this process wrote it, and return the paths that stay.
+
+        A commit goes before its data, so a version is either whole or unreadable. The current one never goes.
+        """
+        unreachable, mark = self._unreachable(name, kept_from), self.root / f"{name}/{_EXPIRY_MARK}"
+        if unreachable and not mark.exists():
+            mark.create_text("")
+        for folder, _ in unreachable:
+            reclaim(folder, _COMMIT_FILE)
+        gone = [reclaim(folder, entry) for folder, entry in unreachable]
+        return [] if all(gone) else self.superseded(name, kept_from)
+
+    def _unreachable(self, name: str, kept_from: int | None) -> list[tuple[Location, str | None]]:
+        versions, newest = self._versions(name), self._newest_version(name)
+        kept_from = newest if kept_from is None else min(kept_from, newest)
+        kept = (self.commit(name, version) for version in versions if version >= kept_from)
+        in_use = {path for commit in kept if commit for path in commit.folders}
+        partly_used, unreachable = {path.split("/")[0] for path in in_use}, []
+        for version in (version for version in versions if version < kept_from):
+            label, folder = f"{_VERSION_COLUMN}={version}", self._folder(name, version)
+            entries = [entry for entry in folder.names() if "=" in entry] if label in partly_used else [None]
+            unreachable += [(folder, entry) for entry in entries if f"{label}/{entry}" not in in_use]
+            if label in partly_used and (folder / _COMMIT_FILE).exists():
+                unreachable.append((folder, _COMMIT_FILE))
+        return unreachable
+
+    def _existing(self, name: str, version: int | None) -> Commit:
+        commit = self.commit(name, version)
+        if commit is None:
+            wanted = f"table {name}" if version is None else f"version {version} of table {name} has expired or"
+            raise MissingDataError(f"{wanted} has not been published under {self.root.path}")
+        return commit
+
+    def _visible(self, name: str, commit: Commit) -> DataFrame:
+        rows = self._scan(name, commit.schema, commit.folders)
+        return rows.drop(*commit.hidden) if commit.hidden else rows
 
     def _versions(self, name: str) -> list[int]:
-        prefix = f"{_VERSION_COLUMN}="
-        return sorted(int(folder.removeprefix(prefix)) for folder in (self.root / name).names(prefix))
+        numbers = (entry.partition("=")[2] for entry in (self.root / name).names(f"{_VERSION_COLUMN}="))
+        return sorted(int(number) for number in numbers if number.isdecimal())
+
+    def _newest_version(self, name: str) -> int:
+        """That of the last commit; 0 without one."""
+        newest_first = range(self._next_version(name) - 1, 0, -1)
+        return next((version for version in newest_first if (self._folder(name, version) / _COMMIT_FILE).exists()), 0)
 
     def _next_version(self, name: str) -> int:
-        """Versions are listed once and then followed, so a stream's thousandth commit costs what its first did."""
+        """Versions are listed once and then followed, so a stream's thousandth commit costs what its first did.
+
+        An expiry leaves gaps that cannot be followed, but also keeps the list short.
+        """
         last = self._last_seen.get(name)
-        if last is None or not self._has_folder(name, last):
+        if last is None or not self._folder(name, last).exists() or (self.root / f"{name}/{_EXPIRY_MARK}").exists():
             last = max(self._versions(name), default=0)
-        while self._has_folder(name, last + 1):
+        while self._folder(name, last + 1).exists():
             last += 1
         self._last_seen[name] = last
         return last + 1
 
-    def _has_folder(self, name: str, version: int) -> bool:
-        return (self.root / f"{name}/{_VERSION_COLUMN}={version}").exists()
+    def _folder(self, name: str, version: int) -> Location:
+        return self.root / f"{name}/{_VERSION_COLUMN}={version}"
 
     def _write(
         self,
@@ -157,26 +230,33 @@ class TableStore:
         partition_by: str | None,
         notes: Mapping[str, Any] | None,
         kept_folders: list[str],
+        hidden: Sequence[str] = (),
     ) -> Commit:
         version = self._next_version(name)
         folder = f"{_VERSION_COLUMN}={version}"
         target = self.root / f"{name}/{folder}"
         rows.write.parquet(target.path, partitionBy=partition_by)
         written = [f"{folder}/{part}" for part in target.names(f"{partition_by}=")] if partition_by else [folder]
-        commit = Commit(version, rows.schema.jsonValue(), kept_folders + written, dict(notes or {}))
+        commit = Commit(version, rows.schema.jsonValue(), kept_folders + written, dict(notes or {}), hidden)
         self._record(name, commit)
         log.info("published version %d of %s", version, name)
         return commit
 
     def _record(self, name: str, commit: Commit) -> None:
-        file = self.root / f"{name}/{_VERSION_COLUMN}={commit.version}/{_COMMIT_FILE}"
+        folder = self._folder(name, commit.version)
+        file = folder / _COMMIT_FILE
         file.create_text(json.dumps(asdict(commit)))
+        claim(folder, file)
 
     def _scan(self, name: str, schema_json: dict[str, Any], folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(schema_json)
         return (self.root / name).read_parquet(schema, folders).selectExpr(*schema.names)
 
 
+def _partition_value(folder: str) -> str:
+    return unquote(folder.rpartition("=")[2])
+
+
 def _partition_suffixes(rows: DataFrame, column: str) -> tuple[str, ...]:
     """How the folders of the partitions that hold `rows` end."""
     values = rows.select(F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))).distinct()
