@@ -12,14 +12,15 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from stonetrade.errors import ChangedInputError, MissingDataError, RefusedStatementError
-from stonetrade.jobs import adhoc, incremental, ingest, refresh
+from stonetrade.jobs import adhoc, incremental, ingest, refresh, update
 from stonetrade.operators.quality import batch_summary
 from stonetrade.operators.selection import Selection
 from stonetrade.plans.catalog import named_queries
 from stonetrade.session import build_session
-from stonetrade.sources import USUAL_PERIOD, Period
+from stonetrade.sources import SOURCES, USUAL_PERIOD, Period
 from stonetrade.sources.base import read_markets
 from stonetrade.storage.bronze import BronzeStore
+from stonetrade.storage.lake import Lake
 from stonetrade.storage.tables import TableStore
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
@@ -82,14 +83,14 @@ def _import_bronze(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild all silver, gold and metric tables from bronze."""
     markets = read_markets(spark, args.markets)
-    return refresh.refresh_tables(spark, args.bronze, args.silver, args.gold, markets, args.batches)
+    return refresh.refresh_tables(spark, args.bronze, args.silver, args.gold, markets, args.batches, args.keep_versions)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Ingest and then refresh."""
     markets = read_markets(spark, args.markets)
     load = args.batch_id, args.ingested_at, _period(args)
-    return refresh.ingest_and_refresh(spark, args.landed, args.lake, markets, *load)
+    return refresh.ingest_and_refresh(spark, args.landed, args.lake, markets, *load, args.keep_versions)
 
 
 def _refresh_fact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -97,6 +98,26 @@ def _refresh_fact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return incremental.refresh_lake_fact(TableStore(spark, args.gold), BronzeStore(spark, args.bronze))
 
 
+def _update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Bring every published table up to date with what bronze has gained or lost."""
+    lake, markets = _lake(spark, args), args.markets and read_markets(spark, args.markets)
+    release = update.update_lake(BronzeStore(spark, args.bronze), lake, markets, args.keep_versions)
+    return refresh.audit_version(lake, release.version)
+
+
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take batches out of every published table, and leave their rows in bronze."""
+    lake, bronze = _lake(spark, args), BronzeStore(spark, args.bronze)
+    batches = {source: [batch_id for name, batch_id in args.batches if name == source] for source in SOURCES}
+    release = update.withdraw_batches(bronze, lake, batches, keep_versions=args.keep_versions)
+    return refresh.audit_version(lake, release.version)
+
+
+def _expire(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Make old versions unreadable, and list their paths for the storage's retention tools to remove."""
+    return spark.createDataFrame([(path,) for path in _lake(spark, args).expire(args.keep_versions)], "path string")
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a read-only SQL statement over the published tables."""
     values = {name: _literal(text) for name, text in args.values}
@@ -110,6 +131,23 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return query(spark, args.data, **{name: _option(parameters[name], text) for name, text in args.values})
 
 
+def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
+    return Lake(TableStore(spark, args.silver), TableStore(spark, args.gold))
+
+
+def _named_batch(text: str) -> tuple[str, str]:
+    source, batch_id = _assignment(text)
+    if source not in SOURCES:
+        raise argparse.ArgumentTypeError(f"{source!r} is not one of the sources: {', '.join(SOURCES)}")
+    return source, batch_id
+
+
+def _retention(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError("at least 1 version must be kept")
+    return int(text)
+
+
 def _period(args: argparse.Namespace) -> Period:
     return Period(args.first_year, args.last_year, args.first_day)
 
@@ -162,17 +200,28 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     loads = add("ingest", _ingest, "landed", "bronze"), add("backfill", _backfill, "landed", "bronze")
-    for command in (*loads, add("run", _run, "landed", "lake", "markets")):
+    whole_run = add("run", _run, "landed", "lake", "markets")
+    for command in (*loads, whole_run):
         command.add_argument("--first-year", type=int, default=USUAL_PERIOD.first_year, help="of trade records")
         command.add_argument("--last-year", type=int, default=USUAL_PERIOD.last_year, help="of trade records")
         command.add_argument("--first-day", type=date.fromisoformat, default=USUAL_PERIOD.first_day, help="of quotes")
         command.add_argument("--batch-id", help="give a retry the same id, and nothing is loaded twice")
         command.add_argument("--ingested-at", type=datetime.fromisoformat, help="by default the current UTC time")
     add("import-bronze", _import_bronze, "data", "bronze")
-    add("refresh", _refresh, "bronze", "silver", "gold", "markets").add_argument(
+    rebuild = add("refresh", _refresh, "bronze", "silver", "gold", "markets")
+    rebuild.add_argument(
         "--batches", choices=("all", "latest"), default="all", help="'latest' if each batch holds the whole history"
     )
     add("refresh-fact", _refresh_fact, "bronze", "gold")
+    catch_up = add("update", _update, "bronze", "silver", "gold")
+    catch_up.add_argument("--markets", metavar="PATH", help=f"{_LOCATIONS['markets']}; by default the radar's own")
+    withdraw = add("withdraw", _withdraw, "bronze", "silver", "gold")
+    withdraw.add_argument("batches", type=_named_batch, nargs="+", metavar="SOURCE=BATCH_ID")
+    expire = add("expire", _expire, "silver", "gold")
+    for command in (whole_run, rebuild, catch_up, withdraw, expire):
+        command.add_argument(
+            "--keep-versions", type=_retention, required=command is expire, metavar="N", help="expire older versions"
+        )
 
     sql, query = add("sql", _sql, "gold"), add("query", _query, "data")
     sql.add_argument("statement")

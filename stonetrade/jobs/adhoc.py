@@ -7,7 +7,7 @@ from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from stonetrade.errors import RefusedStatementError
-from stonetrade.jobs import incremental
+from stonetrade.jobs.current import CurrentTables
 from stonetrade.session import private_session
 from stonetrade.storage.tables import TableStore
 
@@ -20,7 +20,7 @@ _OUTSIDE_CODE = (
 
 
 def query_gold(gold: TableStore, statement: str, values: Mapping[str, Any] | Sequence[Any] | None = None) -> DataFrame:
-    """Run one query over the tables of `gold`, which it can name directly. It sees no other views.
+    """Run one query over the current tables of `gold`, which it can name directly. It sees no other views.
 
     `values` fill the `:name` or `?` markers and are never read as SQL. Anything but a query raises
     `RefusedStatementError` before it runs, and a faulty query raises Spark's own error. What the
@@ -28,10 +28,9 @@ def query_gold(gold: TableStore, statement: str, values: Mapping[str, Any] | Seq
     """
     spark = private_session(gold.spark)
     _require_query(spark, statement)
-    tables = TableStore(spark, gold.root.path)
-    tables.register_views()
-    if tables.exists(incremental.FACT_TABLE):
-        incremental.read_fact(tables).createOrReplaceTempView(incremental.FACT_TABLE)
+    tables = CurrentTables(TableStore(spark, gold.root.path))
+    for name in tables.names():
+        tables.read(name).createOrReplaceTempView(name)
     result = spark.sql(statement, args=values)
     plan = result._jdf.queryExecution().analyzed().toJSON()
     if any(node in plan for node in _OUTSIDE_CODE):

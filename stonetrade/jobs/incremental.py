@@ -16,7 +16,7 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stonetrade.distributed.joins import join_lookup
@@ -24,9 +24,10 @@ from stonetrade.errors import ChangedInputError, MissingDataError
 from stonetrade.functions.months import MONTH_PARTITION, with_month_partition
 from stonetrade.functions.shaping import union_all
 from stonetrade.jobs.refresh import require_sources
-from stonetrade.operators.cleaning import is_price_outlier, price_deviation, repaired_value, unit_price, valid_exports
+from stonetrade.operators.cleaning import repaired_value, valid_exports
 from stonetrade.operators.currency import monthly_fx, with_local_value
 from stonetrade.operators.facts import FACT_KEYS
+from stonetrade.operators.moments import is_in_safe_range, is_safe_range_cut, pooled_moments, price_moments, safe_range
 from stonetrade.storage.bronze import BronzeStore
 from stonetrade.storage.tables import TableStore
 
@@ -36,11 +37,6 @@ FACT_TABLE = "incremental_export_fact"
 CODES_TABLE = "incremental_price_stats"
 RATES_TABLE = "incremental_monthly_fx"
 
-# The safe range reaches this many deviations from the mean. A code gets one when it has enough
-# records for its statistics to be steady.
-SAFE_SIGMAS = 2.0
-MIN_RECORDS_TO_SETTLE = 100
-
 # A stored row is a whole fact row, or the settled part of one, or one unsettled record.
 _WHOLE, _PART, _RECORD = range(3)
 _STORED_COLUMNS = (*FACT_KEYS, "fob_usd", "weight_kg", "refresh_no", "kind", MONTH_PARTITION)
@@ -69,10 +65,7 @@ def refresh_fact(
 
     is_pending = F.col("batch_id").isin(set(batches["export_batches"]) - set(applied["export_batches"]))
     records, state = valid_exports(bronze.where(is_pending)), _state(store)
-    moments = _price_moments(records)
-    if commit:
-        moments = _pool_moments(_read_state(store, CODES_TABLE), moments)
-    codes = state.publish(CODES_TABLE, _with_safe_range(moments))
+    codes = state.publish(CODES_TABLE, _code_statistics(records, _read_state(store, CODES_TABLE) if commit else None))
     state.publish(RATES_TABLE, monthly_fx(quotes))
     reopened = codes.where("is_reopened").select("tariff_code")
     if commit and not reopened.isEmpty():
@@ -95,10 +88,18 @@ def refresh_fact(
 def refresh_lake_fact(store: TableStore, bronze: BronzeStore) -> DataFrame:
     """`refresh_fact` from a bronze layer, whose folders tell the batches."""
     if bronze.streamed.names():
-        raise ChangedInputError("streamed bronze rows can be replaced, so this lake needs the full refresh")
+        raise ChangedInputError("streamed bronze rows can be replaced, so this lake needs the update command")
+    retire_if_withdrawn(store, bronze)
     sources = bronze.scan_sources()
     require_sources(sources)
-    return refresh_fact(store, sources["trade"], sources["fx"], bronze.batch_ids("trade"), bronze.batch_ids("fx"))
+    return refresh_fact(store, sources["trade"], sources["fx"], bronze.current_ids("trade"), bronze.current_ids("fx"))
+
+
+def retire_if_withdrawn(store: TableStore, bronze: BronzeStore) -> None:
+    """This fact cannot give up a batch. If it holds a withdrawn one it goes, and the next refresh starts over."""
+    commit, sources = store.commit(FACT_TABLE), {"export_batches": "trade", "fx_batches": "fx"}
+    if commit and any({*commit.notes[kind]} & {*bronze.withdrawn_ids(source)} for kind, source in sources.items()):
+        store.retire(FACT_TABLE)
 
 
 def read_fact(store: TableStore) -> DataFrame:
@@ -153,8 +154,7 @@ def _settle(codes: DataFrame, stored: DataFrame, records: DataFrame) -> DataFram
     rows = join_lookup(union_all([stored.withColumn("was_stored", F.lit(True)), records]), limits, ["tariff_code"])
     # The stored rows of a reopened code only tell when their key first came.
     counts = ~(F.col("is_reopened") & F.col("was_stored").isNotNull())
-    is_safe = unit_price().between(F.col("safe_low"), F.col("safe_high")).eqNullSafe(True)
-    is_unsettled = F.when(counts & (F.col("kind") == _RECORD), ~is_safe).otherwise(False)
+    is_unsettled = F.when(counts & (F.col("kind") == _RECORD), ~is_in_safe_range()).otherwise(False)
     amounts = {name: F.when(counts & ~is_unsettled, F.col(name)).otherwise(0.0) for name in ("fob_usd", "weight_kg")}
     sums = rows.groupBy(*FACT_KEYS, MONTH_PARTITION).agg(
         *(F.sum(amount).alias(name) for name, amount in amounts.items()),
@@ -164,46 +164,13 @@ def _settle(codes: DataFrame, stored: DataFrame, records: DataFrame) -> DataFram
     return union_all([sums, rows.where(is_unsettled)]).select(*_STORED_COLUMNS).hint("rebalance", MONTH_PARTITION)
 
 
-def _price_moments(records: DataFrame) -> DataFrame:
-    price = unit_price()
-    return records.groupBy("tariff_code").agg(
-        F.count("*").alias("records"),
-        F.avg(price).alias("mean_price"),
-        (F.var_pop(price) * F.count("*")).alias("squared_deviations"),
-        F.min(price).alias("min_price"),
-        F.max(price).alias("max_price"),
-        F.lit(None).cast("double").alias("safe_low"),
-        F.lit(None).cast("double").alias("safe_high"),
-    )
-
-
-def _pool_moments(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The moments of two sets of records taken together, with the safe ranges of the old ones."""
-    count, mean = F.col("records"), F.col("mean_price")
-    by_code = Window.partitionBy("tariff_code")
-    centred = union_all([old, new]).withColumn("pooled", F.sum(count * mean).over(by_code) / F.sum(count).over(by_code))
-    return centred.groupBy("tariff_code").agg(
-        F.sum(count).alias("records"),
-        F.first("pooled").alias("mean_price"),
-        F.sum(F.col("squared_deviations") + count * (mean - F.col("pooled")) ** 2).alias("squared_deviations"),
-        F.min("min_price").alias("min_price"),
-        F.max("max_price").alias("max_price"),
-        F.min("safe_low").alias("safe_low"),
-        F.max("safe_high").alias("safe_high"),
-    )
-
-
-def _with_safe_range(moments: DataFrame) -> DataFrame:
-    """Add `std_price`, and a new safe range for each code that has none or whose range `is_reopened`."""
-    mean, deviation, lowest, highest = map(F.col, ("mean_price", "std_price", "min_price", "max_price"))
-    sample_deviation = F.sqrt(F.try_divide("squared_deviations", F.col("records") - 1))
-    low_is_cut, high_is_cut = (is_price_outlier(F.col(end), mean, deviation) for end in ("safe_low", "safe_high"))
-    codes = moments.withColumn("std_price", price_deviation(sample_deviation, lowest, highest)).withColumn(
-        "is_reopened", low_is_cut | high_is_cut
-    )
-    # Without a deviation there is no reach, and the range is that of the code's single price.
-    reach = SAFE_SIGMAS * F.nullifzero(deviation)
-    fresh = {"safe_low": F.greatest(mean - reach, lowest), "safe_high": F.least(mean + reach, highest)}
+def _code_statistics(records: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Each code's statistics with `records` added, and a new safe range if it has none or its range `is_reopened`."""
+    fresh = safe_range()
+    no_range = dict.fromkeys(fresh, F.lit(None).cast("double"))
+    moments = records.groupBy("tariff_code").agg(*price_moments()).withColumns(no_range)
+    parts = moments if earlier is None else union_all([earlier, moments])
+    pooled = pooled_moments(parts, *(F.max(end).alias(end) for end in fresh))
+    codes = pooled.withColumn("is_reopened", is_safe_range_cut())
     still_holds = F.col("safe_low").isNotNull() & ~F.col("is_reopened")
-    is_steady = F.col("records") >= MIN_RECORDS_TO_SETTLE
-    return codes.withColumns({end: F.when(still_holds, F.col(end)).when(is_steady, fresh[end]) for end in fresh})
+    return codes.withColumns({end: F.when(still_holds, F.col(end)).otherwise(fresh[end]) for end in fresh})

@@ -4,7 +4,7 @@ Every table is replaced whole, so a run that follows a stop at any point ends li
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import partial
 
@@ -17,8 +17,9 @@ from stonetrade.jobs.ingest import ingest_sources
 from stonetrade.operators import cleaning, currency, facts, opportunities, prices, quality, reports, vulnerability
 from stonetrade.sources import USUAL_PERIOD, Period
 from stonetrade.storage.bronze import Batches, BronzeStore
+from stonetrade.storage.lake import Lake
 from stonetrade.storage.scratch import materialize
-from stonetrade.storage.tables import TableStore
+from stonetrade.storage.tables import TableStore, check_retention
 
 log = logging.getLogger(__name__)
 
@@ -48,10 +49,11 @@ def refresh_tables(
     gold_root: str,
     markets: DataFrame,
     batches: Batches = "all",
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Rebuild every table from the bronze layer, and return each one's row count and control total."""
     silver, gold = TableStore(spark, silver_root), TableStore(spark, gold_root)
-    rebuild(BronzeStore(spark, bronze_root).scan_sources(batches), markets, silver, gold)
+    rebuild(BronzeStore(spark, bronze_root).scan_sources(batches), markets, silver, gold, keep_versions)
     return audit_tables(silver, gold)
 
 
@@ -63,12 +65,13 @@ def ingest_and_refresh(
     batch_id: str | None = None,
     ingested_at: datetime | None = None,
     period: Period = USUAL_PERIOD,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Load a batch into `<lake_root>/bronze`, rebuild `silver` and `gold` beside it, and return yearly figures."""
     bronze_root = f"{lake_root}/bronze"
     silver, gold = TableStore(spark, f"{lake_root}/silver"), TableStore(spark, f"{lake_root}/gold")
     ingest_sources(spark, landed_dir, bronze_root, batch_id, ingested_at, period)
-    rebuild(BronzeStore(spark, bronze_root).scan_sources(), markets, silver, gold)
+    rebuild(BronzeStore(spark, bronze_root).scan_sources(), markets, silver, gold, keep_versions)
     return reports.yearly_indicators(
         gold.read("gold_annual_totals"),
         gold.read("vulnerability_index"),
@@ -77,22 +80,34 @@ def ingest_and_refresh(
     )
 
 
-def rebuild(bronze: Mapping[str, DataFrame], markets: DataFrame, silver: TableStore, gold: TableStore) -> None:
-    """Rebuild every table from the bronze rows of each source.
+def rebuild(
+    bronze: Mapping[str, DataFrame],
+    markets: DataFrame,
+    silver: TableStore,
+    gold: TableStore,
+    keep_versions: int | None = None,
+) -> None:
+    """Rebuild every table from the bronze rows of each source, and release them as a version of the lake.
 
     Exports and exchange rates are required. Without production or bulletins, their tables are
-    withdrawn rather than left stale.
+    withdrawn rather than left stale. With `keep_versions`, older versions expire afterwards.
     """
+    check_retention(keep_versions)
     require_sources(bronze)
     branches = (
-        partial(rebuild_exports, bronze["trade"], bronze["fx"], markets, silver, gold),
-        partial(_rebuild_production, bronze.get("production"), silver),
-        partial(_rebuild_prices, bronze.get("bulletins"), silver, gold),
+        partial(_rebuild_exports, bronze["trade"], bronze["fx"], markets, silver, gold),
+        partial(rebuild_production, bronze.get("production"), silver),
+        partial(rebuild_prices, bronze.get("bulletins"), silver, gold),
     )
     run_together(gold.spark, branches)
+    lake = Lake(silver, gold)
+    for name in lake.state.names():
+        lake.state.retire(name)
+    lake.publish()
+    lake.expire(keep_versions)
 
 
-def require_sources(bronze: Mapping[str, DataFrame]) -> None:
+def require_sources(bronze: Collection[str]) -> None:
     """Fail before anything is written unless there are exports and exchange rates."""
     if missing := [source for source in REQUIRED_SOURCES if source not in bronze]:
         raise MissingDataError(f"cannot build the export fact without bronze data for: {', '.join(missing)}")
@@ -104,6 +119,13 @@ def audit_tables(silver: TableStore, gold: TableStore) -> DataFrame:
     return quality.table_row_counts({name: rows for name, rows in tables.items() if rows is not None})
 
 
+def audit_version(lake: Lake, version: int) -> DataFrame:
+    """`audit_tables` for one `version` of the lake."""
+    tables = {name: lake.find(name, version) for name in (*SILVER_TABLES, *GOLD_TABLES)}
+    audit = quality.table_row_counts({name: rows for name, rows in tables.items() if rows is not None})
+    return audit.select(F.lit(version).alias("version"), "*")
+
+
 def publish_silver_exports(bronze: DataFrame, silver: TableStore) -> DataFrame:
     """Replace the silver exports snapshot and log its size."""
     exports = silver.publish("silver_exports", cleaning.clean_exports(bronze))
@@ -160,24 +182,23 @@ def publish_reconciliation(bronze: DataFrame, fact: DataFrame, gold: TableStore)
     return check
 
 
-def rebuild_exports(
-    bronze: DataFrame, quotes: DataFrame, markets: DataFrame | None, silver: TableStore, gold: TableStore
-) -> None:
-    """Rebuild and reconcile the tables that follow from exports. Without `markets`, the radar is left as it is."""
-    publish_fact_inputs(bronze, quotes, silver)
-    fact = publish_export_fact(silver, gold)
+def publish_summaries(fact: DataFrame, bronze: DataFrame, markets: DataFrame | None, gold: TableStore) -> None:
+    """Publish every table that follows from the fact, and reconcile it. Without `markets` there is no radar."""
     summaries = [
         partial(gold.publish, "gold_annual_totals", facts.annual_totals(fact)),
         partial(gold.publish, "gold_destination_ranking", facts.destination_ranking(fact)),
         partial(publish_vulnerability, fact, gold),
         partial(publish_reconciliation, bronze, fact, gold),
     ]
-    if markets is not None:
+    if markets is None:
+        summaries.append(partial(gold.publish, "latest_year_exports", opportunities.latest_year_exports(fact)))
+    else:
         summaries.append(partial(publish_opportunities, fact, markets, gold))
     run_together(gold.spark, summaries)
 
 
-def _rebuild_production(bronze: DataFrame | None, silver: TableStore) -> None:
+def rebuild_production(bronze: DataFrame | None, silver: TableStore) -> None:
+    """Replace the production snapshot, or withdraw it if its source is missing."""
     if bronze is None:
         log.warning("no production data; skipping its table")
         silver.retire("silver_mineral_production")
@@ -185,7 +206,8 @@ def _rebuild_production(bronze: DataFrame | None, silver: TableStore) -> None:
         silver.publish("silver_mineral_production", cleaning.mineral_production(bronze))
 
 
-def _rebuild_prices(bronze: DataFrame | None, silver: TableStore, gold: TableStore) -> None:
+def rebuild_prices(bronze: DataFrame | None, silver: TableStore, gold: TableStore) -> None:
+    """Replace the tables that follow from bulletins, or withdraw them if that source is missing."""
     if bronze is None:
         log.warning("no bulletins; skipping the price tables")
         silver.retire("silver_bulletins")
@@ -196,3 +218,10 @@ def _rebuild_prices(bronze: DataFrame | None, silver: TableStore, gold: TableSto
         price_table = gold.publish("gold_product_prices", prices.product_prices(bulletins))
         yoy = gold.publish("price_yoy", prices.price_yoy(price_table))
         gold.publish("upgrading_ratio", prices.upgrading_ratio(yoy))
+
+
+def _rebuild_exports(
+    bronze: DataFrame, quotes: DataFrame, markets: DataFrame, silver: TableStore, gold: TableStore
+) -> None:
+    publish_fact_inputs(bronze, quotes, silver)
+    publish_summaries(publish_export_fact(silver, gold), bronze, markets, gold)

@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stonetrade.functions.months import MONTHS_PER_YEAR
 from stonetrade.functions.shaping import union_all

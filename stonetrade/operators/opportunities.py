@@ -5,6 +5,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stonetrade.distributed.ranking import rank_within
 from stonetrade.functions.numeric import round_half_up
@@ -80,6 +81,12 @@ def opportunity_radar(markets: DataFrame, current: DataFrame) -> DataFrame:
     return score_opportunities(match_markets(markets, current)).select(*RADAR_COLUMNS)
 
 
+def markets_of(radar: DataFrame) -> DataFrame:
+    """The `target_markets` table that a radar was made from."""
+    listed = radar.select("market", "size_bn", "growth", "risk").distinct()
+    return listed.toDF(*StructType.fromDDL(TABLE_SCHEMAS["target_markets"]).names)
+
+
 def score_markets_by_name(markets: DataFrame, current: DataFrame) -> DataFrame:
     """One scored row per target market, adding up the spellings of its whole name.
 

@@ -5,9 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from stonetrade.plans import analysis, dashboard, ingestion, predictions, quality, streams, tables
+from stonetrade.plans import analysis, dashboard, ingestion, predictions, quality, streams, tables, upkeep
 
-MODULES = (ingestion, tables, dashboard, quality, analysis, predictions, streams)
+MODULES = (ingestion, tables, upkeep, dashboard, quality, analysis, predictions, streams)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -77,12 +77,12 @@ def backfill_ingest_period(
     batch_id: str | None = None,
     period: Period = WIDER_PERIOD,
 ) -> DataFrame:
-    """Widen bronze to `period`, loading the usual one first if it is empty, and list its records and which are new."""
+    """Widen bronze to `period`, after the usual one if it is empty, and list its records and the backfilled ones."""
     bronze = BronzeStore(spark, _bronze_root(spark, output_dir))
     first = ingest.Batch.start()
     widening = ingest.Batch.start(batch_id or f"{first.batch_id}_backfill")
     empty = [name for name in ingest.DATED_SOURCES if not bronze.batch_ids(name)]
-    ingest.backfill(spark, data_dir, bronze, USUAL_PERIOD, first, empty)
+    ingest.backfill(spark, data_dir, bronze, USUAL_PERIOD, first, empty, tag="")
     ingest.backfill(spark, data_dir, bronze, period, widening)
 
     def records(name: str, year: Column, month: Column, amount: str) -> DataFrame:
@@ -91,7 +91,7 @@ def backfill_ingest_period(
             "source",
             F.col(SOURCES[name].input_id).alias("input_id"),
             "record_no",
-            (F.col("batch_id") == widening.batch_id).alias("backfilled"),
+            F.col("batch_id").isin(bronze.batch_ids(name, ingest.BACKFILL_TAG)).alias("backfilled"),
             year.cast("bigint").alias("year"),
             month.cast("bigint").alias("month"),
             F.col(amount).alias("amount"),

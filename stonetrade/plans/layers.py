@@ -2,10 +2,12 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stonetrade.functions.shaping import computed_once
 from stonetrade.jobs import incremental
+from stonetrade.jobs.current import CurrentTables
 from stonetrade.operators import cleaning, currency, facts, opportunities, prices, vulnerability
 from stonetrade.schemas import BRONZE_TABLES
 from stonetrade.sources import SOURCES
@@ -108,14 +110,14 @@ class Layers:
 
 def _stored(layer: str, name: str, *unused_columns: str) -> cached_property:
     def read(layers: "PublishedLayers") -> DataFrame:
-        rows = layers.store(layer).read(name)
+        rows = (layers.gold if layer == "gold" else layers.store(layer)).read(name)
         return rows.drop(*unused_columns) if unused_columns else rows
 
     return cached_property(read)
 
 
 class PublishedLayers(Layers):
-    """The same tables as a rebuild has published them, so that nothing is computed from bronze again.
+    """The same tables as the lake has them now, so that nothing is computed from bronze again.
 
     Bronze rows come from the lake too. The data folder gives the hand-kept lists, and any source that the lake lacks.
     """
@@ -124,6 +126,7 @@ class PublishedLayers(Layers):
         super().__init__(spark, data_dir)
         self._lake_dir = lake_dir
         self._bronze = BronzeStore(spark, f"{lake_dir}/bronze")
+        self.gold = CurrentTables(self.store("gold"))
 
     def table(self, name: str) -> DataFrame:
         sources = {table: source for source, table in BRONZE_TABLES.items()}
@@ -144,47 +147,38 @@ class PublishedLayers(Layers):
     def store(self, layer: str) -> TableStore:
         return output_store(self._spark, self._lake_dir, layer)
 
+    @cached_property
+    def rates(self) -> DataFrame:
+        if self.gold.fact_is_ahead:
+            return incremental.read_rates(self.store("gold"))
+        return self.store("silver").read("silver_monthly_fx")
+
+    @cached_property
+    def radar(self) -> DataFrame:
+        is_published = self.store("gold").exists("opportunity_radar")
+        return self.gold.read("opportunity_radar") if is_published else super().radar
+
     exports = _stored("gold", "gold_export_fact", "fx_rate", "fob_brl")
     valued_exports = _stored("gold", "gold_export_fact")
     dollar_fact = _stored("gold", "gold_export_fact", "fx_rate", "fob_brl")
-    rates = _stored("silver", "silver_monthly_fx")
+    totals = _stored("gold", "gold_annual_totals")
     ranking = _stored("gold", "gold_destination_ranking")
     index = _stored("gold", "vulnerability_index")
-    radar = _stored("gold", "opportunity_radar")
     production = _stored("silver", "silver_mineral_production")
     bulletins = _stored("silver", "silver_bulletins")
     prices = _stored("gold", "gold_product_prices")
     yoy = _stored("gold", "price_yoy")
-
-
-class RefreshedLayers(PublishedLayers):
-    """A lake whose incremental fact is ahead of its last rebuild. What follows from exports is taken from that."""
-
-    @cached_property
-    def valued_exports(self) -> DataFrame:
-        return incremental.read_fact(self.store("gold")).drop("is_new")
-
-    @cached_property
-    def exports(self) -> DataFrame:
-        return self.valued_exports.drop("fx_rate", "fob_brl")
-
-    @cached_property
-    def dollar_fact(self) -> DataFrame:
-        return self.exports
-
-    @cached_property
-    def rates(self) -> DataFrame:
-        return incremental.read_rates(self.store("gold"))
-
-    ranking, index, radar = Layers.ranking, Layers.index, Layers.radar
+    upgrading = _stored("gold", "upgrading_ratio")
 
 
 def open_layers(spark: SparkSession, data_dir: str, lake_dir: str | None) -> Layers:
     """The tables published under `lake_dir`, or without one, views over the data folder's bronze tables."""
-    if not lake_dir:
-        return Layers(spark, data_dir)
-    is_refreshed = incremental.is_newer_than_rebuild(output_store(spark, lake_dir, "gold"))
-    return (RefreshedLayers if is_refreshed else PublishedLayers)(spark, data_dir, lake_dir)
+    return PublishedLayers(spark, data_dir, lake_dir) if lake_dir else Layers(spark, data_dir)
+
+
+def before_newest_batch(bronze: DataFrame) -> Column:
+    """Whether a row of `bronze` is from any batch but its newest."""
+    return F.col("batch_id") < F.lit(bronze.agg(F.max("batch_id")).first()[0])
 
 
 def output_root(spark: SparkSession, output_dir: str | None) -> str:

@@ -3,7 +3,7 @@
 Each reads what it has not seen yet, in several deliveries, and returns the table it leaves; with
 the same `output_dir` it resumes from there. Given an `interval`, such as "5 minutes", it instead
 keeps following the tables' folders until it is stopped. A delivery takes files of up to
-`delivery_bytes` in all, by default 1 GiB.
+`delivery_bytes` in all, by default 1 GiB. With `keep_versions`, older table versions expire as it goes.
 """
 
 from datetime import datetime
@@ -17,7 +17,10 @@ from stonetrade.functions.months import MONTH_PARTITION
 from stonetrade.jobs import ingest, refresh
 from stonetrade.plans.layers import Layers, output_root, output_store
 from stonetrade.sources import SOURCES
+from stonetrade.sources.base import read_table, table_path
 from stonetrade.storage.bronze import BronzeStore
+from stonetrade.storage.files import Location
+from stonetrade.storage.lake import Lake
 from stonetrade.streaming import exports, lake, landed
 from stonetrade.streaming.feeds import DELIVERY_BYTES, stream_table
 from stonetrade.streaming.sinks import StreamTarget
@@ -31,9 +34,11 @@ def stream_trade_ingest(
     output_dir: str | None = None,
     interval: str | None = None,
     delivery_bytes: int = DELIVERY_BYTES,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Load trade responses into bronze as they land, each request once."""
-    target = StreamTarget(BronzeStore(spark, f"{output_root(spark, output_dir)}/bronze").streamed, interval)
+    bronze = BronzeStore(spark, f"{output_root(spark, output_dir)}/bronze")
+    target = StreamTarget(bronze.streamed, interval, keep_versions)
     feed = _feed(target, data_dir, "trade_responses", delivery_bytes)
     landed.load_trade_responses(feed, target).awaitTermination()
     return target.store.read(landed.TRADE_TABLE).drop("ingested_at", "batch_id", "delivery")
@@ -45,13 +50,15 @@ def stream_lake_refresh(
     output_dir: str | None = None,
     interval: str | None = None,
     delivery_bytes: int = DELIVERY_BYTES,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Carry landing trade responses to the published tables, and give the ranking with each year's indicators."""
     root = output_root(spark, output_dir)
     bronze = ingest.import_bronze_tables(spark, data_dir, f"{root}/bronze", refresh.REQUIRED_SOURCES)
-    silver, gold = output_store(spark, root, "silver"), output_store(spark, root, "gold")
+    published, has_markets = Lake.under(spark, root), Location(spark, table_path(data_dir, "target_markets")).exists()
+    gold, markets = published.gold, read_table(spark, data_dir, "target_markets") if has_markets else None
     feed = _feed(StreamTarget(bronze.streamed), data_dir, "trade_responses", delivery_bytes)
-    lake.refresh_as_responses_land(feed, bronze, silver, gold, interval).awaitTermination()
+    lake.refresh_as_responses_land(feed, bronze, published, markets, interval, keep_versions).awaitTermination()
     totals = gold.read("gold_annual_totals").select(F.col("year").alias("total_year"), "total_fob_brl")
     ranking = gold.read("gold_destination_ranking").join(totals, F.col("year").eqNullSafe(F.col("total_year")))
     index = gold.read("vulnerability_index").select("year", "index_value", "risk_level")
@@ -64,9 +71,10 @@ def stream_product_prices(
     output_dir: str | None = None,
     interval: str | None = None,
     delivery_bytes: int = DELIVERY_BYTES,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Keep monthly product prices current as bulletin pages land."""
-    target = _target(spark, output_dir, interval)
+    target = _target(spark, output_dir, interval, keep_versions)
     feed = _feed(target, data_dir, "bulletin_pages", delivery_bytes)
     landed.track_product_prices(feed, target).awaitTermination()
     return target.store.read(landed.PRICES_TABLE).drop("year")
@@ -78,9 +86,10 @@ def stream_fetch_health(
     output_dir: str | None = None,
     interval: str | None = None,
     delivery_bytes: int = DELIVERY_BYTES,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Watch each source's failure rate over 24-hour windows that start every six hours."""
-    target = _target(spark, output_dir, interval)
+    target = _target(spark, output_dir, interval, keep_versions)
     tables = (source.landed_table for source in SOURCES.values())
     feeds = run_together(spark, (partial(_feed, target, data_dir, table, delivery_bytes) for table in tables))
     landed.track_fetch_health(dict(zip(SOURCES, feeds, strict=True)), target).awaitTermination()
@@ -93,9 +102,10 @@ def stream_monthly_exports(
     output_dir: str | None = None,
     interval: str | None = None,
     delivery_bytes: int = DELIVERY_BYTES,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Keep each country's monthly export totals current, in both currencies."""
-    target = _target(spark, output_dir, interval)
+    target = _target(spark, output_dir, interval, keep_versions)
     bronze = _feed(target, data_dir, "bronze_exports", delivery_bytes)
     exports.track_monthly_exports(bronze, Layers(spark, data_dir).rates, target).awaitTermination()
     return target.store.read(exports.MONTHLY_TABLE)
@@ -107,9 +117,10 @@ def stream_destination_concentration(
     output_dir: str | None = None,
     interval: str | None = None,
     delivery_bytes: int = DELIVERY_BYTES,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Keep each year's concentration by buyer, and its leading buyer, current."""
-    target = _target(spark, output_dir, interval)
+    target = _target(spark, output_dir, interval, keep_versions)
     feed = _feed(target, data_dir, "bronze_exports", delivery_bytes)
     exports.track_destination_concentration(feed, target).awaitTermination()
     return target.store.read(exports.CONCENTRATION_TABLE)
@@ -121,9 +132,10 @@ def stream_late_arrivals(
     output_dir: str | None = None,
     interval: str | None = None,
     delivery_bytes: int = DELIVERY_BYTES,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Monitor how many export records, and how much value, arrive how many months late."""
-    target = _target(spark, output_dir, interval)
+    target = _target(spark, output_dir, interval, keep_versions)
     feed = _feed(target, data_dir, "bronze_exports", delivery_bytes)
     exports.track_late_arrivals(feed, target).awaitTermination()
     return target.store.read(exports.LATE_ARRIVALS_TABLE)
@@ -135,9 +147,10 @@ def stream_export_upsert(
     output_dir: str | None = None,
     interval: str | None = None,
     delivery_bytes: int = DELIVERY_BYTES,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Keep the current-state export table up to date as new and revised figures arrive."""
-    target = _target(spark, output_dir, interval)
+    target = _target(spark, output_dir, interval, keep_versions)
     feed = _feed(target, data_dir, "bronze_exports", delivery_bytes)
     exports.track_current_exports(feed, target).awaitTermination()
     return target.store.read(exports.CURRENT_TABLE).drop(MONTH_PARTITION)
@@ -153,7 +166,7 @@ def stream_price_alerts(
     since: datetime = ALERTS_SINCE,
 ) -> DataFrame:
     """Alert on each export record ingested from `since` on whose price is an outlier against those before."""
-    target = _target(spark, output_dir, interval)
+    target = _target(spark, output_dir, interval, keep_versions=None)
     is_history = F.col("ingested_at") < F.lit(since.isoformat()).cast("timestamp_ntz")
     arrivals = _feed(target, data_dir, "bronze_exports", delivery_bytes).where(~is_history)
     history = Layers(spark, data_dir).bronze_exports.where(is_history)
@@ -161,8 +174,10 @@ def stream_price_alerts(
     return target.read_appended(exports.ALERTS_TABLE)
 
 
-def _target(spark: SparkSession, output_dir: str | None, interval: str | None) -> StreamTarget:
-    return StreamTarget(output_store(spark, output_dir, "live"), interval)
+def _target(
+    spark: SparkSession, output_dir: str | None, interval: str | None, keep_versions: int | None
+) -> StreamTarget:
+    return StreamTarget(output_store(spark, output_dir, "live"), interval, keep_versions)
 
 
 def _feed(target: StreamTarget, data_dir: str, name: str, delivery_bytes: int) -> DataFrame:

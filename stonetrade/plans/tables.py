@@ -2,15 +2,16 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stonetrade.distributed.concurrency import run_together
 from stonetrade.jobs import adhoc, incremental, ingest, refresh
 from stonetrade.jobs.revisions import merge_export_batches
 from stonetrade.operators import facts, prices, revisions
-from stonetrade.plans.layers import Layers, output_root, output_store
+from stonetrade.plans.layers import Layers, before_newest_batch, output_root, output_store
 from stonetrade.sources.base import read_bronze_tables, read_table
+from stonetrade.storage.bronze import BronzeStore
 
 LEADING_DESTINATIONS = """
     SELECT year, rank, country_name, fob_usd, risk_level
@@ -19,11 +20,18 @@ LEADING_DESTINATIONS = """
 """
 
 
-def refresh_all_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild every silver, gold and metric table, and list each with its row count and dollar total."""
+def refresh_all_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, keep_versions: int | None = None
+) -> DataFrame:
+    """Rebuild every silver, gold and metric table, and list each with its row count and dollar total.
+
+    Batches that have been withdrawn from the lake under `output_dir` stay out.
+    """
     root = output_root(spark, output_dir)
     silver, gold = output_store(spark, root, "silver"), output_store(spark, root, "gold")
-    refresh.rebuild(read_bronze_tables(spark, data_dir), read_table(spark, data_dir, "target_markets"), silver, gold)
+    withdrawn, given = BronzeStore(spark, f"{root}/bronze").withdrawn_ids, read_bronze_tables(spark, data_dir)
+    bronze = {source: rows.where(~F.col("batch_id").isin(withdrawn(source))) for source, rows in given.items()}
+    refresh.rebuild(bronze, read_table(spark, data_dir, "target_markets"), silver, gold, keep_versions)
     return refresh.audit_tables(silver, gold)
 
 
@@ -122,7 +130,7 @@ def export_cube(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def upsert_export_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each key's figures from the last batch that sent it: the earlier batches stored, then the newest merged in."""
     bronze, silver = read_table(spark, data_dir, "bronze_exports"), output_store(spark, output_dir, "silver")
-    is_earlier = _before_newest_batch(bronze)
+    is_earlier = before_newest_batch(bronze)
     merge_export_batches(silver, bronze.where(is_earlier))
     return merge_export_batches(silver, bronze.where(~is_earlier))
 
@@ -138,7 +146,7 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str, output_dir: str
     bronze, quotes = (read_table(spark, data_dir, name) for name in ("bronze_exports", "bronze_fx"))
     gold = output_store(spark, output_dir, "gold")
     if not gold.exists(incremental.FACT_TABLE):
-        earlier = (rows.where(_before_newest_batch(rows)) for rows in (bronze, quotes))
+        earlier = (rows.where(before_newest_batch(rows)) for rows in (bronze, quotes))
         incremental.refresh_fact(gold, *earlier)
     return incremental.refresh_fact(gold, bronze, quotes)
 
@@ -157,7 +165,3 @@ def query_published_tables(
     tables = {"gold_destination_ranking": layers.ranking, "vulnerability_index": layers.index}
     run_together(spark, (partial(gold.publish, name, rows) for name, rows in tables.items()))
     return adhoc.query_gold(gold, LEADING_DESTINATIONS, {"first_year": first_year, "top": top, "needle": needle})
-
-
-def _before_newest_batch(bronze: DataFrame) -> Column:
-    return F.col("batch_id") < F.lit(bronze.agg(F.max("batch_id")).first()[0])

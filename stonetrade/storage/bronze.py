@@ -3,6 +3,7 @@
 import json
 import logging
 import uuid
+from collections.abc import Collection, Iterable
 from typing import Literal
 from urllib.parse import unquote
 
@@ -21,12 +22,13 @@ Batches = Literal["all", "latest"]
 STREAMED_PREFIX = "live_bronze_"
 
 _PARTITION_PREFIX = "batch_id="
-_MARKS, _DRAFTS, _UNFINISHED = "_complete", "_drafts", "_unfinished"
+_MARKS, _WITHDRAWALS, _DRAFTS, _UNFINISHED = "_complete", "_withdrawn", "_drafts", "_unfinished"
 
 
 class BronzeStore:
     """Batches under `<root>/<source>/batch_id=<id>`. A batch counts once it is marked, and then never changes.
 
+    A withdrawn batch stays where it is, and `read_batch` still reads it, but scans leave it out.
     What a stream has loaded for a source is a table of the store `streamed`, since a stream may replace rows.
     """
 
@@ -34,12 +36,20 @@ class BronzeStore:
         self.spark = spark
         self.root = Location(spark, root)
         self.streamed = TableStore(spark, f"{root}/streamed")
+        self._read_marks: dict[str, list[str]] = {}
 
-    def batch_ids(self, source: str) -> list[str]:
-        """The complete batches of a source, oldest first."""
-        return sorted(unquote(folder.removeprefix(_PARTITION_PREFIX)) for folder in self._marked(source))
+    def batch_ids(self, source: str, tag: str = "") -> list[str]:
+        """The complete batches of a source, or those appended with a `tag`, oldest first. Withdrawn ones count."""
+        return sorted(map(_batch_id, self._marked(source, _MARKS, tag)))
 
-    def append(self, source: str, rows: DataFrame) -> None:
+    def withdrawn_ids(self, source: str) -> list[str]:
+        return sorted(self._marked(source, _WITHDRAWALS))
+
+    def current_ids(self, source: str) -> list[str]:
+        """The batches that scans read, oldest first."""
+        return sorted({*self.batch_ids(source)} - {*self.withdrawn_ids(source)})
+
+    def append(self, source: str, rows: DataFrame, tag: str = "") -> None:
         """Store each batch in `rows` that is not stored yet, so that a retry adds nothing.
 
         A mark that names the new folders is written last. Whatever a stop leaves of a batch has
@@ -61,20 +71,31 @@ class BronzeStore:
         finally:
             workplace.remove()
         if written:
-            (table / f"{_MARKS}/{run}.json").create_text(json.dumps(written))
+            self._mark(source, _MARKS, written, tag)
+
+    def declare(self, source: str) -> None:
+        """Let a source count as empty, and not as missing, while it has no batch."""
+        if not self._mark_files(source, _MARKS):
+            self._mark(source, _MARKS, [])
+
+    def withdraw(self, source: str, batch_ids: Iterable[str]) -> None:
+        """Leave batches out of all scans from now on. Ids that are unknown or already withdrawn are passed over."""
+        if fresh := sorted({*batch_ids} & {*self.current_ids(source)}):
+            log.warning("%s: withdrawing %s", source, ", ".join(fresh))
+            self._mark(source, _WITHDRAWALS, fresh)
 
     def scan(self, source: str, batches: Batches = "all") -> DataFrame | None:
-        """All rows of a source, the streamed ones included, or those of its newest batch; None if it has none.
+        """All rows of a source, the streamed ones included, or those of its newest batch; None if it is missing.
 
         Repeated rows stay, because equal records can be separate shipments. `latest` suits a
         source that sends its whole history each time.
         """
         if batches not in ("all", "latest"):
             raise ValueError(f"batches must be 'all' or 'latest', not {batches!r}")
-        batch_ids, parts = self.batch_ids(source), []
+        batch_ids, parts = self.current_ids(source), []
         if batch_ids and batches == "latest":
             return self.read_batch(source, batch_ids[-1])
-        if batch_ids:
+        if batch_ids or self._mark_files(source, _MARKS):
             stored = self.spark.read.schema(BRONZE_SCHEMAS[source]).parquet((self.root / source).path)
             parts.append(stored.where(F.col("batch_id").isin(batch_ids)))
         if batches == "all" and self.streamed.exists(STREAMED_PREFIX + source):
@@ -83,12 +104,33 @@ class BronzeStore:
             log.info("source %s has no bronze batches", source)
         return union_all(parts) if parts else None
 
-    def follow(self, source: str) -> DataFrame:
-        """A source's batches as a stream: those that are stored, and then each one that is appended."""
-        return self.spark.readStream.schema(BRONZE_SCHEMAS[source]).parquet((self.root / source).path)
+    def pieces(self, source: str) -> dict[str, str] | None:
+        """The folders that `scan` reads, under names that stand for the same rows for ever; None for a missing source.
+
+        A piece is a batch, or a delivery in the version that the stream wrote last.
+        """
+        withdrawn, streamed = set(self.withdrawn_ids(source)), self.streamed.commit(STREAMED_PREFIX + source)
+        batches = {_batch_id(folder): folder for folder in self._marked(source, _MARKS)}
+        found = {f"batch-{batch_id}": folder for batch_id, folder in batches.items() if batch_id not in withdrawn}
+        for folder in streamed.folders if streamed else ():
+            version, delivery = (level.partition("=")[2] for level in folder.split("/"))
+            found[f"delivery-{delivery}-{version}"] = folder
+        return found if batches or streamed or self._mark_files(source, _MARKS) else None
+
+    def read_pieces(self, source: str, folders: Collection[str]) -> DataFrame:
+        """The rows in some of the folders of `pieces`, each with the name of its `piece`."""
+        batches = {folder for folder in folders if folder.startswith(_PARTITION_PREFIX)}
+        stored = (self.root / source).read_parquet(BRONZE_SCHEMAS[source], sorted(batches))
+        parts = [stored.withColumn("piece", F.concat(F.lit("batch-"), "batch_id"))]
+        if deliveries := sorted({*folders} - batches):
+            schema = f"{BRONZE_SCHEMAS[source]}, table_version string, delivery string"
+            streamed = (self.streamed.root / (STREAMED_PREFIX + source)).read_parquet(schema, deliveries)
+            named = streamed.withColumn("piece", F.concat_ws("-", F.lit("delivery"), "delivery", "table_version"))
+            parts.append(named.drop("table_version", "delivery"))
+        return union_all(parts)
 
     def scan_sources(self, batches: Batches = "all") -> dict[str, DataFrame]:
-        """A `scan` of every source that has batches."""
+        """A `scan` of every source that is not missing."""
         scans = {source: self.scan(source, batches) for source in BRONZE_SCHEMAS}
         return {source: rows for source, rows in scans.items() if rows is not None}
 
@@ -101,10 +143,28 @@ class BronzeStore:
 
     def read_batch(self, source: str, batch_id: str) -> DataFrame:
         """The rows of one batch; none if it was not stored."""
-        names = [name for name in self._marked(source) if unquote(name) == _PARTITION_PREFIX + batch_id]
+        names = [name for name in self._marked(source, _MARKS) if _batch_id(name) == batch_id]
         return (self.root / source).read_parquet(BRONZE_SCHEMAS[source], names)
 
-    def _marked(self, source: str) -> set[str]:
-        marks = self.root / f"{source}/{_MARKS}"
-        files = (name for name in marks.names() if name.endswith(".json"))
-        return {folder for name in files for folder in json.loads((marks / name).read_text())}
+    def _mark(self, source: str, kind: str, entries: list[str], tag: str = "") -> None:
+        (self.root / f"{source}/{kind}/{uuid.uuid4().hex}{_mark_ending(tag)}").create_text(json.dumps(entries))
+
+    def _mark_files(self, source: str, kind: str, tag: str = "") -> list[str]:
+        names = (self.root / f"{source}/{kind}").names()
+        return [f"{source}/{kind}/{name}" for name in names if name.endswith(_mark_ending(tag))]
+
+    def _marked(self, source: str, kind: str, tag: str = "") -> set[str]:
+        """Marks never change, so each is read only once."""
+        files = self._mark_files(source, kind, tag)
+        for file in files:
+            if file not in self._read_marks:
+                self._read_marks[file] = json.loads((self.root / file).read_text())
+        return {entry for file in files for entry in self._read_marks[file]}
+
+
+def _batch_id(folder: str) -> str:
+    return unquote(folder.removeprefix(_PARTITION_PREFIX))
+
+
+def _mark_ending(tag: str) -> str:
+    return f".{tag}.json" if tag else ".json"

@@ -1,27 +1,29 @@
 """The published export indicators, following trade responses as they land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stonetrade.jobs import refresh
+from stonetrade.jobs.update import update_lake
 from stonetrade.storage.bronze import BronzeStore
-from stonetrade.storage.tables import TableStore
+from stonetrade.storage.lake import Lake
 from stonetrade.streaming import landed
 from stonetrade.streaming.sinks import StreamTarget
 
 
 def refresh_as_responses_land(
-    responses: DataFrame, bronze: BronzeStore, silver: TableStore, gold: TableStore, interval: str | None = None
+    responses: DataFrame,
+    bronze: BronzeStore,
+    lake: Lake,
+    markets: DataFrame | None = None,
+    interval: str | None = None,
+    keep_versions: int | None = None,
 ) -> StreamingQuery:
-    """Load each delivery into bronze, and then rebuild the export tables and reconcile them.
+    """Load each delivery into bronze, and then `update_lake`.
 
-    An arrival moves the outlier bounds of old records and can withdraw a loaded attempt, so each
-    delivery costs a rebuild from all of bronze. Choose the `interval` and delivery size to suit.
+    A delivery costs its own records, those of the deliveries in which it replaces an attempt, the
+    records with doubtful prices and a pass over the fact's sums. The rest of bronze is not read.
     """
-
-    def rebuild() -> None:
-        sources = bronze.scan_sources()
-        refresh.require_sources(sources)
-        refresh.rebuild_exports(sources["trade"], sources["fx"], None, silver, gold)
-
-    return landed.load_trade_responses(responses, StreamTarget(bronze.streamed, interval), after_each=rebuild)
+    update = partial(update_lake, bronze, lake, markets, keep_versions)
+    return landed.load_trade_responses(responses, StreamTarget(bronze.streamed, interval, keep_versions), update)

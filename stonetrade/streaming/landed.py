@@ -32,14 +32,14 @@ DELIVERIES_PER_BLOCK = 64
 
 
 def load_trade_responses(
-    responses: DataFrame, target: StreamTarget, after_each: Callable[[], None] | None = None
+    responses: DataFrame, target: StreamTarget, after_each: Callable[[], object] | None = None
 ) -> StreamingQuery:
     """Keep a bronze table that holds the records of each request's usable attempt with the lowest number.
 
     Each `delivery` adds a partition. An older one is rewritten if one of its requests is replaced,
     and once when it is compacted with its neighbours, which then all bear the first one's number.
     """
-    return target.each_delivery(TRADE_TABLE, responses, partial(_load_delivery, target.store), after_each=after_each)
+    return target.each_delivery(TRADE_TABLE, responses, partial(_load_delivery, target), after_each=after_each)
 
 
 def track_product_prices(pages: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -71,12 +71,12 @@ def track_fetch_health(
     return target.merge(HEALTH_TABLE, by_month, ["source", "window_start"], MONTH_PARTITION)
 
 
-def _load_delivery(store: TableStore, responses: DataFrame, notes: Notes) -> None:
+def _load_delivery(target: StreamTarget, responses: DataFrame, notes: Notes) -> None:
     """Add the records of new requests, and replace those of requests for which this delivery has a lower attempt."""
     chosen = trade.first_usable_payload(responses).withColumn("delivery", F.lit(notes["delivery"]))
     with (
         materialized(chosen.where(F.col("problem").isNull())) as arrived,
-        materialized(_log_attempts(store, arrived, notes["delivery"])) as known,
+        materialized(_log_attempts(target.store, arrived, notes["delivery"])) as known,
     ):
         compared = arrived.join(known, "request_id", "left")
         is_lower = F.col("attempt") < F.col("loaded.attempt")
@@ -85,7 +85,8 @@ def _load_delivery(store: TableStore, responses: DataFrame, notes: Notes) -> Non
 
         batch = Batch.start()
         records = stamp_lineage(trade.decode_trade_json(winners), trade.SOURCE.name, batch.batch_id, batch.ingested_at)
-        _store_records(store, records, replaced, notes)
+        _store_records(target.store, records, replaced, notes)
+    target.expire(ATTEMPTS_TABLE)
 
 
 def _store_records(store: TableStore, records: DataFrame, replaced: DataFrame, notes: Notes) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stonetrade.session import in_session, private_session
 from stonetrade.storage.scratch import materialized
-from stonetrade.storage.tables import TableStore
+from stonetrade.storage.tables import TableStore, check_retention
 
 Notes = Mapping[str, Any]
 
@@ -29,11 +29,21 @@ class StreamTarget:
     """Where a stream keeps its tables and checkpoint, and how often it looks for new rows.
 
     Without an `interval`, such as "5 minutes", the stream takes what is there and then stops.
-    Starting it again on the same store resumes where it left off.
+    Starting it again on the same store resumes where it left off. With `keep_versions`, a table's
+    older versions expire after each delivery.
     """
 
     store: TableStore
     interval: str | None = None
+    keep_versions: int | None = None
+
+    def __post_init__(self) -> None:
+        check_retention(self.keep_versions)
+
+    def expire(self, name: str) -> None:
+        """Apply the retention to one of the stream's tables."""
+        if self.keep_versions:
+            self.store.expire_before(name, self.store.commit(name).version - self.keep_versions + 1)
 
     def republish(
         self, name: str, totals: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -76,7 +86,7 @@ class StreamTarget:
         rows: DataFrame,
         write: Callable[[DataFrame, Notes], None],
         output_mode: str = "append",
-        after_each: Callable[[], None] | None = None,
+        after_each: Callable[[], object] | None = None,
     ) -> StreamingQuery:
         """Call `write(rows, notes)` once per delivery. Its last step must commit table `name` with the notes.
 
@@ -92,6 +102,7 @@ class StreamTarget:
                 delivery.write.format("noop").mode("append").save()
             else:
                 write(delivery, {"delivery": number})
+            self.expire(name)
             if after_each:
                 after_each()
 

@@ -31,16 +31,23 @@ def plan_of(frame):
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
-def connect(data_dir):
-    """An in-process DuckDB connection with a view for each table of a data folder."""
+def connect(data_dir, without=None):
+    """An in-process DuckDB connection with a view for each table of a data folder, `without` some batches by table."""
     connection = duckdb.connect()
     for name in TABLE_SCHEMAS:
         path = Path(table_path(data_dir, name))
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            rows = connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path))
+            for batch_id in (without or {}).get(name, ()):
+                rows = rows.filter(f"batch_id != '{batch_id}'")
+            rows.create_view(name)
     return connection
 
 
+def newest_batch(data_dir, table):
+    return connect(data_dir).sql(f"SELECT max(batch_id) FROM {table}").fetchall()[0][0]
+
+
 def sql_result(data_dir, name):
     """What the SQL of a named query gives on a data folder, as a DuckDB relation."""
     return connect(data_dir).sql(sql.statement(name))

@@ -88,7 +88,7 @@ def test_a_backfill_adds_exactly_what_a_wider_load_has_more(spark, sample_dir, t
     assert_same_rows(stored.select("source", "input_id", "record_no", "backfilled"), expected)
     assert any(backfilled for *_, backfilled in expected)
     again = ingestion.backfill_ingest_period(spark, sample_dir, str(tmp_path), "another")
-    assert rows_of(again.groupBy("backfilled").count()) == [(False, len(expected))]
+    assert_same_rows(again.select("source", "input_id", "record_no", "backfilled"), expected)
 
 
 def test_the_commands_take_a_period_and_fail_if_nothing_loads(spark, tmp_path):

@@ -16,8 +16,8 @@ QUERIES = named_queries()
 READING_THE_LAKE = [name for name in sql.names() if "lake_dir" in signature(QUERIES[name]).parameters]
 # The two whole runs refuse to publish without any export batch.
 RUNNING_ON_NOTHING = sorted(set(QUERIES) - {"ingest_and_refresh", "stream_lake_refresh"})
-# Five sources report that they failed, and three panels show their zeros.
-ROWS_FROM_NOTHING = {"ingest_all_sources": 5, "dashboard_session": 3}
+# Five sources report that they failed, three panels show their zeros, and two versions list their 17 tables.
+ROWS_FROM_NOTHING = {"ingest_all_sources": 5, "dashboard_session": 3, "expire_table_versions": 34}
 # What must not be in a plan: products of whole tables, and Python that is called row by row.
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 # What may only follow an aggregate, since it would put all records of a hot key in one task.

@@ -17,7 +17,7 @@ from stonetrade.streaming import exports, landed
 from stonetrade.streaming.feeds import stream_table
 from stonetrade.streaming.sinks import SMALL_STATE_PARTITIONS, StreamTarget
 from tests.comparing import assert_matches_sql, rows_of
-from tests.samples import add_file, attempt, export, frame, trade_body, trade_record, write_tables
+from tests.samples import add_file, attempt, export, trade_body, trade_record, write_tables
 from tests.stopping import forget_last_delivery, stop_before_commit
 
 STREAMS = {name: query for name, query in named_queries().items() if query.__module__ == streams.__name__}
@@ -106,12 +106,11 @@ def test_old_deliveries_are_compacted_and_their_requests_can_still_be_replaced(s
     assert deliver(1, 1) == [(0, 2, 0), (1, 1, 5), (2, 2, 2), (3, 2, 3), (4, 2, 4)]
 
 
-def test_a_stream_can_follow_the_bronze_layer(spark, store, tmp_path):
-    bronze = BronzeStore(spark, str(tmp_path / "bronze"))
+def test_an_older_batch_that_arrives_late_replaces_nothing(spark, tmp_path):
     for batch_id, fob in (("002", 30.0), ("003", 70.0), ("001", 5.0)):
-        bronze.append("trade", frame("bronze_exports", [export(fob, batch_id=batch_id)]))
-        exports.track_current_exports(bronze.follow("trade"), StreamTarget(store)).awaitTermination()
-    assert rows_of(store.read(exports.CURRENT_TABLE), "batch_id", "fob_usd") == [("003", 70.0)]
+        add_file(tmp_path, "bronze_exports", [export(fob, batch_id=batch_id)])
+        current = streams.stream_export_upsert(spark, str(tmp_path), str(tmp_path))
+    assert rows_of(current, "batch_id", "fob_usd") == [("003", 70.0)]
 
 
 def test_a_running_stream_publishes_after_each_delivery(spark, store, tmp_path):
