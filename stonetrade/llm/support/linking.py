@@ -8,36 +8,41 @@ block with a bounded party of visitors, and reports only the links that join two
    group of copies of any size in linear time.
 2. Where a bucket still spans several components, the *strays* outside its heaviest component
    visit the bucket's other blocks.
+3. That would be quadratic in a bucket *crowded* with strays. Its items are filed anew under their
+   rarest shingles (`rare_shingles.py`), and the first two steps are repeated on those buckets.
 
-Any two items in a bucket have then been compared or are connected anyway, so no link is lost.
+Any two similar items in a bucket have then been compared or are connected anyway, so no link is lost.
 """
 
 from collections.abc import Iterator, Sequence
-from fractions import Fraction
 from itertools import groupby, islice
 from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stonetrade.functions.shaping import let
+from stonetrade.functions.shaping import let, union_all
 from stonetrade.llm.kernels import words
 from stonetrade.llm.kernels.arrays import Ragged, binary_rows, running_total
 from stonetrade.llm.kernels.sketches import REGISTER, Banding, Sketcher
 from stonetrade.llm.support.documents import KEY, with_excerpts
 from stonetrade.llm.support.graph import components_of
 from stonetrade.llm.support.groups import per_salt, salted, salts_in_use, with_group_totals
+from stonetrade.llm.support.rare_shingles import rare_shingle_buckets
 from stonetrade.llm.support.workspace import Workspace
 
-UNIT_FIELDS = "begin: int, end: int, fingerprint: binary, size: long, sketch: binary"
+SET_FIELDS = "fingerprint: binary, size: long, sketch: binary"
+UNIT_FIELDS = f"begin: int, end: int, {SET_FIELDS}"
 
 # An item weighs its shingles plus a fixed share, which bounds both the bytes and the rows of a block.
 BLOCK_WEIGHT = 1 << 18
 _ITEM_WEIGHT = 512
 _BLOCKS_PER_PARTY = 8
+# Strays of more weight than this crowd a bucket. It decides the cost only, and never the classes.
+CROWD_WEIGHT = 1 << 16
 _LINKS_PER_BATCH = 10_000
 
 
@@ -51,7 +56,7 @@ class _Seat(NamedTuple):
 
 
 def describe_sets(sets: Ragged, sketcher: Sketcher) -> dict[str, np.ndarray | pa.Array]:
-    """The last three of `UNIT_FIELDS`."""
+    """The `SET_FIELDS` of each set."""
     fingerprints, sketches = binary_rows(words.fingerprints(sets)), binary_rows(sketcher.sketch(sets))
     return {"fingerprint": fingerprints, "size": sets.sizes, "sketch": sketches}
 
@@ -81,17 +86,35 @@ def with_first_of_class(units: DataFrame, docs: DataFrame, sketcher: Sketcher, s
 
 
 def _components(items: DataFrame, docs: DataFrame, sketcher: Sketcher, space: Workspace) -> DataFrame:
+    links = []
+
+    def compare(seats: DataFrame, housed: DataFrame, among_residents: bool) -> None:
+        links.append(space.store(_verified(seats, housed, sketcher, among_residents)))
+
+    def meet_leaders(members: DataFrame, housed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The components so far, and the cells that they leave unsettled."""
+        compare(_seats_for_leaders(housed), housed, among_residents=True)
+        labels = components_of(union_all(links), space)
+        return labels, space.store(_unsettled_cells(members, housed, labels))
+
     members = space.store(_shared_buckets(items, sketcher.banding))
-    housed = _housed(members).join(items.select("item", *KEY, "begin", "end", "sketch"), "item")
     with Workspace() as step:
-        suspects = space.store(with_excerpts(step.store(housed), docs))
-    links = space.store(_verified(_seats_for_leaders(suspects), suspects, sketcher, among_residents=True))
-    labels = components_of(links, space)
-    cells = space.store(_unsettled_cells(members, suspects, labels))
-    if cells.isEmpty():
-        return labels
-    more_links = space.store(_verified(_seats_for_strays(cells), suspects, sketcher, among_residents=False))
-    return components_of(links.union(more_links), space)
+        spans = step.store(_housed(members).join(items.select("item", *KEY, "begin", "end", "sketch"), "item"))
+        suspects = space.store(with_excerpts(spans, docs))
+    labels, cells = meet_leaders(members, suspects)
+    crowding = {row.crowded for row in cells.select("crowded").distinct().collect()}
+    if False in crowding:
+        compare(_seats_for_strays(cells.where("NOT crowded")), suspects, among_residents=False)
+    if True in crowding:
+        crowd = suspects.join(cells.where("crowded").select(F.explode("residents.item").alias("item")), "item", "semi")
+        refiled = rare_shingle_buckets(crowd, sketcher, space)
+        if not refiled.isEmpty():
+            # The item of the greatest reach has the least of its own, and so is similar to the most others.
+            members = space.store(_with_leaders(refiled, F.max(F.struct("reach", "item"))["item"]))
+            rehoused = space.store(_housed(members).join(suspects.select("item", "sketch", "excerpt"), "item"))
+            _, cells = meet_leaders(members, rehoused)
+            compare(_seats_for_strays(cells), rehoused, among_residents=False)
+    return components_of(union_all(links), space) if crowding else labels
 
 
 def _distinct_sets(units: DataFrame) -> DataFrame:
@@ -102,9 +125,13 @@ def _distinct_sets(units: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(items: DataFrame, banding: Banding) -> DataFrame:
-    weight = (F.col("size") + _ITEM_WEIGHT).alias("weight")
-    members = items.select("item", weight, F.explode(buckets(banding)).alias("bucket"))
-    totals = {"leader": F.min("item"), "load": F.sum("weight"), "n_members": F.count("*")}
+    return _with_leaders(items.select("item", "size", F.explode(buckets(banding)).alias("bucket")), F.min("item"))
+
+
+def _with_leaders(filed: DataFrame, leader: Column) -> DataFrame:
+    """The members of the buckets that have several, with their bucket's `leader`, `load` and `n_members`."""
+    members = filed.withColumn("weight", F.col("size") + _ITEM_WEIGHT).drop("size")
+    totals = {"leader": leader, "load": F.sum("weight"), "n_members": F.count("*")}
     return with_group_totals(members, "bucket", "item", totals, F.count("*") > 1)
 
 
@@ -129,9 +156,11 @@ def _unsettled_cells(members: DataFrame, suspects: DataFrame, labels: DataFrame)
     camps = placed.groupBy("bucket", "label").agg(
         F.sum("weight").alias("weight"), F.min("block").alias("low"), F.max("block").alias("high"), salts_in_use()
     )
+    stray_weight = F.sum("weight") - F.max("weight")
     # Powers of two, so that buckets of about one size put a stray into the same party.
-    parties = F.greatest((F.sum("weight") - F.max("weight")) / (_BLOCKS_PER_PARTY * BLOCK_WEIGHT), F.lit(1.0))
+    parties = F.greatest(stray_weight / (_BLOCKS_PER_PARTY * BLOCK_WEIGHT), F.lit(1.0))
     summary = camps.groupBy("bucket").agg(
+        (stray_weight > CROWD_WEIGHT).alias("crowded"),
         F.pow(2, F.floor(F.log2(parties))).cast("long").alias("n_parties"),
         F.max(F.struct("weight", "label"))["label"].alias("main"),
         F.bit_or("salts").alias("salts"),
@@ -140,7 +169,8 @@ def _unsettled_cells(members: DataFrame, suspects: DataFrame, labels: DataFrame)
     member = F.struct("item", "label", "weight")
     strays = F.collect_list(F.when(F.col("label") != F.col("main"), member)).alias("strays")
     unsettled = placed.join(per_salt(summary.where("unsettled")), ["bucket", "salt"])
-    return unsettled.groupBy("bucket", "n_parties", "block").agg(F.collect_list(member).alias("residents"), strays)
+    cells = unsettled.groupBy("bucket", "crowded", "n_parties", "block")
+    return cells.agg(F.collect_list(member).alias("residents"), strays)
 
 
 def _seats_for_strays(cells: DataFrame) -> DataFrame:
@@ -200,12 +230,12 @@ class _ExactSets:
     """The full shingle sets of a few texts, renumbered so that membership is an array lookup."""
 
     def __init__(self, texts: Sequence[bytes], sketcher: Sketcher):
-        sets = words.shingle_sets(words.blank_separated(texts).hashes, sketcher.shingle_words)
+        sets = sketcher.shingle_sets(texts)
         shingles, numbers = np.unique(sets.values, return_inverse=True)
         self.sizes = sets.sizes
         self._sets = list(Ragged(numbers, sets.bounds))
         self._marks = np.full(len(shingles), -1, np.int32)
-        self._threshold = Fraction(sketcher.threshold).limit_denominator()
+        self._threshold = sketcher.exact_threshold
 
     def similar_to(self, one: int, others: np.ndarray) -> np.ndarray:
         if not len(others):

@@ -1,10 +1,13 @@
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
+from stonetrade.llm.kernels.sketches import Banding, MinHash
 from stonetrade.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from stonetrade.llm.support import linking
 from stonetrade.llm.support.graph import components_of
+from stonetrade.llm.support.rare_shingles import rare_shingle_buckets
 from stonetrade.llm.support.workspace import Workspace
 from tests.llm.corpora import Writer, assert_extras_survive, documents, first_of_class, shingles_of
 
@@ -32,8 +35,10 @@ def test_classes_are_those_of_comparing_all_pairs(spark):
     assert sum(not kept for *_, kept in expected) >= 15
 
 
-def test_a_hot_group_with_many_strays_loses_no_link_across_blocks(spark, monkeypatch, set_conf):
+@pytest.mark.parametrize("crowd_weight", [0, 5000, 1 << 40])
+def test_a_hot_group_with_many_strays_loses_no_link_across_blocks(spark, monkeypatch, set_conf, crowd_weight):
     monkeypatch.setattr(linking, "BLOCK_WEIGHT", 2000)
+    monkeypatch.setattr(linking, "CROWD_WEIGHT", crowd_weight)
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     writer = Writer(2)
     original = writer.text(200)
@@ -45,6 +50,27 @@ def test_a_hot_group_with_many_strays_loses_no_link_across_blocks(spark, monkeyp
     assert max(sizes.values()) > 160 and list(sizes.values()).count(2) > 30
 
 
+def test_rare_shingles_pair_all_similar_texts_and_no_merely_templated_ones(spark):
+    writer = Writer(19)
+    template, edge, few = writer.text(170), writer.words(104), writer.words(12)
+    pages = [f"{template} {writer.text(own)}" for own in [24, 30, 50, 80] * 50]
+    others = [writer.edited(pages[0], 3), " ".join(edge[:84]), " ".join(edge), " ".join(edge[21:])]
+    others += [" ".join(few[first:last]) for first in range(3) for last in range(9, 13)]
+    texts, sketcher = [*pages, *others], MinHash(5, 0.8, Banding(1, 1))
+    items = spark.createDataFrame(enumerate(text.encode() for text in texts), "item long, excerpt binary")
+    with Workspace() as space:
+        buckets = rare_shingle_buckets(items, sketcher, space).groupBy("bucket").agg({"item": "collect_list"}).collect()
+    paired = {pair for _, members in buckets for pair in combinations(sorted(members), 2)}
+    sets = [shingles_of(text, 5) for text in texts]
+    pairs = combinations(range(len(sets)), 2)
+    similar = {(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])}
+    assert len(similar) > 10 and similar <= paired and all(other >= len(pages) for _, other in paired)
+
+
+def test_no_documents_give_no_classes(spark):
+    assert find_near_duplicates(documents(spark, [])).collect() == []
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     writer = Writer(3)
     text = writer.text(300)
