@@ -12,12 +12,10 @@ from stonetrade.llm.kernels.sketches import Banding, MinHash
 from stonetrade.llm.support.batches import kernel_column
 from stonetrade.llm.support.documents import KEY, key_columns, spare_name, text_bytes, with_excerpts, with_findings
 from stonetrade.llm.support.groups import with_group_totals
-from stonetrade.llm.support.linking import UNIT_FIELDS, describe_sets, with_first_of_class
+from stonetrade.llm.support.linking import SET_FIELDS, UNIT_FIELDS, describe_sets, with_first_of_class
 from stonetrade.llm.support.workspace import Workspace
 
 _SPAN = [*KEY, "begin", "end"]
-# This many cuts make a broadcast of some tens of megabytes. With more, the texts are shuffled to meet them.
-MAX_BROADCAST_CUTS = 500_000
 
 
 def find_repeats(
@@ -27,21 +25,27 @@ def find_repeats(
     threshold: float = 0.8,
     recall: float = 0.999,
     max_registers: int = 64,
+    exact_runs: bool = True,
 ) -> DataFrame:
     """`doc_id`, `text_hash` and `cuts` of each document that repeats text from one with a lower id.
 
-    `cuts` are sorted, disjoint spans (`begin`, `end`) of UTF-8 bytes. They cover two things:
+    `cuts` are sorted, disjoint spans (`begin`, `end`) of UTF-8 bytes. They cover every paragraph
+    in a class that an earlier document has a paragraph of. Paragraphs that collide in a MinHash
+    band are linked if the exact Jaccard similarity of their shingles reaches `threshold`, and
+    classes are the components of the links. The bands are tuned so that a pair right at the
+    threshold collides with `recall`. A paragraph has at least `min_words` words, and is
 
-    - Paragraphs, that is lines of at least `min_words` words, in a class that an earlier document
-      has a paragraph of. Paragraphs that collide in a MinHash band are linked if the exact Jaccard
-      similarity of their shingles reaches `threshold`, and classes are the components of the
-      links. The bands are tuned so that a pair right at the threshold collides with `recall`.
-    - Every run of `min_words` words that an earlier document has word for word. A quotation
-      rarely starts where a line does, and the words around it would hide it from the first test.
+    - a line, or
+    - a chunk between boundaries that the words themselves choose (`words.content_chunks`), if
+      another document has a chunk between the same two. This finds edited passages that start
+      inside a line or run over many short ones.
+
+    Chunks stop short of a passage's ends. With `exact_runs`, the cuts therefore also cover every
+    run of `min_words` words that an earlier document has word for word.
 
     Words are parted by ASCII white space, with A-Z lowered. Shorter repeats stay, and so do
-    repeats within one document or among rows that share an id. Rows without an id or a text take
-    no part. No rows give no rows.
+    repeats within one document or among rows that share an id. A text of any length is read
+    whole. Rows without an id or a text take no part. No rows give no rows.
     """
     if not 1 <= shingle_words <= min_words:
         raise ValueError("a shingle needs between 1 and min_words words")
@@ -49,7 +53,7 @@ def find_repeats(
     with Workspace() as space:
         with Workspace() as steps:
             paragraphs = space.store(_later_paragraphs(docs, min_words, sketcher, steps))
-        spans = union_all([paragraphs, *_later_runs(docs, min_words, space)])
+        spans = union_all([paragraphs, *(_later_runs(docs, min_words, space) if exact_runs else [])])
         edges = spans.groupBy(*KEY).agg(*(F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("begin", "end")))
         return space.result(edges.select(*KEY, _merged(F.col("begin"), F.col("end")).alias("cuts")))
 
@@ -57,7 +61,8 @@ def find_repeats(
 def remove_repeats(docs: DataFrame, column: str = "cuts", **options: float) -> DataFrame:
     """Every row of `docs`, with the cuts of `find_repeats` taken out of its `text` and listed as `column`.
 
-    The white space around a cut stays. A text without cuts is unchanged, a null one included.
+    The white space around a cut stays. A text without cuts is unchanged, a null one included. An
+    input column named `column` is replaced.
     """
 
     def columns(finding: Column) -> dict[str, Column]:
@@ -65,9 +70,7 @@ def remove_repeats(docs: DataFrame, column: str = "cuts", **options: float) -> D
         shortened = let(text_bytes(), lambda content: _outside(content, cuts))
         return {"text": F.when(cuts.isNull(), F.col("text")).otherwise(shortened), column: F.coalesce(cuts, F.array())}
 
-    repeats = find_repeats(docs, **options)
-    few = repeats.select(F.explode("cuts")).count() <= MAX_BROADCAST_CUTS
-    return with_findings(docs, F.broadcast(repeats) if few else repeats, columns)
+    return with_findings(docs, find_repeats(docs, **options), columns, F.size("cuts"))
 
 
 def drop_repeats(docs: DataFrame, **options: float) -> DataFrame:
@@ -85,23 +88,46 @@ def drop_repeats(docs: DataFrame, **options: float) -> DataFrame:
 
 
 def _later_paragraphs(docs: DataFrame, min_words: int, sketcher: MinHash, space: Workspace) -> DataFrame:
-    def describe(batch: pa.Array) -> pa.Array:
+    spark = docs.sparkSession
+
+    def divide(batch: pa.Array) -> pa.Array:
         texts = batch.to_pylist()
         found = words.blank_separated(texts)
-        line_breaks = np.flatnonzero(np.frombuffer(words.joined(texts), np.uint8) == ord("\n"))
-        lines = np.union1d(found.bounds, np.searchsorted(found.starts, line_breaks))
-        long = np.diff(lines) >= min_words
-        firsts, sizes = lines[:-1][long], np.diff(lines)[long]
-        places = ranges(firsts, sizes)
-        sets = words.shingle_sets(Ragged(found.hashes.values[places.values], places.bounds), sketcher.shingle_words)
-        described = struct_array(**found.byte_spans(firsts, sizes), **describe_sets(sets, sketcher))
-        return list_array(np.searchsorted(firsts, found.bounds), described)
-
-    paragraphs = kernel_column(docs.sparkSession, describe, text_bytes(), f"array<struct<{UNIT_FIELDS}>>")
-    units = space.store(docs.select(*key_columns(), paragraphs.alias("units")).select(*KEY, F.inline("units")))
+        return struct_array(lines=_lines(texts, found, min_words, sketcher), chunks=_chunks(found, min_words, sketcher))
+
+    def describe(excerpts: pa.Array) -> pa.Array:
+        return struct_array(**describe_sets(sketcher.shingle_sets(excerpts.to_pylist()), sketcher))
+
+    fields = f"lines: array<struct<{UNIT_FIELDS}>>, chunks: array<struct<begin: int, end: int, frame: long>>"
+    with Workspace() as steps:
+        parts = kernel_column(spark, divide, text_bytes(), f"struct<{fields}>").alias("parts")
+        divided = steps.store(docs.select(*key_columns(), parts).select(*KEY, "parts.*"))
+        # Chunks cover a text several times over, so only those that have a counterpart are sketched.
+        chunks = divided.select(*KEY, F.inline("chunks")).dropna()
+        framed = steps.store(with_group_totals(chunks, "frame", "doc_id", {}, _in_several_documents()).select(*_SPAN))
+        sets = kernel_column(spark, describe, F.col("excerpt"), f"struct<{SET_FIELDS}>").alias("set")
+        sketched = with_excerpts(framed, docs).select(*_SPAN, sets).select(*_SPAN, "set.*")
+        units = space.store(union_all([divided.select(*KEY, F.inline("lines")), sketched]))
     return _later(with_first_of_class(units, docs, sketcher, space))
 
 
+def _lines(texts: list[bytes], found: words.Words, min_words: int, sketcher: MinHash) -> pa.Array:
+    line_breaks = np.flatnonzero(np.frombuffer(words.joined(texts), np.uint8) == ord("\n"))
+    lines = np.union1d(found.bounds, np.searchsorted(found.starts, line_breaks))
+    long = np.diff(lines) >= min_words
+    firsts, sizes = lines[:-1][long], np.diff(lines)[long]
+    places = ranges(firsts, sizes)
+    sets = words.shingle_sets(Ragged(found.hashes.values[places.values], places.bounds), sketcher.shingle_words)
+    described = struct_array(**found.byte_spans(firsts, sizes), **describe_sets(sets, sketcher))
+    return list_array(np.searchsorted(firsts, found.bounds), described)
+
+
+def _chunks(found: words.Words, min_words: int, sketcher: MinHash) -> pa.Array:
+    firsts, sizes, frames = words.content_chunks(found.hashes, sketcher.shingle_words, min_words, min_words // 4 + 1)
+    described = struct_array(**found.byte_spans(firsts, sizes), frame=frames.view(np.int64))
+    return list_array(np.searchsorted(firsts, found.bounds), described)
+
+
 def _later_runs(docs: DataFrame, size: int, space: Workspace) -> list[DataFrame]:
     """Spans that together cover every run of `size` words that an earlier document has.
 
@@ -110,7 +136,7 @@ def _later_runs(docs: DataFrame, size: int, space: Workspace) -> list[DataFrame]
     whole. Only stretches that collide without being equal are compared run by run.
     """
     spark = docs.sparkSession
-    first_doc, shared = {"first_doc": F.min("doc_id")}, F.min("doc_id") < F.max("doc_id")
+    first_doc, shared = {"first_doc": F.min("doc_id")}, _in_several_documents()
 
     def stretches_of(source: Column, anchor_words: int) -> Column:
         returns = "array<struct<begin: int, end: int, anchor: long, digest: long>>"
@@ -147,6 +173,10 @@ def _stretches(texts: pa.Array, size: int, anchor_words: int) -> pa.Array:
     return list_array(np.searchsorted(openings, runs.bounds), described)
 
 
+def _in_several_documents() -> Column:
+    return F.min("doc_id") < F.max("doc_id")
+
+
 def _later(spans: DataFrame) -> DataFrame:
     return spans.where(F.col("doc_id") > F.col("first_doc")).select(*_SPAN)
 

@@ -1,15 +1,29 @@
 import re
+from bisect import bisect_left
 from collections import Counter
 
-from stonetrade.llm import substrings
-from stonetrade.llm.substrings import drop_repeats, remove_repeats
+from stonetrade.llm.kernels.words import blank_separated, run_hashes
+from stonetrade.llm.substrings import drop_repeats, find_repeats, remove_repeats
+from stonetrade.llm.support import documents as support
 from tests.llm.corpora import Writer, assert_extras_survive, documents, first_of_class, shingles_of
 
 
+def plain_chunks(content, size):
+    """The first and last word of each content-defined chunk."""
+    hashes, radius = run_hashes(blank_separated([content]).hashes.values, 5).tolist(), size // 4 + 1
+    boundaries = [
+        place
+        for place in range(radius, len(hashes) - radius)
+        if min(hashes[place - radius : place]) > hashes[place] == min(hashes[place : place + radius + 1])
+    ]
+    closed = ((first, bisect_left(boundaries, first + size - 5)) for first in boundaries)
+    return [(first, boundaries[closing] + 4) for first, closing in closed if closing < len(boundaries)]
+
+
 def brute_force_cuts(rows, size):
     """For each row, the merged byte spans to cut."""
     contents = [b"" if doc_id is None else (text or "").encode().lower() for doc_id, text in rows]
-    runs, paragraphs = {}, []
+    runs, paragraphs, frames = {}, [], {}
     for row, content in enumerate(contents):
         found = list(re.finditer(rb"\S+", content))
         words = [word[0] for word in found]
@@ -18,6 +32,10 @@ def brute_force_cuts(rows, size):
             runs.setdefault(tuple(words[first : first + size]), []).append(span)
         lines = re.finditer(rb"\S([^\n]*\S)?", content)
         paragraphs += [(row, *line.span()) for line in lines if len(line[0].split()) >= size]
+        for first, last in plain_chunks(content, size):
+            frame = *words[first : first + 5], *words[last - 4 : last + 1]
+            frames.setdefault(frame, []).append((row, found[first].start(), found[last].end()))
+    paragraphs += [chunk for same in frames.values() if len({rows[row][0] for row, *_ in same}) > 1 for chunk in same]
     sets = [shingles_of(contents[row][begin:end].decode(), 5) for row, begin, end in paragraphs]
     spans = list(zip(paragraphs, first_of_class([rows[row][0] for row, _, _ in paragraphs], sets)))
     for places in runs.values():
@@ -58,7 +76,7 @@ def test_cuts_are_those_of_comparing_all_paragraphs_and_runs(spark):
 
 
 def test_emptied_documents_go_and_lengths_follow_the_cuts(spark, monkeypatch, set_conf):
-    monkeypatch.setattr(substrings, "MAX_BROADCAST_CUTS", 0)
+    monkeypatch.setattr(support, "MAX_BROADCAST_FINDINGS", 0)
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     writer = Writer(6)
     paragraph = writer.words(80)
@@ -74,3 +92,23 @@ def test_emptied_documents_go_and_lengths_follow_the_cuts(spark, monkeypatch, se
         (4, None, -1, "mine"),
         (5, "", -1, "mine"),
     ]
+
+
+def test_edited_passages_across_short_lines_are_cut_through_chunks(spark):
+    writer = Writer(23)
+    passages = [writer.words(900) for _ in range(20)]
+
+    def requoted(passage):
+        """With a word left out before any run of 50 is complete, and in lines of seven words."""
+        kept = [word for place, word in enumerate(passage) if place % 50]
+        return "".join(word + " \n"[place % 7 == 6] for place, word in enumerate([*writer.words(33), *kept]))
+
+    rows = [*enumerate(map(" ".join, passages)), *enumerate(map(requoted, passages), 100)]
+    found = {row.doc_id: list(map(tuple, row.cuts)) for row in find_repeats(documents(spark, rows)).collect()}
+    assert found == {doc_id: cuts for (doc_id, _), cuts in zip(rows, brute_force_cuts(rows, 50)) if doc_id >= 100}
+    cut = sum(end - begin for cuts in found.values() for begin, end in cuts)
+    assert cut > 0.7 * sum(len(text.encode()) for _, text in rows[20:])
+
+
+def test_no_documents_give_no_cuts(spark):
+    assert remove_repeats(documents(spark, []), exact_runs=False).collect() == []
