@@ -4,6 +4,7 @@ Each module holds one operator, from DataFrames to DataFrames, and `queries` app
 folder of tables. `support` has the Spark building blocks that they share, and `kernels` the NumPy
 code that runs inside tasks. Nothing outside this package imports it.
 
-Documents are rows with an integer `doc_id` and a `text`. A null text counts as an empty one.
+Documents are rows with an integer `doc_id` and a `text`. A null text counts as an empty one. A text
+is never cut, so the longest has to fit in a task's memory some twenty times over.
 Where an operator adds columns, they replace input columns of the same names and all others stay.
 """

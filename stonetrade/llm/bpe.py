@@ -34,7 +34,9 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, packed: bool = False, wit
     32-bit integers in one binary value. `with_decoded` adds `decoded`, the text that the ids spell.
 
     A null or empty text has no tokens, and bytes that are not UTF-8 count as U+FFFD. Rows are
-    independent of each other, so nothing is shuffled and no id is needed.
+    independent of each other, so nothing is shuffled and no id is needed. A text may be of any
+    length whose ids stay under Spark's 2 GB per value. Input columns named like the added ones are
+    replaced. No rows give no rows.
     """
     shared = _compiled(docs.sparkSession, Location(docs.sparkSession, tokenizer_file).read_text())
     fields = {"token_ids": "binary" if packed else "array<int>", "n_tokens": "long"}

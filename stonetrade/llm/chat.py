@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stonetrade.distributed.ranking import top_within
 from stonetrade.functions.shaping import let
+from stonetrade.llm.support.documents import whole_text
 from stonetrade.llm.support.workspace import Workspace
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
@@ -38,7 +39,8 @@ def format_reply_trees(
 
     A message whose parent is null or missing is a root. Null roles and texts are empty, and a score
     that is not a finite number is none. Of messages with the same ids, the best scored stays.
-    Messages without ids, or in or below a cycle, are on no path. Other columns are ignored.
+    Messages without ids, or in or below a cycle, are on no path. Other columns are ignored. No text is
+    cut, but a formatted path is one value and must stay under Spark's 2 GB. No rows give no rows.
     """
     with Workspace() as space:
         nodes = space.result(_distinct_messages(messages))
@@ -54,9 +56,10 @@ def format_reply_trees(
 def thread_turns(turns: DataFrame) -> DataFrame:
     """Flat conversations (`conv_id`, `turn`, `role`, `text`) as trees in which each row answers the one before.
 
-    Every row becomes a message. Rows of one turn go by role and text, and those without a turn come last.
+    Every row becomes a message. Those without a turn come last. Rows of one turn go by role, a null
+    one last, and then by text, a null one as an empty one.
     """
-    order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
+    order = F.asc_nulls_last("turn"), F.asc_nulls_last("role"), whole_text()
     number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
     numbered = turns.select("conv_id", number.alias("message_id"), "role", "text")
     parent = F.nullif(F.col("message_id") - 1, F.lit(0))

@@ -40,7 +40,7 @@ class Crf:
 
     @classmethod
     def fit(cls, graph: Graph, labels: np.ndarray, n_labels: int, steps: int = 100, penalty: float = 1.0) -> "Crf":
-        """Maximise the likelihood of `labels`. The L1 `penalty` leaves words that only chance favours without weight."""
+        """Maximise the likelihood of `labels`. The L1 `penalty` gives no weight to what only chance favours."""
         keys, numbers = np.unique(graph.features.ravel(), return_inverse=True)
         keys = keys[np.bincount(numbers, graph.values.ravel()) > _RARE_FEATURE]
         shapes = (n_labels, len(keys) + 1), (len(graph.edges), n_labels, n_labels)

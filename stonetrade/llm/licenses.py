@@ -34,7 +34,9 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
     `licenses` are the sorted, distinct labels of the rest, and `license_score` is their highest
     confidence, or 0.
 
-    A null or empty text has no words and no licences. Rows are independent, and need no id.
+    A null or empty text has no words and no licences. One of any length is scanned whole, with its
+    words in one task's memory. Rows are independent, and need no id. Input columns of the four
+    names are replaced. No rows give no rows.
     """
     if not all(signature.keywords for signature in signatures):
         raise ValueError("every signature needs a keyword in capitals")

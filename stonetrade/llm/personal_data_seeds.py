@@ -48,6 +48,7 @@ def _settings(names: str) -> list[str]:
 
 _NAMES = ("~", "~ ~", "~ ~", "~ ~-~")
 _CODES = ("%40", "%32", "%64", "*12", "*24", "*40", "^4*16", "&6#2", "~#4", "&2_*30", "&2-*20", "&9")
+_DATES_AND_FIGURES = ("#4-#2-#2", "#2.#2.#4", "#2:#2:#2", "#.#", "#.#2.#", "#3.#2", "#4-#4", "#3-#4", "#2 #3")
 _TITLES = "Mr. Mrs. Ms. Mr Mrs Miss Dr. Prof. Dear Herr Frau Monsieur Madame Mme Señor Señora Sr. Sra.".split()
 _RECIPES = (
     _Recipe("person", [f"{title} {{}}" for title in _TITLES], _NAMES, 12),
@@ -62,7 +63,7 @@ _RECIPES = (
     _Recipe("telephone", ("Tel. {}", "Phone: {}", "Fax: {}", "mobile {}"), ("#4 #6", "#3-#4", "#10", "#3 #3 #3"), 4),
     _Recipe("address", ("{}", "from {}"), ("%4:%4:%4:%4:%4:%4:%4:%4", "%2:%2:%2:%2:%2:%2", "#2.#2.#.#2"), 3),
     _Recipe(None, ("{}", "order {}", "no. {}"), ("#", "#2", "#3", "#4", "#6", "#9", "#10", "#13", "^#3", "^5"), 8),
-    _Recipe(None, ("{}",), ("#4-#2-#2", "#2.#2.#4", "#2:#2:#2", "#.#", "#.#2.#", "#3.#2", "#4-#4", "#3-#4", "#2 #3"), 8),
+    _Recipe(None, ("{}",), _DATES_AND_FIGURES, 8),
 )
 
 # A line that may hold personal data of its own would teach the tagger to overlook it.

@@ -85,7 +85,8 @@ def rank_documents(
     label 1, and `drop_share` defaults to the share of documents below it. Without, it is the
     quantile itself, and `drop_share` defaults to 0.
 
-    A null text scores like an empty one. Ids may be null or repeated. No rows give no rows.
+    A null text scores like an empty one, and one of any length is read whole. Ids may be null or
+    repeated, and other columns are ignored. No rows give no rows.
     """
     if drop_share is not None and not 0 <= drop_share < 1:
         raise ValueError("drop_share must be at least 0 and below 1")

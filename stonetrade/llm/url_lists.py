@@ -35,7 +35,8 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
 
     A URL that is null, has no host or has no entry is not blocked. A capture without a fetch time
     is judged after all changes and expiries. Repeated captures get the same verdict, and an empty
-    list blocks nothing.
+    list blocks nothing. A URL of any length is read whole. Input columns of the three names are
+    replaced. No captures give no rows.
     """
     name = spare_name(captures)
     moment = F.coalesce(_micros("fetched_at"), F.lit(_AFTER_ALL_CHANGES))
@@ -89,7 +90,7 @@ def _intervals(changes: DataFrame) -> DataFrame:
 
 
 def _probes(visits: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Each `target` that would cover a visit, for the numbers of labels and segments that entries come in."""
+    """Each `target` that covers a visit and has been on the list at some time."""
     widest = intervals.agg(F.min("n_labels"), F.max("n_labels"), F.max("n_segments")).first()
     min_labels, max_labels, max_segments = (bound or 0 for bound in widest)
     labels, segments = F.col("labels"), F.col("segments")
@@ -102,7 +103,8 @@ def _probes(visits: DataFrame, intervals: DataFrame) -> DataFrame:
     suffix = F.slice(labels, F.size(labels) - F.col("n_labels") + 1, F.col("n_labels"))
     target = _target(suffix, F.slice(segments, 1, F.col("n_segments")))
     probes = hosts.withColumn("n_segments", F.explode(depths)).select("visit", "n_labels", "n_segments", target)
-    return salted(probes, "visit").withColumn("period", _period("visit.at"))
+    listed = join_lookup(probes, intervals.select("target").distinct(), ["target"], "inner")
+    return salted(listed, "visit").withColumn("period", _period("visit.at"))
 
 
 def _as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:

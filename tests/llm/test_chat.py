@@ -77,6 +77,12 @@ def test_flat_conversations_keep_every_row_in_turn_order(spark):
     assert [turn.text for turn in row.turns] == ["a", "a", "b", long, "last"] and row.loss == [long]
 
 
+def test_in_a_tied_turn_a_null_text_sorts_as_an_empty_one(spark):
+    turns = [(1, 0, "user", text) for text in ("a", None, "")]
+    (row,) = formatted(thread_turns(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")))
+    assert [turn.text for turn in row.turns] == ["", "", "a"]
+
+
 def test_spans_are_read_wherever_they_start_and_end(spark):
     text = "".join(random.Random(4).choices("ab é😀\n\r\u2028", k=1024))
     spans = [(start, length) for start in range(1025) for length in (0, 1, 255, 256, 700) if start + length <= 1024]
