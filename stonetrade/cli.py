@@ -121,7 +121,7 @@ def _expire(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a read-only SQL statement over the published tables."""
     values = {name: _literal(text) for name, text in args.values}
-    return adhoc.query_gold(TableStore(spark, args.gold), args.statement, values)
+    return adhoc.query_gold(TableStore(spark, args.gold), args.statement, values, args.version)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -225,6 +225,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sql, query = add("sql", _sql, "gold"), add("query", _query, "data")
     sql.add_argument("statement")
+    sql.add_argument("--version", type=int, help="of the lake; by default the tables as they are now")
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
     for command, meaning in ((sql, "value of a :NAME marker"), (query, "option of the query, such as output_dir")):
         command.add_argument(

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stonetrade.errors import RefusedStatementError
 from stonetrade.jobs.current import CurrentTables
+from stonetrade.jobs.incremental import FACT_TABLE
 from stonetrade.session import private_session
+from stonetrade.storage.releases import ReleaseLog
 from stonetrade.storage.tables import TableStore
 
 # The two ways in which a query can run outside code, as Spark's plan names them: TRANSFORM ... USING,
@@ -19,8 +21,13 @@ _OUTSIDE_CODE = (
 )
 
 
-def query_gold(gold: TableStore, statement: str, values: Mapping[str, Any] | Sequence[Any] | None = None) -> DataFrame:
-    """Run one query over the current tables of `gold`, which it can name directly. It sees no other views.
+def query_gold(
+    gold: TableStore,
+    statement: str,
+    values: Mapping[str, Any] | Sequence[Any] | None = None,
+    version: int | None = None,
+) -> DataFrame:
+    """Run one query over the current tables of `gold`, or those of a `version` of the lake. It sees no other views.
 
     `values` fill the `:name` or `?` markers and are never read as SQL. Anything but a query raises
     `RefusedStatementError` before it runs, and a faulty query raises Spark's own error. What the
@@ -28,9 +35,8 @@ def query_gold(gold: TableStore, statement: str, values: Mapping[str, Any] | Seq
     """
     spark = private_session(gold.spark)
     _require_query(spark, statement)
-    tables = CurrentTables(TableStore(spark, gold.root.path))
-    for name in tables.names():
-        tables.read(name).createOrReplaceTempView(name)
+    for name, rows in _tables(TableStore(spark, gold.root.path), version).items():
+        rows.createOrReplaceTempView(name)
     result = spark.sql(statement, args=values)
     plan = result._jdf.queryExecution().analyzed().toJSON()
     if any(node in plan for node in _OUTSIDE_CODE):
@@ -38,6 +44,15 @@ def query_gold(gold: TableStore, statement: str, values: Mapping[str, Any] | Seq
     return result
 
 
+def _tables(gold: TableStore, version: int | None) -> dict[str, DataFrame]:
+    if version is None:
+        current = CurrentTables(gold)
+        return {name: current.read(name) for name in current.gold_names()}
+    commits = ReleaseLog(gold).read(version).commits["gold"]
+    tables = {name: gold.find(name, commit) for name, commit in commits.items() if name != FACT_TABLE}
+    return {name: rows for name, rows in tables.items() if rows is not None}
+
+
 def _require_query(spark: SparkSession, statement: str) -> None:
     """Ask Spark's parser first, because `spark.sql` carries out a command as soon as it is called."""
     parser = spark._jsparkSession.sessionState().sqlParser()

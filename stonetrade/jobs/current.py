@@ -6,7 +6,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from stonetrade.jobs import incremental
+from stonetrade.jobs.refresh import SILVER_TABLES
 from stonetrade.operators import facts, opportunities, vulnerability
+from stonetrade.storage.releases import ReleaseLog
 from stonetrade.storage.tables import TableStore
 
 _FROM_THE_FACT: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -22,28 +24,32 @@ _FROM_THE_FACT: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 
 class CurrentTables:
-    """The gold and metric tables as last written.
+    """The published tables, as of the release that was the newest when this was made. A job under way does not show.
 
-    If batches have since been applied to the incremental fact alone, the tables that follow from
+    If batches have since been applied to the incremental fact alone, the gold tables that follow from
     exports are views over that fact. Only `reconcile_fob` then still tells of the last publication.
     """
 
-    def __init__(self, gold: TableStore):
-        self._gold = gold
-        self.fact_is_ahead = incremental.is_newer_than_rebuild(gold)
+    def __init__(self, gold: TableStore, silver: TableStore | None = None):
+        release = ReleaseLog(gold).newest_version()
+        self._gold, self._silver = gold.at_release(release), silver and silver.at_release(release)
+        self._fact_is_ahead = incremental.is_newer_than_rebuild(self._gold)
 
-    def names(self) -> list[str]:
-        return sorted({*self._gold.names(), *(_FROM_THE_FACT if self.fact_is_ahead else ())})
+    def gold_names(self) -> list[str]:
+        return sorted({*self._gold.names(), *(_FROM_THE_FACT if self._fact_is_ahead else ())})
 
     def read(self, name: str) -> DataFrame:
         if name == incremental.FACT_TABLE:
             return self._incremental_fact
-        if self.fact_is_ahead and name in _FROM_THE_FACT:
-            return _FROM_THE_FACT[name](self._incremental_fact.drop("is_new"))
-        stored = self._gold.read(name)
-        if self.fact_is_ahead and name == "opportunity_radar":
-            return opportunities.opportunity_radar(opportunities.markets_of(stored), self.read("latest_year_exports"))
-        return stored
+        if self._fact_is_ahead:
+            if name in _FROM_THE_FACT:
+                return _FROM_THE_FACT[name](self._incremental_fact.drop("is_new"))
+            if name == "silver_monthly_fx":
+                return incremental.read_rates(self._gold)
+            if name == "opportunity_radar":
+                markets = opportunities.markets_of(self._gold.read(name))
+                return opportunities.opportunity_radar(markets, self.read("latest_year_exports"))
+        return (self._silver if self._silver and name in SILVER_TABLES else self._gold).read(name)
 
     @cached_property
     def _incremental_fact(self) -> DataFrame:

@@ -15,17 +15,20 @@ An old piece is read from bronze again only if the outlier bounds cut into the p
 
 import logging
 from collections.abc import Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stonetrade.distributed.concurrency import run_together
 from stonetrade.distributed.joins import join_lookup
 from stonetrade.functions.numeric import finite_or_null
 from stonetrade.functions.shaping import union_all
 from stonetrade.operators import facts, moments
 from stonetrade.operators.cleaning import is_valid_export, normalize_exports, repaired_value, unit_price, valid_exports
 from stonetrade.storage.bronze import BronzeStore
-from stonetrade.storage.lake import Lake, Release
+from stonetrade.storage.lake import Lake
+from stonetrade.storage.releases import Release
 from stonetrade.storage.scratch import materialized
 
 log = logging.getLogger(__name__)
@@ -65,8 +68,10 @@ def apply_pieces(bronze: BronzeStore, pieces: Mapping[str, str], lake: Lake, bas
             unsettled = lake.silver.partitions(SILVER, [_UNSETTLED], version).where(~F.col("piece").isin(leaving))
             records = union_all([records, unsettled.withColumn("fob_usd", F.col("reported_fob"))])
         lake.silver.splice(SILVER, _judged(records, codes), "part", version, leaving | {_UNSETTLED}, _HIDDEN)
-        lake.state.publish(LEDGER, _with_settled_prices(ledger, lake.silver.partitions(SILVER, entering), entering))
-    _update_sums(lake, base, entering, leaving, pieces)
+
+        settled = lake.silver.partitions(SILVER, entering)
+        note_prices = partial(lake.state.publish, LEDGER, _with_settled_prices(ledger, settled, entering))
+        run_together(lake.spark, [note_prices, partial(_update_sums, lake, base, settled, leaving, pieces)])
 
 
 def dollar_fact(lake: Lake) -> DataFrame:
@@ -123,9 +128,9 @@ def _judged(records: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def _update_sums(
-    lake: Lake, base: Release | None, entering: set[str], leaving: set[str], pieces: Collection[str]
+    lake: Lake, base: Release | None, settled: DataFrame, leaving: set[str], pieces: Collection[str]
 ) -> None:
-    terms = [_terms(lake.silver.partitions(SILVER, entering), 1)]
+    terms = [_terms(settled, 1)]
     if base:
         terms.append(lake.state.read(SUMS, base.commits["state"][SUMS]))
         terms.append(_terms(lake.silver.partitions(SILVER, leaving, base.commits["silver"][SILVER]), -1))

@@ -127,7 +127,7 @@ def read_rates(store: TableStore) -> DataFrame:
 def is_newer_than_rebuild(store: TableStore) -> bool:
     """Whether batches have been applied here since `gold_export_fact` was last rebuilt."""
     commit = store.commit(FACT_TABLE)
-    return commit is not None and commit.notes["after_rebuild"] == _rebuild_version(store)
+    return commit is not None and commit.notes["after_rebuild"] >= _rebuild_version(store)
 
 
 def _rebuild_version(store: TableStore) -> int:

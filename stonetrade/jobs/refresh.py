@@ -1,6 +1,7 @@
 """The full rebuild: bronze to silver snapshots, to gold tables, to metrics, and a closing check.
 
-Every table is replaced whole, so a run that follows a stop at any point ends like a clean one.
+Every table is replaced whole, and readers see the new ones all at once, so a stop at any point leaves
+the previous state in place and the next run ends like a clean one.
 """
 
 import logging
@@ -94,13 +95,13 @@ def rebuild(
     """
     check_retention(keep_versions)
     require_sources(bronze)
+    lake = Lake(silver, gold).next_version()
     branches = (
-        partial(_rebuild_exports, bronze["trade"], bronze["fx"], markets, silver, gold),
-        partial(rebuild_production, bronze.get("production"), silver),
-        partial(rebuild_prices, bronze.get("bulletins"), silver, gold),
+        partial(_rebuild_exports, bronze["trade"], bronze["fx"], markets, lake.silver, lake.gold),
+        partial(rebuild_production, bronze.get("production"), lake.silver),
+        partial(rebuild_prices, bronze.get("bulletins"), lake.silver, lake.gold),
     )
-    run_together(gold.spark, branches)
-    lake = Lake(silver, gold)
+    run_together(lake.spark, branches)
     for name in lake.state.names():
         lake.state.retire(name)
     lake.publish()

@@ -18,7 +18,8 @@ from stonetrade.jobs import export_pieces, incremental, refresh
 from stonetrade.operators import currency, opportunities
 from stonetrade.schemas import BRONZE_TABLES
 from stonetrade.storage.bronze import BronzeStore
-from stonetrade.storage.lake import Lake, Release
+from stonetrade.storage.lake import Lake
+from stonetrade.storage.releases import Release
 from stonetrade.storage.tables import check_retention
 
 log = logging.getLogger(__name__)
@@ -62,7 +63,7 @@ def update_lake(
     due = {name for name in inputs if inputs[name] != applied.get(name) or unreleased & {*_TABLES_OF[name]}}
     if due or unreleased:
         log.info("updating the tables of: %s", ", ".join(sorted(due)))
-        _publish_tables(bronze, pieces, lake, base, markets, due, bool(unreleased))
+        _publish_tables(bronze, pieces, lake.next_version(), base, markets, due, bool(unreleased))
         release = lake.publish(inputs)
     lake.expire(keep_versions)
     return release

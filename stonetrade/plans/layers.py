@@ -5,8 +5,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stonetrade.errors import MissingDataError
 from stonetrade.functions.shaping import computed_once
-from stonetrade.jobs import incremental
 from stonetrade.jobs.current import CurrentTables
 from stonetrade.operators import cleaning, currency, facts, opportunities, prices, vulnerability
 from stonetrade.schemas import BRONZE_TABLES
@@ -108,9 +108,9 @@ class Layers:
         return prices.price_yoy(self.prices)
 
 
-def _stored(layer: str, name: str, *unused_columns: str) -> cached_property:
+def _stored(name: str, *unused_columns: str) -> cached_property:
     def read(layers: "PublishedLayers") -> DataFrame:
-        rows = (layers.gold if layer == "gold" else layers.store(layer)).read(name)
+        rows = layers.current.read(name)
         return rows.drop(*unused_columns) if unused_columns else rows
 
     return cached_property(read)
@@ -124,9 +124,8 @@ class PublishedLayers(Layers):
 
     def __init__(self, spark: SparkSession, data_dir: str, lake_dir: str):
         super().__init__(spark, data_dir)
-        self._lake_dir = lake_dir
         self._bronze = BronzeStore(spark, f"{lake_dir}/bronze")
-        self.gold = CurrentTables(self.store("gold"))
+        self.current = CurrentTables(*(output_store(spark, lake_dir, layer) for layer in ("gold", "silver")))
 
     def table(self, name: str) -> DataFrame:
         sources = {table: source for source, table in BRONZE_TABLES.items()}
@@ -144,31 +143,25 @@ class PublishedLayers(Layers):
     def for_rereading(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def store(self, layer: str) -> TableStore:
-        return output_store(self._spark, self._lake_dir, layer)
-
-    @cached_property
-    def rates(self) -> DataFrame:
-        if self.gold.fact_is_ahead:
-            return incremental.read_rates(self.store("gold"))
-        return self.store("silver").read("silver_monthly_fx")
-
     @cached_property
     def radar(self) -> DataFrame:
-        is_published = self.store("gold").exists("opportunity_radar")
-        return self.gold.read("opportunity_radar") if is_published else super().radar
-
-    exports = _stored("gold", "gold_export_fact", "fx_rate", "fob_brl")
-    valued_exports = _stored("gold", "gold_export_fact")
-    dollar_fact = _stored("gold", "gold_export_fact", "fx_rate", "fob_brl")
-    totals = _stored("gold", "gold_annual_totals")
-    ranking = _stored("gold", "gold_destination_ranking")
-    index = _stored("gold", "vulnerability_index")
-    production = _stored("silver", "silver_mineral_production")
-    bulletins = _stored("silver", "silver_bulletins")
-    prices = _stored("gold", "gold_product_prices")
-    yoy = _stored("gold", "price_yoy")
-    upgrading = _stored("gold", "upgrading_ratio")
+        try:
+            return self.current.read("opportunity_radar")
+        except MissingDataError:
+            return super().radar
+
+    exports = _stored("gold_export_fact", "fx_rate", "fob_brl")
+    valued_exports = _stored("gold_export_fact")
+    dollar_fact = _stored("gold_export_fact", "fx_rate", "fob_brl")
+    rates = _stored("silver_monthly_fx")
+    totals = _stored("gold_annual_totals")
+    ranking = _stored("gold_destination_ranking")
+    index = _stored("vulnerability_index")
+    production = _stored("silver_mineral_production")
+    bulletins = _stored("silver_bulletins")
+    prices = _stored("gold_product_prices")
+    yoy = _stored("price_yoy")
+    upgrading = _stored("upgrading_ratio")
 
 
 def open_layers(spark: SparkSession, data_dir: str, lake_dir: str | None) -> Layers:

@@ -1,7 +1,8 @@
 """The named queries that SQL can state, written again in plain DuckDB SQL for the tests to compare with.
 
 A file is named after the query. It may select from the input tables, from another query, or from
-one of the shared relations in `parts`.
+one of the shared relations in `parts`. `<query>__<case>` is a query over other inputs: wherever
+`parts` has a file `<table>__<case>`, that stands in for the table.
 """
 
 import re
@@ -21,9 +22,18 @@ def statement(name: str) -> str:
     files = {file.stem: file for file in _FOLDER.rglob("*.sql")}
     needed: dict[str, str] = {}
 
+    def text_of(relation: str) -> str | None:
+        query, _, case = relation.partition("__")
+        if relation in files:
+            return files[relation].read_text(encoding="utf-8")
+
+        def in_case(use: re.Match) -> str:
+            return f"{use[0]}__{case}" if {use[1], f"{use[1]}__{case}"} & files.keys() else use[0]
+
+        return _TABLE_USE.sub(in_case, text_of(query)) if query in files else None
+
     def include(relation: str) -> None:
-        if relation in files and relation not in needed:
-            text = files[relation].read_text(encoding="utf-8")
+        if relation not in needed and (text := text_of(relation)):
             for used in _TABLE_USE.findall(text):
                 include(used)
             needed[relation] = text

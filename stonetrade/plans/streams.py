@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stonetrade.distributed.concurrency import run_together
 from stonetrade.functions.months import MONTH_PARTITION
-from stonetrade.jobs import ingest, refresh
+from stonetrade.jobs import ingest, refresh, update
 from stonetrade.plans.layers import Layers, output_root, output_store
 from stonetrade.sources import SOURCES
 from stonetrade.sources.base import read_table, table_path
@@ -59,6 +59,8 @@ def stream_lake_refresh(
     gold, markets = published.gold, read_table(spark, data_dir, "target_markets") if has_markets else None
     feed = _feed(StreamTarget(bronze.streamed), data_dir, "trade_responses", delivery_bytes)
     lake.refresh_as_responses_land(feed, bronze, published, markets, interval, keep_versions).awaitTermination()
+    # Without any new response, the stream has not looked at the imported batches.
+    update.update_lake(bronze, published, markets, keep_versions)
     totals = gold.read("gold_annual_totals").select(F.col("year").alias("total_year"), "total_fob_brl")
     ranking = gold.read("gold_destination_ranking").join(totals, F.col("year").eqNullSafe(F.col("total_year")))
     index = gold.read("vulnerability_index").select("year", "index_value", "risk_level")

@@ -37,6 +37,11 @@ class Location:
         found = (entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
         return sorted(name for name in found if name.startswith(prefix))
 
+    def numbers_after(self, prefix: str) -> list[int]:
+        """In ascending order, the numbers of the entries that are named `<prefix><number>`."""
+        endings = (name.removeprefix(prefix) for name in self.names(prefix))
+        return sorted(int(ending) for ending in endings if ending.isdecimal())
+
     def read_parquet(self, schema: StructType | str, folders: Sequence[str]) -> DataFrame:
         """The rows in some partition folders of this table; none if no folder is named."""
         reader = self._spark.read.schema(schema)

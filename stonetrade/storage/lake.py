@@ -1,36 +1,22 @@
 """The silver and gold tables as one series of versions, with a retention.
 
 Each table has commits of its own. A *release* names one commit of every table, and is written when
-a job has brought them all up to date. Its number is the version of the lake. A table that a job
-did not touch belongs to several releases, and a commit may share folders with earlier ones, so what
-an expiry may remove is decided by what the kept releases still reach.
+a job has brought them all up to date. Its number is the version of the lake, and readers see none
+of the job's tables before it. A table that a job did not touch belongs to several releases, and a
+commit may share folders with earlier ones, so an expiry goes by what the kept releases still reach.
 """
 
-import json
 import logging
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stonetrade.errors import ExpiredVersionError, MissingDataError
-from stonetrade.storage.ownership import claim, reclaim
+from stonetrade.storage.releases import Release, ReleaseLog
 from stonetrade.storage.tables import TableStore, check_retention
 
 log = logging.getLogger(__name__)
 
-_KEPT_FROM = "kept_from="
-
-
-@dataclass(frozen=True)
-class Release:
-    """By layer and name, the commit of each table; and the `inputs` that they were made from, if those are known."""
-
-    version: int
-    commits: Mapping[str, Mapping[str, int]]
-    inputs: Mapping[str, Any] | None
-
 
 class Lake:
     """The published tables, and the `state` that lets them be updated in part. It has one writer at a time."""
@@ -39,7 +25,7 @@ class Lake:
         self.spark, self.silver, self.gold = gold.spark, silver, gold
         self.state = TableStore(silver.spark, (silver.root / "update_state").path)
         self._layers = {"silver": silver, "gold": gold, "state": self.state}
-        self._releases = gold.root / "_releases"
+        self._releases = ReleaseLog(gold)
 
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> "Lake":
@@ -47,24 +33,15 @@ class Lake:
 
     def versions(self) -> list[int]:
         """The versions that can still be read, oldest first."""
-        kept_from = self._kept_from()
-        return [version for version in self._recorded() if version >= kept_from]
+        return self._releases.versions()
 
     def latest(self) -> Release | None:
-        versions = self._recorded()
-        return self.release(versions[-1]) if versions else None
-
-    def release(self, version: int) -> Release:
-        if 0 < version < self._kept_from():
-            raise ExpiredVersionError(f"version {version} has expired; the oldest one kept is {self._kept_from()}")
-        file = self._releases / f"{version}.json"
-        if not file.exists():
-            raise MissingDataError(f"version {version} has not been published under {self.gold.root.path}")
-        return Release(**json.loads(file.read_text()))
+        version = self._releases.newest_version()
+        return self._releases.read(version) if version else None
 
     def find(self, name: str, version: int) -> DataFrame | None:
         """A silver or gold table as it stood in a version; None if that had no such table."""
-        commits = self.release(version).commits
+        commits = self._releases.read(version).commits
         layer = next((layer for layer in ("silver", "gold") if name in commits[layer]), None)
         return self._layers[layer].find(name, commits[layer][name]) if layer else None
 
@@ -73,10 +50,15 @@ class Lake:
         newest = self._newest_commits()
         return {name for layer in newest for name, _ in newest[layer].items() ^ release.commits[layer].items()}
 
+    def next_version(self) -> "Lake":
+        """The lake for a job to write to: readers see none of that until it calls `publish`."""
+        version = self._releases.newest_version() + 1
+        return Lake(self.silver.at_release(version), self.gold.at_release(version))
+
     def publish(self, inputs: Mapping[str, Any] | None = None) -> Release:
         """Release all tables as they stand now."""
-        release = Release(max(self._recorded(), default=0) + 1, self._newest_commits(), inputs)
-        self._note(f"{release.version}.json", json.dumps(asdict(release)))
+        release = Release(self._releases.newest_version() + 1, self._newest_commits(), inputs)
+        self._releases.append(release)
         log.info("released version %d of the lake", release.version)
         return release
 
@@ -91,31 +73,14 @@ class Lake:
         check_retention(keep_versions)
         if keep_versions is None or not (versions := self.versions()):
             return []
-        oldest, left = self.release(versions[-keep_versions:][0]), []
-        if oldest.version > self._kept_from():
-            self._note(f"{_KEPT_FROM}{oldest.version}", "")
+        oldest = self._releases.read(versions[-keep_versions:][0])
+        left = self._releases.expire_before(oldest.version)
         for layer, commits in oldest.commits.items():
             for name, version in commits.items():
                 left += self._layers[layer].expire_before(name, version)
-        notes = [f"{version}.json" for version in self._recorded() if version < oldest.version]
-        notes += [name for name in self._releases.names(_KEPT_FROM) if name != f"{_KEPT_FROM}{oldest.version}"]
-        left += [file.path for name in notes if not reclaim(file := self._releases / name)]
         if left:
-            log.warning("%d expired paths are not this run's own and stay in storage, such as %s", len(left), left[0])
+            log.warning("%d expired paths are not this run's own and stay in storage, such as %s", len(left), left[-1])
         return left
 
     def _newest_commits(self) -> dict[str, dict[str, int]]:
         return {layer: store.newest_versions() for layer, store in self._layers.items()}
-
-    def _recorded(self) -> list[int]:
-        numbers = (name.removesuffix(".json") for name in self._releases.names())
-        return sorted(int(number) for number in numbers if number.isdecimal())
-
-    def _kept_from(self) -> int:
-        numbers = (name.removeprefix(_KEPT_FROM) for name in self._releases.names(_KEPT_FROM))
-        return max((int(number) for number in numbers if number.isdecimal()), default=1)
-
-    def _note(self, name: str, text: str) -> None:
-        file = self._releases / name
-        file.create_text(text)
-        claim(file)

@@ -38,6 +38,7 @@ class Commit:
     folders: list[str] = field(default_factory=list)
     notes: Mapping[str, Any] = field(default_factory=dict)
     hidden: Sequence[str] = ()
+    release: int | None = None
 
 
 def check_retention(keep_versions: int | None) -> None:
@@ -49,11 +50,16 @@ def check_retention(keep_versions: int | None) -> None:
 class TableStore:
     """The tables under one folder, such as the silver or the gold layer."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, release: int | None = None):
         self.spark = spark
         self.root = Location(spark, root)
+        self._release = release
         self._last_seen: dict[str, int] = {}
 
+    def at_release(self, release: int) -> "TableStore":
+        """The same tables, with new commits made for this release of the lake, and those for later ones passed over."""
+        return TableStore(self.spark, self.root.path, release)
+
     def publish(
         self, name: str, rows: DataFrame, partition_by: str | None = None, notes: Mapping[str, Any] | None = None
     ) -> DataFrame:
@@ -121,7 +127,7 @@ class TableStore:
     def retire(self, name: str) -> None:
         """Withdraw a table, if it exists, so that nobody goes on reading stale figures."""
         if self.exists(name):
-            self._record(name, Commit(self._next_version(name)))
+            self._record(name, Commit(self._next_version(name), release=self._release))
             self.spark.catalog.dropTempView(name)
 
     def find(self, name: str, version: int | None = None) -> DataFrame | None:
@@ -135,13 +141,12 @@ class TableStore:
 
     def commit(self, name: str, version: int | None = None) -> Commit | None:
         """The newest commit of a table, or that of `version`; None if there is no such table."""
-        file = self._folder(name, self._newest_version(name) if version is None else version) / _COMMIT_FILE
-        commit = Commit(**json.loads(file.read_text())) if file.exists() else None
+        commit = self._newest_commit(name) if version is None else self._read_commit(name, version)
         return commit if commit and commit.schema else None
 
     def newest_versions(self) -> dict[str, int]:
         """The last version of every table, retired ones included."""
-        return {name: version for name in self.root.names() if (version := self._newest_version(name))}
+        return {name: version for name in self.root.names() if (version := self._newest_commit(name).version)}
 
     def exists(self, name: str) -> bool:
         return self.commit(name) is not None
@@ -174,7 +179,7 @@ class TableStore:
         return [] if all(gone) else self.superseded(name, kept_from)
 
     def _unreachable(self, name: str, kept_from: int | None) -> list[tuple[Location, str | None]]:
-        versions, newest = self._versions(name), self._newest_version(name)
+        versions, newest = self._versions(name), self._newest_commit(name).version
         kept_from = newest if kept_from is None else min(kept_from, newest)
         kept = (self.commit(name, version) for version in versions if version >= kept_from)
         in_use = {path for commit in kept if commit for path in commit.folders}
@@ -199,13 +204,19 @@ class TableStore:
         return rows.drop(*commit.hidden) if commit.hidden else rows
 
     def _versions(self, name: str) -> list[int]:
-        numbers = (entry.partition("=")[2] for entry in (self.root / name).names(f"{_VERSION_COLUMN}="))
-        return sorted(int(number) for number in numbers if number.isdecimal())
+        return (self.root / name).numbers_after(f"{_VERSION_COLUMN}=")
+
+    def _newest_commit(self, name: str) -> Commit:
+        """Before its first commit, a table counts as retired in version 0."""
+        for version in range(self._next_version(name) - 1, 0, -1):
+            commit = self._read_commit(name, version)
+            if commit and (None in (commit.release, self._release) or commit.release <= self._release):
+                return commit
+        return Commit(0)
 
-    def _newest_version(self, name: str) -> int:
-        """That of the last commit; 0 without one."""
-        newest_first = range(self._next_version(name) - 1, 0, -1)
-        return next((version for version in newest_first if (self._folder(name, version) / _COMMIT_FILE).exists()), 0)
+    def _read_commit(self, name: str, version: int) -> Commit | None:
+        file = self._folder(name, version) / _COMMIT_FILE
+        return Commit(**json.loads(file.read_text())) if file.exists() else None
 
     def _next_version(self, name: str) -> int:
         """Versions are listed once and then followed, so a stream's thousandth commit costs what its first did.
@@ -237,7 +248,8 @@ class TableStore:
         target = self.root / f"{name}/{folder}"
         rows.write.parquet(target.path, partitionBy=partition_by)
         written = [f"{folder}/{part}" for part in target.names(f"{partition_by}=")] if partition_by else [folder]
-        commit = Commit(version, rows.schema.jsonValue(), kept_folders + written, dict(notes or {}), hidden)
+        folders = kept_folders + written
+        commit = Commit(version, rows.schema.jsonValue(), folders, dict(notes or {}), hidden, self._release)
         self._record(name, commit)
         log.info("published version %d of %s", version, name)
         return commit

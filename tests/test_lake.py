@@ -17,11 +17,12 @@ from tests.samples import add_file, attempt, export, fetched, frame, quote, trad
 from tests.stopping import stop_before_commit
 
 
-def test_streamed_rows_reach_the_published_tables_despite_a_stop(spark, tmp_path, monkeypatch):
+def test_streamed_rows_reach_the_published_tables_despite_a_stop(spark, tmp_path, monkeypatch, batches_read):
     data = write_tables(tmp_path / "data", bronze_exports=[export(30.0)], bronze_fx=[quote("2024-01-02", 5.0)])
     lake = str(tmp_path / "lake")
     add_file(data, "trade_responses", [attempt(1, 2, trade_body(trade_record(countryName="Replaced")))])
     assert streams.stream_lake_refresh(spark, data, lake).count() == 2
+    batches_read.clear()
 
     add_file(data, "trade_responses", [attempt(1, 1, trade_body(trade_record(countryName="Bria", metricFOB=70)))])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
@@ -29,6 +30,7 @@ def test_streamed_rows_reach_the_published_tables_despite_a_stop(spark, tmp_path
         streams.stream_lake_refresh(spark, data, lake)
     ranking = [(2024, "Bria", None, 70, 70, 1), (2024, "Alba", "North", 30, 30, 2)]
     assert_same_rows(streams.stream_lake_refresh(spark, data, lake), [(*row, 500, 0.464, "MEDIUM") for row in ranking])
+    assert batches_read == {"table_version=2/delivery=1"}
     assert rows_of(analysis.latest_year_exports(spark, data, lake)) == [("Alba", 30), ("Bria", 70)]
     assert rows_of(quality.unit_price_stats(spark, data, lake), "records", "mean_price") == [(2, 5)]
     with pytest.raises(ChangedInputError):

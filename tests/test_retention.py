@@ -7,12 +7,12 @@ from urllib.parse import unquote, urlparse
 import pytest
 
 from stonetrade.errors import ExpiredVersionError, MissingDataError
-from stonetrade.plans import sql, streams, upkeep
+from stonetrade.plans import streams, upkeep
 from stonetrade.storage import ownership
 from stonetrade.storage.files import Location
 from stonetrade.storage.lake import Lake
 from stonetrade.streaming import exports
-from tests.comparing import assert_same_rows, connect, newest_batch, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.samples import add_file, attempt, export, frame, quote, trade_body, trade_record, write_tables
 from tests.stopping import Stopped, stop_before_commit
 
@@ -114,15 +114,10 @@ def test_a_reader_finds_the_current_version_across_the_gap_of_an_expiry(spark, l
     assert rows_of(reader.read("merged")) == [(1, "a"), (2, "c"), (3, "e")]
 
 
-def test_the_kept_versions_hold_what_rebuilds_from_their_batches_would(spark, data_dir, tmp_path):
-    without_bulletins = connect(data_dir, without={"bronze_bulletins": [newest_batch(data_dir, "bronze_bulletins")]})
-    expected = [
-        (version, *row)
-        for version, connection in ((2, without_bulletins), (3, connect(data_dir)))
-        for row in connection.sql(sql.statement("refresh_all_tables")).fetchall()
-    ]
-    for _ in range(2):
-        assert_same_rows(upkeep.expire_table_versions(spark, data_dir, str(tmp_path)), expected)
+def test_the_kept_versions_hold_what_rebuilds_would_however_often_the_expiry_runs(spark, untidy_dir, tmp_path):
+    upkeep.expire_table_versions(spark, untidy_dir, str(tmp_path))
+    again = upkeep.expire_table_versions(spark, untidy_dir, str(tmp_path))
+    assert_matches_sql(again, untidy_dir, "expire_table_versions")
     assert [folder.name for folder in tmp_path.glob("gold/gold_export_fact/table_version=*")] == ["table_version=2"]
 
 

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from stonetrade import cli
 from stonetrade.errors import MissingDataError
 from stonetrade.jobs import adhoc, export_pieces, incremental, refresh
+from stonetrade.jobs.current import CurrentTables
 from stonetrade.jobs.update import update_lake, withdraw_batches
 from stonetrade.operators import cleaning, currency, facts, quality
 from stonetrade.plans import sql, tables, upkeep
 from stonetrade.plans.layers import open_layers
-from stonetrade.schemas import BRONZE_TABLES
 from stonetrade.storage.bronze import BronzeStore
 from stonetrade.storage.lake import Lake
-from tests.comparing import assert_same_rows, connect, newest_batch, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.samples import export, frame, line, quote
 from tests.stopping import Stopped, stop_before_commit
 
@@ -32,19 +32,6 @@ def lake(spark, tmp_path):
     return Lake.under(spark, str(tmp_path))
 
 
-@pytest.fixture
-def batches_read(monkeypatch):
-    """The folders of export records that have been read since the set was last cleared."""
-    read, seen = BronzeStore.read_pieces, set()
-
-    def note(store, source, folders):
-        seen.update(folder.removeprefix("batch_id=") for folder in folders if source == "trade")
-        return read(store, source, folders)
-
-    monkeypatch.setattr(BronzeStore, "read_pieces", note)
-    return seen
-
-
 def add_batch(bronze, batch_id, prices, *others):
     records = [*(export(price, 1.0, month=n % 2 + 1) for n, price in enumerate(prices)), *others]
     bronze.append("trade", frame("bronze_exports", [{**record, "batch_id": batch_id} for record in records]))
@@ -59,12 +46,11 @@ def assert_exports_equal_a_rebuild(bronze, lake):
     assert_same_rows(lake.gold.read("reconcile_fob"), quality.reconcile_fob(bronze.scan("trade"), fact))
 
 
-def assert_all_tables_match(lake, connection):
+def assert_all_tables_match(lake, data_dir, case=""):
     version = lake.latest().version
     for name in WITH_SQL:
-        assert_same_rows(lake.find(name, version), connection.sql(sql.statement(name)).fetchall())
-    audit = connection.sql(sql.statement("refresh_all_tables")).fetchall()
-    assert_same_rows(refresh.audit_version(lake, version).drop("version"), audit)
+        assert_matches_sql(lake.find(name, version), data_dir, name + case)
+    assert_matches_sql(refresh.audit_version(lake, version).drop("version"), data_dir, "refresh_all_tables" + case)
 
 
 def test_old_batches_are_read_again_only_if_the_bounds_reach_their_settled_prices(bronze, lake, batches_read):
@@ -98,7 +84,7 @@ def test_a_withdrawn_giant_leaves_no_rounding_error_behind(bronze, lake):
 
 
 @pytest.mark.parametrize("table", [export_pieces.SUMS, "gold_annual_totals"])
-def test_a_stopped_update_is_made_good_even_if_its_batch_is_then_withdrawn(bronze, lake, monkeypatch, table):
+def test_a_stopped_update_is_not_seen_and_is_made_good_even_if_its_batch_goes(bronze, lake, monkeypatch, table):
     add_batch(bronze, "b1", [10.0 + n % 3 for n in range(120)])
     update_lake(bronze, lake)
     add_batch(bronze, "b2", [11.0, 500.0])
@@ -106,6 +92,8 @@ def test_a_stopped_update_is_made_good_even_if_its_batch_is_then_withdrawn(bronz
         stop_before_commit(patch, table)
         update_lake(bronze, lake)
     lake.expire(keep_versions=1)
+    for name in ("silver_exports", "gold_export_fact", "gold_destination_ranking"):
+        assert rows_of(CurrentTables(lake.gold, lake.silver).read(name).agg(F.sum("fob_usd"))) == [(1320,)]
     bronze.withdraw("trade", ["b2"] if table == "gold_annual_totals" else [])
     assert update_lake(bronze, lake).version == update_lake(bronze, lake).version == 2
     assert_exports_equal_a_rebuild(bronze, lake)
@@ -152,42 +140,25 @@ def test_sql_and_the_dashboard_agree_whichever_job_ran_last(spark, bronze, lake,
     assert_total(70)
 
 
-def test_the_newest_batches_of_all_sources_reach_every_table_and_both_readers(spark, data_dir, tmp_path):
-    def figures(connection):
-        found = {}
-        for name, (_, figure, keys) in upkeep.HEADLINE_FIGURES.items():
-            texts = ", ".join(f"{key}::VARCHAR" for key in [*keys, "NULL", "NULL"][:3])
-            rows = connection.sql(f"SELECT {figure}, {texts} FROM ({sql.statement(name)})").fetchall()
-            found |= {(name, *key): value for value, *key in rows}
-        return found
-
-    newest = {table: [newest_batch(data_dir, table)] for table in BRONZE_TABLES.values()}
-    before = figures(connect(data_dir, without=newest))
-    expected = [(*key, before.get(key), value, value) for key, value in figures(connect(data_dir)).items()]
-    for _ in range(2):
-        assert_same_rows(upkeep.update_published_lake(spark, data_dir, str(tmp_path)), expected)
-    lake = Lake.under(spark, str(tmp_path))
+def test_the_newest_batches_of_all_sources_reach_every_table_once(spark, untidy_dir, lake, tmp_path):
+    upkeep.update_published_lake(spark, untidy_dir, str(tmp_path))
+    again = upkeep.update_published_lake(spark, untidy_dir, str(tmp_path))
+    assert_matches_sql(again, untidy_dir, "update_published_lake")
+    assert_all_tables_match(lake, untidy_dir)
+    first = adhoc.query_gold(lake.gold, "SELECT * FROM gold_annual_totals", version=1)
+    assert_matches_sql(first, untidy_dir, "gold_annual_totals__earlier")
     assert lake.versions() == [1, 2]
-    assert_all_tables_match(lake, connect(data_dir))
-
-
-def test_withdrawn_batches_leave_every_table_but_stay_in_bronze(spark, data_dir, tmp_path):
-    profile = connect(data_dir).sql(sql.statement("bronze_batch_quality"))
-    copies = [batch_id for batch_id, *_ in profile.filter("copy_of IS NOT NULL").fetchall()]
-    remaining = connect(data_dir, {"bronze_exports": copies, "bronze_fx": [newest_batch(data_dir, "bronze_fx")]})
-    totals, index = sql.statement("gold_annual_totals"), sql.statement("vulnerability_index")
-    remaining.register("earlier", connect(data_dir).sql(totals).to_arrow_table())
-    expected = remaining.sql(f"""
-        SELECT e.year, e.total_fob_usd, t.total_fob_usd, t.total_fob_brl, index_value, risk_level
-        FROM earlier e LEFT JOIN ({totals}) t ON e.year IS NOT DISTINCT FROM t.year
-        LEFT JOIN ({index}) i ON e.year = i.year
-    """).fetchall()
-    for _ in range(2):
-        assert_same_rows(upkeep.withdraw_bronze_batches(spark, data_dir, str(tmp_path)), expected)
-    assert_all_tables_match(Lake.under(spark, str(tmp_path)), remaining)
-    assert copies and not BronzeStore(spark, f"{tmp_path}/bronze").read_batch("trade", copies[0]).isEmpty()
-    rebuilt = tables.refresh_all_tables(spark, data_dir, str(tmp_path))
-    assert_same_rows(rebuilt, remaining.sql(sql.statement("refresh_all_tables")).fetchall())
+
+
+def test_withdrawn_batches_leave_every_table_but_stay_in_bronze(spark, untidy_dir, lake, tmp_path):
+    upkeep.withdraw_bronze_batches(spark, untidy_dir, str(tmp_path))
+    again = upkeep.withdraw_bronze_batches(spark, untidy_dir, str(tmp_path))
+    assert_matches_sql(again, untidy_dir, "withdraw_bronze_batches")
+    assert_all_tables_match(lake, untidy_dir, "__remaining")
+    bronze = BronzeStore(spark, f"{tmp_path}/bronze")
+    assert lake.versions() == [1, 2] and not bronze.read_batch("trade", bronze.withdrawn_ids("trade")[0]).isEmpty()
+    rebuilt = tables.refresh_all_tables(spark, untidy_dir, str(tmp_path))
+    assert_matches_sql(rebuilt, untidy_dir, "refresh_all_tables__remaining")
 
 
 def test_the_commands_withdraw_one_sources_batch_and_leave_it_empty_but_not_missing(bronze, lake, tmp_path):
