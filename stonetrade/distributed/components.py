@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stonetrade.distributed.joins import join_lookup
-from stonetrade.storage.scratch import materialize
+from stonetrade.storage.scratch import Succession, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,12 +20,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     constant factor whatever its shape, so a chain of n nodes takes about log n steps. A node's
     neighbours are only aggregated, never gathered, so a hub does no harm.
     """
-    steps = []
+    steps, graphs = [], Succession()
     for seed in count():
         labels = materialize(_neighbourhood_labels(edges, seed))
         steps.append(labels)
         relabelled = _relabel(_relabel(edges, "left", labels), "right", labels)
-        edges = materialize(relabelled.where(F.col("left") != F.col("right")).distinct())
+        edges = graphs.advance(relabelled.where(F.col("left") != F.col("right")).distinct())
         if edges.isEmpty():
             break
     # Composed from the last step, the smallest, back to the first.

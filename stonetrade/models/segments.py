@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from stonetrade.operators.facts import fob_by
-from stonetrade.storage.scratch import materialize
+from stonetrade.storage.scratch import Succession, materialize
 
 # Shares and squared distances are cut to this many decimals, below which they depend on the order of summation.
 _SHARE_PLACES = 12
@@ -36,9 +36,9 @@ def cluster_countries(profiles: DataFrame, segments: int) -> DataFrame:
     seeds = [row["country_code"] for row in distinct.orderBy(F.xxhash64("country_code")).take(segments)]
     country, segment = F.col("country_code"), F.col("segment")
     members = countries.select(country, _place_in(seeds, country).alias("segment"), F.lit(True).alias("has_moved"))
-    numbers = range(1, len(seeds) + 1)
+    numbers, iterations = range(1, len(seeds) + 1), Succession()
     while seeds:
-        overlaps = materialize(_overlaps(profiles, members, numbers))
+        overlaps = iterations.advance(_overlaps(profiles, members, numbers))
         figures = F.count("*").alias("size"), F.sum(F.get("overlaps", segment - 1)).alias("squared_total")
         summary = overlaps.groupBy(segment).agg(*figures, F.min(country).alias("least"), F.bool_or("has_moved"))
         found = {row["segment"]: row for row in summary.collect()}

@@ -53,6 +53,19 @@ def materialized(rows: DataFrame, writer: SparkSession | None = None) -> Iterato
         folder.remove()
 
 
+class Succession:
+    """The tables of an iteration. Each is removed once the next has been computed from it, and the last one stays."""
+
+    _folder: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        previous, self._folder = self._folder, TemporaryFolder(rows.sparkSession, scratch_root(rows.sparkSession))
+        stored = _write_and_scan(rows, self._folder.path, None)
+        if previous:
+            previous.remove()
+        return stored
+
+
 def _write_and_scan(rows: DataFrame, folder: str, writer: SparkSession | None) -> DataFrame:
     path = f"{folder}/rows"
     (in_session(rows, writer) if writer else rows).write.parquet(path)

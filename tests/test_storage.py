@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stonetrade.errors import MissingDataError
 from stonetrade.storage.bronze import BronzeStore
-from stonetrade.storage.scratch import materialize, materialized, scratch_root
+from stonetrade.storage.scratch import Succession, materialize, materialized, scratch_root
 from stonetrade.storage.tables import TableStore
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import export, frame
@@ -110,6 +110,14 @@ def test_a_temporary_table_removes_only_itself():
     assert not any(file.exists() for file in files) and rows_of(lasting) == [(1, "a")]
 
 
+def test_an_iteration_keeps_only_its_last_table():
+    tables = Succession()
+    first = tables.advance(years((1, "a")))
+    files = [Path(urlparse(file).path) for file in first.inputFiles()]
+    assert rows_of(tables.advance(first.union(first))) == [(1, "a")] * 2
+    assert files and not any(file.exists() for file in files)
+
+
 def test_a_cluster_needs_a_shared_checkpoint_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
