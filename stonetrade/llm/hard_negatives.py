@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stonetrade.functions.shaping import union_all
+from stonetrade.functions.shaping import array_sum, union_all
 from stonetrade.llm.kernels import bit_planes
 from stonetrade.llm.kernels.arrays import list_parts
 from stonetrade.llm.kernels.leaderboard import Leaderboard
@@ -23,8 +23,7 @@ from stonetrade.llm.support.searching import best_rows, lent, no_rows, query_blo
 from stonetrade.llm.support.workspace import Workspace
 
 _TRIPLES = "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"
-# Scores stay below this, so that a hundred times a score still fits into 64 bits.
-_SCORE_LIMIT = 1 << 56
+_SCORE_LIMIT = 1 << 62
 # With these sizes, the tables of some anchors and their scores for some rows stay in the processor's cache.
 _ANCHORS_AT_ONCE, _ROWS_AT_ONCE = 64, 1024
 _COMPONENTS_AT_ONCE = 1 << 20
@@ -86,7 +85,7 @@ def mine_hard_negatives(
     A row takes no part if its id, label or vector is null, or a component null or not finite. Of
     rows that share an id, that with the least label and vector does. A shorter vector, even an
     empty one, is filled up with zeros. Other columns only matter to `is_anchor`. Without rows or
-    anchors the result is empty. Vectors so large that a score could reach 2**56 raise `ValueError`.
+    anchors the result is empty. Vectors so large that a score could reach 2**62 raise `ValueError`.
     """
     if min(positives, negatives) < 1 or not 0 <= band_percent[0] <= band_percent[1] <= 100:
         raise ValueError("positives and negatives must be at least 1, and band_percent ascend within 0 to 100")
@@ -115,11 +114,13 @@ def _quantised(embeddings: DataFrame, is_anchor: Column, scale: float) -> DataFr
 
 
 def _checked_width(rows: DataFrame) -> int:
-    """The most components that a vector has."""
-    magnitude = F.greatest(F.array_max("vector").cast("double"), -F.array_min("vector").cast("double"))
-    width, largest = (value or 0 for value in rows.agg(F.max(F.size("vector")), F.max(magnitude)).first())
-    if width * largest**2 >= _SCORE_LIMIT:
-        raise ValueError(f"quantised components of up to {largest:g} are too large for exact scores; lower the scale")
+    """The most components that an anchor has. No score exceeds the lengths of its two vectors multiplied."""
+    length = F.sqrt(array_sum(F.transform("vector", lambda x: x.cast("double") ** 2)))
+    of_anchors = (F.max(F.when(F.col("is_anchor"), figure)) for figure in (F.size("vector"), F.col("length")))
+    extremes = rows.withColumn("length", length).agg(*of_anchors, F.max("length")).first()
+    width, longest_anchor, longest_row = (value or 0 for value in extremes)
+    if longest_anchor * longest_row >= _SCORE_LIMIT:
+        raise ValueError(f"quantised vectors of length {longest_row:g} are too large for exact scores; lower the scale")
     return width
 
 
@@ -136,8 +137,9 @@ def _mine_block(
     slots = np.searchsorted(anchors[0], found["anchor_id"].to_numpy()), found["rank"].to_numpy() - 1
     # A slot without a positive keeps an empty band.
     lows, highs = np.tile(unbounded, positives), np.tile(-unbounded, positives)
-    lows[slots] = -(-band_percent[0] * found["score"].to_numpy() // 100)
-    highs[slots] = band_percent[1] * found["score"].to_numpy() // 100
+    # Python's integers, since a hundred times a score need not fit into 64 bits.
+    scores = found["score"].to_numpy().astype(object)
+    lows[slots], highs[slots] = -(-band_percent[0] * scores // 100), band_percent[1] * scores // 100
     mined = _best_in_bands(rows, _Search(*anchors, lows, highs, same_label=False), negatives, space)
 
     pairs = paired.selectExpr("anchor_id", "rank - 1 AS band", "vec_id AS positive_id", "score AS positive_score")

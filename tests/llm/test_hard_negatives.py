@@ -28,7 +28,8 @@ def plain_triples(rows):
         scores = {other: math.sumprod(vector[: len(own)], own[: len(vector)]) for other, (_, own) in usable.items()}
         order = sorted(scores.keys() - {anchor}, key=lambda other: (-scores[other], other)) if anchor % 4 == 0 else []
         for positive in [other for other in order if usable[other][0] == label][:5]:
-            in_band = [other for other in order if 30 * scores[positive] <= 100 * scores[other] <= 90 * scores[positive]]
+            low, high = 30 * scores[positive], 90 * scores[positive]
+            in_band = [other for other in order if low <= 100 * scores[other] <= high]
             for rank, negative in enumerate([other for other in in_band if usable[other][0] != label][:10], 1):
                 yield anchor, positive, rank, negative, scores[positive], scores[negative]
 
@@ -61,7 +62,7 @@ def test_triples_are_those_of_scoring_every_pair(spark, block_components):
     rows += [(vec_id, rows[0][1], vec_id % 5) for vec_id in range(200, 330)]
     rows += [(400, None, 1), (404, [1.0], None), (None, [1.0], 1), (408, [1.0, None], 1), (412, [math.nan], 1)]
     rows += [(416, [-math.inf], 1), (420, [], 1), (424, [0.5, -40.0], 2), (428, [0.1] * 20, 9), rows[2], (8, [0.2], -1)]
-    rows += [(432, [1.0], 7), (436, [-1.0], 7)]
+    rows += [(432, [1.0], 7), (436, [-1.0], 7), (440, [3e6, 1e6], 0), (441, [4e6], 0), (442, [2e6, -7.0], 1)]
     found = mine_hard_negatives(embeddings(spark, rows), is_anchor(), block_components=block_components)
     assert sorted(map(tuple, found.collect())) == sorted(plain_triples(rows))
 
