@@ -107,21 +107,28 @@ def shingle_sets(words: Ragged, size: int) -> Ragged:
     return Ragged(shingles, places.bounds).distinct()
 
 
-def content_chunks(words: Ragged, size: int, least_words: int, radius: int) -> tuple[np.ndarray, ...]:
-    """The first word, number of words and *frame* of chunks that depend on nothing but the words around them.
+def content_chunks(shingles: np.ndarray, bounds: np.ndarray, size: int, least_words: int) -> tuple[np.ndarray, ...]:
+    """The first and last shingle of chunks that depend on nothing but the words around them.
 
-    A run of `size` words is a boundary if its hash is the least within `radius` runs on either side.
-    A chunk leads from each boundary through the first one that makes it `least_words` long, so
-    chunks overlap, and an edit at one's boundary spares the next. The frame hashes both boundaries.
+    `shingles` are the `run_hashes` of `size` words, and texts begin at the `bounds`. A shingle is a
+    boundary if it is the least within a quarter of `least_words` on either side. A chunk leads from
+    each boundary through the first one that makes it `least_words` long, so chunks overlap, and an
+    edit at the boundary of one spares the next.
     """
-    shingles = run_hashes(words.values, size)
+    radius = least_words // 4 + 1
     minima = run_minima(shingles, radius)
-    inner = ranges(words.bounds[:-1] + radius, np.maximum(words.sizes - size + 1 - 2 * radius, 0)).values
-    firsts = inner[(shingles[inner] < minima[inner - radius]) & (shingles[inner] <= minima[inner + 1])]
-    lasts = np.append(firsts, len(words.values))[np.searchsorted(firsts, firsts + least_words - size)]
-    is_closed = lasts < words.bounds[np.searchsorted(words.bounds, firsts, side="right")]
-    firsts, lasts = firsts[is_closed], lasts[is_closed]
-    return firsts, lasts + size - firsts, mix(shingles[firsts] * GOLDEN + shingles[lasts])
+    inner = shingles[radius : max(len(shingles) - radius, radius)]
+    lowest = np.flatnonzero((inner < minima[: len(inner)]) & (inner <= minima[radius + 1 :])) + radius
+    owners = np.searchsorted(bounds, lowest, side="right") - 1
+    is_inside = (lowest - radius >= bounds[owners]) & (lowest + radius + size <= bounds[owners + 1])
+    firsts, text_ends = lowest[is_inside], bounds[owners[is_inside] + 1]
+    lasts = np.append(firsts, bounds[-1])[np.searchsorted(firsts, firsts + least_words - size)]
+    return firsts[lasts < text_ends], lasts[lasts < text_ends]
+
+
+def frames(shingles: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    """For each chunk, a hash of the two boundaries that it lies between."""
+    return mix(shingles[firsts] * GOLDEN + shingles[lasts])
 
 
 def fingerprints(sets: Ragged) -> np.ndarray:

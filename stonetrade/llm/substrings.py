@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stonetrade.functions.shaping import let, union_all
 from stonetrade.llm.kernels import words
-from stonetrade.llm.kernels.arrays import Ragged, list_array, ranges, struct_array
+from stonetrade.llm.kernels.arrays import Ragged, list_array, mix, ranges, running_total, struct_array
 from stonetrade.llm.kernels.sketches import Banding, MinHash
 from stonetrade.llm.support.batches import kernel_column
 from stonetrade.llm.support.documents import KEY, key_columns, spare_name, text_bytes, with_excerpts, with_findings
@@ -16,6 +16,7 @@ from stonetrade.llm.support.linking import SET_FIELDS, UNIT_FIELDS, describe_set
 from stonetrade.llm.support.workspace import Workspace
 
 _SPAN = [*KEY, "begin", "end"]
+_CHUNK_FIELDS = "begin: int, end: int, frame: long, digest: long"
 
 
 def find_repeats(
@@ -36,9 +37,9 @@ def find_repeats(
     threshold collides with `recall`. A paragraph has at least `min_words` words, and is
 
     - a line, or
-    - a chunk between boundaries that the words themselves choose (`words.content_chunks`), if
-      another document has a chunk between the same two. This finds edited passages that start
-      inside a line or run over many short ones.
+    - a chunk between boundaries that the words themselves choose (`words.content_chunks`). It is
+      compared with the chunks that other documents have between the same two. This finds edited
+      passages that start inside a line or run over many short ones.
 
     Chunks stop short of a passage's ends. With `exact_runs`, the cuts therefore also cover every
     run of `min_words` words that an earlier document has word for word.
@@ -88,27 +89,33 @@ def drop_repeats(docs: DataFrame, **options: float) -> DataFrame:
 
 
 def _later_paragraphs(docs: DataFrame, min_words: int, sketcher: MinHash, space: Workspace) -> DataFrame:
-    spark = docs.sparkSession
+    spark, size = docs.sparkSession, sketcher.shingle_words
 
     def divide(batch: pa.Array) -> pa.Array:
         texts = batch.to_pylist()
         found = words.blank_separated(texts)
-        return struct_array(lines=_lines(texts, found, min_words, sketcher), chunks=_chunks(found, min_words, sketcher))
+        return struct_array(lines=_lines(texts, found, min_words, sketcher), chunks=_chunks(found, min_words, size))
 
     def describe(excerpts: pa.Array) -> pa.Array:
-        return struct_array(**describe_sets(sketcher.shingle_sets(excerpts.to_pylist()), sketcher))
+        hashes = words.blank_separated(excerpts.to_pylist()).hashes
+        frames = words.frames(words.run_hashes(hashes.values, size), hashes.bounds[:-1], hashes.bounds[1:] - size)
+        sets = words.shingle_sets(hashes, size)
+        # Tying the shingles to the frame keeps a chunk from colliding with the neighbours that it overlaps.
+        return struct_array(**describe_sets(Ragged(mix(sets.values + frames[sets.owners]), sets.bounds), sketcher))
 
-    fields = f"lines: array<struct<{UNIT_FIELDS}>>, chunks: array<struct<begin: int, end: int, frame: long>>"
+    fields = f"lines: array<struct<{UNIT_FIELDS}>>, chunks: array<struct<{_CHUNK_FIELDS}>>"
     with Workspace() as steps:
         parts = kernel_column(spark, divide, text_bytes(), f"struct<{fields}>").alias("parts")
         divided = steps.store(docs.select(*key_columns(), parts).select(*KEY, "parts.*"))
-        # Chunks cover a text several times over, so only those that have a counterpart are sketched.
         chunks = divided.select(*KEY, F.inline("chunks")).dropna()
-        framed = steps.store(with_group_totals(chunks, "frame", "doc_id", {}, _in_several_documents()).select(*_SPAN))
+        totals = {"first_doc": F.min("doc_id"), "varied": F.min("digest") < F.max("digest")}
+        framed = with_group_totals(chunks, "frame", "doc_id", totals, _in_several_documents())
+        framed = space.store(framed.select(*_SPAN, *totals))
+        # Where all chunks of a frame are equal they are one class, and need no sketch.
         sets = kernel_column(spark, describe, F.col("excerpt"), f"struct<{SET_FIELDS}>").alias("set")
-        sketched = with_excerpts(framed, docs).select(*_SPAN, sets).select(*_SPAN, "set.*")
-        units = space.store(union_all([divided.select(*KEY, F.inline("lines")), sketched]))
-    return _later(with_first_of_class(units, docs, sketcher, space))
+        sketched = with_excerpts(framed.where("varied").select(*_SPAN), docs).select(*_SPAN, sets)
+        units = space.store(union_all([divided.select(*KEY, F.inline("lines")), sketched.select(*_SPAN, "set.*")]))
+    return _later(with_first_of_class(units, docs, sketcher, space)).union(_later(framed.where("NOT varied")))
 
 
 def _lines(texts: list[bytes], found: words.Words, min_words: int, sketcher: MinHash) -> pa.Array:
@@ -122,9 +129,15 @@ def _lines(texts: list[bytes], found: words.Words, min_words: int, sketcher: Min
     return list_array(np.searchsorted(firsts, found.bounds), described)
 
 
-def _chunks(found: words.Words, min_words: int, sketcher: MinHash) -> pa.Array:
-    firsts, sizes, frames = words.content_chunks(found.hashes, sketcher.shingle_words, min_words, min_words // 4 + 1)
-    described = struct_array(**found.byte_spans(firsts, sizes), frame=frames.view(np.int64))
+def _chunks(found: words.Words, min_words: int, shingle_words: int) -> pa.Array:
+    shingles = words.run_hashes(found.hashes.values, shingle_words)
+    firsts, lasts = words.content_chunks(shingles, found.bounds, shingle_words, min_words)
+    totals = running_total(shingles)
+    described = struct_array(
+        **found.byte_spans(firsts, lasts + shingle_words - firsts),
+        frame=words.frames(shingles, firsts, lasts).view(np.int64),
+        digest=(totals[lasts] - totals[firsts]).view(np.int64),
+    )
     return list_array(np.searchsorted(firsts, found.bounds), described)
 
 

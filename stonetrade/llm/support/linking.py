@@ -14,8 +14,8 @@ block with a bounded party of visitors, and reports only the links that join two
 Any two similar items in a bucket have then been compared or are connected anyway, so no link is lost.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import groupby, islice
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, groupby, islice
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -28,6 +28,7 @@ from stonetrade.functions.shaping import let, union_all
 from stonetrade.llm.kernels import words
 from stonetrade.llm.kernels.arrays import Ragged, binary_rows, running_total
 from stonetrade.llm.kernels.sketches import REGISTER, Banding, Sketcher
+from stonetrade.llm.support.batches import SLICE_BYTES
 from stonetrade.llm.support.documents import KEY, with_excerpts
 from stonetrade.llm.support.graph import components_of
 from stonetrade.llm.support.groups import per_salt, salted, salts_in_use, with_group_totals
@@ -41,8 +42,8 @@ UNIT_FIELDS = f"begin: int, end: int, {SET_FIELDS}"
 BLOCK_WEIGHT = 1 << 18
 _ITEM_WEIGHT = 512
 _BLOCKS_PER_PARTY = 8
-# Strays of more weight than this crowd a bucket. It decides the cost only, and never the classes.
-CROWD_WEIGHT = 1 << 16
+# Strays crowd a bucket if a block cannot receive them in one turn. That decides the cost, never the classes.
+CROWD_WEIGHT = BLOCK_WEIGHT
 _LINKS_PER_BATCH = 10_000
 
 
@@ -198,7 +199,8 @@ def _verified(seats: DataFrame, suspects: DataFrame, sketcher: Sketcher, among_r
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (seat for batch in batches for seat in map(_Seat, *(column.to_pylist() for column in batch.columns)))
         tiles = (list(tile) for _, tile in groupby(rows, attrgetter("tile")))
-        links = (pair for tile in tiles if len(tile) > 1 for pair in _spanning_links(tile, sketcher, among_residents))
+        sittings = _sittings(tile for tile in tiles if len(tile) > 1)
+        links = (pair for sitting in sittings for pair in _spanning_links(sitting, sketcher, among_residents))
         while found := list(islice(links, _LINKS_PER_BATCH)):
             yield pa.record_batch([pa.array(ends, pa.int64()) for ends in zip(*found)], ["left", "right"])
 
@@ -207,23 +209,36 @@ def _verified(seats: DataFrame, suspects: DataFrame, sketcher: Sketcher, among_r
     return tiled.mapInArrow(link, "left long, right long")
 
 
-def _spanning_links(tile: Sequence[_Seat], sketcher: Sketcher, among_residents: bool) -> Iterator[tuple[int, int]]:
-    """Compare each item with the residents before it that share a band but not a component."""
-    labels = np.array([seat.label for seat in tile])
-    sketches = np.frombuffer(b"".join(seat.sketch for seat in tile), REGISTER).reshape(len(tile), -1)
-    bands = sketcher.banding.keys(sketches)
-    sets = _ExactSets([seat.excerpt for seat in tile], sketcher)
-    residents = sum(not seat.visiting for seat in tile)
-    for new in range(1 if among_residents else residents, len(tile)):
-        rivals = np.flatnonzero(labels[: min(new, residents)] != labels[new])
-        rivals = rivals[(bands[rivals] == bands[new]).any(axis=1)]
-        if not len(rivals):
-            continue
-        rivals = rivals[sketcher.plausible(sketches[new], sets.sizes[new], sketches[rivals], sets.sizes[rivals])]
-        for rival in sets.similar_to(new, rivals):
-            if labels[rival] != labels[new]:
-                labels[labels == labels[new]] = labels[rival]
-                yield tile[rival].item, tile[new].item
+def _sittings(tiles: Iterable[list[_Seat]]) -> Iterator[list[list[_Seat]]]:
+    """Most tiles seat two or three items, so they are hashed together, a slice of text at a time."""
+    sitting, size = [], 0
+    for tile in tiles:
+        sitting.append(tile)
+        size += sum(len(seat.excerpt) + len(seat.sketch) for seat in tile)
+        if size >= SLICE_BYTES:
+            yield sitting
+            sitting, size = [], 0
+    if sitting:
+        yield sitting
+
+
+def _spanning_links(tiles: list[list[_Seat]], sketcher: Sketcher, among_residents: bool) -> Iterator[tuple[int, int]]:
+    """Compare each item with the residents before it in its tile that share a band but not a component."""
+    seats = [seat for tile in tiles for seat in tile]
+    sketches = np.frombuffer(b"".join(seat.sketch for seat in seats), REGISTER).reshape(len(seats), -1)
+    bands, sets = sketcher.banding.keys(sketches), _ExactSets([seat.excerpt for seat in seats], sketcher)
+    for first, tile in zip(accumulate(map(len, tiles), initial=0), tiles):
+        labels, residents = np.array([seat.label for seat in tile]), sum(not seat.visiting for seat in tile)
+        for place in range(1 if among_residents else residents, len(tile)):
+            new, rivals = first + place, first + np.flatnonzero(labels[: min(place, residents)] != labels[place])
+            rivals = rivals[(bands[rivals] == bands[new]).any(axis=1)]
+            if not len(rivals):
+                continue
+            rivals = rivals[sketcher.plausible(sketches[new], sets.sizes[new], sketches[rivals], sets.sizes[rivals])]
+            similar = sets.similar_to(new, rivals) - first
+            while len(similar := similar[labels[similar] != labels[place]]):
+                labels[labels == labels[place]] = labels[similar[0]]
+                yield tile[similar[0]].item, tile[place].item
 
 
 class _ExactSets:

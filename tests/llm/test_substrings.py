@@ -35,9 +35,10 @@ def brute_force_cuts(rows, size):
         for first, last in plain_chunks(content, size):
             frame = *words[first : first + 5], *words[last - 4 : last + 1]
             frames.setdefault(frame, []).append((row, found[first].start(), found[last].end()))
-    paragraphs += [chunk for same in frames.values() if len({rows[row][0] for row, *_ in same}) > 1 for chunk in same]
-    sets = [shingles_of(contents[row][begin:end].decode(), 5) for row, begin, end in paragraphs]
-    spans = list(zip(paragraphs, first_of_class([rows[row][0] for row, _, _ in paragraphs], sets)))
+    spans = []
+    for compared in (paragraphs, *frames.values()):
+        sets = [shingles_of(contents[row][begin:end].decode(), 5) for row, begin, end in compared]
+        spans += zip(compared, first_of_class([rows[row][0] for row, _, _ in compared], sets))
     for places in runs.values():
         first = min(rows[row][0] for row, _, _ in places)
         spans += [(span, first) for span in places]
