@@ -70,13 +70,14 @@ def update_published_lake(spark: SparkSession, data_dir: str, output_dir: str |
     update.update_lake(rehearsal.bronze, lake, rehearsal.markets)
 
     selects = (f"SELECT {', '.join(_figure_columns(name, 'sql_figure'))} FROM {name}" for name in HEADLINE_FIGURES)
-    readings = [in_session(adhoc.query_gold(lake.gold, " UNION ALL ".join(selects)), spark)]
     pages = PublishedLayers(spark, data_dir, rehearsal.root)
+    before, now = [], [in_session(adhoc.query_gold(lake.gold, " UNION ALL ".join(selects)), spark)]
     for name, (on_pages, _, _) in HEADLINE_FIGURES.items():
-        readings.append(lake.find(name, version=1).selectExpr(*_figure_columns(name, "figure_before")))
-        readings.append(getattr(pages, on_pages).selectExpr(*_figure_columns(name, "dashboard_figure")))
-    side_by_side = (F.max(name).alias(name) for name in ("figure_before", "sql_figure", "dashboard_figure"))
-    return union_all(readings).groupBy("table_name", *_FIGURE_KEYS).agg(*side_by_side)
+        before.append(lake.find(name, version=1).selectExpr(*_figure_columns(name, "figure_before")))
+        now.append(getattr(pages, on_pages).selectExpr(*_figure_columns(name, "dashboard_figure")))
+    readings = union_all([*before, union_all(now).withColumn("is_current", F.lit(True))])
+    merged = (F.max(name).alias(name) for name in ("figure_before", "sql_figure", "dashboard_figure", "is_current"))
+    return readings.groupBy("table_name", *_FIGURE_KEYS).agg(*merged).where("is_current").drop("is_current")
 
 
 def withdraw_bronze_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
