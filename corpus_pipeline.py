@@ -4,13 +4,13 @@
 
 `DATA_DIR` holds `documents.parquet` and `benchmark.parquet`. Every stage takes all that the one
 before it kept. Null and empty texts go in the first stage, but each stage also copes with them on
-its own, as it does with null and repeated ids and an empty table. Extra columns pass through.
+its own, as it does with null and repeated ids, texts of any length and an empty table. Extra
+columns pass through, except that the last stage replaces any named `token_ids` or `n_tokens`.
 """
 
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stonetrade.llm import bpe, decontamination, near_duplicates, quality_rules, substrings
 from stonetrade.llm.queries import default_tokenizer_file, read_table

@@ -5,11 +5,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stonetrade.llm.kernels import words
 from stonetrade.llm.kernels.arrays import binary_parts, struct_array
 from stonetrade.llm.kernels.sketches import Banding, SetSketch
 from stonetrade.llm.support.batches import kernel_column
-from stonetrade.llm.support.documents import KEY, key_columns, spare_name, text_bytes, text_hash
+from stonetrade.llm.support.documents import KEY, key_columns, spare_name, text_bytes, text_hash, with_findings
 from stonetrade.llm.support.linking import UNIT_FIELDS, describe_sets, with_first_of_class
 from stonetrade.llm.support.workspace import Workspace
 
@@ -29,14 +28,14 @@ def find_near_duplicates(
 
     A text of fewer than `shingle_words` words is one shingle. A null or blank text has none and is
     linked with nothing. Nor is a row without an id, which is kept and has a null component. Rows
-    that share an id are each judged by their own text. No rows give no rows.
+    that share an id are each judged by their own text, which is read whole at any length. No rows give no rows.
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     sketcher = SetSketch(shingle_words, threshold, Banding.tuned(threshold, recall, max_registers))
 
     def describe(texts: pa.Array) -> pa.Array:
-        sets = words.shingle_sets(words.blank_separated(texts.to_pylist()).hashes, shingle_words)
+        sets = sketcher.shingle_sets(texts.to_pylist())
         lengths = binary_parts(texts).sizes.astype(np.int32)
         return struct_array(begin=np.zeros_like(lengths), end=lengths, **describe_sets(sets, sketcher))
 
@@ -52,8 +51,17 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
-    """The rows that `find_near_duplicates` keeps, with all their columns. Of rows equal in id and text, one stays."""
-    key = ["doc_id", spare_name(docs)]
-    copies = find_near_duplicates(docs, **options).where(~F.col("kept")).select(*KEY).toDF(*key)
-    kept = docs.withColumn(key[1], text_hash()).join(copies, key, "left_anti").dropDuplicates(key)
-    return kept.to(docs.schema)
+    """The rows that `find_near_duplicates` keeps, with all their columns. Of rows equal in id and text, one stays.
+
+    The verdicts tell which rows are repeated in this way, so only their texts are shuffled.
+    """
+    verdicts = find_near_duplicates(docs, **options).groupBy(*KEY, "kept").count()
+    with Workspace() as space:
+        exceptions = space.result(verdicts.where("NOT kept OR count > 1"))
+    name, hashed = spare_name(docs), spare_name(docs)
+    judged = with_findings(docs, exceptions, lambda finding: {name: finding["kept"]})
+    kept = judged.where(F.col(name).isNull())
+    if not exceptions.where("kept").isEmpty():
+        repeated = judged.where(F.col(name)).withColumn(hashed, text_hash())
+        kept = kept.union(repeated.dropDuplicates(["doc_id", hashed]).drop(hashed))
+    return kept.drop(name)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stonetrade.functions.shaping import let
-from stonetrade.llm.support.documents import KEY, key_columns, spare_name, whole_text, with_findings
+from stonetrade.llm.support.documents import key_columns, whole_text
 from stonetrade.storage.scratch import materialize
 
 # The commonest function words of English, German, French, Spanish and Portuguese, a language to a line.
@@ -97,20 +97,22 @@ def assess_quality(
     min_probability: float = 0.5,
     min_words: int = 50,
     max_repeat_percent: int = 50,
+    carry: Sequence[Column] = (),
 ) -> tuple[DataFrame, LabelModel]:
     """One row per row of `docs`, and the model that was learnt from all of them.
 
-    A row has `doc_id`, `text_hash`, the measures of `text_measures`, the rules' `votes`, the
+    A row has `doc_id`, `text_hash`, the columns to `carry`, the `text_measures`, the rules' `votes`, the
     posterior `quality_probability`, and two verdicts. `base_failed` marks a text that no vote can
     save: one of fewer than `min_words` words, or with over `max_repeat_percent` of them in
     repeated phrases. `kept` marks the others that reach `min_probability`.
 
     A null or blank text has no words and fails. Ids play no part, so they may be null or repeated,
-    and repeated rows each count. No rows give no rows and the model's starting values.
+    and repeated rows each count. A text of any length is measured whole, with its words in one
+    task's memory. No rows give no rows and the model's starting values.
     """
-    measures = docs.select(*key_columns(), text_measures(whole_text()).alias("measures"))
+    measured = docs.select(*key_columns(), *carry, text_measures(whole_text()).alias("measures"))
     votes = F.array(*(rule.vote() for rule in rules)).cast("array<int>")
-    voted = materialize(measures.select(*KEY, "measures.*")).withColumn("votes", votes)
+    voted = materialize(measured.select("*", "measures.*").drop("measures")).withColumn("votes", votes)
     # There are at most three to the power of the rules of these, however many documents there are.
     ballots = sorted((tuple(row.votes), row["count"]) for row in voted.groupBy("votes").count().collect())
     model = LabelModel.fit(dict(ballots), len(rules))
@@ -121,10 +123,9 @@ def assess_quality(
 
 
 def drop_low_quality(docs: DataFrame, **options: object) -> DataFrame:
-    """The rows of `docs` that `assess_quality` keeps, unchanged."""
-    verdicts, _ = assess_quality(docs, **options)
-    rejected, name = verdicts.where(~F.col("kept")).select(*KEY).distinct(), spare_name(docs)
-    return with_findings(docs, rejected, lambda finding: {name: finding.isNull()}).where(name).drop(name)
+    """The rows of `docs` that `assess_quality` keeps, unchanged. Stored with their measures, they need no shuffle."""
+    verdicts, _ = assess_quality(docs, carry=[F.struct("*").alias("row")], **options)
+    return verdicts.where("kept").select("row.*")
 
 
 def text_measures(text: Column) -> Column:

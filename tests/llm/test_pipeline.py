@@ -4,7 +4,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from stonetrade.llm.queries import default_tokenizer_file
-from tests.llm.corpora import Writer, assert_extras_survive, documents
+from tests.llm.corpora import Writer, assert_extras_survive, documents, physical_plan
 
 
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
@@ -33,3 +33,22 @@ def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     pq.write_table(pa.table({"item_id": [1], "text": [Writer(15).text(20)]}), tmp_path / "benchmark.parquet")
     encoded = corpus_pipeline.run(spark, str(tmp_path))
     assert encoded.isEmpty() and encoded.columns[-2:] == ["token_ids", "n_tokens"]
+
+
+def test_a_whole_run_keeps_a_very_long_text_whole_and_replaces_columns_named_like_its_own(spark, tmp_path):
+    writer = Writer(25)
+    long, passage = writer.prose(60_000), writer.prose(80)
+    rows = [(1, f"{long}\n{passage}"), (2, writer.edited(long, 100)), (3, f"{passage}\n{writer.prose(90)}"), (4, "")]
+    documents(spark, rows).selectExpr("*", "'mine' AS n_tokens").write.parquet(str(tmp_path / "documents.parquet"))
+    pq.write_table(pa.table({"item_id": [1], "text": [writer.text(20)]}), tmp_path / "benchmark.parquet")
+    assert_extras_survive(encoded := sorted(corpus_pipeline.run(spark, str(tmp_path)).collect()))
+    assert [(row.doc_id, row.text) for row in encoded] == [rows[0], (3, rows[2][1].removeprefix(passage))]
+    assert all(row.n_tokens == len(row.token_ids) for row in encoded)
+
+
+def test_applying_a_verdict_shuffles_no_text(spark):
+    writer = Writer(26)
+    docs = documents(spark, enumerate([writer.prose(80)] * 2 + ["too short"]))
+    for stage in (corpus_pipeline.drop_low_quality, corpus_pipeline.drop_near_duplicates):
+        kept = stage(spark, docs, "unused")
+        assert "Exchange hashpartitioning" not in physical_plan(kept) and kept.count() == 2

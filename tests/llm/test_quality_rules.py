@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from stonetrade.llm.quality_rules import LabelModel, assess_quality, drop_low_quality
@@ -42,6 +43,21 @@ def test_accuracies_are_recovered_without_labels():
     assert model.accuracies == pytest.approx(accuracies, abs=0.015) and model.prior == pytest.approx(0.8, abs=0.015)
 
 
+def test_verdicts_follow_a_posterior_estimated_document_by_document(spark, sample_dir):
+    verdicts, _ = assess_quality(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    rows = verdicts.collect()
+    votes, prior, accuracies = np.array([row.votes for row in rows]), 0.7, 0.7
+    for _ in range(1000):
+        chances = (np.select([votes == truth, votes == -truth], [accuracies, 1 - accuracies], 1) for truth in (1, -1))
+        if_good, if_bad = (by_rule.prod(axis=1) for by_rule in chances)
+        good = prior * if_good / (prior * if_good + (1 - prior) * if_bad)
+        right = good @ (votes == 1) + (1 - good) @ (votes == -1)
+        prior = (good.sum() + 7) / (len(rows) + 10)
+        accuracies = np.clip((right + 7) / (np.count_nonzero(votes, axis=0) + 10), 0.5, 0.99)
+    assert [row.quality_probability for row in rows] == pytest.approx(good, abs=1e-6)
+    assert [row.kept for row in rows] == [chance >= 0.5 and not row.base_failed for row, chance in zip(rows, good)]
+
+
 def test_junk_goes_but_one_objection_is_outvoted(spark):
     writer = Writer(11)
     clean = [writer.prose(120) for _ in range(40)]
