@@ -24,10 +24,12 @@ def plain_ranking(rows, items, top):
     for item_id, text in items:
         asked[item_id] |= set(terms_of(text))
 
+    def weight(term):
+        return math.floor(1000 * math.log((2 * len(counted) + 2) / (2 * holders[term] + 1)))
+
     def score(counts, terms):
         norm = 10 + 90 * counts.total() * len(counted) // total
-        weights = {term: math.floor(1000 * math.log((2 * len(counted) + 2) / (2 * holders[term] + 1))) for term in terms}
-        return sum(weights[term] * (10**9 * counts[term] // (1000 * counts[term] + 8 * norm)) for term in terms)
+        return sum(weight(term) * (10**9 * counts[term] // (1000 * counts[term] + 8 * norm)) for term in terms)
 
     for item_id, terms in asked.items():
         hits = sorted((-score(counts, terms), doc_id) for doc_id, counts in counted if None not in (doc_id, item_id))
