@@ -20,7 +20,7 @@ from stonetrade.storage.files import Location
 
 _PACKED_ID = np.dtype("<i4")
 # A slice encodes each distinct word once, so larger slices than usual pay off.
-_SLICE_BYTES = 3 << 20
+_SLICE_BYTES = 1 << 20
 # Vocabularies write these bytes as themselves, and the others, in order, as U+0100 and up.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 

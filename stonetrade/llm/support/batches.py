@@ -34,6 +34,9 @@ def kernel_column(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(kernel, slices(batch, slice_size))
+        # Workers live on from step to step, and would otherwise hold what the hungriest of them once needed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     # The mark only keeps the planner from copying the call into filters, which would compute it twice.
     return F.arrow_udf(apply, returns).asNondeterministic()(source)

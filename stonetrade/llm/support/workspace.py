@@ -7,8 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from stonetrade.session import private_session
 from stonetrade.storage.scratch import materialize, materialized
 
-# Once a step is written its shuffle files are of no use, so they need not wait for a garbage collection.
-_RELEASING_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS = {
+    # Once a step is written its shuffle files are of no use, so they need not wait for a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Kernels work on small slices, so a larger batch only holds memory, in the JVM and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 class Workspace(ExitStack):
@@ -28,5 +32,5 @@ class Workspace(ExitStack):
         return materialize(rows, self._writer_for(rows))
 
     def _writer_for(self, rows: DataFrame) -> SparkSession:
-        self._writer = self._writer or private_session(rows.sparkSession, _RELEASING_SHUFFLES)
+        self._writer = self._writer or private_session(rows.sparkSession, _SETTINGS)
         return self._writer
