@@ -37,7 +37,7 @@ _TABLES_OF = {
 def update_lake(
     bronze: BronzeStore, lake: Lake, markets: DataFrame | None = None, keep_versions: int | None = None
 ) -> Release:
-    """Make every published table equal to a rebuild from `bronze`, and return the release that says so.
+    """Make every published table equal to a rebuild from all batches of `bronze`, and return the release that says so.
 
     Of the export records, only new pieces and those with a doubtful price are read; the fact and
     its summaries are then written anew from stored sums. The first update of a lake, and the first
