@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stonetrade.distributed.joins import join_lookup
 from stonetrade.distributed.ranking import top_within
 from stonetrade.functions.shaping import let
 from stonetrade.llm.support.documents import whole_text
@@ -21,6 +22,7 @@ TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
 _MESSAGE = ["conv_id", "message_id"]
 _BRANCH = ["conv_id", "branch_rank", "leaf_id", "branch_score"]
 _PAGE_CHARS = 256
+_STRETCH_TURNS = 1024
 
 
 def format_reply_trees(
@@ -35,7 +37,8 @@ def format_reply_trees(
     contents of the `trained_roles` stand in it.
 
     Self-joins double how far each message sees up its tree, so a depth of d takes log d of them.
-    They carry no texts and never gather a tree, and only the chosen paths are ever listed.
+    They carry no texts and never gather a tree, and only the chosen paths are ever listed. They also
+    add up the turns' lengths, so the texts of a path meet only once, to become its output row.
 
     A message whose parent is null or missing is a root. Null roles and texts are empty, and a score
     that is not a finite number is none. Of messages with the same ids, the best scored stays.
@@ -49,19 +52,27 @@ def format_reply_trees(
         score = F.try_divide("score_sum", "n_scores").alias("branch_score")
         leaves = rooted.join(parents, _MESSAGE, "left_anti").select(*_MESSAGE, score)
         chosen = top_within(leaves, ["conv_id"], F.desc_nulls_last("branch_score"), ["message_id"], branches)
-        paths = space.result(_paths(chosen.withColumnRenamed("rank", "branch_rank"), jumps))
-    return _formatted(paths.join(nodes, _MESSAGE), trained_roles)
+        paths = _paths(chosen.withColumnRenamed("rank", "branch_rank"), jumps)
+        placed = space.result(paths.join(rooted.select(*_MESSAGE, "turn_end"), _MESSAGE))
+    return _formatted(placed.join(nodes, _MESSAGE), trained_roles)
 
 
 def thread_turns(turns: DataFrame) -> DataFrame:
     """Flat conversations (`conv_id`, `turn`, `role`, `text`) as trees in which each row answers the one before.
 
     Every row becomes a message. Those without a turn come last. Rows of one turn go by role, a null
-    one last, and then by text, a null one as an empty one.
+    one last, and then by text, a null one as an empty one. Rows without a `conv_id` are in no conversation.
+
+    A long conversation is numbered in stretches of turns, each in a task of its own, and each stretch
+    is then shifted by the sizes of those before it. Only the later stretches need that lookup.
     """
+    stretch = F.coalesce(F.floor(F.col("turn") / _STRETCH_TURNS), F.lit(2**63 - 1)).alias("stretch")
+    rows, keys = turns.select("conv_id", "turn", "role", "text", stretch), ["conv_id", "stretch"]
+    earlier = Window.partitionBy("conv_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(*keys).count().select(*keys, F.sum("count").over(earlier).alias("offset")).dropna()
     order = F.asc_nulls_last("turn"), F.asc_nulls_last("role"), whole_text()
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    numbered = turns.select("conv_id", number.alias("message_id"), "role", "text")
+    number = F.zeroifnull("offset") + F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    numbered = join_lookup(rows, offsets, keys).select("conv_id", number.alias("message_id"), "role", "text")
     parent = F.nullif(F.col("message_id") - 1, F.lit(0))
     return numbered.withColumns({"parent_id": parent, "score": F.lit(None).cast("double")})
 
@@ -103,21 +114,24 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
 
 
 def _climb(nodes: DataFrame, space: Workspace) -> tuple[list[DataFrame], DataFrame]:
-    """Tables of the ancestor 1, 2, 4, ... steps `above` each message; and the scores summed up to the root."""
+    """Tables of the ancestor 1, 2, 4, ... steps `above` each message; and its sums up to the root.
+
+    One way leads from the root to a message, so its `turn_end` is the same in every path through it.
+    """
     climbing = F.col("above").isNotNull()
-    reach = nodes.select(
-        *_MESSAGE,
-        F.col("parent_id").alias("above"),
-        F.coalesce("score", F.lit(0.0)).alias("score_sum"),
-        F.col("score").isNotNull().cast("long").alias("n_scores"),
-    )
+    sums = {
+        "score_sum": F.coalesce("score", F.lit(0.0)),
+        "n_scores": F.col("score").isNotNull().cast("long"),
+        "turn_end": F.length(_turn(_escaped(F.col("text")))).cast("long"),
+    }
+    reach = nodes.withColumns(sums).select(*_MESSAGE, F.col("parent_id").alias("above"), *sums)
     jumps, before = [], math.inf
     # Each doubling brings some message to its root, until only cycles are left.
     while 0 < (remaining := reach.where(climbing).count()) < before:
         jumps.append(reach.where(climbing).select(*_MESSAGE, "above"))
-        further = reach.toDF("conv_id", "above", "further", "more_sum", "more_scores")
+        further = reach.toDF("conv_id", "above", "further", *(f"further_{name}" for name in sums))
         joined = reach.where(climbing).join(further, ["conv_id", "above"], "left")
-        totals = F.col("score_sum") + F.zeroifnull("more_sum"), F.col("n_scores") + F.zeroifnull("more_scores")
+        totals = (F.col(name) + F.zeroifnull(f"further_{name}") for name in sums)
         reach = space.store(reach.where(~climbing).union(joined.select(*_MESSAGE, "further", *totals)))
         before = remaining
     return jumps, reach.where(~climbing)
@@ -134,13 +148,11 @@ def _paths(leaves: DataFrame, jumps: Sequence[DataFrame]) -> DataFrame:
 
 
 def _formatted(steps: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
-    head = F.concat(F.lit(TURN_START), _escaped(F.col("role")), F.lit(TEXT_START))
-    turns = steps.withColumns({"head": head, "body": _escaped(F.col("text"))})
-    turn = F.concat("head", "body", F.lit(TURN_END))
-    turn_end = F.sum(F.length(turn)).over(Window.partitionBy("conv_id", "branch_rank").orderBy(F.desc("distance")))
-    start = (turn_end - len(TURN_END) - F.length("body")).cast("int")
+    start = (F.col("turn_end") - len(TURN_END) - F.length("body")).cast("int")
     span = F.struct(start.alias("start"), F.length("body").alias("length"))
-    placed = turns.withColumns({"turn": turn, "span": F.when(F.col("role").isin(list(trained_roles)), span)})
+    placed = steps.withColumn("body", _escaped(F.col("text"))).withColumns(
+        {"turn": _turn(F.col("body")), "span": F.when(F.col("role").isin(list(trained_roles)), span)}
+    )
     in_order = F.sort_array(F.collect_list(F.struct("distance", "turn")), asc=False)
     return placed.groupBy(*_BRANCH).agg(
         F.count("*").alias("n_turns"),
@@ -149,6 +161,10 @@ def _formatted(steps: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
     )
 
 
+def _turn(body: Column) -> Column:
+    return F.concat(F.lit(TURN_START), _escaped(F.col("role")), F.lit(TEXT_START), body, F.lit(TURN_END))
+
+
 def _escaped(text: Column) -> Column:
     return F.regexp_replace(text, r"\\|<(?=/?turn>|text>)", r"$0\\")
 

@@ -77,6 +77,15 @@ def test_flat_conversations_keep_every_row_in_turn_order(spark):
     assert [turn.text for turn in row.turns] == ["a", "a", "b", long, "last"] and row.loss == [long]
 
 
+def test_turns_far_apart_are_numbered_without_gaps(spark):
+    numbers = [-(2**63), -1025, -1, 0, 1023, 1024, 1024, 5000, 2**63 - 2, 2**63 - 1, None, None]
+    turns = [(conv_id, turn, "user", f"{place:02}") for conv_id in (1, 2) for place, turn in enumerate(numbers, 1)]
+    flat = spark.createDataFrame(turns[::-1], "conv_id long, turn long, role string, text string")
+    messages = thread_turns(flat.withColumns({"stretch": F.lit("x"), "offset": F.lit(7)})).collect()
+    assert len(messages) == len(turns)
+    assert all((row.message_id, row.parent_id) == (int(row.text), int(row.text) - 1 or None) for row in messages)
+
+
 def test_in_a_tied_turn_a_null_text_sorts_as_an_empty_one(spark):
     turns = [(1, 0, "user", text) for text in ("a", None, "")]
     (row,) = formatted(thread_turns(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")))
