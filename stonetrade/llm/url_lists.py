@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from stonetrade.distributed.joins import join_lookup
 from stonetrade.functions.shaping import let, union_all
 from stonetrade.llm.support.documents import spare_name
-from stonetrade.llm.support.groups import per_salt, salted, salts_in_use
 from stonetrade.llm.support.workspace import Workspace
 
 # Of changes to one pattern at the same instant, the later one here wins.
@@ -27,7 +26,7 @@ _NEVER = 2**63 - 1
 _AFTER_ALL_CHANGES = _NEVER - 1
 
 
-def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
+def judge_captures(captures: DataFrame, changes: DataFrame, cell_rows: int = 50_000) -> DataFrame:
     """Every row of `captures` (`url`, `fetched_at`), with `blocked`, `list_entry` and `listed_since`.
 
     The entry is the most specific one that covered the URL at its fetch time: the one with the
@@ -37,7 +36,12 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     is judged after all changes and expiries. Repeated captures get the same verdict, and an empty
     list blocks nothing. A URL of any length is read whole. Input columns of the three names are
     replaced. No captures give no rows.
+
+    The captures of a busy pattern are sorted in cells of about `cell_rows`, however many that takes.
+    No verdict depends on it.
     """
+    if cell_rows < 1:
+        raise ValueError("cell_rows must be at least 1")
     name = spare_name(captures)
     moment = F.coalesce(_micros("fetched_at"), F.lit(_AFTER_ALL_CHANGES))
     visit = F.struct(F.col("url").cast("string").alias("url"), moment.alias("at"))
@@ -45,7 +49,8 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
         intervals = space.store(_intervals(changes))
         probes = space.store(_probes(captures.select(visit.alias("visit")).distinct(), intervals))
         hit = F.struct("n_labels", "n_segments", "target", "entry.action", "entry.begins")
-        verdicts = space.result(_as_of(probes, intervals).groupBy("visit").agg(F.max(hit)).toDF(name, name + "_hit"))
+        covered = _as_of(probes, intervals, space.store(_cells(probes, cell_rows)))
+        verdicts = space.result(covered.groupBy("visit").agg(F.max(hit)).toDF(name, name + "_hit"))
     found = F.col(name + "_hit")
     columns = {
         "blocked": found["action"].eqNullSafe("block"),
@@ -104,26 +109,33 @@ def _probes(visits: DataFrame, intervals: DataFrame) -> DataFrame:
     target = _target(suffix, F.slice(segments, 1, F.col("n_segments")))
     probes = hosts.withColumn("n_segments", F.explode(depths)).select("visit", "n_labels", "n_segments", target)
     listed = join_lookup(probes, intervals.select("target").distinct(), ["target"], "inner")
-    return salted(listed, "visit").withColumn("period", _period("visit.at"))
+    return listed.withColumn("period", _period("visit.at"))
+
+
+def _cells(probes: DataFrame, cell_rows: int) -> DataFrame:
+    """The number of `salts` that the probes of each target and period need."""
+    return probes.groupBy("target", "period").agg(F.ceil(F.count("*") / cell_rows).alias("salts"))
 
 
-def _as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
+def _as_of(probes: DataFrame, intervals: DataFrame, cells: DataFrame) -> DataFrame:
     """The probes whose target had an `entry` at their time.
 
     Probes are dealt into cells by target, period and salt, and each interval is copied to the cells
     that it overlaps. Sorted by time, a cell has every probe right behind the interval that applies.
     """
-    cells = probes.groupBy("target", "period").agg(salts_in_use())
+    salt = F.pmod(F.xxhash64("visit"), F.coalesce("salts", F.lit(1)))
+    dealt = join_lookup(probes, cells.where(F.col("salts") > 1), ["target", "period"]).withColumn("salt", salt)
     # An interval within one period meets only that. A target has no more other intervals than periods.
     first, last = _period("begins"), _period("ends - 1")
     slotted = intervals.select("target", "action", "begins", "ends", F.when(first == last, first).otherwise(_NEVER))
     offered = cells.withColumn("slot", F.explode(F.array("period", F.lit(_NEVER))))
     met = offered.join(slotted.toDF("target", "action", "begins", "ends", "slot"), ["target", "slot"])
-    copies = per_salt(met.where(F.col("period").between(first, last)))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    copies = met.where(F.col("period").between(first, last)).withColumn("salt", every_salt)
     entries = copies.select("target", "period", "salt", F.struct("action", "begins", "ends").alias("entry"))
     order = F.coalesce("entry.begins", "visit.at"), F.col("entry").isNull()
     so_far = Window.partitionBy("target", "period", "salt").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    timeline = union_all([probes, entries]).withColumn("entry", F.last("entry", ignorenulls=True).over(so_far))
+    timeline = union_all([dealt, entries]).withColumn("entry", F.last("entry", ignorenulls=True).over(so_far))
     return timeline.where(F.col("visit.at") < F.col("entry.ends"))
 
 

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from stonetrade.llm.url_lists import ACTIONS, judge_captures, validity_intervals
@@ -20,15 +21,17 @@ def change_log(spark, rows):
     return dated(spark, rows, schema, "effective_at", "expires_at")
 
 
-def judged(spark, captures, changes):
+def judged(spark, captures, changes, **options):
     fetched = [(url, day, day) for url, day in captures]
     table = dated(spark, fetched, "url string, day long, fetched_at long", "fetched_at")
-    rows = judge_captures(table.selectExpr("*", "1 AS target", "2 AS salt", "3 AS blocked"), changes).collect()
+    clashing = table.selectExpr("*", "1 AS target", "2 AS salt", "3 AS blocked")
+    rows = judge_captures(clashing, changes, **options).collect()
     assert all((row.target, row.salt) == (1, 2) for row in rows)
     return Counter((row.url, row.day, row.blocked, row.list_entry) for row in rows)
 
 
-def test_verdicts_match_replaying_the_list_for_each_capture(spark, set_conf):
+@pytest.mark.parametrize("options", [{}, {"cell_rows": 1}], ids=["whole periods", "split periods"])
+def test_verdicts_match_replaying_the_list_for_each_capture(spark, set_conf, options):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     chooser = random.Random(4)
     hosts = ["hot.test"] * 4 + ["a.hot.test", "b.a.hot.test", "shot.test", "cold.test", "test"]
@@ -57,7 +60,7 @@ def test_verdicts_match_replaying_the_list_for_each_capture(spark, set_conf):
         return change[2], ACTIONS.index(change[1]), change[3] is None, change[3] or 0
 
     expected = [replayed(*capture) for capture in captures]
-    assert judged(spark, [row[:2] for row in expected], change_log(spark, changes)) == Counter(expected)
+    assert judged(spark, [row[:2] for row in expected], change_log(spark, changes), **options) == Counter(expected)
 
 
 def test_odd_urls_and_entries(spark):
@@ -85,6 +88,11 @@ def test_empty_tables(spark):
     assert not judged(spark, [], change_log(spark, [("a.test", "block", 0, None)]))
 
 
+def test_a_cell_must_hold_a_row(spark):
+    with pytest.raises(ValueError, match="cell_rows"):
+        judged(spark, [], change_log(spark, []), cell_rows=0)
+
+
 def test_changes_become_disjoint_intervals(spark):
     log = [("block", 1, None), ("allow", 2, None), ("remove", 100, None), ("block", 200, 210), ("block", 400, None)]
     intervals = validity_intervals(change_log(spark, [("a.test", *change) for change in log + log]))
