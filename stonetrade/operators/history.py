@@ -1,93 +1,130 @@
-"""The yearly indicators as each past load left them."""
+"""The yearly indicators as each past load left them, and why they moved."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stonetrade.distributed.joins import join_lookup
+from stonetrade.distributed.spans import SPAN, partial_sums_per_step
 from stonetrade.functions.months import month_number
+from stonetrade.functions.shaping import union_all
 from stonetrade.operators import cleaning, vulnerability
+from stonetrade.operators.replay import Replay, replay_loads
+from stonetrade.operators.vulnerability import MEMBERS, member_totals
 from stonetrade.storage.scratch import materialize
 
-_KEYS = ["as_of_batch", "year"]
-# A price this near a bound is judged at every cut-off, so that rounding cannot settle it wrongly.
-_SAFE_SIGMAS = 0.99 * cleaning.SIGMAS
+_KEYS = ["step", "year"]
+_CODE_AT_STEP = ["tariff_code", "step"]
+_MEMBER_VALUES = [f"fob_by_{member}" for member in MEMBERS]
+_MOVES = (
+    "loaded_records",
+    "loaded_fob",
+    "repaired_records",
+    "repair_change",
+    "restored_records",
+    "restore_change",
+    "revalue_change",
+)
 
 
 def indicator_history(bronze: DataFrame, quotes: DataFrame) -> DataFrame:
     """Per export batch and year, the totals and the index of a rebuild from the rows loaded up to that batch.
 
-    Nothing is rebuilt per batch. A record that is within its code's bounds at every cut-off from
-    its own on is summed once, and only the sums are carried forward. The few others are judged
-    again at each cut-off.
+    Nothing is rebuilt per batch. Records are summed by the span of loads over which their verdict
+    holds, and only the sums are carried forward: the reported value, or the weight of outliers,
+    which each load values at its own mean price.
     """
-    # One id per ingestion run, however many rows the runs loaded.
-    batch_ids = sorted(row["batch_id"] for row in bronze.select("batch_id").distinct().collect())
-    cut_offs = F.filter(F.lit(batch_ids).cast("array<string>"), lambda cut_off: cut_off >= F.col("batch_id"))
-    as_of = F.explode(cut_offs)
-
-    records = cleaning.valid_exports(bronze, keep=["batch_id"])
-    stats = materialize(_running_stats(records))
-    limits = stats.select("tariff_code", "batch_id", "safe_low", "safe_high")
-    dated = join_lookup(records.where(F.col("year").isNotNull()), limits, ["tariff_code", "batch_id"])
-    is_doubtful = cleaning.unit_price().between(F.col("safe_low"), F.col("safe_high")).eqNullSafe(False)
-    carried = vulnerability.member_totals(dated.where(~is_doubtful), ["batch_id", "year"])
-
-    until_next = F.filter(cut_offs, lambda cut_off: F.coalesce(cut_off < F.col("next_batch"), F.lit(True)))
-    in_force = stats.select("tariff_code", F.explode(until_next).alias("as_of_batch"), "mean_price", "std_price")
-    doubtful = dated.where(is_doubtful).withColumn("as_of_batch", as_of)
-    judged = join_lookup(doubtful, in_force, ["tariff_code", "as_of_batch"])
-    repaired = judged.withColumn("fob_usd", cleaning.repaired_value(F.col("mean_price"), F.col("std_price")))
-
-    parts = vulnerability.member_totals(repaired, _KEYS)
-    parts = parts.unionByName(carried.withColumn("as_of_batch", as_of).drop("batch_id"))
-    sums = (F.sum(f"fob_by_{member}").alias(f"fob_by_{member}") for member in vulnerability.MEMBERS)
-    totals = materialize(parts.groupBy(*_KEYS, *vulnerability.MEMBERS).agg(*sums))
+    replay = replay_loads(bronze)
+    dated, is_outlier = replay.verdicts.where(F.col("year").isNotNull()), F.col("is_outlier")
+
+    def carried(records: DataFrame, *keys: str) -> DataFrame:
+        return partial_sums_per_step(member_totals(records, [*keys, *SPAN]), [*keys, *MEMBERS], _MEMBER_VALUES)
+
+    weights = carried(dated.where(is_outlier).withColumn("fob_usd", F.col("weight_kg")), "tariff_code", "year")
+    at_mean_price = {name: F.col(name) * F.col("mean_price") for name in _MEMBER_VALUES}
+    repaired = join_lookup(weights, replay.prices, _CODE_AT_STEP).withColumns(at_mean_price)
+    parts = union_all([carried(dated.where(~is_outlier), "year"), repaired])
+    totals = materialize(parts.groupBy(*_KEYS, *MEMBERS).agg(*(F.sum(name).alias(name) for name in _MEMBER_VALUES)))
+
     index = vulnerability.score_components(vulnerability.components_of(totals, _KEYS))
-    return _yearly_values(totals, quotes, as_of).join(index.select(*_KEYS, "index_value", "risk_level"), _KEYS)
-
-
-def _running_stats(records: DataFrame) -> DataFrame:
-    """Each code's price statistics after each of its batches, and the range that is safe from then on."""
-    price, count, mean = cleaning.unit_price(), F.col("records"), F.col("batch_mean")
-    batches = records.groupBy("tariff_code", "batch_id").agg(
-        F.count("*").alias("records"),
-        F.avg(price).alias("batch_mean"),
-        F.var_pop(price).alias("variance"),
-        F.min(price).alias("lowest"),
-        F.max(price).alias("highest"),
+    values = _yearly_values(totals, _rates_per_step(quotes, replay))
+    return _by_batch(values.join(index.select(*_KEYS, "index_value", "risk_level"), _KEYS), replay)
+
+
+def restatement_bridge(bronze: DataFrame) -> DataFrame:
+    """Per export batch and known year, what led from the year's `opening_fob` before it to its `closing_fob`.
+
+    - `loaded_records`, `loaded_fob`: the batch's own valid records, as valued after it.
+    - `repaired_records`, `repair_change`: earlier records that it turned into outliers.
+    - `restored_records`, `restore_change`: earlier outliers that got their reported value back.
+    - `revalue_change`: outliers that stayed so, and followed their code's mean price.
+
+    A year has a row for every batch from its first valid record on, also where nothing moved.
+    """
+    replay = replay_loads(bronze)
+    step, weight, value = F.col("step"), F.col("weight_kg"), F.col("fob_usd")
+    mean, mean_before, is_outlier = F.col("mean_price"), F.col("mean_before"), F.col("is_outlier")
+    in_order = Window.partitionBy("tariff_code").orderBy("step")
+    before = {"mean_before": F.lag("mean_price").over(in_order), "std_before": F.lag("std_price").over(in_order)}
+    prices = materialize(replay.prices.withColumns(before))
+
+    # A verdict can only change where a span begins.
+    dated = replay.verdicts.where(F.col("year").isNotNull()).withColumn("step", F.col("first_step"))
+    begun = join_lookup(dated, prices, _CODE_AT_STEP)
+    is_new = step == F.col("load_step")
+    was_outlier = ~is_new & cleaning.is_price_outlier(cleaning.unit_price(), mean_before, F.col("std_before"))
+    is_repaired, is_restored = ~is_new & is_outlier & ~was_outlier, was_outlier & ~is_outlier
+    changes = begun.groupBy(*_KEYS).agg(
+        F.count_if(is_new).alias("loaded_records"),
+        F.sum(F.when(is_new, F.when(is_outlier, mean * weight).otherwise(value))).alias("loaded_fob"),
+        F.count_if(is_repaired).alias("repaired_records"),
+        F.sum(F.when(is_repaired, mean * weight - value)).alias("repair_change"),
+        F.count_if(is_restored).alias("restored_records"),
+        F.sum(F.when(is_restored, value - mean_before * weight)).alias("restore_change"),
     )
-    so_far = Window.partitionBy("tariff_code").orderBy("batch_id")
-    # Measuring from the first batch's mean keeps the sums of squares from cancelling.
-    origin = F.first(mean).over(so_far)
-    centred = batches.withColumns({"origin": origin, "offset": mean - origin})
-    total, offset = F.sum(count).over(so_far), F.sum(count * F.col("offset")).over(so_far)
-    squares = F.sum(count * (F.col("variance") + F.col("offset") ** 2)).over(so_far) - offset**2 / total
-    deviation = F.sqrt(F.try_divide(F.greatest(squares, F.lit(0.0)), total - 1))
-    spread = cleaning.price_deviation(deviation, F.min("lowest").over(so_far), F.max("highest").over(so_far))
-    stats = centred.withColumns({"mean_price": F.col("origin") + offset / total, "std_price": spread})
-
-    from_then_on = Window.partitionBy("tariff_code").orderBy(F.desc("batch_id"))
-    reach = _SAFE_SIGMAS * F.nullifzero("std_price")
-    return stats.withColumns(
-        {
-            "next_batch": F.lag("batch_id").over(from_then_on),
-            "safe_low": F.max(F.col("mean_price") - reach).over(from_then_on),
-            "safe_high": F.min(F.col("mean_price") + reach).over(from_then_on),
-        }
+
+    # An outlier is revalued at every step of its span, except for a first one at which it became an outlier.
+    outliers = begun.where(is_outlier).withColumn("revalued_from", F.when(was_outlier, step).otherwise(step + 1))
+    staying = outliers.where(F.col("revalued_from") <= F.col("last_step")).withColumnRenamed("weight_kg", "staying_kg")
+    spans = union_all([outliers, staying.withColumn("first_step", F.col("revalued_from"))])
+    weights = partial_sums_per_step(spans, ["tariff_code", "year"], ["weight_kg", "staying_kg"])
+    repaired = join_lookup(weights, prices, _CODE_AT_STEP).withColumns(
+        {"fob_usd": mean * weight, "revalue_change": (mean - mean_before) * F.col("staying_kg")}
     )
+    reported = partial_sums_per_step(dated.where(~is_outlier), ["year"], ["fob_usd"])
 
+    moves = (F.zeroifnull(F.sum(name)).alias(name) for name in _MOVES)
+    bridge = union_all([changes, repaired, reported]).groupBy(*_KEYS).agg(*moves, F.sum(value).alias("closing_fob"))
+    opening = F.lag("closing_fob", 1, 0.0).over(Window.partitionBy("year").orderBy("step"))
+    return _by_batch(bridge.select(*_KEYS, opening.alias("opening_fob"), *_MOVES, "closing_fob"), replay)
 
-def _yearly_values(totals: DataFrame, quotes: DataFrame, as_of: Column) -> DataFrame:
-    """Both currencies' totals, at the monthly and fallback rates of the quotes loaded by each cut-off."""
+
+def _rates_per_step(quotes: DataFrame, replay: Replay) -> DataFrame:
+    """Each month's `fx_rate` from the quotes loaded by each step."""
     rate = F.col("usd_brl")
     usable = quotes.where(F.col("data").isNotNull() & rate.isNotNull() & ~F.isnan(rate))
     monthly = usable.groupBy("batch_id", month_number(F.year("data"), F.month("data")).alias("month_no"))
-    seen = monthly.agg(F.sum(rate).alias("total"), F.count("*").alias("quotes")).withColumn("as_of_batch", as_of)
-    rates = seen.groupBy("as_of_batch", "month_no").agg((F.sum("total") / F.sum("quotes")).alias("fx_rate"))
-    fallbacks = rates.groupBy("as_of_batch").agg(F.avg("fx_rate").alias("fallback_rate"))
+    sums = monthly.agg(F.sum(rate).alias("total"), F.count("*").alias("quotes"))
+
+    # A batch of quotes counts from the first export batch that is not before it.
+    batches = union_all([replay.loads, quotes.select("batch_id").distinct()])
+    first_step = F.min("step").over(Window.orderBy(F.desc("batch_id"))).alias("first_step")
+    starts = materialize(batches.select("batch_id", first_step).dropna().distinct())
+    spans = join_lookup(sums, starts, ["batch_id"], "inner").withColumn("last_step", F.lit(replay.last_step))
+    seen = partial_sums_per_step(spans, ["month_no"], ["total", "quotes"])
+    return seen.groupBy("step", "month_no").agg((F.sum("total") / F.sum("quotes")).alias("fx_rate"))
 
+
+def _yearly_values(totals: DataFrame, rates: DataFrame) -> DataFrame:
+    """Both currencies' totals, at each step's monthly and fallback rates."""
+    fallbacks = rates.groupBy("step").agg(F.avg("fx_rate").alias("fallback_rate"))
     value = F.col("fob_by_month")
     months = totals.where(value.isNotNull()).withColumn("month_no", month_number(F.col("year"), F.col("month")))
-    rated = months.join(rates, ["as_of_batch", "month_no"], "left").join(fallbacks, "as_of_batch", "left")
+    rated = months.join(rates, ["step", "month_no"], "left").join(fallbacks, "step", "left")
     local_value = value * F.coalesce("fx_rate", "fallback_rate")
     return rated.groupBy(*_KEYS).agg(F.sum(value).alias("total_fob_usd"), F.sum(local_value).alias("total_fob_brl"))
+
+
+def _by_batch(rows: DataFrame, replay: Replay) -> DataFrame:
+    """The rows with each `step` replaced by its batch id, `as_of_batch`."""
+    named = join_lookup(rows, replay.loads, ["step"])
+    return named.select(F.col("batch_id").alias("as_of_batch"), *rows.drop("step").columns)

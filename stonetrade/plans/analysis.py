@@ -57,6 +57,11 @@ def replay_indicator_history(spark: SparkSession, data_dir: str, lake_dir: str |
     return history.indicator_history(layers.bronze_exports, layers.table("bronze_fx"))
 
 
+def restatement_bridge(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Why each load moved each year's export value: its own records, and the repairs that it made, undid or shifted."""
+    return history.restatement_bridge(open_layers(spark, data_dir, lake_dir).bronze_exports)
+
+
 def state_vulnerability_index(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each exporting state's vulnerability index per year, with the buyer it depends on most."""
     return vulnerability.state_vulnerability_index(open_layers(spark, data_dir, lake_dir).exports)
