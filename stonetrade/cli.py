@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from stonetrade.errors import ChangedInputError, MissingDataError, RefusedStatementError
-from stonetrade.jobs import adhoc, incremental, ingest, refresh, update
+from stonetrade.jobs import adhoc, incremental, ingest, refresh, update, versions
 from stonetrade.operators.quality import batch_summary
 from stonetrade.operators.selection import Selection
 from stonetrade.plans.catalog import named_queries
@@ -60,6 +60,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.command == "ingest" and result.where("status = 'OK'").isEmpty():
         print("error: no source could be loaded", file=sys.stderr)
         return 1
+    if args.command == "verify" and not result.where("inserted + deleted + updated > 0").isEmpty():
+        print("error: the published tables differ from a rebuild", file=sys.stderr)
+        return 1
     return 0
 
 
@@ -118,6 +121,23 @@ def _expire(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.createDataFrame([(path,) for path in _lake(spark, args).expire(args.keep_versions)], "path string")
 
 
+def _changes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Count the rows that differ between two versions in every table, or list those of one table."""
+    lake, span = _lake(spark, args), (args.since, args.version)
+    return versions.table_changes(lake, args.table, *span) if args.table else versions.change_summary(lake, *span)
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Make a kept version the current one again, without copying its rows."""
+    lake = _lake(spark, args)
+    return refresh.audit_version(lake, versions.restore_version(lake, args.version, args.keep_versions).version)
+
+
+def _verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Compare every published row with a rebuild from bronze, and fail if any differs."""
+    return versions.verify_lake(BronzeStore(spark, args.bronze), _lake(spark, args)).orderBy("table_name")
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a read-only SQL statement over the published tables."""
     values = {name: _literal(text) for name, text in args.values}
@@ -218,7 +238,14 @@ def _parser() -> argparse.ArgumentParser:
     withdraw = add("withdraw", _withdraw, "bronze", "silver", "gold")
     withdraw.add_argument("batches", type=_named_batch, nargs="+", metavar="SOURCE=BATCH_ID")
     expire = add("expire", _expire, "silver", "gold")
-    for command in (whole_run, rebuild, catch_up, withdraw, expire):
+    changes = add("changes", _changes, "silver", "gold")
+    changes.add_argument("--version", type=int, help="of the lake; by default the newest")
+    changes.add_argument("--since", type=int, metavar="VERSION", help="by default the one before; 0 is the empty lake")
+    changes.add_argument("--table", choices=versions.TABLE_KEYS, metavar="NAME", help="list this table's changed rows")
+    add("verify", _verify, "bronze", "silver", "gold")
+    restore = add("restore", _restore, "silver", "gold")
+    restore.add_argument("version", type=int)
+    for command in (whole_run, rebuild, catch_up, withdraw, restore, expire):
         command.add_argument(
             "--keep-versions", type=_retention, required=command is expire, metavar="N", help="expire older versions"
         )

@@ -1,8 +1,8 @@
-"""Looking after a published lake: applying new batches, withdrawing wrong ones, and expiring old versions.
+"""Looking after a published lake: applying new batches, withdrawing wrong ones, and managing its versions.
 
 Each query sets up a lake of its own from the data folder's bronze tables, does the job on it and
 reports the outcome. With the same `output_dir` it goes on where it stopped, and gives the same rows.
-`jobs/update.py` and `Lake.expire` do the jobs on an existing lake.
+`jobs/update.py`, `jobs/versions.py` and `Lake.expire` do the jobs on an existing lake.
 """
 
 from collections.abc import Collection
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stonetrade.distributed.concurrency import run_together
 from stonetrade.functions.shaping import union_all
-from stonetrade.jobs import adhoc, refresh, update
+from stonetrade.jobs import adhoc, refresh, update, versions
 from stonetrade.operators import quality
 from stonetrade.plans.layers import PublishedLayers, before_newest_batch, output_root
 from stonetrade.schemas import BRONZE_TABLES
@@ -107,6 +107,35 @@ def expire_table_versions(
     return union_all([refresh.audit_version(rehearsal.lake, version) for version in rehearsal.lake.versions()])
 
 
+def lake_version_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How many rows of each published table the newest batches insert, delete and update."""
+    return versions.change_summary(_before_and_after_newest_batches(spark, data_dir, output_dir), since=1, version=2)
+
+
+def export_fact_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The fact rows that the newest batches add or restate, with their figures before and after."""
+    lake = _before_and_after_newest_batches(spark, data_dir, output_dir)
+    return versions.table_changes(lake, "gold_export_fact", since=1, version=2)
+
+
+def restore_lake_version(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Undo the update that brought the newest batches, and audit every table before and after that."""
+    lake = _before_and_after_newest_batches(spark, data_dir, output_dir)
+    restored = refresh.audit_version(lake, versions.restore_version(lake, 1).version)
+    undone = refresh.audit_version(lake, 2)
+    before = undone.selectExpr("table_name", "row_count AS row_count_before", "fob_usd AS fob_usd_before")
+    figures = (F.max(name).alias(name) for name in ("row_count_before", "fob_usd_before", "row_count", "fob_usd"))
+    return union_all([before, restored]).groupBy("table_name").agg(*figures)
+
+
+def _before_and_after_newest_batches(spark: SparkSession, data_dir: str, output_dir: str | None) -> Lake:
+    """A lake whose version 1 lacks the newest batch of every source, and whose version 2 has them."""
+    rehearsal = _Rehearsal(spark, data_dir, output_dir)
+    rehearsal.publish(1, BRONZE_TABLES, holding_back=BRONZE_TABLES)
+    rehearsal.publish(2, BRONZE_TABLES)
+    return rehearsal.lake
+
+
 def _figure_columns(table: str, figure_name: str) -> list[str]:
     """SQL expressions for a table's name, its keys as text, and its headline figure."""
     _, figure, keys = HEADLINE_FIGURES[table]

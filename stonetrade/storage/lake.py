@@ -7,7 +7,7 @@ commit may share folders with earlier ones, so an expiry goes by what the kept r
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +45,14 @@ class Lake:
         layer = next((layer for layer in ("silver", "gold") if name in commits[layer]), None)
         return self._layers[layer].find(name, commits[layer][name]) if layer else None
 
+    def unshared_rows(self, name: str, first: int, second: int) -> tuple[DataFrame, DataFrame] | None:
+        """`TableStore.unshared_rows` of a silver or gold table, for two versions of the lake. Version 0 is empty."""
+        both = [self._releases.read(version).commits if version else {} for version in (first, second)]
+        for layer in ("silver", "gold"):
+            if any(versions := [commits.get(layer, {}).get(name, 0) for commits in both]):
+                return self._layers[layer].unshared_rows(name, *versions)
+        return None
+
     def changed_since(self, release: Release) -> set[str]:
         """The tables that have been written after a release, by a job that stopped or one that publishes only some."""
         newest = self._newest_commits()
@@ -62,6 +70,17 @@ class Lake:
         log.info("released version %d of the lake", release.version)
         return release
 
+    def restore(self, version: int, retiring: Collection[str] = ()) -> Release:
+        """Release the tables and the state of a kept version again, unless the lake already has just those.
+
+        Tables that the version lacks are retired, and so are those in `retiring`.
+        """
+        wanted, latest, draft = self._releases.read(version), self.latest(), self.next_version()
+        for layer, names in self._newest_commits().items():
+            for name in names:
+                draft._layers[layer].restore(name, 0 if name in retiring else wanted.commits[layer].get(name, 0))
+        return self.publish(wanted.inputs) if self.changed_since(latest) or latest.inputs != wanted.inputs else latest
+
     def expire(self, keep_versions: int | None) -> list[str]:
         """Expire all but the newest `keep_versions` versions, or none if that is None.
 

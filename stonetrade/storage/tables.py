@@ -9,7 +9,7 @@ the previous table in place, and a table can be rebuilt from its own rows. Old v
 import json
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from urllib.parse import unquote
 
@@ -130,6 +130,25 @@ class TableStore:
             self._record(name, Commit(self._next_version(name), release=self._release))
             self.spark.catalog.dropTempView(name)
 
+    def restore(self, name: str, version: int) -> None:
+        """Commit the folders of a version again, unless they are the current ones. Version 0 is no table."""
+        wanted, current = self._recorded(name, version), self._newest_commit(name)
+        if not wanted.schema:
+            self.retire(name)
+        elif (wanted.schema, wanted.folders) != (current.schema, current.folders):
+            self._record(name, replace(wanted, version=self._next_version(name), release=self._release))
+            self.read(name).createOrReplaceTempView(name)
+
+    def unshared_rows(self, name: str, first: int, second: int) -> tuple[DataFrame, DataFrame] | None:
+        """The rows of two versions, without the folders that both have; None if the table exists in neither."""
+        one, other = self._recorded(name, first), self._recorded(name, second)
+
+        def only_in(commit: Commit, rival: Commit) -> DataFrame:
+            folders = sorted({*commit.folders} - {*rival.folders})
+            return self._visible(name, replace(commit if commit.schema else rival, folders=folders))
+
+        return (only_in(one, other), only_in(other, one)) if one.schema or other.schema else None
+
     def find(self, name: str, version: int | None = None) -> DataFrame | None:
         """The current rows of a table, or those of an earlier version; None if there is no such table."""
         commit = self.commit(name, version)
@@ -199,6 +218,12 @@ class TableStore:
             raise MissingDataError(f"{wanted} has not been published under {self.root.path}")
         return commit
 
+    def _recorded(self, name: str, version: int) -> Commit:
+        commit = self._read_commit(name, version) if version else Commit(0)
+        if commit is None:
+            raise MissingDataError(f"version {version} of table {name} has no commit under {self.root.path}")
+        return commit
+
     def _visible(self, name: str, commit: Commit) -> DataFrame:
         rows = self._scan(name, commit.schema, commit.folders)
         return rows.drop(*commit.hidden) if commit.hidden else rows
