@@ -8,6 +8,7 @@ of edges can make a group prefer one label by themselves.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -16,6 +17,8 @@ SWEEPS = 8
 _DAMPING = 0.25
 # A feature whose values add up to no more than this could only memorise examples.
 _RARE_FEATURE = 4.5
+# Nodes and edges are worked through in blocks, so that a huge graph needs little more than its messages.
+_BLOCK = 1 << 13
 
 
 @dataclass(frozen=True)
@@ -58,7 +61,11 @@ class Crf:
 
     def marginals(self, graph: Graph) -> np.ndarray:
         """The chance of each label, by (label, node)."""
-        return propagate(self._unary(graph, self._places(graph)), graph.edges, self.factors)[0]
+        unary = np.empty((len(self.weights), graph.features.shape[1]), self.weights.dtype)
+        for nodes in _blocks(0, unary.shape[1]):
+            some = Graph(graph.features[:, nodes], graph.values[:, nodes], edges=())
+            unary[:, nodes] = self._unary(some, self._places(some))
+        return propagate(unary, graph.edges, self.factors)[0]
 
     def _places(self, graph: Graph) -> np.ndarray:
         places = np.searchsorted(self.keys, graph.features)
@@ -86,19 +93,25 @@ def propagate(
     In each sweep every node tells each neighbour what it believes without that neighbour's last message.
     """
     ends, bounds = np.hstack(edges), np.cumsum([0, *(kind.shape[1] for kind in edges)])
-    kinds = list(zip(factors, map(slice, bounds, bounds[1:])))
+    blocks = [(kind, part) for kind, span in enumerate(pairwise(bounds)) for part in _blocks(*span)]
     # By (label, receiving end, edge).
-    messages, totals = np.zeros((len(unary), *ends.shape), unary.dtype), unary
+    messages, totals = np.zeros((len(unary), *ends.shape), unary.dtype), unary.copy()
+
+    def told(part: slice) -> np.ndarray:
+        return _softmax(totals.take(ends[:, part], axis=1) - messages[:, :, part]).swapaxes(0, 1)
+
     for _ in range(sweeps):
-        told, fresh = _softmax(totals.take(ends, axis=1) - messages), np.empty_like(messages)
-        for factor, part in kinds:
-            fresh[:, 0, part], fresh[:, 1, part] = factor @ told[:, 1, part], factor.T @ told[:, 0, part]
-        messages += (1 - _DAMPING) * (np.log(fresh) - messages)
-        received = [np.bincount(ends.ravel(), message.ravel(), unary.shape[1]) for message in messages]
-        totals = unary + np.array(received, unary.dtype)
-    told = _softmax(totals.take(ends, axis=1) - messages)
-    pair_counts = [_pair_counts(factor, told[:, 0, part], told[:, 1, part]) for factor, part in kinds]
-    return _softmax(totals), np.stack(pair_counts)
+        for kind, part in blocks:
+            one, other = told(part)
+            fresh = np.stack([factors[kind] @ other, factors[kind].T @ one], axis=1)
+            messages[:, :, part] += (1 - _DAMPING) * (np.log(fresh) - messages[:, :, part])
+        for label, message in enumerate(messages):
+            received = np.bincount(ends.ravel(), message.ravel(), unary.shape[1])
+            totals[label] = unary[label] + received.astype(unary.dtype)
+    pair_counts = np.zeros_like(factors)
+    for kind, part in blocks:
+        pair_counts[kind] += _pair_counts(factors[kind], *told(part))
+    return _softmax(totals), pair_counts
 
 
 class _Adam:
@@ -119,6 +132,10 @@ class _Adam:
         self._values -= np.clip(self._values, -strides * self._penalty, strides * self._penalty)
 
 
+def _blocks(start: int, stop: int) -> list[slice]:
+    return [slice(first, min(first + _BLOCK, stop)) for first in range(start, stop, _BLOCK)]
+
+
 def _pair_counts(factor: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return factor * (one / (one * (factor @ other)).sum(axis=0) @ other.T)
 

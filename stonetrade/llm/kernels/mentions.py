@@ -46,9 +46,9 @@ class Mentions:
         self._tokens = np.flatnonzero(is_open)
         (before, after), stems = self._gaps(), self._stems()
         cues, looks = self._features(is_open, before, after)
-        values = np.vstack([_shares(cues + stems), np.tile(_shares(stems), (len(looks), 1))])
+        values = np.stack([_shares(cue + stems) for cue in cues] + [_shares(stems)] * len(looks))
         edges = [*self._chain_edges(after, stems), *self._skip_edges(stems)]
-        self.graph = Graph(np.vstack([cues, looks]), values, edges)
+        self.graph = Graph(np.stack(cues + looks), values, edges)
 
     def labels(self, spans: Spans) -> np.ndarray:
         """Each node's label, or 0 outside all spans."""
@@ -76,8 +76,8 @@ class Mentions:
         by_token[covered.values] = labels[covered.owners]
         return by_token
 
-    def _features(self, is_open: np.ndarray, before: np.ndarray, after: np.ndarray) -> list[np.ndarray]:
-        """Keys by (template, node): of the cues that introduce a token, and of how it and its neighbours look."""
+    def _features(self, is_open: np.ndarray, before: np.ndarray, after: np.ndarray) -> list[list[np.ndarray]]:
+        """Each template's keys: of the cues that introduce a token, and of how it and its neighbours look."""
         hashes, lengths = self._words.hashes.values, self._words.ends - self._words.starts
         word = {offset: self._beside(hashes, offset) for offset in (-2, -1, 0, 1)}
         last_shape, shape, next_shape = (
@@ -98,7 +98,8 @@ class Mentions:
             (last_shape, before, shape),
             (shape, after, next_shape),
         ]
-        return np.split(np.stack([_key(number, parts) for number, parts in enumerate(cues + looks, 1)]), [len(cues)])
+        keys = [_key(number, parts) for number, parts in enumerate(cues + looks, 1)]
+        return [keys[: len(cues)], keys[len(cues) :]]
 
     def _beside(self, values: np.ndarray, offset: int) -> np.ndarray:
         """For each node, the value of the token so many places on; 0 beyond the ends of its text."""

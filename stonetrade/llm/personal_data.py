@@ -62,7 +62,7 @@ def find_personal_data(docs: DataFrame, tagger: Crf, min_probability: float = 0.
     tokens that each have one label with `min_probability` or more.
 
     A null or empty text has no spans. A text of any length is one graph, which takes about 20 times
-    its size in memory for prose, and 200 times for a table of numbers. Ids play no part, and
+    its size in memory for prose, and 100 times for a table of numbers. Ids play no part, and
     repeated rows get equal spans. An input column named `column` is replaced. No rows give no rows.
     """
     found = _tagged(docs, tagger, min_probability, _SPANS, lambda texts, spans: spans)

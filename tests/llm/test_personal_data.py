@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stonetrade.llm.kernels import identifiers
+from stonetrade.llm.kernels import crf, identifiers
 from stonetrade.llm.kernels.crf import Crf, propagate
 from stonetrade.llm.personal_data import find_personal_data, fit_tagger, mask_personal_data, tag_texts
 from stonetrade.llm.personal_data_seeds import invent_example, seed_examples
@@ -113,6 +114,23 @@ def test_a_text_is_tagged_alike_whatever_stands_beside_it(tagger):
     assert together == [[pytest.approx(span) for span in spans] for spans in alone] and together[-1]
 
 
+def test_the_size_of_the_blocks_changes_no_span(tagger, monkeypatch):
+    text = pa.array([b"Mrs. Ada Brandt came. " + b"then Ada Brandt read page 123 of Volume 45 and " * 40])
+    (whole,) = tag_texts(text, tagger, 0.5).to_pylist()
+    monkeypatch.setattr(crf, "_BLOCK", 7)
+    assert whole and tag_texts(text, tagger, 0.5).to_pylist() == [[pytest.approx(span, abs=1e-4) for span in whole]]
+
+
+def test_a_long_table_of_numbers_stays_within_the_stated_memory(tagger):
+    text = " ".join(map(str, random.Random(3).choices(range(100, 10_000), k=200_000))).encode()
+    tracemalloc.start()
+    try:
+        tag_texts(pa.array([text]), tagger, 0.9)
+        assert tracemalloc.get_traced_memory()[1] < 110 * len(text)
+    finally:
+        tracemalloc.stop()
+
+
 def test_odd_rows_get_spans_in_code_points_and_are_masked(spark, tagger):
     note = "Grüße 😀 an Frau Örtel: +4111111111111111, +1 555 010 9999 oder 1.2.3.4@example.org"
     rows = [(1, note), (1, note), (2, None), (3, ""), (None, " "), (4, FILLER * 200 + "10.0.0.1")]
