@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
@@ -33,7 +34,12 @@ def private_session(spark: SparkSession, settings: Mapping[str, str] | None = No
     inherited = session.conf.getAll
     for name, value in {**spark.conf.getAll, **(settings or {})}.items():
         if inherited.get(name) != value:
-            session.conf.set(name, value)
+            try:
+                session.conf.set(name, value)
+            except AnalysisException:
+                # Joining a running session leaves start-up settings in it that have no effect and cannot be set.
+                if name in (settings or {}) or session.conf.isModifiable(name):
+                    raise
     return session
 
 
