@@ -22,6 +22,7 @@ from stonetrade.session import in_session
 from stonetrade.sources.base import read_bronze_tables, read_table
 from stonetrade.storage.bronze import BronzeStore
 from stonetrade.storage.lake import Lake
+from stonetrade.storage.partitioned import writing_session
 
 # For the tables behind the dashboard's headlines: the name under which pages read it, its figure and its keys.
 HEADLINE_FIGURES = {
@@ -41,7 +42,8 @@ class _Rehearsal:
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None):
         self.root = output_root(spark, output_dir)
         self.bronze, self.lake = BronzeStore(spark, f"{self.root}/bronze"), Lake.under(spark, self.root)
-        self.given, self.markets = read_bronze_tables(spark, data_dir), read_table(spark, data_dir, "target_markets")
+        self.given = read_bronze_tables(writing_session(spark), data_dir)
+        self.markets = read_table(spark, data_dir, "target_markets")
 
     def load(self, sources: Collection[str], holding_back: Collection[str] = ()) -> None:
         """Add the batches of some sources to bronze, but for the newest one of those in `holding_back`."""

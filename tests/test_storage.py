@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from stonetrade.errors import MissingDataError
+from stonetrade.plans.ingestion import scan_bronze_batches
+from stonetrade.session import private_session
 from stonetrade.storage.bronze import BronzeStore
 from stonetrade.storage.scratch import Succession, materialize, materialized, scratch_root
 from stonetrade.storage.tables import TableStore
 from tests.comparing import assert_same_rows, rows_of
-from tests.samples import export, frame
+from tests.samples import add_file, export, frame
+from tests.writing import ending_once_written
 
 
 def years(*rows):
@@ -86,6 +89,24 @@ def test_bronze_batches_are_appended_once_and_never_changed(spark, tmp_path):
     assert rows_of(bronze.scan("trade", "latest"), "metric_fob") == [(2.0,)]
 
 
+def test_bronze_batches_are_written_as_their_rows_come(spark, tmp_path):
+    bronze = BronzeStore(spark, str(tmp_path))
+    rows = spark.range(60_000).selectExpr("double(id) AS metric_fob", "string(id % 3) AS batch_id")
+    bronze.append("trade", ending_once_written(rows, tmp_path))
+    assert rows_of(bronze.scan("trade").groupBy("batch_id").count()) == [("0", 20_000), ("1", 20_000), ("2", 20_000)]
+
+
+def test_an_import_of_many_batches_is_split_up_whatever_the_callers_split_size(spark, tmp_path):
+    # Spark counts each file as 4 MB at least, so these eight stand for 32 MB.
+    add_file(tmp_path, "bronze_exports", [export(batch_id=f"day{n}") for n in range(140)])
+    for _ in range(7):
+        add_file(tmp_path, "bronze_exports", [export(batch_id="large")])
+    caller = private_session(spark, {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.maxPartitionBytes": "1g"})
+    summary = scan_bronze_batches(caller, str(tmp_path), str(tmp_path / "lake"))
+    assert rows_of(summary, "mode", "batches", "row_count") == [("all", 141, 147), ("latest", 1, 7)]
+    assert len(list(tmp_path.glob("lake/bronze/trade/batch_id=large/part-*"))) > 1
+
+
 def test_a_failed_append_leaves_no_part_of_the_batch(spark, tmp_path):
     bronze = BronzeStore(spark, str(tmp_path))
     rows = frame("bronze_exports", [export()])
