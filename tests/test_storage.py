@@ -54,6 +54,14 @@ def test_an_empty_partitioned_table_keeps_its_columns(store):
     assert store.publish("labels", years(), partition_by="year").columns == ["year", "label"]
 
 
+def test_a_partitioned_table_is_written_as_its_rows_come(spark, store):
+    settings = spark.conf.getAll
+    rows = ending_once_written(spark.range(60_000).selectExpr("id", "int(id % 3) AS year"), store.root.path)
+    stored = store.publish("labels", rows, partition_by="year")
+    assert rows_of(stored.groupBy("year").count()) == [(0, 20_000), (1, 20_000), (2, 20_000)]
+    assert spark.conf.getAll == settings
+
+
 def test_a_merge_rewrites_only_the_partitions_it_touches(store):
     before = store.publish("labels", years((2, "kept"), (22, "old"), (None, "old")), partition_by="year")
     store.merge("labels", years((22, "new"), (None, "new"), (23, "new")), lambda old, new: old.union(new), "year")
