@@ -8,7 +8,8 @@ and so the repair of old records. Three things keep that from costing a pass ove
   so a piece that goes leaves no trace in them.
 - Records with a safe price (`operators/moments.py`) are *settled*. They are written once, to their
   piece's partition of silver. The few others share one partition, which is judged and written anew each time.
-- The *sums* hold the settled part of each fact row. Pieces are added to them and subtracted.
+- The *sums* hold the settled part of each fact row, and count its unsettled records. Pieces are added
+  to them and subtracted, which rewrites only the years that those pieces have records in.
 
 An old piece is read from bronze again only if the outlier bounds cut into the prices that it settled.
 """
@@ -17,19 +18,22 @@ import logging
 from collections.abc import Collection, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stonetrade.distributed.concurrency import run_together
 from stonetrade.distributed.joins import join_lookup
+from stonetrade.functions.months import year_month
 from stonetrade.functions.numeric import finite_or_null
 from stonetrade.functions.shaping import union_all
 from stonetrade.operators import facts, moments
 from stonetrade.operators.cleaning import is_valid_export, normalize_exports, repaired_value, unit_price, valid_exports
 from stonetrade.storage.bronze import BronzeStore
 from stonetrade.storage.lake import Lake
+from stonetrade.storage.partitioned import writing_session
 from stonetrade.storage.releases import Release
 from stonetrade.storage.scratch import materialized
+from stonetrade.storage.tables import partition_values
 
 log = logging.getLogger(__name__)
 
@@ -50,9 +54,10 @@ def apply_pieces(bronze: BronzeStore, pieces: Mapping[str, str], lake: Lake, bas
     """
     applied = set(base.inputs["trade"]) if base else set()
     added, removed = pieces.keys() - applied, applied - pieces.keys()
+    in_small_splits = BronzeStore(writing_session(bronze.spark), bronze.root.path)
 
     def read(names: Collection[str]) -> DataFrame:
-        return bronze.read_pieces("trade", [pieces[name] for name in names])
+        return in_small_splits.read_pieces("trade", [pieces[name] for name in names])
 
     entries = [_ledger_entries(read(added))]
     if base:
@@ -69,14 +74,19 @@ def apply_pieces(bronze: BronzeStore, pieces: Mapping[str, str], lake: Lake, bas
             records = union_all([records, unsettled.withColumn("fob_usd", F.col("reported_fob"))])
         lake.silver.splice(SILVER, _judged(records, codes), "part", version, leaving | {_UNSETTLED}, _HIDDEN)
 
-        settled = lake.silver.partitions(SILVER, entering)
+        entered = _stored_records(lake, entering)
+        settled = entered.where(_is_settled())
         note_prices = partial(lake.state.publish, LEDGER, _with_settled_prices(ledger, settled, entering))
-        run_together(lake.spark, [note_prices, partial(_update_sums, lake, base, settled, leaving, pieces)])
+        run_together(lake.spark, [note_prices, partial(_update_sums, lake, base, entered, leaving, set(pieces))])
 
 
 def dollar_fact(lake: Lake) -> DataFrame:
-    """The export fact without local currency, from the sums and the unsettled records."""
-    return facts.dollar_fact(union_all([lake.state.read(SUMS), lake.silver.partitions(SILVER, [_UNSETTLED])]))
+    """The export fact without local currency. Only the few sums that have unsettled records to add are shuffled."""
+    sums, unsettled = lake.state.in_small_splits().read(SUMS), lake.silver.partitions(SILVER, [_UNSETTLED])
+    is_whole = F.col(_UNSETTLED) == 0 if _counts_unsettled(sums) else F.lit(False)
+    completed = facts.dollar_fact(union_all([sums.where(~is_whole), unsettled]))
+    whole = sums.where(is_whole).withColumn("year_month", year_month(F.col("year"), F.col("month")))
+    return whole.select(*completed.columns).union(completed)
 
 
 def reported_values(lake: Lake) -> DataFrame:
@@ -127,28 +137,58 @@ def _judged(records: DataFrame, codes: DataFrame) -> DataFrame:
     return judged.select(*facts.FACT_KEYS, *_MEASURES, *_HIDDEN)
 
 
-def _update_sums(
-    lake: Lake, base: Release | None, settled: DataFrame, leaving: set[str], pieces: Collection[str]
-) -> None:
-    terms = [_terms(settled, 1)]
-    if base:
-        terms.append(lake.state.read(SUMS, base.commits["state"][SUMS]))
-        terms.append(_terms(lake.silver.partitions(SILVER, leaving, base.commits["silver"][SILVER]), -1))
-    sums = lake.state.publish(SUMS, _summed(union_all(terms)))
+def _stored_records(lake: Lake, pieces: set[str], version: int | None = None) -> DataFrame:
+    """What silver holds of some pieces, settled or not."""
+    stored = lake.silver.in_small_splits().partitions(SILVER, pieces | {_UNSETTLED}, version)
+    return stored.where(_is_settled() | F.col("piece").isin(pieces))
+
+
+def _is_settled() -> Column:
+    return F.col("part") != _UNSETTLED
+
+
+def _counts_unsettled(sums: DataFrame) -> bool:
+    """Older lakes have sums without that count and without partitions, until their pieces next change."""
+    return _UNSETTLED in sums.columns
+
+
+def _update_sums(lake: Lake, base: Release | None, entered: DataFrame, leaving: set[str], pieces: set[str]) -> None:
+    if not (base and _adjust_sums(lake, base, entered, leaving)):
+        records = _stored_records(lake, pieces) if base else entered
+        lake.state.publish(SUMS, _summed(_terms(records, 1)), partition_by="year")
+
+
+def _adjust_sums(lake: Lake, base: Release, entered: DataFrame, leaving: set[str]) -> bool:
+    """Rewrite the years that gain or lose records. False means that the sums must be taken from silver anew."""
+    version = base.commits["state"][SUMS]
+    if not _counts_unsettled(lake.state.read(SUMS, version)):
+        return False
+    left = _stored_records(lake, leaving, base.commits["silver"][SILVER])
+    terms = union_all([_terms(entered, 1), _terms(left, -1)])
+    years = partition_values(terms, "year")
+    sums = _summed(union_all([terms, lake.state.partitions(SUMS, years, version)]))
+    lake.state.splice(SUMS, sums, "year", version, years)
     is_worn = F.least(*(F.col(name) / F.col(f"peak_{name}") for name in _MEASURES)) < _WORN_SHARE
-    if leaving and not sums.where(is_worn).isEmpty():
+    if leaving and not lake.state.partitions(SUMS, years).where(is_worn).isEmpty():
         log.info("values that dwarfed the rest were removed, so the sums are taken from silver anew")
-        lake.state.publish(SUMS, _summed(_terms(lake.silver.partitions(SILVER, pieces), 1)))
+        return False
+    return True
 
 
 def _terms(records: DataFrame, sign: int) -> DataFrame:
-    signed = ((sign * F.col(name)).alias(name) for name in _MEASURES)
-    peaks = (F.col(name).alias(f"peak_{name}") for name in _MEASURES)
-    return records.select(*facts.FACT_KEYS, F.lit(sign).alias("records"), *signed, *peaks)
+    counted = {"records": _is_settled(), _UNSETTLED: ~_is_settled()}
+    counts = (F.when(applies, sign).otherwise(0).alias(name) for name, applies in counted.items())
+    amounts = {name: F.when(_is_settled(), F.col(name)) for name in _MEASURES}
+    signed = ((sign * amount).alias(name) for name, amount in amounts.items())
+    peaks = (amount.alias(f"peak_{name}") for name, amount in amounts.items())
+    return records.select(*facts.FACT_KEYS, *counts, *signed, *peaks)
 
 
 def _summed(terms: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("records", *_MEASURES))
-    peaks = (F.greatest(F.max(f"peak_{name}"), F.sum(name)).alias(f"peak_{name}") for name in _MEASURES)
+    counts = (F.sum(name).alias(name) for name in ("records", _UNSETTLED))
+    sums = {name: F.sum(name) for name in _MEASURES}
+    peaks = {f"peak_{name}": F.greatest(F.max(f"peak_{name}"), F.sum(name)) for name in _MEASURES}
+    # Once its last settled record has gone, all that is left of a sum is rounding error.
+    amounts = (F.when(F.sum("records") > 0, amount).alias(name) for name, amount in (sums | peaks).items())
     keys = (key for key in facts.FACT_KEYS if key != "year_month")
-    return terms.groupBy(*keys).agg(*sums, *peaks).where(F.col("records") > 0)
+    return terms.groupBy(*keys).agg(*counts, *amounts).where(F.col("records") + F.col(_UNSETTLED) > 0)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stonetrade.distributed.concurrency import run_together
 from stonetrade.jobs import export_pieces, incremental, refresh
-from stonetrade.operators import currency, opportunities
+from stonetrade.operators import cleaning, currency, opportunities
 from stonetrade.schemas import BRONZE_TABLES
 from stonetrade.storage.bronze import BronzeStore
 from stonetrade.storage.lake import Lake
@@ -107,14 +107,25 @@ def _publish_tables(
             export_pieces.apply_pieces(bronze, pieces["trade"], lake, base)
         if due & {"trade", "fx"} or has_unreleased_tables:
             valued = currency.with_local_value(export_pieces.dollar_fact(lake), silver.read("silver_monthly_fx"))
-            fact = gold.publish("gold_export_fact", valued, partition_by="year")
+            gold.publish("gold_export_fact", valued, partition_by="year")
+            fact = gold.in_small_splits().read("gold_export_fact")
             refresh.publish_summaries(fact, export_pieces.reported_values(lake), markets, gold)
         elif "markets" in due:
             refresh.publish_opportunities(gold.read("gold_export_fact"), markets, gold)
 
+    def bulletins() -> None:
+        found, applied = pieces["bulletins"], set(base.inputs.get("bulletins", ())) if base else set()
+        if applied and applied < found.keys():
+            added = bronze.read_pieces("bulletins", [found[name] for name in found.keys() - applied])
+            version = base.commits["silver"]["silver_bulletins"]
+            silver.splice("silver_bulletins", cleaning.normalize_bulletins(added), None, version, dropping=())
+            refresh.publish_prices(silver.read("silver_bulletins"), gold)
+        else:
+            refresh.rebuild_prices(rows_of("bulletins"), silver, gold)
+
     branches = [exports]
     if "production" in due:
         branches.append(partial(refresh.rebuild_production, rows_of("production"), silver))
     if "bulletins" in due:
-        branches.append(partial(refresh.rebuild_prices, rows_of("bulletins"), silver, gold))
+        branches.append(bulletins)
     run_together(lake.spark, branches)

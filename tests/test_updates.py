@@ -1,5 +1,7 @@
 """Updates and withdrawals leave every table as a rebuild would, at the cost of what has changed."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from stonetrade.jobs import adhoc, export_pieces, incremental, refresh
 from stonetrade.jobs.current import CurrentTables
 from stonetrade.jobs.update import update_lake, withdraw_batches
 from stonetrade.operators import cleaning, currency, facts, quality
+from stonetrade.operators.prices import product_prices
 from stonetrade.plans import sql, tables, upkeep
 from stonetrade.plans.layers import open_layers
 from stonetrade.storage.bronze import BronzeStore
@@ -83,6 +86,48 @@ def test_a_withdrawn_giant_leaves_no_rounding_error_behind(bronze, lake):
     assert_exports_equal_a_rebuild(bronze, lake)
 
 
+def test_an_update_rewrites_only_the_sums_of_the_years_it_touches(bronze, lake):
+    def years_kept():
+        before = set(lake.state.read(export_pieces.SUMS).inputFiles())
+        update_lake(bronze, lake)
+        assert_exports_equal_a_rebuild(bronze, lake)
+        return {Path(file).parent.name for file in before & set(lake.state.read(export_pieces.SUMS).inputFiles())}
+
+    add_batch(bronze, "b1", [], *(export(10.0 + n % 3, 1.0, year=y) for n in range(40) for y in (2020, 2021, None)))
+    update_lake(bronze, lake)
+    add_batch(bronze, "b2", [], export(11.0, 1.0, year=2021), export(11.0, 1.0, year=None), export(9.0, 1.0, year=2022))
+    assert years_kept() == {"year=2020"}
+    bronze.withdraw("trade", ["b2"])
+    assert years_kept() == {"year=2020"}
+
+
+def test_only_fact_rows_with_unsettled_records_are_summed_again(bronze, lake, monkeypatch):
+    add_batch(bronze, "b1", [10.0 + n % 3 for n in range(120)], export(50e-15, 1e-15, state="odd"))
+    add_batch(bronze, "b2", [], export(1.1, 0.1, state="odd"))
+    add_batch(bronze, "b3", [], export(2.2, 0.2, state="odd"))
+    update_lake(bronze, lake)
+    for batch_id in ("b2", "b3"):
+        withdraw_batches(bronze, lake, {"trade": [batch_id]})
+    assert_exports_equal_a_rebuild(bronze, lake)
+    assert rows_of(lake.gold.read("gold_export_fact").where("state = 'odd'"), "weight_kg") == [(1e-15,)]
+
+    summed, dollar_fact = [], facts.dollar_fact
+    monkeypatch.setattr(facts, "dollar_fact", lambda rows: summed.append(rows) or dollar_fact(rows))
+    assert export_pieces.dollar_fact(lake).count() == 3
+    assert [set(rows_of(rows, "state")) for rows in summed] == [{("odd",)}]
+
+
+def test_a_lake_whose_sums_do_not_count_unsettled_records_can_be_updated(bronze, lake):
+    add_batch(bronze, "b1", [10.0 + n % 3 for n in range(120)] + [50.0])
+    inputs = update_lake(bronze, lake).inputs
+    lake.state.publish(export_pieces.SUMS, lake.state.read(export_pieces.SUMS).drop("unsettled"))
+    lake.publish(inputs)
+    assert_same_rows(export_pieces.dollar_fact(lake), lake.gold.read("gold_export_fact").drop("fx_rate", "fob_brl"))
+    add_batch(bronze, "b2", [11.0])
+    update_lake(bronze, lake)
+    assert_exports_equal_a_rebuild(bronze, lake)
+
+
 @pytest.mark.parametrize("table", [export_pieces.SUMS, "gold_annual_totals"])
 def test_a_stopped_update_is_not_seen_and_is_made_good_even_if_its_batch_goes(bronze, lake, monkeypatch, table):
     add_batch(bronze, "b1", [10.0 + n % 3 for n in range(120)])
@@ -115,6 +160,23 @@ def test_new_bulletins_or_markets_leave_the_other_tables_alone(bronze, lake):
     assert rewritten() == set()
 
 
+def test_new_bulletins_are_added_to_the_stored_ones(bronze, lake):
+    def updated_files():
+        update_lake(bronze, lake, keep_versions=1)
+        lines = cleaning.normalize_bulletins(bronze.scan("bulletins"))
+        assert_same_rows(lake.silver.read("silver_bulletins"), lines)
+        assert_same_rows(lake.gold.read("gold_product_prices"), product_prices(lines))
+        return set(lake.silver.read("silver_bulletins").inputFiles())
+
+    add_batch(bronze, "b1", [10.0])
+    bronze.append("bulletins", frame("bronze_bulletins", [line("Slab")]))
+    first = updated_files()
+    bronze.append("bulletins", frame("bronze_bulletins", [{**line("Slab", fob="7"), "batch_id": "b2"}]))
+    assert first < updated_files()
+    bronze.withdraw("bulletins", ["b1"])
+    assert not first & updated_files()
+
+
 def test_sql_and_the_dashboard_agree_whichever_job_ran_last(spark, bronze, lake, tmp_path):
     def assert_total(expected):
         pages = open_layers(spark, "unused", str(tmp_path))
